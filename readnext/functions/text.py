@@ -1,4 +1,4 @@
-"""Expressions that turn text into tokens and terms."""
+"""Expressions that turn text into tokens."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from readnext.functions.lists import let
-
 # Letters, numbers and the underscore of any script. Java's \w would match ASCII only.
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
@@ -26,14 +24,3 @@ def tokens(text: Column, min_length: int = 1) -> Column:
 def without_words(words: Column, unwanted: Collection[str]) -> Column:
     """The tokens that are not in ``unwanted``, in order and with repeats."""
     return F.filter(words, lambda word: ~word.isin(sorted(unwanted))) if unwanted else words
-
-
-def with_word_pairs(words: Column) -> Column:
-    """The tokens, followed by every two neighbours joined with a space."""
-
-    def terms(bound: Column) -> Column:
-        pairs = F.greatest(F.size(bound) - 1, F.lit(0))
-        neighbours = F.zip_with(F.slice(bound, 1, pairs), F.slice(bound, 2, pairs), lambda a, b: joined_text(a, b))
-        return F.concat(bound, neighbours)
-
-    return let(words, terms)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readnext.numeric.arrow import to_rows, to_vectors
-from readnext.numeric.blocks import BLOCK_SCHEMA, Blocks, Summary, add_up, pack, tree_sum
+from readnext.numeric.blocks import BLOCK_SCHEMA, Blocks, Summary, pack, sum_batches
 from readnext.numeric.dense import uniform_by_id
 from readnext.numeric.sparse import SparseRows
 from readnext.operators.ranking import stack
@@ -121,17 +121,19 @@ class _BroadcastPanels(RatingMatrix):
         return np.vstack([panel.T @ panels[-1] for panel in panels])
 
     def sweep(self, panel: Panel, step: RowStep = unchanged) -> tuple[Panel, np.ndarray]:
-        def products(block: tuple[np.ndarray, SparseRows], shared: np.ndarray) -> Summary:
-            users = step(block[1] @ shared)
-            return (users.T @ block[1]).T, users.T @ users
+        def products(block: tuple[np.ndarray, SparseRows]) -> Summary:
+            _, ratings = block
+            users = step(ratings @ panel)
+            return (users.T @ ratings).T, users.T @ users
 
-        return self._blocks.sum(products, panel, panel.nbytes)
+        return self._blocks.sum(products, panel.nbytes)
 
     def user_vectors(self, panel: Panel, step: RowStep = unchanged) -> DataFrame:
-        def columns(block: tuple[np.ndarray, SparseRows], shared: np.ndarray) -> dict:
-            return {"user_id": block[0], "vector": to_vectors(step(block[1] @ shared))}
+        def columns(block: tuple[np.ndarray, SparseRows]) -> dict:
+            user_ids, ratings = block
+            return {"user_id": user_ids, "vector": to_vectors(step(ratings @ panel))}
 
-        return self._blocks.rows(columns, panel, "user_id bigint, vector array<double>")
+        return self._blocks.rows(columns, "user_id bigint, vector array<double>")
 
     def item_vectors(self, panel: Panel) -> DataFrame:
         return self.cells.sparkSession.createDataFrame(pa.table({"item_id": self._item_ids, "vector": to_vectors(panel)}))
@@ -153,11 +155,7 @@ class _JoinedPanels(RatingMatrix):
         return materialize(_map_vectors(_side_by_side(panels), lambda batch: step(_matrix(batch))))
 
     def inner(self, *panels: Panel) -> np.ndarray:
-        def products(batches: Iterator[pa.RecordBatch]) -> Summary:
-            return add_up((_matrix(batch).T @ to_rows(batch.columns[-1]),) for batch in batches)
-
-        tasks = max(self.tasks, self.cells.sparkSession.sparkContext.defaultParallelism)
-        return tree_sum(_side_by_side(panels).coalesce(tasks), tasks, products)[0]
+        return sum_batches(_side_by_side(panels), lambda batch: (_matrix(batch).T @ to_rows(batch.columns[-1]),))[0]
 
     def sweep(self, panel: Panel, step: RowStep = unchanged) -> tuple[Panel, np.ndarray]:
         users = materialize(self.user_vectors(panel, step))

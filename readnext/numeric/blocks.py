@@ -1,7 +1,7 @@
 """Training data packed into NumPy blocks across the cluster, and sums over them.
 
-An iterative fit packs its rows once. Each pass then broadcasts the current model, lets every task add up a
-model-sized summary of its blocks, and combines the summaries in a tree.
+An iterative fit packs its rows once. In each pass, every task then adds up a model-sized summary of its blocks, and
+the summaries are combined in a tree. The current model travels in the pass's function, which Spark broadcasts.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -46,25 +46,10 @@ def add_up(summaries: Iterable[Summary]) -> Summary:
     return total
 
 
-def tree_sum(
-    frame: DataFrame, tasks: int, summarise: Callable[[Iterator[pa.RecordBatch]], Summary], summary_bytes: int = 0
-) -> Summary:
-    """Summarise each of a frame's ``tasks`` partitions and add the summaries, of about ``summary_bytes`` each."""
-
-    def level(rows: DataFrame, reduce: Callable[[Iterator[pa.RecordBatch]], Summary]) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if summary := reduce(batches):
-                yield pack(summary)
-
-        return rows.mapInArrow(run, BLOCK_SCHEMA)
-
-    fan_in = max(2, min(MAX_FAN_IN, MAX_FAN_IN_BYTES // max(1, summary_bytes)))
-    summaries = level(frame, summarise)
-    while tasks > fan_in:
-        tasks = math.ceil(tasks / fan_in)
-        merged = summaries.withColumn("task", F.spark_partition_id() % tasks).repartitionById(tasks, "task")
-        summaries = level(merged, lambda batches: add_up(unpack(batches)))
-    return add_up(unpack(summaries.toArrow().to_batches()))
+def sum_batches(frame: DataFrame, summarise: Callable[[pa.RecordBatch], Summary], summary_bytes: int = 0) -> Summary:
+    """The sum of ``summarise``, of about ``summary_bytes``, over all Arrow batches of an ordinary frame."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return _tree_sum(frame.coalesce(cores), cores, lambda batches: add_up(map(summarise, batches)), summary_bytes)
 
 
 @dataclass(frozen=True)
@@ -78,34 +63,34 @@ class Blocks:
         """The blocks whose labels meet the condition."""
         return Blocks(self.frame.where(condition), self.tasks)
 
-    def sum(self, summarise: Callable[[Any, Any], Summary], model: Any = None, summary_bytes: int = 0) -> Summary:
-        """The sum of ``summarise(block, model)`` over all blocks."""
-        return self.sum_by_task(
-            lambda blocks, shared: add_up(summarise(block, shared) for block in blocks), model, summary_bytes
-        )
+    def sum(self, summarise: Callable[[Any], Summary], summary_bytes: int = 0) -> Summary:
+        """The sum of ``summarise(block)``, of about ``summary_bytes``, over all blocks."""
+        return self.sum_by_task(lambda blocks: add_up(map(summarise, blocks)), summary_bytes)
 
-    def sum_by_task(self, summarise: Callable[[Iterator, Any], Summary], model: Any, summary_bytes: int) -> Summary:
-        """The sum of ``summarise(blocks of one task, model)`` over all tasks."""
-        shared = self._broadcast(model)
+    def sum_by_task(self, summarise: Callable[[Iterator], Summary], summary_bytes: int) -> Summary:
+        """The sum of ``summarise(blocks of one task)`` over all tasks."""
+        return _tree_sum(self.frame, self.tasks, lambda batches: summarise(unpack(batches)), summary_bytes)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Summary:
-            return summarise(unpack(batches), pickle.loads(shared.value))
+    def rows(self, convert: Callable[[Any], dict[str, Any]], schema: str) -> DataFrame:
+        """The rows of all blocks, where ``convert(block)`` gives one block's columns in the order of the schema."""
+        return self.frame.mapInArrow(lambda batches: (pa.record_batch(convert(one)) for one in unpack(batches)), schema)
 
-        try:
-            return tree_sum(self.frame, self.tasks, run, summary_bytes)
-        finally:
-            shared.destroy()
 
-    def rows(self, convert: Callable[[Any, Any], dict[str, Any]], model: Any, schema: str) -> DataFrame:
-        """The rows of all blocks, where ``convert(block, model)`` gives one block's columns in schema order."""
-        shared = self._broadcast(model)
+def _tree_sum(
+    frame: DataFrame, tasks: int, summarise: Callable[[Iterator[pa.RecordBatch]], Summary], summary_bytes: int
+) -> Summary:
+    fan_in = max(2, min(MAX_FAN_IN, MAX_FAN_IN_BYTES // max(1, summary_bytes)))
+    summaries = _one_summary_per_task(frame, summarise)
+    while tasks > fan_in:
+        tasks = math.ceil(tasks / fan_in)
+        merged = summaries.withColumn("task", F.spark_partition_id() % tasks).repartitionById(tasks, "task")
+        summaries = _one_summary_per_task(merged, lambda batches: add_up(unpack(batches)))
+    return add_up(unpack(summaries.toArrow().to_batches()))
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            fitted = pickle.loads(shared.value)
-            for block in unpack(batches):
-                yield pa.record_batch(convert(block, fitted))
 
-        return self.frame.mapInArrow(run, schema)
+def _one_summary_per_task(rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], Summary]) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if summary := summarise(batches):
+            yield pack(summary)
 
-    def _broadcast(self, model: Any) -> Broadcast[bytes]:
-        return self.frame.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
+    return rows.mapInArrow(run, BLOCK_SCHEMA)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 # Above this share of non-zero cells, a dense BLAS product is faster than skipping the zeros.
 DENSE_SHARE = 0.15
+# Up to this many columns, a product is quickest column by column.
+_NARROW_COLUMNS = 24
 # Numbers fetched for one step of a product: few enough to stay in the processor's cache.
 _STEP_NUMBERS = 1 << 16
 
@@ -19,6 +23,7 @@ class SparseRows:
         self.offsets, self.slots, self.weights = offsets, slots, weights
         self.shape = (len(offsets) - 1, width)
         self._transposed: SparseRows | None = None
+        self._rectangles: list[tuple[np.ndarray, np.ndarray, np.ndarray]] | None = None
 
     @classmethod
     def from_cells(cls, rows: np.ndarray, slots: np.ndarray, weights: np.ndarray, shape: tuple[int, int]) -> SparseRows:
@@ -51,21 +56,35 @@ class SparseRows:
         return SparseRows(offsets, self.slots[cells], self.weights[cells], self.shape[1])
 
     def __matmul__(self, other: np.ndarray) -> np.ndarray:
-        # Rows of equal length form a rectangle, which NumPy multiplies in one call.
+        return self._times_narrow(other) if other.shape[1] <= _NARROW_COLUMNS else self._times_wide(other)
+
+    def __rmatmul__(self, other: np.ndarray) -> np.ndarray:
+        return (self.with_transpose()._transposed @ other.T).T
+
+    def _times_narrow(self, other: np.ndarray) -> np.ndarray:
+        filled, slots = np.flatnonzero(np.diff(self.offsets)), self.slots.astype(np.intp)
+        product = np.zeros((self.shape[0], other.shape[1]))
+        for place, column in enumerate(np.ascontiguousarray(other.T)):
+            product[filled, place] = np.add.reduceat(column.take(slots) * self.weights, self.offsets[filled])
+        return product
+
+    def _times_wide(self, other: np.ndarray) -> np.ndarray:
+        if self._rectangles is None:
+            self._rectangles = list(self._rows_by_length())
         other = np.ascontiguousarray(other)
         product = np.zeros((self.shape[0], other.shape[1]))
-        lengths = np.diff(self.offsets)
-        by_length = np.argsort(lengths, kind="stable")
-        distinct, starts = np.unique(lengths[by_length], return_index=True)
-        for length, alike in zip(distinct.tolist(), np.split(by_length, starts[1:])):
-            cells = self.offsets[alike, None] + np.arange(length)
-            slots, weights = self.slots[cells], self.weights[cells][:, None]
-            for step in steps(len(alike), _STEP_NUMBERS // max(1, length * other.shape[1])):
-                product[alike[step]] = (weights[step] @ other.take(slots[step], axis=0))[:, 0]
+        for rows, slots, weights in self._rectangles:
+            for step in steps(len(rows), _STEP_NUMBERS // (slots.shape[1] * other.shape[1])):
+                product[rows[step]] = (weights[step] @ other.take(slots[step], axis=0))[:, 0]
         return product
 
-    def __rmatmul__(self, other: np.ndarray) -> np.ndarray:
-        return (self.with_transpose()._transposed @ other.T).T
+    def _rows_by_length(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Equally long rows with their slots and weights as rectangles, which NumPy multiplies in one call."""
+        lengths = np.diff(self.offsets)
+        for length in np.unique(lengths[lengths > 0]):
+            rows = np.flatnonzero(lengths == length)
+            cells = self.offsets[rows, None] + np.arange(length)
+            yield rows, self.slots[cells].astype(np.intp), self.weights[cells][:, None]
 
 
 Rows = np.ndarray | SparseRows

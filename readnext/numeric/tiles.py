@@ -13,75 +13,64 @@ from readnext.numeric.sparse import Rows, dense, fastest_layout, squared_norms,
 
 # Scores are compared at nine decimals, so that the order of a floating-point sum cannot decide a tie.
 SCORE_SCALE = 1e9
-_STEP_SCORES = 1 << 20
+_STEP_SCORES = 1 << 19
 _MIN_STEP_QUERIES = 64
 
 
 class Tile:
     """A block of queries, a block of candidates, and the pairs of them that need special treatment.
 
-    They arrive as one table: a query has ``(query, vector)``, a candidate ``(match, vector)``, and a pair has
-    ``(query, match)`` and, for ``standings``, the vector of its match.
+    They arrive as one table of vectors with ``width`` slots: a query has ``(query, vector)``, a candidate
+    ``(match, vector)``, and a pair has ``(query, match)`` and, for ``standings``, the vector of its match.
     """
 
-    def __init__(self, table: pa.Table, cosine: bool, larger_id_first: bool = False) -> None:
-        is_sparse = pa.types.is_struct(table["vector"].type)
-        last_slot = pc.max(pc.list_flatten(pc.struct_field(table["vector"], "slots"))).as_py() if is_sparse else None
-        self._width, self._cosine = (last_slot or 0) + 1, cosine
-
+    def __init__(self, table: pa.Table, width: int, cosine: bool = True, larger_id_first: bool = False) -> None:
+        self._width, self._cosine = width, cosine
         tie_order = "descending" if larger_id_first else "ascending"
         queries, self._queries = self._vectors(table.filter(table["match"].is_null()).sort_by("query"))
         matches, candidates = self._vectors(table.filter(table["query"].is_null()).sort_by([("match", tie_order)]))
         self._candidates = fastest_layout(candidates)
-        self.query_ids, self.match_ids = queries["query"].to_numpy(), matches["match"].to_numpy()
+        self._query_ids, self._match_ids = queries["query"].to_numpy(), matches["match"].to_numpy()
         is_pair = pc.and_(table["match"].is_valid(), pc.is_in(table["query"], queries["query"]))
         self._pairs = table.filter(is_pair).sort_by("query")
 
-    def best(self, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, the ids and scores of its best ``k`` candidates. The tile's pairs score minus infinity."""
-        count = len(self.match_ids)
-        k = min(k, count)
-        places = pc.index_in(self._pairs["match"], pa.array(self.match_ids))
-        barred_rows = np.searchsorted(self.query_ids, self._pairs["query"].filter(places.is_valid()).to_numpy())
+    def best(self, k: int, above: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Query ids, match ids and scores of each query's best ``k`` candidates, in order, that score ``above``.
+
+        The tile's pairs are left out.
+        """
+        places = pc.index_in(self._pairs["match"], pa.array(self._match_ids))
+        barred_rows = np.searchsorted(self._query_ids, self._pairs["query"].filter(places.is_valid()).to_numpy())
         barred_columns = places.drop_null().to_numpy()
 
-        columns, best_scores = np.zeros((len(self.query_ids), k), np.int64), np.zeros((len(self.query_ids), k))
         for step, _, scores in self._score_steps():
-            keys = _order_keys(scores)
-            here = slice(*np.searchsorted(barred_rows, [step.start, step.stop]))
-            barred = (barred_rows[here] - step.start, barred_columns[here])
-            scores[barred], keys[barred] = -np.inf, keys[barred] % count - (2**62 // count) * count
-            keys.partition(count - k, axis=1)
-            columns[step] = count - 1 - np.sort(keys[:, count - k :], axis=1)[:, ::-1] % count
-            best_scores[step] = np.take_along_axis(scores, columns[step], axis=1)
-        return self.match_ids[columns], best_scores
-
-    def standings(self) -> tuple[np.ndarray, ...]:
-        """For each pair: its two ids, its score, and how many of this tile's other candidates come before it."""
+            barred = slice(*np.searchsorted(barred_rows, [step.start, step.stop]))
+            scores[barred_rows[barred] - step.start, barred_columns[barred]] = -np.inf
+            bars = np.maximum(_reached_by_at_least(k, scores) - 2 / SCORE_SCALE, above)
+            rows, columns = np.divmod(np.flatnonzero(scores > bars[:, None]), scores.shape[1])
+            order = np.lexsort((-np.rint(scores[rows, columns] * SCORE_SCALE), rows))
+            kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+            yield self._query_ids[step][rows[kept]], self._match_ids[columns[kept]], scores[rows[kept], columns[kept]]
+
+    def standings(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """For the pairs: query ids, match ids, scores, and how many of this tile's candidates come first."""
         pairs, vectors = self._vectors(self._pairs)
-        pair_queries, pair_matches = pairs["query"].to_numpy(), pairs["match"].to_numpy()
-        bounds = np.r_[np.searchsorted(pair_queries, self.query_ids), len(pairs)]
-        count = len(self.match_ids)
-        smaller_ids = np.searchsorted(self.match_ids, pair_matches)
-        is_here = np.isin(pair_matches, self.match_ids)
+        pair_rows, pair_matches = np.searchsorted(self._query_ids, pairs["query"].to_numpy()), pairs["match"].to_numpy()
 
-        own_scores, ahead = np.zeros(len(pairs)), np.zeros(len(pairs), np.int64)
         for step, queries, scores in self._score_steps():
-            mine = np.arange(bounds[step.start], bounds[step.stop])
-            rows = np.searchsorted(self.query_ids[step], pair_queries[mine])
-            own_scores[mine] = _paired_products(vectors[mine], queries, rows)
-            inside = mine[is_here[mine]]
-            own_scores[inside] = scores[rows[is_here[mine]], smaller_ids[inside]]
-            for row, keys in enumerate(np.sort(_order_keys(scores), axis=1), step.start):
-                own = slice(bounds[row], bounds[row + 1])
-                to_beat = np.rint(own_scores[own] * SCORE_SCALE).astype(np.int64) * count + count - smaller_ids[own]
-                ahead[own] = count - np.searchsorted(keys, to_beat)
-        scored = slice(len(pairs) if count else 0)
-        return pair_queries[scored], pair_matches[scored], own_scores[scored], ahead[scored]
+            own = slice(*np.searchsorted(pair_rows, [step.start, step.stop]))
+            rows, matches = pair_rows[own] - step.start, pair_matches[own]
+            own_scores = _paired_products(vectors[own], queries, rows)
+            rounded, to_beat = np.rint(scores * SCORE_SCALE), np.rint(own_scores * SCORE_SCALE)
+            smaller_end, larger_start = (np.searchsorted(self._match_ids, matches, side) for side in ("left", "right"))
+            ahead = [
+                np.count_nonzero(rounded[row, :end] >= bar) + np.count_nonzero(rounded[row, start:] > bar)
+                for row, bar, end, start in zip(rows, to_beat, smaller_end, larger_start)
+            ]
+            yield self._query_ids[step][rows], matches, own_scores, np.array(ahead, np.int64)
 
     def _vectors(self, table: pa.Table) -> tuple[pa.Table, Rows]:
-        rows = to_rows(table["vector"], self._width)
-        ids = table.select(["query", "match"])
+        ids, rows = table.select(["query", "match"]), to_rows(table["vector"], self._width)
         if not self._cosine:
             return ids, rows
         nonzero = np.flatnonzero(squared_norms(rows))
@@ -89,9 +78,9 @@ class Tile:
 
     def _score_steps(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """A few queries at a time: their places, their dense vectors, and their scores for all candidates."""
-        if len(self.match_ids):
+        if len(self._match_ids):
             size = max(_MIN_STEP_QUERIES, _STEP_SCORES // max(self._candidates.shape))
-            for step in steps(len(self.query_ids), size):
+            for step in steps(len(self._query_ids), size):
                 queries = dense(self._queries[step])
                 if isinstance(self._candidates, np.ndarray):
                     yield step, queries, queries @ self._candidates.T
@@ -99,15 +88,13 @@ class Tile:
                     yield step, queries, np.ascontiguousarray((self._candidates @ queries.T).T)
 
 
-def _order_keys(scores: np.ndarray) -> np.ndarray:
-    """Distinct integers that grow with the rounded score and, among ties, are larger for earlier columns."""
+def _reached_by_at_least(k: int, scores: np.ndarray) -> np.ndarray:
+    """For each row, a cheap and close lower bound on its ``k``-th best score: that among the maxima of groups."""
     count = scores.shape[1]
-    largest = max(scores.max(), -scores.min(), 1.0)
-    scaled = scores * min(SCORE_SCALE, 2.0**61 / count / largest)
-    keys = np.rint(scaled, out=scaled).astype(np.int64)
-    keys *= count
-    keys += np.arange(count - 1, -1, -1)
-    return keys
+    groups = min(count, 5 * k)
+    maxima = scores[:, : count - count % groups].reshape(len(scores), -1, groups).max(axis=1)
+    place = max(0, groups - k)
+    return np.partition(maxima, place, axis=1)[:, place]
 
 
 def _paired_products(vectors: Rows, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -115,4 +102,4 @@ def _paired_products(vectors: Rows, queries: np.ndarray, rows: np.ndarray) -> np
     if isinstance(vectors, np.ndarray):
         return (vectors * queries[rows]).sum(axis=1)
     owners = vectors.cell_rows()
-    return np.bincount(owners, vectors.weights * queries[rows[owners], vectors.slots], minlength=len(rows))
+    return np.bincount(owners, vectors.weights * queries[rows[owners], vectors.slots], len(rows)).astype(np.float64)

@@ -1,94 +1,55 @@
-"""Exact best matches between two sets of vectors, as a blocked matrix product.
+"""Exact best matches between two sets of vectors.
 
-Queries and candidates are hashed into blocks of bounded size. A task multiplies one *tile*, a block of each, and
-emits only the best ``k`` matches per query, so the full score matrix is never shuffled or stored. Nothing is
-broadcast, and a pair that must be left out travels to the one tile that holds it, which spreads out the history of
-even the busiest user.
-
-Both sides have two columns, a ``bigint`` id and a dense or sparse ``vector``. They are read more than once, so
-materialise them first.
+Each tile of a blocked matrix product emits only its best ``k`` matches per query, so the full matrix of scores is
+never shuffled or stored. A pair that must be left out travels to the one tile that holds it, which spreads out the
+history of even the busiest user. Both sets are read more than once, so materialise them first.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from readnext.functions.vectors import norm
 from readnext.numeric.arrow import to_lists
 from readnext.numeric.tiles import SCORE_SCALE, Tile
-from readnext.operators.ranking import in_rank_order, stack, top_k, union_all
-from readnext.operators.skew import hash_bucket, heavy_keys, task_count
+from readnext.operators.ranking import in_rank_order, top_k, union_all
+from readnext.operators.skew import heavy_keys
+from readnext.operators.tiling import Extent, Grid, map_tiles, measure
 from readnext.sources.scratch import materialize
 
-# The most vectors, and the most stored numbers, in one side of a tile.
-BLOCK_VECTORS = 40_000
-BLOCK_NUMBERS = 5_000_000
-# Fewer scores than this are not worth a task of their own.
-MIN_TASK_SCORES = 100_000
-MAX_TASKS = 100_000
-LENGTH_BAND_GROWTH = 8
-
-
-class Extent(NamedTuple):
-    """How many vectors a frame holds, and how many stored numbers."""
-
-    vectors: int = 0
-    numbers: int = 0
+FIRST_BAND_VECTORS = 4_000
+BAND_GROWTH = 8
 
-    @property
-    def blocks(self) -> int:
-        return max(1, math.ceil(self.vectors / BLOCK_VECTORS), math.ceil(self.numbers / BLOCK_NUMBERS))
 
-    @property
-    def bytes(self) -> int:
-        return 64 * self.vectors + 12 * self.numbers
+class Ranking(NamedTuple):
+    """How candidates are scored and ordered. Scores that agree to nine decimals tie."""
 
+    cosine: bool = True
+    positive_only: bool = False
+    larger_id_first: bool = False
 
-def measure(*frames: DataFrame) -> list[Extent]:
-    """The extent of each frame of vectors, found in one job."""
-    sizes = stack({side: frame.select(F.size(stored(frame)).alias("size")) for side, frame in enumerate(frames)}, "side")
-    found = {side: Extent(*rest) for side, *rest in sizes.groupBy("side").agg(F.count("*"), F.sum("size")).collect()}
-    return [found.get(side, Extent()) for side in range(len(frames))]
 
-
-def stored(vectors: DataFrame) -> Column:
-    """The array of numbers that a frame's ``vector`` stores, whether it is dense or sparse."""
-    return F.col("vector.weights" if isinstance(vectors.schema["vector"].dataType, StructType) else "vector")
+# Zero vectors have no cosine and are left out.
+BY_COSINE = Ranking()
+BY_POSITIVE_COSINE = Ranking(positive_only=True)
+BY_DOT_PRODUCT = Ranking(cosine=False)
 
 
 def nearest(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    *,
-    cosine: bool = True,
-    excluded: DataFrame | None = None,
-    positive_only: bool = False,
-    larger_id_first: bool = False,
+    queries: DataFrame, candidates: DataFrame, k: int, ranking: Ranking = BY_COSINE, excluded: DataFrame | None = None
 ) -> DataFrame:
     """Each query's id and its ``picks``: up to ``k`` structs of a candidate's id and ``score``, best first.
 
-    The score is the cosine, for which zero vectors are left out, or else the dot product. Scores that agree to nine
-    decimals tie, and the smaller id wins unless ``larger_id_first``. ``excluded`` lists pairs, by the two sides' id
-    columns, that must not be picked. A query without picks has no row.
+    ``excluded`` lists pairs, by the two sets' id columns, that must not be picked. A query without picks has no row.
     """
-    query_key, match_key = queries.columns[0], candidates.columns[0]
-    grid = _Grid.covering(queries, candidates)
-    parts = [grid.spread_queries(queries), grid.spread_candidates(candidates)]
-    if excluded is not None:
-        tile = grid.tile(hash_bucket(grid.rows, query_key), hash_bucket(grid.columns, match_key))
-        parts.append(excluded.select(tile, F.col(query_key).alias("query"), F.col(match_key).alias("match")))
-
-    lists = best_in_tiles(parts, grid.tiles, (query_key, match_key), k, cosine, positive_only, larger_id_first)
-    return lists if grid.columns == 1 else merge_lists(lists, k, larger_id_first)
+    return _nearest(queries, candidates, k, ranking, excluded, measure(queries, candidates))
 
 
 def largest_products(queries: DataFrame, candidates: DataFrame, k: int, excluded: DataFrame) -> DataFrame:
@@ -96,19 +57,19 @@ def largest_products(queries: DataFrame, candidates: DataFrame, k: int, excluded
 
     A product is at most that of the two vectors' lengths. Candidates are therefore visited in bands of falling
     length, and a query leaves once its last pick beats anything shorter (Teflioudi, Gemulla and Mykytiuk, 2015).
-    Item factors are long for few items, so most users never meet the bulk of a large catalogue.
+    Few items have long factors, so most users never meet the bulk of a large catalogue.
     """
-    query_key, match_key = queries.columns[0], candidates.columns[0]
-    length = norm(F.col("vector"))
-    floors = _length_floors(candidates)
-    if len(floors) == 1:
-        return nearest(queries, candidates, k, cosine=False, excluded=excluded)
+    extents = measure(queries, candidates)
+    if extents[1].blocks == 1:
+        return _nearest(queries, candidates, k, BY_DOT_PRODUCT, excluded, extents)
 
+    query_key, match_key = queries.columns[0], candidates.columns[0]
+    length, floors = norm(F.col("vector")), _length_floors(candidates)
     settled, carried = [], []
     for ceiling, floor in zip([math.inf, *floors], floors):
         band = materialize(candidates.where((length >= floor) & (length < ceiling)))
-        at_stake = excluded.join(queries, query_key, "left_semi").join(band, match_key, "left_semi")
-        lists = nearest(queries, band, k, cosine=False, excluded=at_stake)
+        at_stake = excluded.join(band, match_key, "left_semi").join(queries, query_key, "left_semi")
+        lists = nearest(queries, band, k, BY_DOT_PRODUCT, at_stake)
         lists = merge_lists(union_all([lists, *carried]), k) if carried else lists
         beats_the_rest = F.get("picks", k - 1)["score"] > length * floor + 2 / SCORE_SCALE
         state = materialize(queries.join(lists, query_key, "left").withColumn("done", beats_the_rest.eqNullSafe(True)))
@@ -123,117 +84,80 @@ def largest_products(queries: DataFrame, candidates: DataFrame, k: int, excluded
 def cosine_ranks(queries: DataFrame, candidates: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each pair, its cosine ``score`` and its ``rank`` among all candidates in the order of ``nearest``.
 
-    Both are null if either vector is missing or zero. Each tile only counts the candidates that come first.
+    Both are null if either vector is missing or zero. A tile only counts its candidates that come first.
     """
     query_key, match_key = key = [queries.columns[0], candidates.columns[0]]
-    grid = _Grid.covering(queries, candidates)
+    extents = measure(queries, candidates)
+    grid, width = Grid.covering(queries.sparkSession, *extents), max(extent.width for extent in extents)
     heavy = heavy_keys(pairs, query_key)
-    # A query with very many pairs is copied to every row of tiles, and each row takes a share of its pairs.
-    row = F.when(F.col(query_key).isin(heavy), hash_bucket(grid.rows, *key)).otherwise(hash_bucket(grid.rows, query_key))
-    asked = (
-        pairs.join(candidates, match_key)
-        .withColumn("column", _each_of(grid.columns))
-        .select(grid.tile(row, F.col("column")), F.col(query_key).alias("query"), F.col(match_key).alias("match"), "vector")
-    )
+    placed = [
+        grid.place_queries(queries, query_key, in_every_row=heavy),
+        grid.place_candidates(candidates, match_key),
+        grid.place_along_rows(pairs.join(candidates, match_key), query_key, match_key, in_every_row=heavy),
+    ]
 
-    def count_ahead(table: pa.Table) -> pa.Table:
-        return pa.table(list(Tile(table, cosine=True).standings()), [*key, "score", "ahead"])
+    def count_ahead(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        for columns in Tile(table, width).standings():
+            yield pa.record_batch(list(columns), [*key, "score", "ahead"])
 
-    parts = [grid.spread_queries(queries, heavy), grid.spread_candidates(candidates), asked]
-    counts = _in_tiles(parts, grid.tiles, count_ahead, f"{query_key} bigint, {match_key} bigint, score double, ahead bigint")
-    ranks = counts.groupBy(*key).agg(F.max("score").alias("score"), (F.sum("ahead") + 1).alias("rank"))
-    return pairs.select(*key).join(ranks, key, "left")
+    schema = f"{query_key} bigint, {match_key} bigint, score double, ahead bigint"
+    counts = map_tiles(placed, grid.rows * grid.columns, count_ahead, schema)
+    ranks = [F.max("score").alias("score"), (F.sum("ahead") + 1).alias("rank")]
+    return union_all([counts, pairs.select(*key)]).groupBy(*key).agg(*ranks)
 
 
 def best_in_tiles(
-    parts: Sequence[DataFrame],
-    tiles: int,
-    keys: tuple[str, str],
-    k: int,
-    cosine: bool = True,
-    positive_only: bool = False,
-    larger_id_first: bool = False,
+    placed: Sequence[DataFrame], tasks: int, width: int, keys: tuple[str, str], k: int, ranking: Ranking = BY_COSINE
 ) -> DataFrame:
-    """One list for each query of each tile, from rows in the layout that ``Tile`` describes."""
+    """A list for each query of each tile, from rows that a ``Grid`` has placed. ``keys`` name the two ids."""
     query_key, match_key = keys
 
-    def pick(table: pa.Table) -> pa.Table:
-        tile = Tile(table, cosine, larger_id_first)
-        matches, scores = tile.best(k)
-        kept = scores > (0 if positive_only else -np.inf)
-        lengths = kept.sum(axis=1)
-        picks = pa.StructArray.from_arrays([matches[kept], scores[kept]], [match_key, "score"])
-        lists = pa.table({query_key: tile.query_ids, "picks": to_lists(np.r_[0, lengths.cumsum()], picks)})
-        return lists.filter(pa.array(lengths > 0))
+    def pick(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        tile = Tile(table, width, ranking.cosine, ranking.larger_id_first)
+        for queries, matches, scores in tile.best(k, above=0 if ranking.positive_only else -np.inf):
+            ids, starts = np.unique(queries, return_index=True)
+            picks = pa.StructArray.from_arrays([matches, scores], [match_key, "score"])
+            yield pa.record_batch({query_key: ids, "picks": to_lists(np.r_[starts, len(picks)], picks)})
 
-    return _in_tiles(parts, tiles, pick, f"{query_key} bigint, picks array<struct<{match_key}: bigint, score: double>>")
+    return map_tiles(placed, tasks, pick, f"{query_key} bigint, picks array<struct<{match_key}: bigint, score: double>>")
 
 
-def merge_lists(lists: DataFrame, k: int, larger_id_first: bool = False) -> DataFrame:
+def merge_lists(lists: DataFrame, k: int, ranking: Ranking = BY_COSINE) -> DataFrame:
     """Merge each query's lists over different candidates into its best ``k``."""
     query_key = lists.columns[0]
     rows = lists.select(query_key, F.inline("picks"))
     match_key = rows.columns[1]
-    order = [F.rint(F.col("score") * SCORE_SCALE).desc(), F.desc(match_key) if larger_id_first else F.asc(match_key)]
-    return top_k(rows, [query_key], order, k).groupBy(query_key).agg(in_rank_order(match_key, "score").alias("picks"))
-
-
-class _Grid(NamedTuple):
-    """Tiles in ``rows`` blocks of queries by ``columns`` blocks of candidates."""
+    tie_break = F.desc(match_key) if ranking.larger_id_first else F.asc(match_key)
+    best = top_k(rows, [query_key], [F.rint(F.col("score") * SCORE_SCALE).desc(), tie_break], k)
+    return best.groupBy(query_key).agg(in_rank_order(match_key, "score").alias("picks"))
 
-    rows: int
-    columns: int
 
-    @classmethod
-    def covering(cls, queries: DataFrame, candidates: DataFrame) -> _Grid:
-        asking, offered = measure(queries, candidates)
-        busy_cores = task_count(queries.sparkSession, asking.vectors * offered.vectors, MIN_TASK_SCORES, math.inf)
-        return cls(max(asking.blocks, math.ceil(busy_cores / offered.blocks)), offered.blocks)
-
-    @property
-    def tiles(self) -> int:
-        return self.rows * self.columns
-
-    def tile(self, row: Column, column: Column) -> Column:
-        return (row.cast("bigint") * self.columns + column).alias("tile")
-
-    def spread_queries(self, queries: DataFrame, in_every_row: Sequence[int] = ()) -> DataFrame:
-        own_row = F.array(hash_bucket(self.rows, "query"))
-        rows = F.when(F.col("query").isin(list(in_every_row)), _range(self.rows)).otherwise(own_row)
-        copies = queries.toDF("query", "vector").withColumn("row", F.explode(rows))
-        copies = copies.withColumn("column", _each_of(self.columns))
-        return copies.select(self.tile(F.col("row"), F.col("column")), "query", "vector")
-
-    def spread_candidates(self, candidates: DataFrame) -> DataFrame:
-        copies = candidates.toDF("match", "vector").withColumn("row", _each_of(self.rows))
-        return copies.select(self.tile(F.col("row"), hash_bucket(self.columns, "match")), "match", "vector")
-
-
-def _in_tiles(parts: Sequence[DataFrame], tiles: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    # Tiles are small in bytes but long in work: deal them out evenly instead of hashing or coalescing them.
-    tasks = min(tiles, MAX_TASKS)
-    dealt = union_all(parts).withColumn("task", (F.col("tile") % tasks).cast("int")).repartitionById(tasks, "task")
-    return dealt.groupBy("task", "tile").applyInArrow(work, schema)
+def _nearest(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    ranking: Ranking,
+    excluded: DataFrame | None,
+    extents: Sequence[Extent],
+) -> DataFrame:
+    query_key, match_key = keys = queries.columns[0], candidates.columns[0]
+    grid, width = Grid.covering(queries.sparkSession, *extents), max(extent.width for extent in extents)
+    placed = [grid.place_queries(queries, query_key), grid.place_candidates(candidates, match_key)]
+    if excluded is not None:
+        placed.append(grid.place_pairs(excluded, query_key, match_key))
+    lists = best_in_tiles(placed, grid.rows * grid.columns, width, keys, k, ranking)
+    return lists if grid.columns == 1 else merge_lists(lists, k, ranking)
 
 
 def _length_floors(candidates: DataFrame) -> list[float]:
     """Falling lower bounds, the last of them 0, that cut the candidates into bands of growing size."""
     steps_per_octave = 4
     step = F.floor(F.log2(norm(F.col("vector"))) * steps_per_octave).alias("step")
-    histogram = {row.step: row["count"] for row in candidates.groupBy(step).count().collect()}
-    left = sum(histogram.values())
-    floors, held, wanted = [], 0, BLOCK_VECTORS / LENGTH_BAND_GROWTH
-    for value in sorted(histogram.keys() - {None}, reverse=True):
-        held += histogram[value]
-        if left > BLOCK_VECTORS and wanted <= held < left:
+    histogram = candidates.groupBy(step).count().where(F.col("step").isNotNull()).collect()
+    floors, held, wanted = [], 0, FIRST_BAND_VECTORS
+    for value, count in sorted(histogram, reverse=True):
+        held += count
+        if held >= wanted:
             floors.append(2 ** (value / steps_per_octave))
-            left, held, wanted = left - held, 0, wanted * LENGTH_BAND_GROWTH
+            held, wanted = 0, wanted * BAND_GROWTH
     return [*floors, 0.0]
-
-
-def _range(count: int) -> Column:
-    return F.sequence(F.lit(0), F.lit(count - 1))
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(_range(count))

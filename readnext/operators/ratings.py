@@ -37,13 +37,13 @@ def split_ratings(
     Each user's pairs are ordered by a seeded hash and the first ``test_percent`` are held out. The split therefore
     has exact sizes, and depends neither on row order nor on other users.
     """
-    pairs = pair_strengths(events).withColumn("lot", F.md5(F.concat_ws(":", F.lit(seed), *PAIR)))
+    lot = F.md5(F.concat_ws(":", F.lit(seed), *PAIR))
     counted = running_totals(
-        pairs,
+        pair_strengths(events),
         key="user_id",
-        order=["lot", "item_id"],
+        order=[lot, "item_id"],
         amount=F.lit(1),
-        band=F.substring("lot", 1, 2),
+        band=F.substring(lot, 1, 2),
         heavy=heavy_keys(events, "user_id"),
     )
     is_test = F.col("running") <= _test_size(F.col("total"), test_percent)

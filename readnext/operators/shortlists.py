@@ -1 +1,152 @@
-from readnext.operators.neighbours import nearest as nearly_nearest
+"""Nearly the best matches by cosine, for a fraction of the comparisons.
+
+Similar queries are grouped around centres. Each group is scored exactly, but only against a *shortlist*: the
+candidates nearest to its centre. How long shortlists must be is not guessed but measured, by solving a sample of
+the queries exactly. Grouping the queries rather than the candidates means that a query, whose vector is the large
+one in the case of profiles, is shuffled once instead of once per probed group.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from readnext.numeric.arrow import to_lists, to_rows
+from readnext.numeric.blocks import Summary, sum_batches
+from readnext.numeric.sparse import dense, unit_rows
+from readnext.operators.neighbours import best_in_tiles, merge_lists, nearest
+from readnext.operators.skew import hash_bucket
+from readnext.operators.tiling import Extent, Grid, measure, stored_numbers
+from readnext.session import concurrently
+from readnext.sources.scratch import materialize
+
+TARGET_RECALL = 0.95
+PROBES = 256
+# The centres are sent to every task, so their number and their size are bounded.
+MAX_GROUPS = 4_096
+MAX_CENTRE_NUMBERS = 4_000_000
+_TRAINING_PER_GROUP = 100
+_LLOYD_STEPS = 2
+_ANGLE_BINS = 1_024
+
+
+def nearly_nearest(queries: DataFrame, candidates: DataFrame, k: int, recall: float = TARGET_RECALL) -> DataFrame:
+    """Lists as long as those of ``nearest``, with true cosines, that hold about ``recall`` of its picks."""
+    queries, candidates = (vectors.where(_is_nonzero(vectors)) for vectors in (queries, candidates))
+    asking, offered = measure(queries, candidates)
+    if asking.vectors <= PROBES or offered.vectors <= k:
+        return nearest(queries, candidates, k)
+
+    centres = _group_centres(queries, asking.vectors, max(asking.width, offered.width))
+    grouped = materialize(queries.withColumn("group", _by_closeness(centres, "int", _nearest_group)))
+    group_sizes, candidates_by_angle, picks_by_angle = concurrently(
+        queries.sparkSession,
+        lambda: dict(grouped.groupBy("group").count().collect()),
+        lambda: _count_by_angle(candidates.select("vector"), centres),
+        lambda: _count_by_angle(_exact_picks_of_probes(grouped, candidates, k), centres),
+    )
+
+    depths = candidates_by_angle.cumsum(axis=1)
+    length = max(k, np.quantile(np.repeat(depths.ravel(), picks_by_angle.ravel()), recall, method="higher"))
+    widest_angles = (depths >= length).argmax(axis=1)
+
+    def shortlisting_groups(cosines: np.ndarray) -> pa.Array:
+        rows, groups = np.nonzero(_angle_bins(cosines) <= widest_angles)
+        return to_lists(np.searchsorted(rows, np.arange(len(cosines) + 1)), groups.astype(np.int32))
+
+    listed = candidates.withColumn("group", F.explode_outer(_by_closeness(centres, "array<int>", shortlisting_groups)))
+    extents = {
+        group: (asking.part(size), offered.part(int(depths[group, widest_angles[group]])))
+        for group, size in group_sizes.items()
+    }
+    return _nearest_within_groups(grouped, listed, extents, centres.shape[1], k)
+
+
+def _group_centres(queries: DataFrame, count: int, width: int) -> np.ndarray:
+    """Unit centres from a few steps of spherical k-means on a sample of the queries."""
+    key = queries.columns[0]
+    groups = max(1, min(math.isqrt(count), MAX_GROUPS, MAX_CENTRE_NUMBERS // width))
+    seeds = queries.orderBy(F.xxhash64(key, F.lit("centre")), key).limit(groups).toArrow()
+    sample = queries.where(hash_bucket(math.ceil(count / (groups * _TRAINING_PER_GROUP)), key) == 0).select("vector")
+    centres = dense(unit_rows(to_rows(seeds["vector"], width)))
+
+    def group_sums(batch: pa.RecordBatch) -> Summary:
+        rows = unit_rows(to_rows(batch["vector"], width))
+        return ((np.arange(groups)[:, None] == (rows @ centres.T).argmax(axis=1)).astype(np.float64) @ rows,)
+
+    for _ in range(_LLOYD_STEPS):
+        centres = unit_rows(sum_batches(sample, group_sums, centres.nbytes)[0])
+    return centres
+
+
+def _exact_picks_of_probes(grouped: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """``(group, vector)`` for every true pick of a fixed sample of the queries."""
+    query_key, match_key = grouped.columns[0], candidates.columns[0]
+    probes = materialize(grouped.orderBy(F.xxhash64(query_key, F.lit("probe")), query_key).limit(PROBES))
+    lists = nearest(probes, candidates, k).join(F.broadcast(probes.select(query_key, "group")), query_key)
+    picks = lists.select("group", F.explode(f"picks.{match_key}").alias(match_key))
+    return candidates.join(F.broadcast(picks), match_key).select("group", "vector")
+
+
+def _count_by_angle(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """By centre and angle, the number of vectors. One that names a ``group`` counts for that centre only."""
+
+    def histogram(batch: pa.RecordBatch) -> Summary:
+        cells = np.arange(len(centres)) * _ANGLE_BINS + _angle_bins(_cosines(batch["vector"], centres))
+        if "group" in batch.column_names:
+            cells = cells[np.arange(len(batch)), batch["group"].to_numpy()]
+        return (np.bincount(cells.ravel(), minlength=len(centres) * _ANGLE_BINS),)
+
+    return sum_batches(vectors, histogram, 8 * len(centres) * _ANGLE_BINS)[0].reshape(len(centres), _ANGLE_BINS)
+
+
+def _nearest_within_groups(
+    queries: DataFrame, candidates: DataFrame, extents: dict[int, tuple[Extent, Extent]], width: int, k: int
+) -> DataFrame:
+    """Gives each group a grid of its own, so that a crowd of equal queries or candidates is split like any other."""
+    spark, keys = queries.sparkSession, (queries.columns[0], candidates.columns[0])
+    rows, columns = np.array([(asking.blocks, offered.blocks) for asking, offered in extents.values()], np.int32).T
+    tiles = rows * columns.astype(np.int64)
+    layout = {"group": np.array(list(extents), np.int32), "rows": rows, "columns": columns, "first": tiles.cumsum() - tiles}
+    grids = F.broadcast(spark.createDataFrame(pa.table(layout)))
+    grid = Grid(F.col("rows"), F.col("columns"), F.col("first"))
+    placed = [
+        grid.place_queries(queries.join(grids, "group"), keys[0]),
+        grid.place_candidates(candidates.join(grids, "group"), keys[1]),
+    ]
+    every_side = Extent(*np.sum([side for sides in extents.values() for side in sides], axis=0).tolist())
+    tasks = min(int(tiles.sum()), max(spark.sparkContext.defaultParallelism, every_side.blocks * int(columns.max())))
+    lists = best_in_tiles(placed, tasks, width, keys, k)
+    return lists if columns.max() == 1 else merge_lists(lists, k)
+
+
+def _by_closeness(centres: np.ndarray, result_type: str, decide: Callable[[np.ndarray], pa.Array]) -> Column:
+    """A column decided from the cosines of each row's ``vector`` with all centres."""
+
+    @F.arrow_udf(result_type)
+    def decided(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in batches:
+            yield decide(_cosines(vectors, centres))
+
+    return decided("vector")
+
+
+def _cosines(vectors: pa.Array, centres: np.ndarray) -> np.ndarray:
+    return unit_rows(to_rows(vectors, centres.shape[1])) @ centres.T
+
+
+def _nearest_group(cosines: np.ndarray) -> pa.Array:
+    return pa.array(cosines.round(9).argmax(axis=1), pa.int32())
+
+
+def _angle_bins(cosines: np.ndarray) -> np.ndarray:
+    return np.rint(np.arccos(cosines.clip(-1, 1)) / np.pi * (_ANGLE_BINS - 1)).astype(np.int64)
+
+
+def _is_nonzero(vectors: DataFrame) -> Column:
+    return F.exists(stored_numbers(vectors), lambda number: number != 0)

@@ -38,7 +38,7 @@ def heavy_keys(rows: DataFrame, key: str) -> list[int]:
 
 
 def running_totals(
-    rows: DataFrame, key: str, order: Sequence[str], amount: Column, band: Column, heavy: Sequence[int]
+    rows: DataFrame, key: str, order: Sequence[Column | str], amount: Column, band: Column, heavy: Sequence[int]
 ) -> DataFrame:
     """Add ``running``, the sum of ``amount`` up to each row of its key in ``order``, and ``total``, the key's sum.
 
@@ -47,10 +47,11 @@ def running_totals(
     fall along ``order``.
     """
 
-    def within(frame: DataFrame, group: Sequence[str], ordering: Sequence[str], value: Column) -> DataFrame:
+    def within(frame: DataFrame, group: Sequence[str], ordering: Sequence[Column | str], value: Column) -> DataFrame:
         window = Window.partitionBy(*group).orderBy(*ordering)
         ends = {"running": Window.currentRow, "total": Window.unboundedFollowing}
-        return frame.withColumns(
+        # Shuffling first keeps computed sort keys out of the shuffle.
+        return frame.repartition(*group).withColumns(
             {name: F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, end)) for name, end in ends.items()}
         )
 

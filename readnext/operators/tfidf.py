@@ -1,4 +1,8 @@
-"""TF-IDF vectors of articles and the taste profiles made from them."""
+"""TF-IDF vectors of articles and the taste profiles made from them.
+
+Text is tokenised in the JVM. Counting within an article and averaging whole vectors are done on Arrow batches, since
+a row for every word pair, or for every rating and term, would cost several times as much and add shuffles.
+"""
 
 from __future__ import annotations
 
@@ -8,16 +12,17 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readnext.functions.text import joined_text, tokens, with_word_pairs, without_words
-from readnext.functions.vectors import SPARSE_VECTOR, sparse_vector, unit_length
+from readnext.functions.text import joined_text, tokens, without_words
+from readnext.functions.vectors import SPARSE_VECTOR
 from readnext.numeric.arrow import in_tables, to_rows, to_vectors
-from readnext.numeric.sparse import SparseRows, steps
+from readnext.numeric.sparse import SparseRows, steps, unit_rows
 from readnext.operators.articles import StopWords
-from readnext.operators.neighbours import measure
 from readnext.operators.skew import broadcast_if_small
+from readnext.operators.tiling import measure
 
 VOCABULARY_SIZE = 4_000
 # The least and the greatest share of the articles that a vocabulary term may occur in.
@@ -40,9 +45,15 @@ def article_words(catalogue: DataFrame, stop_words: StopWords, heading_repeats:
 
 
 def term_counts(words: DataFrame) -> DataFrame:
-    """``(item_id, term, occurrences)`` for the words and word pairs of each article."""
-    terms = words.select("item_id", F.explode(with_word_pairs(F.col("words"))).alias("term"))
-    return terms.groupBy("item_id", "term").agg(F.count("*").alias("occurrences"))
+    """``(item_id, term, occurrences)`` for each article's terms: its words, and every two neighbours among them."""
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, counts = _count_terms(batch["words"])
+            items = batch["item_id"].take(counts.cell_rows())
+            yield pa.record_batch({"item_id": items, "term": terms.take(counts.slots), "occurrences": counts.weights})
+
+    return words.mapInArrow(spell_out, "item_id bigint, term string, occurrences bigint")
 
 
 def vocabulary(
@@ -53,50 +64,58 @@ def vocabulary(
 ) -> DataFrame:
     """``(term, slot, article_count, occurrences, idf)`` for the ``size`` most frequent terms within the shares.
 
-    Each article's distinct terms are found inside its row, so one combined shuffle by term gives both counts.
+    It takes one shuffle, of counts that are already summed per batch. The result is computed at once and is a local
+    table of at most ``size`` rows.
     """
+
+    def batch_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, counts = _count_terms(batch["words"])
+            occurrences = np.bincount(counts.slots, counts.weights).astype(np.int64)
+            yield pa.record_batch({"term": terms, "article_count": np.bincount(counts.slots), "occurrences": occurrences})
+
     articles = words.count()
     least, most = math.ceil(Fraction(str(min_share)) * articles), math.floor(Fraction(str(max_share)) * articles)
-    terms = words.select(with_word_pairs(F.col("words")).alias("terms"))
-    listed = terms.select(F.size("terms").alias("length"), F.concat("terms", F.array_distinct("terms")).alias("terms"))
-    is_occurrence = F.col("place") < F.col("length")
     kept = (
-        listed.select("length", F.posexplode_outer("terms").alias("place", "term"))
-        .where(F.col("term").isNotNull())
+        words.mapInArrow(batch_totals, "term string, article_count bigint, occurrences bigint")
         .groupBy("term")
-        .agg(F.count_if(~is_occurrence).alias("article_count"), F.count_if(is_occurrence).alias("occurrences"))
+        .agg(F.sum("article_count").alias("article_count"), F.sum("occurrences").alias("occurrences"))
         .where(F.col("article_count").between(least, most))
         .orderBy(F.desc("occurrences"), "term")
         .limit(size)
+        .toArrow()
     )
-    in_term_order = kept.agg(F.sort_array(F.collect_list(F.struct(*kept.columns))).alias("entries"))
-    idf = F.log((1 + articles) / (1 + F.col("entry.article_count"))) + 1
-    return in_term_order.select(F.posexplode("entries").alias("slot", "entry")).select(
-        "entry.term", "slot", "entry.article_count", "entry.occurrences", idf.alias("idf")
-    )
+    slotted = kept.sort_by("term").add_column(1, "slot", pa.array(range(len(kept)), pa.int32()))
+    idf = F.log((1 + articles) / (1 + F.col("article_count"))) + 1
+    return words.sparkSession.createDataFrame(slotted).withColumn("idf", idf)
 
 
 def article_vectors(words: DataFrame, terms: DataFrame) -> DataFrame:
     """``(item_id, vector)``: sparse TF-IDF vectors of length 1 over a ``vocabulary``, empty without a known term.
 
-    The vocabulary is broadcast; its size is a parameter and does not grow with the data.
+    The vocabulary, whose size is a parameter, travels to the tasks, so nothing is shuffled.
     """
-    counts = (
-        words.select("item_id", F.explode_outer(with_word_pairs(F.col("words"))).alias("term"))
-        .join(F.broadcast(terms.select("term", "slot", "idf")), "term", "left")
-        .groupBy("item_id", "slot", "idf")
-        .count()
-    )
-    cell = F.when(F.col("slot").isNotNull(), F.struct("slot", (F.col("count") * F.col("idf")).alias("weight")))
-    cells = counts.groupBy("item_id").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-    return cells.select("item_id", sparse_vector(F.col("cells.slot"), unit_length(F.col("cells.weight"))).alias("vector"))
+    known = terms.toArrow().sort_by("slot")
+    known_terms, idf = known["term"].combine_chunks(), known["idf"].to_numpy()
+
+    def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, counts = _count_terms(batch["words"])
+            slots = pc.index_in(found, known_terms).fill_null(-1).to_numpy()[counts.slots]
+            cells = np.flatnonzero(slots >= 0)
+            cells = cells[np.argsort(slots[cells])]
+            weights = counts.weights[cells] * idf[slots[cells]]
+            rows = SparseRows.from_cells(counts.cell_rows()[cells], slots[cells], weights, (len(batch), len(idf)))
+            yield pa.record_batch({"item_id": batch["item_id"], "vector": to_vectors(unit_rows(rows))})
+
+    return words.mapInArrow(vectorise, f"item_id bigint, vector {SPARSE_VECTOR}")
 
 
 def user_profiles(train: DataFrame, vectors: DataFrame) -> DataFrame:
     """``(user_id, vector)``: the rating-weighted mean of the vectors of a user's known articles.
 
-    Whole vectors are averaged in Arrow batches, once before the shuffle and once after it. That avoids a row for
-    every rating and term, and a very busy user sends only one partial mean per batch.
+    Vectors are averaged once before the shuffle and once after it, so a very busy user sends only one partial mean
+    per batch.
     """
     (extent,) = measure(vectors)
     rated = train.join(broadcast_if_small(vectors, extent.bytes), "item_id").select("user_id", "rating", "vector")
@@ -113,6 +132,22 @@ def term_weights(vectors: DataFrame, terms: DataFrame) -> DataFrame:
     return cells.join(F.broadcast(terms.select("slot", "term")), "slot").select(key, "term", "weight")
 
 
+def _count_terms(words: pa.ListArray) -> tuple[pa.Array, SparseRows]:
+    """The distinct terms of a batch of articles, and how often each article has each of them."""
+    encoded = words.flatten().dictionary_encode()
+    distinct, codes = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+    owners = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
+
+    has_next = np.flatnonzero(owners[:-1] == owners[1:])
+    pairs = pa.array(codes[has_next] * len(distinct) + codes[has_next + 1]).dictionary_encode()
+    firsts, seconds = (distinct.take(code) for code in np.divmod(pairs.dictionary.to_numpy(), len(distinct)))
+    terms = pa.concat_arrays([distinct, pc.binary_join_element_wise(firsts, seconds, pa.scalar(" ", distinct.type))])
+
+    term_codes = np.r_[codes, len(distinct) + pairs.indices.to_numpy()]
+    cells, counts = np.unique(np.r_[owners, owners[has_next]] * len(terms) + term_codes, return_counts=True)
+    return terms, SparseRows.from_cells(*np.divmod(cells, len(terms)), counts, (len(words), len(terms)))
+
+
 def _average_by_user(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Weighted means with their summed ratings. Input in user order gives exactly one row per user."""
     unfinished: list[pa.Table] = []

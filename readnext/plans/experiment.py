@@ -16,7 +16,7 @@ from readnext.models.matrix import RatingMatrix
 from readnext.models.nmf import fit_nmf
 from readnext.models.svd import FACTORS, fit_clustered_svd, fit_svd
 from readnext.operators import articles, embeddings, events, features, hybrid, popularity, ratings, tfidf
-from readnext.operators.neighbours import nearest
+from readnext.operators.neighbours import Ranking, nearest
 from readnext.session import map_concurrently
 from readnext.sources.scratch import materialize
 from readnext.sources.site import read_table
@@ -151,7 +151,7 @@ class Experiment:
 
     @step
     def vocabulary(self) -> DataFrame:
-        return materialize(tfidf.vocabulary(self.article_words))
+        return tfidf.vocabulary(self.article_words)
 
     @step
     def article_vectors(self) -> DataFrame:
@@ -203,7 +203,7 @@ class Experiment:
     def _cascade_lists(self, k: int) -> DataFrame:
         def source(strategy: str) -> DataFrame:
             if strategy == "tfidf":
-                return nearest(self.profiles, self.article_vectors, k, larger_id_first=True)
+                return nearest(self.profiles, self.article_vectors, k, Ranking(larger_id_first=True))
             return self.lists(strategy, k)
 
         sources = map_concurrently(self.spark, source, ("svd", "tfidf", "geo", "popular"))

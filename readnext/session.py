@@ -12,8 +12,12 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-# Left alone, Spark splits the hot partition of a join only if that costs no further shuffle.
-SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+SQL_DEFAULTS = {
+    # Left alone, Spark splits the hot partition of a join only if that costs no further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row often stands for a whole text or list, so even a shuffle of few bytes is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
 
 APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
