@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from readnext.functions.lists import let
+
 _OPENED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPENED}"|[^",]*+)'
 # Tolerates stray quotes, so that a broken field spoils its own record only.
@@ -24,8 +26,9 @@ def records(csv_text: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """A record's unquoted fields, with null for an empty one. The array is null if the quoting is broken."""
-    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(raw, _unquote))
+    # Matching stops at the first broken field, and the fields so far then no longer add up to the record.
+    leading = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return let(leading, lambda raw: F.when(F.array_join(raw, ",") == record, F.transform(raw, _unquote)))
 
 
 def whole_number(text: Column) -> Column:

@@ -103,7 +103,7 @@ class _BroadcastPanels(RatingMatrix):
                 users, rows = np.unique(table["user_id"].to_numpy(), return_inverse=True)
                 slots = np.searchsorted(item_ids, table["item_id"].to_numpy())
                 matrix = SparseRows.from_cells(rows, slots, table["rating"].to_numpy(), (len(users), len(item_ids)))
-                yield pack((users, matrix.with_transpose()))
+                yield pack((users, matrix))
 
         packed = cells.repartition(self.tasks, "user_id").mapInArrow(pack_users, BLOCK_SCHEMA)
         self._blocks = Blocks(materialize(packed), self.tasks)
@@ -117,6 +117,10 @@ class _BroadcastPanels(RatingMatrix):
     def apply(self, step: RowStep, *panels: Panel) -> Panel:
         return step(np.hstack(panels))
 
+    def combine(self, coefficients: np.ndarray, *panels: Panel) -> Panel:
+        parts = np.split(coefficients, np.cumsum([panel.shape[1] for panel in panels]))
+        return sum(panel @ part for panel, part in zip(panels, parts))
+
     def inner(self, *panels: Panel) -> np.ndarray:
         return np.vstack([panel.T @ panels[-1] for panel in panels])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,18 @@ def to_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def in_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Batches in which equal values of an integer ``key`` are adjacent, as one table for each value."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.flatnonzero(np.diff(batch[key].to_numpy())) + 1
+            yield from (batch[start:stop] for start, stop in pairwise([0, *changes.tolist(), len(batch)]))
+
+    for _, group in groupby(runs(), lambda run: run[key][0].as_py()):
+        yield pa.Table.from_batches(group)
+
+
 def in_tables(batches: Iterable[pa.RecordBatch], table_bytes: int) -> Iterator[pa.Table]:
     """Consecutive batches gathered into tables that stop growing once they reach ``table_bytes``."""
     held, size = [], 0

@@ -9,9 +9,9 @@ import numpy as np
 # Above this share of non-zero cells, a dense BLAS product is faster than skipping the zeros.
 DENSE_SHARE = 0.15
 # Up to this many columns, a product is quickest column by column.
-_NARROW_COLUMNS = 24
+_NARROW_COLUMNS = 32
 # Numbers fetched for one step of a product: few enough to stay in the processor's cache.
-_STEP_NUMBERS = 1 << 16
+_STEP_NUMBERS = 1 << 17
 
 
 class SparseRows:
@@ -22,7 +22,6 @@ class SparseRows:
     def __init__(self, offsets: np.ndarray, slots: np.ndarray, weights: np.ndarray, width: int) -> None:
         self.offsets, self.slots, self.weights = offsets, slots, weights
         self.shape = (len(offsets) - 1, width)
-        self._transposed: SparseRows | None = None
         self._rectangles: list[tuple[np.ndarray, np.ndarray, np.ndarray]] | None = None
 
     @classmethod
@@ -42,12 +41,6 @@ class SparseRows:
         """The row number of every stored cell."""
         return np.repeat(np.arange(self.shape[0]), np.diff(self.offsets))
 
-    def with_transpose(self) -> SparseRows:
-        """Prepare ``dense @ rows`` once, for rows that are stored and multiplied many times."""
-        if self._transposed is None:
-            self._transposed = self.from_cells(self.slots, self.cell_rows(), self.weights, self.shape[::-1])
-        return self
-
     def __getitem__(self, rows: slice | np.ndarray) -> SparseRows:
         starts = self.offsets[:-1][rows]
         lengths = self.offsets[1:][rows] - starts
@@ -59,7 +52,11 @@ class SparseRows:
         return self._times_narrow(other) if other.shape[1] <= _NARROW_COLUMNS else self._times_wide(other)
 
     def __rmatmul__(self, other: np.ndarray) -> np.ndarray:
-        return (self.with_transpose()._transposed @ other.T).T
+        rows, slots = self.cell_rows(), self.slots.astype(np.intp)
+        product = np.zeros((len(other), self.shape[1]))
+        for place, factors in enumerate(np.ascontiguousarray(other)):
+            product[place] = np.bincount(slots, factors.take(rows) * self.weights, self.shape[1])
+        return product
 
     def _times_narrow(self, other: np.ndarray) -> np.ndarray:
         filled, slots = np.flatnonzero(np.diff(self.offsets)), self.slots.astype(np.intp)
@@ -114,6 +111,14 @@ def fastest_layout(rows: Rows) -> Rows:
     return SparseRows.from_dense(rows) if is_dense else rows
 
 
+def group_sums(rows: Rows, groups: np.ndarray, count: int, factors: np.ndarray) -> np.ndarray:
+    """For each of ``count`` groups, the dense sum of its rows, each multiplied by its factor."""
+    rows = SparseRows.from_dense(rows) if isinstance(rows, np.ndarray) else rows
+    owners, width = rows.cell_rows(), rows.shape[1]
+    sums = np.bincount((groups * width)[owners] + rows.slots, factors[owners] * rows.weights, count * width)
+    return sums.astype(np.float64, copy=False).reshape(count, width)
+
+
 def squared_norms(rows: Rows) -> np.ndarray:
     """The squared length of each row."""
     if isinstance(rows, np.ndarray):

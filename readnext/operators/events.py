@@ -52,6 +52,9 @@ def user_locations(events: DataFrame) -> DataFrame:
     def last_known(name: str) -> Column:
         return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("seq"))).alias(name)
 
+    if not events.isStreaming:
+        # Picking text makes Spark sort its input, so first shrink the log to one row per user and place.
+        events = events.groupBy("user_id", "user_country", "user_region").agg(F.max("seq").alias("seq"))
     return events.groupBy("user_id").agg(last_known("user_country"), last_known("user_region"))
 
 

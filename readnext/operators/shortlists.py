@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from readnext.numeric.arrow import to_lists, to_rows
 from readnext.numeric.blocks import Summary, sum_batches
-from readnext.numeric.sparse import dense, unit_rows
+from readnext.numeric.sparse import dense, fastest_layout, group_sums, unit_rows
 from readnext.operators.neighbours import best_in_tiles, merge_lists, nearest
 from readnext.operators.skew import hash_bucket
 from readnext.operators.tiling import Extent, Grid, measure, stored_numbers
@@ -30,7 +30,7 @@ PROBES = 256
 # The centres are sent to every task, so their number and their size are bounded.
 MAX_GROUPS = 4_096
 MAX_CENTRE_NUMBERS = 4_000_000
-_TRAINING_PER_GROUP = 100
+_TRAINING_PER_GROUP = 50
 _LLOYD_STEPS = 2
 _ANGLE_BINS = 1_024
 
@@ -70,17 +70,18 @@ def nearly_nearest(queries: DataFrame, candidates: DataFrame, k: int, recall: fl
 def _group_centres(queries: DataFrame, count: int, width: int) -> np.ndarray:
     """Unit centres from a few steps of spherical k-means on a sample of the queries."""
     key = queries.columns[0]
-    groups = max(1, min(math.isqrt(count), MAX_GROUPS, MAX_CENTRE_NUMBERS // width))
+    # More groups shorten the shortlists, but each needs its own copy of one.
+    groups = max(1, min(math.isqrt(count) // 3, MAX_GROUPS, MAX_CENTRE_NUMBERS // width))
     seeds = queries.orderBy(F.xxhash64(key, F.lit("centre")), key).limit(groups).toArrow()
     sample = queries.where(hash_bucket(math.ceil(count / (groups * _TRAINING_PER_GROUP)), key) == 0).select("vector")
     centres = dense(unit_rows(to_rows(seeds["vector"], width)))
 
-    def group_sums(batch: pa.RecordBatch) -> Summary:
+    def sums(batch: pa.RecordBatch) -> Summary:
         rows = unit_rows(to_rows(batch["vector"], width))
-        return ((np.arange(groups)[:, None] == (rows @ centres.T).argmax(axis=1)).astype(np.float64) @ rows,)
+        return (group_sums(rows, (fastest_layout(rows) @ centres.T).argmax(axis=1), groups, np.ones(len(batch))),)
 
     for _ in range(_LLOYD_STEPS):
-        centres = unit_rows(sum_batches(sample, group_sums, centres.nbytes)[0])
+        centres = unit_rows(sum_batches(sample, sums, centres.nbytes)[0])
     return centres
 
 
@@ -137,7 +138,7 @@ def _by_closeness(centres: np.ndarray, result_type: str, decide: Callable[[np.nd
 
 
 def _cosines(vectors: pa.Array, centres: np.ndarray) -> np.ndarray:
-    return unit_rows(to_rows(vectors, centres.shape[1])) @ centres.T
+    return fastest_layout(unit_rows(to_rows(vectors, centres.shape[1]))) @ centres.T
 
 
 def _nearest_group(cosines: np.ndarray) -> pa.Array:

@@ -18,7 +18,9 @@ MAX_BROADCAST_BYTES = 64 << 20
 def task_count(spark: SparkSession, amount: float, least: float, most: float) -> int:
     """Tasks for ``amount`` of work: none gets over ``most``, and idle cores are used while each gets ``least``."""
     cores = spark.sparkContext.defaultParallelism
-    return max(1, math.ceil(amount / most), min(cores, math.ceil(amount / least)))
+    needed = max(1, math.ceil(amount / most))
+    whole_waves = math.ceil(needed / cores) * cores
+    return max(needed, min(whole_waves, math.ceil(amount / least)))
 
 
 def broadcast_if_small(frame: DataFrame, measured_bytes: int) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from readnext.functions.text import joined_text, tokens, without_words
 from readnext.functions.vectors import SPARSE_VECTOR
 from readnext.numeric.arrow import in_tables, to_rows, to_vectors
-from readnext.numeric.sparse import SparseRows, steps, unit_rows
+from readnext.numeric.sparse import SparseRows, group_sums, steps, unit_rows
 from readnext.operators.articles import StopWords
 from readnext.operators.skew import broadcast_if_small
 from readnext.operators.tiling import measure
@@ -163,18 +163,14 @@ def _weighted_means(table: pa.Table) -> pa.Table:
     users, owners = np.unique(table["user_id"].to_numpy(), return_inverse=True)
     ratings, vectors = table["rating"].to_numpy(), to_rows(table["vector"])
     totals = np.bincount(owners, ratings)
+    shares = ratings / totals[owners]
     order = np.argsort(owners, kind="stable")
     bounds = np.r_[0, np.bincount(owners).cumsum()]
-    width = max(1, vectors.shape[1])
 
     batches = []
-    for step in steps(len(users), _COMBINE_CELLS // width):
+    for step in steps(len(users), _COMBINE_CELLS // max(1, vectors.shape[1])):
         rows = order[bounds[step.start] : bounds[step.stop]]
-        part = vectors[rows]
-        cell_rows = part.cell_rows()
-        places = ((owners[rows] - step.start) * width)[cell_rows] + part.slots
-        weights = (ratings[rows] / totals[owners[rows]])[cell_rows] * part.weights
-        sums = np.bincount(places, weights, minlength=len(users[step]) * width).astype(np.float64, copy=False)
-        means = to_vectors(SparseRows.from_dense(sums.reshape(-1, width)))
+        sums = group_sums(vectors[rows], owners[rows] - step.start, len(users[step]), shares[rows])
+        means = to_vectors(SparseRows.from_dense(sums))
         batches.append(pa.record_batch({"user_id": users[step], "rating": totals[step], "vector": means}))
     return pa.Table.from_batches(batches)

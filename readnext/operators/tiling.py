@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from readnext.numeric.arrow import in_groups
 from readnext.operators.ranking import stack, union_all
 from readnext.operators.skew import hash_bucket, task_count
 
@@ -118,15 +119,16 @@ class Grid(NamedTuple):
 def map_tiles(
     placed: Sequence[DataFrame], tasks: int, work: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Run ``work`` on the rows of every tile."""
+    """Run ``work`` on the rows of every tile. A grouped map would do the same at several times the cost per row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(pa.Table.from_batches(batches))
+        for table in in_groups(batches, "tile"):
+            yield from work(table)
 
     # Tiles are small in bytes but long in work: deal them out evenly instead of hashing or coalescing them.
     tasks = min(tasks, MAX_TASKS)
-    dealt = union_all(placed).withColumn("task", (F.col("tile") % tasks).cast("int")).repartitionById(tasks, "task")
-    return dealt.groupBy("task", "tile").applyInArrow(run, schema)
+    dealt = union_all(placed).repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
+    return dealt.sortWithinPartitions("tile").mapInArrow(run, schema)
 
 
 def _is_sparse(vectors: DataFrame) -> bool:

@@ -7,7 +7,7 @@ defines the relation it is named after, and may select from the relations of oth
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from graphlib import TopologicalSorter
 from importlib.resources import files
 
@@ -16,11 +16,17 @@ _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 def sql_definitions(names: Iterable[str]) -> dict[str, str]:
     """A self-contained statement for each of the names that has a definition."""
-    bodies = {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in (files(__package__) / "sql").iterdir()}
-    return {name: _statement(name, bodies) for name in names if name in bodies}
+    bodies = relations()
+    return {name: statement(name, bodies) for name in names if name in bodies}
 
 
-def _statement(name: str, bodies: dict[str, str]) -> str:
+def relations() -> dict[str, str]:
+    """The text of every defined relation, by name."""
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in (files(__package__) / "sql").iterdir()}
+
+
+def statement(name: str, bodies: Mapping[str, str]) -> str:
+    """A query for one of the relations, with all that it selects from as common table expressions."""
     needs: dict[str, list[str]] = {}
     pending = [name]
     while pending:

@@ -62,7 +62,7 @@ def embedding_recall_job(
 ) -> DataFrame:
     """Run the document-vector experiment from the raw logs to uncapped recall over the users it can serve.
 
-    It writes ``article_embeddings``, ``user_embeddings`` and ``recommendations``, and reports on what it wrote.
+    It writes ``article_embeddings``, ``user_embeddings`` and ``embedding_recommendations``, and reports on them.
     """
     experiment, folder = Experiment(spark, data_dir), output_folder(spark, output_dir)
     users, articles = concurrently(
@@ -70,7 +70,8 @@ def embedding_recall_job(
         lambda: publish(experiment.user_embeddings, f"{folder}/user_embeddings"),
         lambda: publish(experiment.article_embeddings, f"{folder}/article_embeddings"),
     )
-    return recall_of_served(publish(nearest(users, articles, k), f"{folder}/recommendations"), experiment.test, k)
+    lists = publish(nearest(users, articles, k), f"{folder}/embedding_recommendations")
+    return recall_of_served(lists, experiment.test, k)
 
 
 def fit_word_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -43,19 +43,21 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the event log into the active users' implicit ratings, split 80/20 within each user.
 
-    The training and the test set are the two partitions of the table ``ratings``, so a rerun replaces both at
-    once. The number of rejected rows is logged and kept in the table ``ratings_report``.
+    It writes the tables ``train_ratings`` and ``test_ratings``. The number of rows that were rejected for their
+    event type is logged and kept in the table ``ratings_report``.
     """
-    folder = output_folder(spark, output_dir)
-    interactions = read_table(spark, data_dir, "interactions")
-    rejected = events.rejected_events(interactions).agg(F.count("*").alias("rejected"))
-    stored, report = concurrently(
-        spark,
-        lambda: publish(ratings.split_ratings(events.valid_events(interactions)), f"{folder}/ratings", ["is_test"]),
-        lambda: publish(rejected, f"{folder}/ratings_report").first(),
-    )
-    log.info("rejected %d rows of unknown event type", report.rejected)
-    return stored
+    experiment, folder = Experiment(spark, data_dir), output_folder(spark, output_dir)
+
+    def store(name: str, is_test: bool) -> DataFrame:
+        side = experiment.ratings.where(F.col("is_test") == is_test).drop("is_test")
+        return publish(side, f"{folder}/{name}").withColumn("is_test", F.lit(is_test))
+
+    def report() -> None:
+        rejected = events.rejected_events(experiment.table("interactions")).agg(F.count("*").alias("rejected"))
+        log.info("rejected %d rows of unknown event type", publish(rejected, f"{folder}/ratings_report").first()[0])
+
+    train, test, _ = concurrently(spark, lambda: store("train_ratings", False), lambda: store("test_ratings", True), report)
+    return train.unionByName(test)
 
 
 def strong_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -23,7 +24,10 @@ APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression costs a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job compiles more than the 100 classes that Spark keeps by default, and jobs share most of them.
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 MAX_CONCURRENT_JOBS = 6
@@ -39,11 +43,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def apply_defaults(spark: SparkSession) -> None:
     """Set the SQL options that the jobs count on, unless the session has its own values for them."""
-    for name, value in SQL_DEFAULTS.items():
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (SQL_DEFAULTS | one_per_core if is_local(spark) else SQL_DEFAULTS).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def map_concurrently(spark: SparkSession, job: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
     """Run ``job`` for all keys side by side, so that one job's stages fill the gaps between another's."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -6,17 +6,13 @@ rows that changed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from readnext.functions.events import utc_day
 from readnext.operators.events import MIN_ITEMS, active_users, of_users, user_locations, valid_events
 from readnext.operators.popularity import geo_popularity
-from readnext.operators.ranking import in_rank_order, ranked_rows, top_k
+from readnext.operators.ranking import in_rank_order, ranked_rows, stack, top_k
 from readnext.operators.ratings import PAIR, pair_strengths, with_rating
 from readnext.sources.scratch import cached
 from readnext.sources.tables import KeyedTable
@@ -103,36 +99,29 @@ class DailyRegionLeadersJob(_UpsertJob):
 class UserActivationJob(_UpsertJob):
     """When each user first appeared, and when they left cold start by reaching enough distinct items.
 
-    A user's state is just their earliest few items. Each task cuts its events down in the same way before the
-    shuffle, so a busy user sends only a few rows per task.
+    Only a user's earliest few items are kept. One that has dropped out can return only with an earlier event, which
+    brings its own time along, so this bounded state is exact.
     """
 
-    schema = "user_id bigint, first_ts bigint, activated_ts bigint"
+    schema = "user_id bigint, earliest array<struct<item_id: bigint, ts: bigint>>"
     key = ["user_id"]
 
     def transform(self, interactions: DataFrame) -> DataFrame:
-        events = valid_events(interactions).select("user_id", "item_id", "ts")
-        return (
-            events.mapInPandas(lambda frames: map(_earliest_items, frames), events.schema)
+        return valid_events(interactions).select(*PAIR, "ts")
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        known = self.table.read(before=batch, matching=rows.select("user_id").distinct())
+        both = stack({False: known.select("user_id", F.inline("earliest")), True: rows}, "is_new")
+        first, first_known = F.min("ts"), F.min(F.when(~F.col("is_new"), F.col("ts")))
+        items = both.groupBy(*PAIR).agg(first.alias("ts"), (~first.eqNullSafe(first_known)).alias("is_new"))
+        users = (
+            top_k(items, self.key, ["ts", "is_new", "item_id"], MIN_ITEMS)
             .groupBy("user_id")
-            .applyInPandasWithState(
-                _track_activation, self.schema, "items array<bigint>, times array<bigint>", "update", GroupStateTimeout.NoTimeout
-            )
+            .agg(in_rank_order("item_id", "ts").alias("earliest"), F.bool_or("is_new").alias("changed"))
         )
+        self.table.upsert(users.where("changed").drop("changed"), batch)
 
-
-def _earliest_items(events: pd.DataFrame) -> pd.DataFrame:
-    return events.sort_values("ts").drop_duplicates(PAIR).groupby("user_id").head(MIN_ITEMS)
-
-
-def _track_activation(key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    old_items, old_times = state.get if state.exists else ([], [])
-    first_seen = dict(zip(old_items, old_times))
-    for frame in frames:
-        for item, ts in zip(frame["item_id"].tolist(), frame["ts"].tolist()):
-            first_seen[item] = min(ts, first_seen.get(item, ts))
-    items = sorted(first_seen, key=first_seen.get)[:MIN_ITEMS]
-    times = [first_seen[item] for item in items]
-    state.update((items, times))
-    if len(times) == MIN_ITEMS and times != list(old_times):
-        yield pd.DataFrame({"user_id": [key[0]], "first_ts": [times[0]], "activated_ts": [times[-1]]})
+    def read(self) -> DataFrame:
+        times = F.col("earliest.ts")
+        active = self.table.read().where(F.size(times) == MIN_ITEMS)
+        return active.select("user_id", F.array_min(times).alias("first_ts"), F.array_max(times).alias("activated_ts"))

@@ -1,18 +1,54 @@
-"""Comparison of Spark results with DuckDB's."""
+"""Running plans, and comparing their results with DuckDB's."""
 
 from __future__ import annotations
 
 import os
+from collections import defaultdict
+from collections.abc import Iterable
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-from readnext.plans.definitions import sql_definitions
+from readnext.plans.catalog import all_plans
+from readnext.plans.definitions import relations, statement
+from readnext.session import map_concurrently
 from readnext.sources.site import SCHEMAS, table_path
 
 
+class Results:
+    """The results of several plans on one site, computed side by side. A plan's failure is raised when it is asked for."""
+
+    def __init__(self, spark: SparkSession, site: str, names: Iterable[str]) -> None:
+        def outcome(name: str) -> pa.Table | Exception:
+            try:
+                return all_plans()[name](spark, site).toArrow()
+            except Exception as failure:
+                return failure
+
+        self.site = site
+        self._outcomes = map_concurrently(spark, outcome, names)
+
+    def __getitem__(self, name: str) -> pa.Table:
+        if isinstance(self._outcomes[name], Exception):
+            raise self._outcomes[name]
+        return self._outcomes[name]
+
+    def rows(self, name: str) -> list[dict]:
+        return self[name].to_pylist()
+
+
+def lists_of(table: pa.Table, key: str = "user_id", value: str = "item_id") -> dict[int, list]:
+    """Ranked rows as one list per key. Ranks must run from 1 without gaps."""
+    lists = defaultdict(list)
+    for row in table.sort_by("rank").to_pylist():
+        lists[row[key]].append(row[value])
+        assert row["rank"] == len(lists[row[key]])
+    return lists
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement over a site's tables."""
     with duckdb.connect() as connection:
@@ -24,9 +60,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def defined(data_dir: str, name: str) -> pa.Table:
-    """What the SQL definition ``name`` gives for a site."""
-    return run_sql(data_dir, sql_definitions([name])[name])
+def defined(data_dir: str, name: str, **edits: tuple[str, str]) -> pa.Table:
+    """What the SQL definition ``name`` gives for a site, after replacing a piece of text in some relations."""
+    bodies = relations()
+    for relation, (old, new) in edits.items():
+        assert old in bodies[relation]
+        bodies[relation] = bodies[relation].replace(old, new)
+    return run_sql(data_dir, statement(name, bodies))
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
