@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readnext.numeric.arrow import to_rows, to_vectors
-from readnext.numeric.blocks import BLOCK_SCHEMA, Blocks, Summary, pack, sum_batches
+from readnext.numeric.blocks import BLOCK_SCHEMA, Blocks, Summary, many_passes, pack, sum_batches
 from readnext.numeric.dense import uniform_by_id
 from readnext.numeric.sparse import SparseRows
 from readnext.operators.ranking import stack
 from readnext.operators.skew import task_count
-from readnext.sources.scratch import cached, materialize
+from readnext.sources.scratch import materialize
 
 Panel = np.ndarray | DataFrame
 # Maps a batch of rows to as many new rows, treating each row on its own.
@@ -109,7 +109,7 @@ class _BroadcastPanels(RatingMatrix):
         self._blocks = Blocks(materialize(packed), self.tasks)
 
     def in_memory(self) -> AbstractContextManager:
-        return cached(self._blocks.frame)
+        return many_passes(self._blocks.frame)
 
     def random_panel(self, columns: int, seed: int, step: RowStep = unchanged) -> Panel:
         return step(uniform_by_id(self._item_ids, columns, seed))
@@ -147,7 +147,7 @@ class _JoinedPanels(RatingMatrix):
     """Panels are tables. Spark splits hot users and items in the joins, and sums combine before their shuffles."""
 
     def in_memory(self) -> AbstractContextManager:
-        return cached(self.cells)
+        return many_passes(self.cells)
 
     def random_panel(self, columns: int, seed: int, step: RowStep = unchanged) -> Panel:
         def draw(batch: pa.RecordBatch) -> np.ndarray:

@@ -6,9 +6,11 @@ the summaries are combined in a tree. The current model travels in the pass's fu
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,6 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from readnext.session import sparing_cores
+from readnext.sources.scratch import cached
+
 # A tuple of numbers and arrays. Two summaries are combined by adding them place by place.
 Summary = tuple
 
@@ -46,6 +51,13 @@ def add_up(summaries: Iterable[Summary]) -> Summary:
     return total
 
 
+@contextmanager
+def many_passes(frame: DataFrame) -> Iterator[None]:
+    """Keep ``frame`` in executor memory, and the cores free for its tasks, for the length of a fit."""
+    with cached(frame), sparing_cores(frame.sparkSession):
+        yield
+
+
 def sum_batches(frame: DataFrame, summarise: Callable[[pa.RecordBatch], Summary], summary_bytes: int = 0) -> Summary:
     """The sum of ``summarise``, of about ``summary_bytes``, over all Arrow batches of an ordinary frame."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
@@ -90,7 +102,14 @@ def _tree_sum(
 
 def _one_summary_per_task(rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], Summary]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _exempt_modules_from_collection()
         if summary := summarise(batches):
             yield pack(summary)
 
     return rows.mapInArrow(run, BLOCK_SCHEMA)
+
+
+def _exempt_modules_from_collection() -> None:
+    """A worker collects garbage after every task, and walking its imported modules takes longer than a short pass."""
+    if len(gc.get_objects()) > 20_000:
+        gc.freeze()

@@ -104,7 +104,8 @@ def embed_users(
     """
     excerpt = ["item_id", "kept_chars"]
     excerpts = _excerpts(train, catalogue, above, max_chars)
-    texts = excerpts.select(*excerpt).distinct().join(catalogue, "item_id")
+    # Shuffling the bodies, however few, sizes the tasks by the amount of text they have to tokenise.
+    texts = excerpts.select(*excerpt).distinct().join(catalogue.hint("merge"), "item_id")
     embedded = word_vectors.embed(texts.withColumn("words", tokens(_excerpt_text())), excerpt)
     read = excerpts.join(materialize(embedded), excerpt)
     return word_vectors.average(read, ["user_id"], F.col("matched")).select("user_id", "vector")

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
+from numpy.linalg import lapack_lite
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-SQL_DEFAULTS = {
-    # Left alone, Spark splits the hot partition of a join only if that costs no further shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A row often stands for a whole text or list, so even a shuffle of few bytes is worth all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-}
+# Left alone, Spark splits the hot partition of a join only if that costs no further shuffle.
+SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -54,9 +53,25 @@ def is_local(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
+@contextmanager
+def sparing_cores(spark: SparkSession) -> Iterator[None]:
+    """Limit this process's NumPy to one thread if Spark's tasks run on the same cores.
+
+    After each small product between two passes, the threads of NumPy's bundled OpenBLAS would otherwise keep every
+    core spinning while the next pass runs. Any other BLAS is left alone.
+    """
+    blas = ctypes.CDLL(lapack_lite.__file__)
+    can_limit = is_local(spark) and hasattr(blas, "scipy_openblas_set_num_threads64_")
+    with ExitStack() as afterwards:
+        if can_limit and (threads := blas.scipy_openblas_get_num_threads64_()) > 1:
+            blas.scipy_openblas_set_num_threads64_(1)
+            afterwards.callback(blas.scipy_openblas_set_num_threads64_, threads)
+        yield
+
+
 def map_concurrently(spark: SparkSession, job: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
     """Run ``job`` for all keys side by side, so that one job's stages fill the gaps between another's."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with sparing_cores(spark), ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = {key: pool.submit(inheritable_thread_target(spark)(job), key) for key in keys}
     return {key: future.result() for key, future in running.items()}
 

@@ -36,7 +36,7 @@ class Inbox:
     def load(self, parsed: DataFrame) -> None:
         """Append the records that neither table holds yet."""
         is_ok = F.col("status") == OK
-        with cached(parsed.join(self.read(), self.key, "left_anti")) as fresh:
+        with cached(self._not_yet_loaded(parsed)) as fresh:
             good, bad = fresh.agg(F.count_if(is_ok), F.count_if(~is_ok)).first()
             if good:
                 self.accepted.append(fresh.where(is_ok).select(*self.key, *self._values))
@@ -47,3 +47,10 @@ class Inbox:
         """Every loaded record with its ``status``. The values of a quarantined one are null."""
         accepted = self.accepted.read().select(*self.key, F.lit(OK).alias("status"), *self._values)
         return accepted.unionByName(self.quarantine.read().drop(self._text), allowMissingColumns=True)
+
+    def _not_yet_loaded(self, parsed: DataFrame) -> DataFrame:
+        if self.accepted.version() is None and self.quarantine.version() is None:
+            return parsed
+        # File ids grow with time, so the range lets Parquet skip nearly all of what is stored.
+        first, last = parsed.agg(F.min("file_id"), F.max("file_id")).first()
+        return parsed.join(self.read().where(F.col("file_id").between(first, last)), self.key, "left_anti")

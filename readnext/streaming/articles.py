@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from readnext.operators.articles import LANGUAGES, StopWords, article_languages, current_articles, shares
 from readnext.operators.embeddings import WordVectors, embed_articles
 from readnext.operators.events import valid_events
-from readnext.operators.language import language_preferences
+from readnext.operators.language import with_preference
+from readnext.operators.ranking import stack, union_all
 from readnext.operators.ratings import PAIR
-from readnext.sources.scratch import cached
-from readnext.sources.tables import KeyedTable
+from readnext.session import concurrently
+from readnext.sources.scratch import cached, materialize
+from readnext.sources.tables import KeyedTable, Table
 from readnext.streaming.job import StreamJob
 
+_COUNTS = {f"{language}_items": language for language in LANGUAGES}
+
 
 class ArticleEmbeddingsJob(StreamJob):
     """The vector of each article's last share. A share that cannot be embedded withdraws the vector."""
@@ -38,26 +42,41 @@ class ArticleEmbeddingsJob(StreamJob):
 class LanguagePreferenceJob(StreamJob):
     """Each user's language preference, from events and articles that arrive in any order.
 
-    A batch recounts only the users it can affect: those with an event in it, and the readers of its articles.
+    A batch adjusts the stored counts rather than recounting: new pairs are added, and the earlier readers of a newly
+    shared article are moved from its old language to its new one.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        counts = ", ".join(f"{language}_items bigint" for language in LANGUAGES)
-        self.pairs = KeyedTable(spark, f"{folder}/pairs", "user_id bigint, item_id bigint", PAIR)
+        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+        self.pairs = Table(spark, f"{folder}/pairs", "user_id bigint, item_id bigint")
         self.languages = KeyedTable(spark, f"{folder}/languages", "item_id bigint, seq bigint, lang string", ["item_id"])
         self.users = KeyedTable(spark, f"{folder}/users", f"user_id bigint, {counts}, preference double", ["user_id"])
 
     def transform(self, interactions: DataFrame, articles: DataFrame) -> DataFrame:
         shared = shares(articles).select("item_id", "seq", "event_type", "lang")
-        return valid_events(interactions).select(*PAIR).unionByName(shared, allowMissingColumns=True)
+        return union_all([valid_events(interactions).select(*PAIR), shared])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        read = self.pairs.upsert(rows.where(F.col("user_id").isNotNull()).select(*PAIR).distinct(), batch)
-        shared = self.languages.upsert(_later_than_stored(article_languages(rows), self.languages, batch), batch)
-        readers = self.pairs.changes.read(before=batch).join(shared, "item_id", "left_semi")
-        affected = read.select("user_id").union(readers.select("user_id")).distinct()
-        self.users.upsert(language_preferences(self.pairs.read(matching=affected), self.languages.read()), batch)
+        earlier, read = self.pairs.read(before=batch), rows.select(*PAIR).dropna().distinct()
+        unseen = read.join(earlier.join(read, PAIR, "left_semi"), PAIR, "left_anti")
+        new_pairs, shared = concurrently(
+            self.spark,
+            lambda: self.pairs.append(unseen, batch),
+            lambda: self.languages.upsert(_later_than_stored(article_languages(rows), self.languages, batch), batch),
+        )
+
+        moved = earlier.join(shared, "item_id", "left_semi")
+        counted = moved.unionByName(new_pairs)
+        items = counted.select("item_id").distinct()
+        now = self.languages.read(matching=items).withColumn("sign", F.lit(1))
+        before = self.languages.read(before=batch, matching=shared).withColumn("sign", F.lit(-1))
+        signed = stack({1: counted, -1: moved}, "sign").join(materialize(now.union(before)), ["item_id", "sign"], "left")
+        steps = signed.withColumns({name: F.when(F.col("lang") == lang, F.col("sign")) for name, lang in _COUNTS.items()})
+
+        stored = self.users.read(before=batch, matching=counted.select("user_id").distinct())
+        totals = union_all([stored, steps]).groupBy("user_id").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
+        self.users.upsert(with_preference(totals), batch)
 
     def read(self) -> DataFrame:
         return self.users.read()
@@ -65,6 +84,6 @@ class LanguagePreferenceJob(StreamJob):
 
 def _later_than_stored(articles: DataFrame, table: KeyedTable, batch: int) -> DataFrame:
     """The articles whose ``seq`` is beyond the one that the table held for them before this batch."""
-    stored = table.changes.read(before=batch).select(F.col("item_id").alias("stored_id"), F.col("seq").alias("stored_seq"))
-    is_outdated = (F.col("item_id") == F.col("stored_id")) & (F.col("seq") <= F.col("stored_seq"))
-    return articles.join(stored, is_outdated, "left_anti")
+    stored = table.read(before=batch, matching=articles).select("item_id", F.col("seq").alias("stored_seq"))
+    is_later = F.col("stored_seq").isNull() | (F.col("seq") > F.col("stored_seq"))
+    return articles.join(stored, "item_id", "left").where(is_later).drop("stored_seq")

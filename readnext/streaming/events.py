@@ -14,7 +14,7 @@ from readnext.operators.events import MIN_ITEMS, active_users, of_users, user_lo
 from readnext.operators.popularity import geo_popularity
 from readnext.operators.ranking import in_rank_order, ranked_rows, stack, top_k
 from readnext.operators.ratings import PAIR, pair_strengths, with_rating
-from readnext.sources.scratch import cached
+from readnext.sources.scratch import cached, materialize
 from readnext.sources.tables import KeyedTable
 from readnext.streaming.job import StreamJob
 
@@ -69,7 +69,7 @@ class RatingsJob(_UpsertJob):
         return with_rating(pair_strengths(valid_events(interactions)))
 
     def read(self) -> DataFrame:
-        return of_users(self.table.read(), active_users(self.table.changes.read()))
+        return of_users(self.table.read(), materialize(active_users(self.table.changes.read())))
 
 
 class DailyRegionLeadersJob(_UpsertJob):
