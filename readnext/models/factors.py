@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from readnext.functions.vectors import dot
 from readnext.numeric.arrow import to_rows
 from readnext.operators.neighbours import largest_products
-from readnext.operators.ranking import stack, union_all
+from readnext.operators.ranking import stack
+from readnext.scratch import materialize
 from readnext.session import map_concurrently
-from readnext.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,8 @@ class FactorModel:
         """``(cluster, user_id, picks)``: each user's ``k`` best scored items outside the ``seen`` pairs."""
 
         def within(cluster: int) -> DataFrame:
-            users, items = (side.where(F.col("cluster") == cluster).drop("cluster") for side in (self.users, self.items))
+            inside = F.col("cluster") == cluster
+            users, items = (side.where(inside).drop("cluster") for side in (self.users, self.items))
             return largest_products(users, items, k, excluded=seen)
 
         return stack(map_concurrently(self.table.sparkSession, within, self.clusters), "cluster")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readnext.models.matrix import Panel, RatingMatrix
-from readnext.sources.scratch import materialize
+from readnext.scratch import materialize
 
 CLUSTERS = 2
 # A split has settled once at most this share of the users is nearer to another cluster's mean.

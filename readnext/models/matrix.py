@@ -23,7 +23,7 @@ from readnext.numeric.dense import uniform_by_id
 from readnext.numeric.sparse import SparseRows
 from readnext.operators.ranking import stack
 from readnext.operators.skew import task_count
-from readnext.sources.scratch import materialize
+from readnext.scratch import materialize
 
 Panel = np.ndarray | DataFrame
 # Maps a batch of rows to as many new rows, treating each row on its own.
@@ -140,7 +140,8 @@ class _BroadcastPanels(RatingMatrix):
         return self._blocks.rows(columns, "user_id bigint, vector array<double>")
 
     def item_vectors(self, panel: Panel) -> DataFrame:
-        return self.cells.sparkSession.createDataFrame(pa.table({"item_id": self._item_ids, "vector": to_vectors(panel)}))
+        rows = pa.table({"item_id": self._item_ids, "vector": to_vectors(panel)})
+        return self.cells.sparkSession.createDataFrame(rows)
 
 
 class _JoinedPanels(RatingMatrix):
@@ -189,7 +190,8 @@ def _side_by_side(panels: tuple[DataFrame, ...]) -> DataFrame:
         return panels[0]
     key = panels[0].columns[0]
     own = (F.first(F.when(F.col("panel") == place, F.col("vector")), True) for place in range(len(panels)))
-    return stack(dict(enumerate(panels)), "panel").groupBy(key).agg(*(vector.alias(f"panel_{place}") for place, vector in enumerate(own)))
+    by_id = stack(dict(enumerate(panels)), "panel").groupBy(key)
+    return by_id.agg(*(vector.alias(f"panel_{place}") for place, vector in enumerate(own)))
 
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:

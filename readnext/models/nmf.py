@@ -40,7 +40,7 @@ def fit_nmf(matrix: RatingMatrix, factors: int = FACTORS, min_gain: float = MIN_
 
 
 def _least_squares(gram: np.ndarray, products: np.ndarray) -> np.ndarray:
-    """For each row ``p`` of ``products``, the ``x >= 0`` that minimises ``x' gram x - 2 p' x``, by coordinate descent."""
+    """For each row ``p``, the ``x >= 0`` that minimises ``x' gram x - 2 p' x``, found by coordinate descent."""
     targets = np.ascontiguousarray(products.T)
     damped = gram + 1e-3 * np.diag(np.diag(gram))
     solution = np.maximum(np.linalg.pinv(damped, hermitian=True) @ targets, 0)

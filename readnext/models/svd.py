@@ -18,8 +18,8 @@ from readnext.models.factors import FactorModel
 from readnext.models.matrix import Panel, RatingMatrix
 from readnext.numeric.dense import eigen
 from readnext.operators.ranking import union_all
+from readnext.scratch import materialize
 from readnext.session import map_concurrently
-from readnext.sources.scratch import materialize
 
 FACTORS = 15
 # Residuals relative to their squared singular value: one bound for exact factors, one for a rough spectrum.

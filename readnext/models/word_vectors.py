@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from readnext.models.matrix import RatingMatrix
 from readnext.models.svd import ROUGH, singular_directions
-from readnext.sources.scratch import materialize
+from readnext.scratch import materialize
 
 DIMENSIONS = 48
 MIN_ARTICLES = 2

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from readnext.scratch import cached
 from readnext.session import sparing_cores
-from readnext.sources.scratch import cached
 
 # A tuple of numbers and arrays. Two summaries are combined by adding them place by place.
 Summary = tuple
@@ -60,8 +60,9 @@ def many_passes(frame: DataFrame) -> Iterator[None]:
 
 def sum_batches(frame: DataFrame, summarise: Callable[[pa.RecordBatch], Summary], summary_bytes: int = 0) -> Summary:
     """The sum of ``summarise``, of about ``summary_bytes``, over all Arrow batches of an ordinary frame."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return _tree_sum(frame.coalesce(cores), cores, lambda batches: add_up(map(summarise, batches)), summary_bytes)
+    spark = frame.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return _tree_sum(frame.coalesce(tasks), tasks, lambda batches: add_up(map(summarise, batches)), summary_bytes)
 
 
 @dataclass(frozen=True)
@@ -91,10 +92,10 @@ class Blocks:
 def _tree_sum(
     frame: DataFrame, tasks: int, summarise: Callable[[Iterator[pa.RecordBatch]], Summary], summary_bytes: int
 ) -> Summary:
-    fan_in = max(2, min(MAX_FAN_IN, MAX_FAN_IN_BYTES // max(1, summary_bytes)))
+    fan_in = max(1, min(MAX_FAN_IN, MAX_FAN_IN_BYTES // max(1, summary_bytes)))
     summaries = _one_summary_per_task(frame, summarise)
     while tasks > fan_in:
-        tasks = math.ceil(tasks / fan_in)
+        tasks = math.ceil(tasks / max(2, fan_in))
         merged = summaries.withColumn("task", F.spark_partition_id() % tasks).repartitionById(tasks, "task")
         summaries = _one_summary_per_task(merged, lambda batches: add_up(unpack(batches)))
     return add_up(unpack(summaries.toArrow().to_batches()))

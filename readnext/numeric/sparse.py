@@ -52,6 +52,8 @@ class SparseRows:
         return self._times_narrow(other) if other.shape[1] <= _NARROW_COLUMNS else self._times_wide(other)
 
     def __rmatmul__(self, other: np.ndarray) -> np.ndarray:
+        if len(other) > _NARROW_COLUMNS:
+            return (self.from_cells(self.slots, self.cell_rows(), self.weights, self.shape[::-1]) @ other.T).T
         rows, slots = self.cell_rows(), self.slots.astype(np.intp)
         product = np.zeros((len(other), self.shape[1]))
         for place, factors in enumerate(np.ascontiguousarray(other)):

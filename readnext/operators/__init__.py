@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about paths."""
+"""Transformations from DataFrames to DataFrames. They know nothing about paths.
+
+Spark splits the hot key of a shuffle join only if both sides arrive by a plain shuffle. Materialise a lookup table
+that comes out of an aggregate before passing it to an operator that joins it with events or ratings.
+"""

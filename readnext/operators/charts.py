@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from readnext.functions.lists import first_per_item, let, or_empty, whole_quotient
 from readnext.operators.ranking import in_rank_order, number_rows, top_k
 from readnext.operators.skew import broadcast_if_small
-from readnext.sources.scratch import materialize
+from readnext.scratch import materialize
 
 # For each tier in order, the column of the lists that holds the user's place; None for one chart that all share.
 Tiers = Mapping[str, str | None]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from readnext.functions.text import joined_text, tokens, without_words
 from readnext.operators.articles import LANGUAGES, StopWords
 from readnext.operators.skew import broadcast_if_small, heavy_keys, running_totals
-from readnext.sources.scratch import materialize
+from readnext.scratch import materialize
 
 # A user's document holds the articles rated above this, and is cut after this many characters.
 STRONG_RATING = 2
@@ -44,7 +44,8 @@ class WordVectors:
         """For each key, the weighted mean ``vector`` and the summed weight as ``matched``."""
         means = (f"sum(weight * double(vector[{place}])) / sum(weight)" for place in range(self.dimensions))
         vector = F.expr(f"cast(array({', '.join(means)}) as array<double>)")
-        return rows.withColumn("weight", weight).groupBy(*key).agg(vector.alias("vector"), F.sum("weight").alias("matched"))
+        weighted = rows.withColumn("weight", weight)
+        return weighted.groupBy(*key).agg(vector.alias("vector"), F.sum("weight").alias("matched"))
 
 
 def clean_words(catalogue: DataFrame, stop_words: StopWords, languages: Sequence[str] = LANGUAGES) -> DataFrame:
@@ -55,7 +56,8 @@ def clean_words(catalogue: DataFrame, stop_words: StopWords, languages: Sequence
     first, second = languages
     words = tokens(joined_text("title", "body"))
     cleaned = F.when(F.col("lang") == first, without_words(words, stop_words[first]))
-    return catalogue.select("item_id", "lang", cleaned.otherwise(without_words(words, stop_words[second])).alias("words"))
+    cleaned = cleaned.otherwise(without_words(words, stop_words[second]))
+    return catalogue.select("item_id", "lang", cleaned.alias("words"))
 
 
 def embed_articles(
@@ -130,7 +132,8 @@ def _excerpts(train: DataFrame, catalogue: DataFrame, above: float, max_chars: i
         heavy=heavy_keys(strong, "user_id"),
     )
     kept_chars = F.least(chars, max_chars - (F.col("running") - chars))
-    return materialize(laid_out.where(kept_chars >= 0).select("user_id", "item_id", kept_chars.cast("int").alias("kept_chars")))
+    before_cut = laid_out.where(kept_chars >= 0)
+    return materialize(before_cut.select("user_id", "item_id", kept_chars.cast("int").alias("kept_chars")))
 
 
 def _excerpt_text() -> Column:

@@ -95,7 +95,8 @@ class EventFeatures:
 
     def to_table(self) -> DataFrame:
         """Everything as one table, to be written at once and partitioned by ``part`` and ``shard``."""
-        table = self.events.withColumns({"part": F.lit("events"), "terms": F.lit(self.terms), "width": F.lit(self.width)})
+        layout = {"terms": F.lit(self.terms), "width": F.lit(self.width)}
+        table = self.events.withColumns({"part": F.lit("events"), **layout})
         for name, vectors in (("articles", self.articles), ("profiles", self.profiles)):
             shared = vectors.withColumns({"part": F.lit(name), "shard": F.lit(_SHARED_SHARD)})
             table = table.unionByName(shared, allowMissingColumns=True)
@@ -136,7 +137,8 @@ class EventFeatures:
             summary(self.profiles, self.profile_start, "profile"), "user_id"
         )
         nonzeros = F.col("article_nonzeros") + F.col("profile_nonzeros") + len(INDICATOR_SLOTS)
-        checksum = sum(F.col(name) + 1 for name in INDICATOR_SLOTS) + F.col("article_checksum") + F.col("profile_checksum")
+        indicator_checksum = sum(F.col(name) + 1 for name in INDICATOR_SLOTS)
+        checksum = indicator_checksum + F.col("article_checksum") + F.col("profile_checksum")
         return joined.select(*self._header(), nonzeros.alias("nonzeros"), checksum.alias("checksum"))
 
     def _header(self) -> list[Column | str]:

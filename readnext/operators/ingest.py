@@ -79,7 +79,7 @@ def parse_article_files(files: DataFrame) -> DataFrame:
 
 
 def load_report(lines: DataFrame) -> DataFrame:
-    """For each file of parsed event lines: how many were accepted, their summed strength, and the bad ones by status."""
+    """For each file of parsed event lines: the accepted ones, their summed strength, and the bad ones by status."""
     status = F.col("status")
     return lines.groupBy("file_id").agg(
         F.count_if(status == OK).alias("accepted"),

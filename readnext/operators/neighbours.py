@@ -22,7 +22,7 @@ from readnext.numeric.tiles import SCORE_SCALE, Tile
 from readnext.operators.ranking import in_rank_order, top_k, union_all
 from readnext.operators.skew import heavy_keys
 from readnext.operators.tiling import Extent, Grid, map_tiles, measure
-from readnext.sources.scratch import materialize
+from readnext.scratch import materialize
 
 FIRST_BAND_VECTORS = 4_000
 BAND_GROWTH = 8
@@ -119,7 +119,8 @@ def best_in_tiles(
             picks = pa.StructArray.from_arrays([matches, scores], [match_key, "score"])
             yield pa.record_batch({query_key: ids, "picks": to_lists(np.r_[starts, len(picks)], picks)})
 
-    return map_tiles(placed, tasks, pick, f"{query_key} bigint, picks array<struct<{match_key}: bigint, score: double>>")
+    schema = f"{query_key} bigint, picks array<struct<{match_key}: bigint, score: double>>"
+    return map_tiles(placed, tasks, pick, schema)
 
 
 def merge_lists(lists: DataFrame, k: int, ranking: Ranking = BY_COSINE) -> DataFrame:

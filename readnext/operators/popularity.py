@@ -50,7 +50,8 @@ def backfill(supplied: DataFrame, seen: DataFrame, popularity: DataFrame, k: int
     """Supplied lists without seen items, filled up to ``k`` with popular ones. Supplied picks have no score."""
 
     def as_pick(item: Column) -> Column:
-        return F.struct(item.alias("item_id"), F.lit("supplied").alias("tier"), F.lit(None).cast("bigint").alias("score"))
+        no_score = F.lit(None).cast("bigint")
+        return F.struct(item.alias("item_id"), F.lit("supplied").alias("tier"), no_score.alias("score"))
 
     lists = without_seen(supplied, seen, k).select("ranker", "user_id", F.transform("item_ids", as_pick).alias("picks"))
     return fill_from_charts(lists, seen, _global_chart(popularity), {"global": None}, k)

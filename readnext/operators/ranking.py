@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from readnext.sources.scratch import materialize
+from readnext.scratch import materialize
 
 
 def latest_by(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:

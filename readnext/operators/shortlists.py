@@ -20,19 +20,20 @@ from readnext.numeric.arrow import to_lists, to_rows
 from readnext.numeric.blocks import Summary, sum_batches
 from readnext.numeric.sparse import dense, fastest_layout, group_sums, unit_rows
 from readnext.operators.neighbours import best_in_tiles, merge_lists, nearest
-from readnext.operators.skew import hash_bucket
-from readnext.operators.tiling import Extent, Grid, measure, stored_numbers
+from readnext.operators.skew import hash_bucket, task_count
+from readnext.operators.tiling import MIN_TASK_SCORES, Extent, Grid, measure, stored_numbers
+from readnext.scratch import materialize
 from readnext.session import concurrently
-from readnext.sources.scratch import materialize
 
 TARGET_RECALL = 0.95
 PROBES = 256
 # The centres are sent to every task, so their number and their size are bounded.
-MAX_GROUPS = 4_096
+MAX_GROUPS = 1_024
 MAX_CENTRE_NUMBERS = 4_000_000
 _TRAINING_PER_GROUP = 50
 _LLOYD_STEPS = 2
 _ANGLE_BINS = 1_024
+_MAX_TASK_SCORES = 10_000_000
 
 
 def nearly_nearest(queries: DataFrame, candidates: DataFrame, k: int, recall: float = TARGET_RECALL) -> DataFrame:
@@ -113,15 +114,16 @@ def _nearest_within_groups(
     spark, keys = queries.sparkSession, (queries.columns[0], candidates.columns[0])
     rows, columns = np.array([(asking.blocks, offered.blocks) for asking, offered in extents.values()], np.int32).T
     tiles = rows * columns.astype(np.int64)
-    layout = {"group": np.array(list(extents), np.int32), "rows": rows, "columns": columns, "first": tiles.cumsum() - tiles}
+    groups = np.array(list(extents), np.int32)
+    layout = {"group": groups, "rows": rows, "columns": columns, "first": tiles.cumsum() - tiles}
     grids = F.broadcast(spark.createDataFrame(pa.table(layout)))
     grid = Grid(F.col("rows"), F.col("columns"), F.col("first"))
     placed = [
         grid.place_queries(queries.join(grids, "group"), keys[0]),
         grid.place_candidates(candidates.join(grids, "group"), keys[1]),
     ]
-    every_side = Extent(*np.sum([side for sides in extents.values() for side in sides], axis=0).tolist())
-    tasks = min(int(tiles.sum()), max(spark.sparkContext.defaultParallelism, every_side.blocks * int(columns.max())))
+    scores = sum(asking.vectors * offered.vectors for asking, offered in extents.values())
+    tasks = min(int(tiles.sum()), task_count(spark, scores, MIN_TASK_SCORES, _MAX_TASK_SCORES))
     lists = best_in_tiles(placed, tasks, width, keys, k)
     return lists if columns.max() == 1 else merge_lists(lists, k)
 

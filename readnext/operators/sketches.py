@@ -34,7 +34,8 @@ def audience_counts(events: DataFrame) -> DataFrame:
         *(F.hll_union_agg(name).alias(name) for name in counted),
     )
     scoped = countries.withColumn("scope", F.lit("country")).unionByName(overall.withColumn("scope", F.lit("all")))
-    return scoped.select("scope", "user_country", "events", *(F.hll_sketch_estimate(name).alias(name) for name in counted))
+    estimates = (F.hll_sketch_estimate(name).alias(name) for name in counted)
+    return scoped.select("scope", "user_country", "events", *estimates)
 
 
 def heaviest_items(events: DataFrame, k: int, counters: int = COUNTERS) -> DataFrame:

@@ -31,7 +31,8 @@ def lists_from_scores(scores: DataFrame, batches: DataFrame, k: int) -> DataFram
 def without_seen(lists: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """Supplied lists reduced to their first ``k`` distinct items that the user has not seen."""
     listed = lists.select("user_id", "ranker", F.explode(tidy(F.col("item_ids"))).alias("item_id"))
-    known = listed.join(seen, PAIR, "left_semi").groupBy("user_id", "ranker").agg(F.collect_list("item_id").alias("seen"))
+    listed_and_seen = listed.join(seen, PAIR, "left_semi")
+    known = listed_and_seen.groupBy("user_id", "ranker").agg(F.collect_list("item_id").alias("seen"))
     unseen = F.array_except(tidy(F.col("item_ids")), or_empty(F.col("seen")))
     return lists.join(known, ["user_id", "ranker"], "left").select(
         "user_id", "ranker", F.slice(unseen, 1, k).alias("item_ids")

@@ -72,7 +72,8 @@ def vocabulary(
         for batch in batches:
             terms, counts = _count_terms(batch["words"])
             occurrences = np.bincount(counts.slots, counts.weights).astype(np.int64)
-            yield pa.record_batch({"term": terms, "article_count": np.bincount(counts.slots), "occurrences": occurrences})
+            article_counts = np.bincount(counts.slots)
+            yield pa.record_batch({"term": terms, "article_count": article_counts, "occurrences": occurrences})
 
     articles = words.count()
     least, most = math.ceil(Fraction(str(min_share)) * articles), math.floor(Fraction(str(max_share)) * articles)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from readnext.functions.vectors import sparse_vector
 from readnext.numeric.arrow import in_groups
 from readnext.operators.ranking import stack, union_all
 from readnext.operators.skew import hash_bucket, task_count
@@ -101,8 +102,10 @@ class Grid(NamedTuple):
         row, column = hash_bucket(self.rows, query_key), hash_bucket(self.columns, match_key)
         return pairs.select(self._tile(row, column), F.col(query_key).alias("query"), F.col(match_key).alias("match"))
 
-    def place_along_rows(self, pairs: DataFrame, query_key: str, match_key: str, in_every_row: Sequence[int]) -> DataFrame:
-        """Each pair and its ``vector`` in a whole row of tiles. Queries ``in_every_row`` spread their pairs over all."""
+    def place_along_rows(
+        self, pairs: DataFrame, query_key: str, match_key: str, in_every_row: Sequence[int]
+    ) -> DataFrame:
+        """Each pair and its ``vector`` in a whole row of tiles: its query's, or any if that is ``in_every_row``."""
         spread = F.when(F.col(query_key).isin(list(in_every_row)), hash_bucket(self.rows, query_key, match_key))
         row = F.array(spread.otherwise(hash_bucket(self.rows, query_key)))
         ids = F.col(query_key).alias("query"), F.col(match_key).alias("match")
@@ -119,7 +122,7 @@ class Grid(NamedTuple):
 def map_tiles(
     placed: Sequence[DataFrame], tasks: int, work: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Run ``work`` on the rows of every tile. A grouped map would do the same at several times the cost per row."""
+    """Run ``work`` on the rows of every tile."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in in_groups(batches, "tile"):
@@ -127,10 +130,16 @@ def map_tiles(
 
     # Tiles are small in bytes but long in work: deal them out evenly instead of hashing or coalescing them.
     tasks = min(tasks, MAX_TASKS)
-    dealt = union_all(placed).repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
+    dealt = without_null_vectors(union_all(placed)).repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
     return dealt.sortWithinPartitions("tile").mapInArrow(run, schema)
 
 
+def without_null_vectors(rows: DataFrame) -> DataFrame:
+    """Make a missing ``vector`` empty. Spark needs quadratic time to hand a run of null arrays to Python."""
+    empty = sparse_vector(F.array(), F.array()) if _is_sparse(rows) else F.array()
+    return rows.withColumn("vector", F.coalesce("vector", empty))
+
+
 def _is_sparse(vectors: DataFrame) -> bool:
     return isinstance(vectors.schema["vector"].dataType, StructType)
 

@@ -19,8 +19,8 @@ from readnext.operators.neighbours import nearest
 from readnext.operators.ranking import ranked_rows, stack
 from readnext.operators.shortlists import nearly_nearest
 from readnext.plans.experiment import CONTENT_LIST_LENGTH, Experiment
+from readnext.scratch import materialize, output_folder
 from readnext.session import concurrently
-from readnext.sources.scratch import materialize, output_folder
 from readnext.sources.tables import publish
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import wraps
 from typing import Any, TypeVar
 
@@ -17,8 +17,8 @@ from readnext.models.nmf import fit_nmf
 from readnext.models.svd import FACTORS, fit_clustered_svd, fit_svd
 from readnext.operators import articles, embeddings, events, features, hybrid, popularity, ratings, tfidf
 from readnext.operators.neighbours import Ranking, nearest
+from readnext.scratch import materialize
 from readnext.session import map_concurrently
-from readnext.sources.scratch import materialize
 from readnext.sources.site import read_table
 from readnext.sources.tables import Table
 
@@ -190,24 +190,30 @@ class Experiment:
             case "embedding":
                 return nearest(*self.steps("user_embeddings", "article_embeddings"), k)
             case "blend":
-                sources = self.many_lists(("svd", "nmf"), 2 * k)
-                return hybrid.blend(hybrid.by_ranker(sources), list(sources), k)
+                return self.blend_lists(k)
             case "cascade":
-                return self._cascade_lists(k)
+                return self.cascade_lists(k)
         raise ValueError(f"unknown strategy {strategy!r}; choose from {', '.join(STRATEGIES)}")
 
     def many_lists(self, strategies: Iterable[str], k: int = LIST_LENGTH) -> dict[str, DataFrame]:
         """``lists`` for several strategies, fitted side by side."""
         return map_concurrently(self.spark, lambda strategy: self.lists(strategy, k), strategies)
 
-    def _cascade_lists(self, k: int) -> DataFrame:
+    def blend_lists(self, k: int, weights: Sequence[int] = hybrid.BLEND_WEIGHTS) -> DataFrame:
+        """The two-way hybrid, with weights in tenths for the SVD and the non-negative factorisation."""
+        sources = self.many_lists(("svd", "nmf"), 2 * k)
+        return hybrid.blend(hybrid.by_ranker(sources), list(sources), k, weights)
+
+    def cascade_lists(self, k: int, weights: Sequence[int] = hybrid.CASCADE_WEIGHTS) -> DataFrame:
+        """The four-way hybrid, with weights in tenths for the SVD, TF-IDF, geographic and global popularity."""
+
         def source(strategy: str) -> DataFrame:
             if strategy == "tfidf":
                 return nearest(self.profiles, self.article_vectors, k, Ranking(larger_id_first=True))
             return self.lists(strategy, k)
 
         sources = map_concurrently(self.spark, source, ("svd", "tfidf", "geo", "popular"))
-        return hybrid.cascade(hybrid.by_ranker(sources), list(sources), k)
+        return hybrid.cascade(hybrid.by_ranker(sources), list(sources), k, weights)
 
     def _artifact(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if self.artifacts_dir is None:
@@ -215,4 +221,6 @@ class Experiment:
         return Table(self.spark, f"{self.artifacts_dir}/{name}").read_or_build(build)
 
     def _model(self, name: str, fit: Callable[[], FactorModel]) -> FactorModel:
-        return fit() if self.artifacts_dir is None else FactorModel.from_table(self._artifact(name, lambda: fit().table))
+        if self.artifacts_dir is None:
+            return fit()
+        return FactorModel.from_table(self._artifact(name, lambda: fit().table))

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readnext.operators.ingest import data_lines, header_lines, parse_article_files, parse_event_lines
 from readnext.plans.experiment import Experiment
+from readnext.scratch import output_folder
 from readnext.session import concurrently
 from readnext.sources.deliveries import read_csv_files, read_csv_lines
-from readnext.sources.scratch import output_folder
 from readnext.sources.site import read_table
 from readnext.stores.catalogue import CatalogueStore
 from readnext.stores.inbox import Inbox

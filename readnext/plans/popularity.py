@@ -11,8 +11,8 @@ from readnext.operators.evaluation import compare_recall, user_recall
 from readnext.operators.ranking import number_rows, ranked_rows, stack
 from readnext.operators.ratings import PAIR
 from readnext.plans.experiment import LIST_LENGTH, Experiment
+from readnext.scratch import materialize
 from readnext.session import concurrently, map_concurrently
-from readnext.sources.scratch import materialize
 
 
 def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,8 @@ def geo_recall_by_country(spark: SparkSession, data_dir: str, k: int = LIST_LENG
             *(F.sum(F.when(F.col("strategy") == name, F.col("hits"))).alias(f"{name}_hits") for name in strategies),
         )
     )
-    return countries.withColumns({f"{name}_recall": F.col(f"{name}_hits") / F.col("denominator") for name in strategies})
+    recalls = {f"{name}_recall": F.col(f"{name}_hits") / F.col("denominator") for name in strategies}
+    return countries.withColumns(recalls)
 
 
 def popularity_leakage_recall(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:

@@ -11,15 +11,17 @@ from readnext.operators import articles, events, ratings
 from readnext.operators.embeddings import strongly_rated
 from readnext.operators.ranking import latest_by
 from readnext.plans.experiment import Experiment
+from readnext.scratch import output_folder
 from readnext.session import concurrently
-from readnext.sources.scratch import output_folder
 from readnext.sources.site import read_table
 from readnext.sources.tables import publish
 
 log = logging.getLogger(__name__)
 
 
-def weighted_events(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def weighted_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Give each event of a known type its strength.
 
     The other rows go to the table ``rejected_events``. If ``strict``, they also make the result fail.
@@ -56,7 +58,9 @@ def prepare_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
         rejected = events.rejected_events(experiment.table("interactions")).agg(F.count("*").alias("rejected"))
         log.info("rejected %d rows of unknown event type", publish(rejected, f"{folder}/ratings_report").first()[0])
 
-    train, test, _ = concurrently(spark, lambda: store("train_ratings", False), lambda: store("test_ratings", True), report)
+    train, test, _ = concurrently(
+        spark, lambda: store("train_ratings", is_test=False), lambda: store("test_ratings", is_test=True), report
+    )
     return train.unionByName(test)
 
 

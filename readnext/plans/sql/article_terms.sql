@@ -1,5 +1,7 @@
 WITH texts AS (
-    SELECT item_id, regexp_extract_all(lower(concat_ws(' ', url, title, url, title, body)), '[\p{L}\p{N}_]{2,}') AS words
+    SELECT
+        item_id,
+        regexp_extract_all(lower(concat_ws(' ', url, title, url, title, body)), '[\p{L}\p{N}_]{2,}') AS words
     FROM article_catalogue
 ),
 kept AS (

@@ -47,7 +47,8 @@ typed AS (
         if(regexp_full_match(ts, '-?[0-9]+'), try_cast(ts AS BIGINT), NULL) AS ts,
         if(regexp_full_match(item_id, '-?[0-9]+'), try_cast(item_id AS BIGINT), NULL) AS item_id,
         if(regexp_full_match(author_id, '-?[0-9]+'), try_cast(author_id AS BIGINT), NULL) AS author_id,
-        if(regexp_full_match(author_session_id, '-?[0-9]+'), try_cast(author_session_id AS BIGINT), NULL) AS author_session_id
+        if(regexp_full_match(author_session_id, '-?[0-9]+'), try_cast(author_session_id AS BIGINT), NULL)
+            AS author_session_id
     )
     FROM bound
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from readnext.sources.scratch import materialize
+from readnext.scratch import materialize
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,8 @@ class CatalogueStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         pages = ", ".join(f"{name} string" for name in PAGE_COLUMNS)
-        self._articles = KeyedTable(spark, path, f"item_id bigint, {pages}, change string, record {_RECORD}", ["item_id"])
+        schema = f"item_id bigint, {pages}, change string, record {_RECORD}"
+        self._articles = KeyedTable(spark, path, schema, ["item_id"])
 
     def start_from(self, catalogue: DataFrame) -> None:
         """Store the catalogue so far, unless the store has been started before."""

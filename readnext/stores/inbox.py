@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readnext.operators.ingest import ARTICLE_FIELDS, EVENT_FIELDS, OK, Field
-from readnext.sources.scratch import cached
+from readnext.scratch import cached
 from readnext.sources.tables import Table
 
 

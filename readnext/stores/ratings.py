@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from readnext.operators.events import MIN_ITEMS, valid_events
 from readnext.operators.ratings import PAIR, pair_strengths, with_rating
-from readnext.sources.scratch import materialize
+from readnext.scratch import materialize
 from readnext.sources.tables import KeyedTable, Table
 
 

@@ -11,8 +11,8 @@ from readnext.operators.events import valid_events
 from readnext.operators.language import with_preference
 from readnext.operators.ranking import stack, union_all
 from readnext.operators.ratings import PAIR
+from readnext.scratch import cached, materialize
 from readnext.session import concurrently
-from readnext.sources.scratch import cached, materialize
 from readnext.sources.tables import KeyedTable, Table
 from readnext.streaming.job import StreamJob
 
@@ -24,7 +24,8 @@ class ArticleEmbeddingsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, stop_words: StopWords, word_vectors: WordVectors) -> None:
         super().__init__(spark, folder)
-        self.vectors = KeyedTable(spark, f"{folder}/vectors", "item_id bigint, seq bigint, vector array<double>", ["item_id"])
+        schema = "item_id bigint, seq bigint, vector array<double>"
+        self.vectors = KeyedTable(spark, f"{folder}/vectors", schema, ["item_id"])
         self._stop_words, self._word_vectors = stop_words, word_vectors
 
     def transform(self, articles: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ class LanguagePreferenceJob(StreamJob):
         super().__init__(spark, folder)
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         self.pairs = Table(spark, f"{folder}/pairs", "user_id bigint, item_id bigint")
-        self.languages = KeyedTable(spark, f"{folder}/languages", "item_id bigint, seq bigint, lang string", ["item_id"])
+        self.languages = KeyedTable(spark, f"{folder}/langs", "item_id bigint, seq bigint, lang string", ["item_id"])
         self.users = KeyedTable(spark, f"{folder}/users", f"user_id bigint, {counts}, preference double", ["user_id"])
 
     def transform(self, interactions: DataFrame, articles: DataFrame) -> DataFrame:
@@ -65,22 +66,28 @@ class LanguagePreferenceJob(StreamJob):
             lambda: self.pairs.append(unseen, batch),
             lambda: self.languages.upsert(_later_than_stored(article_languages(rows), self.languages, batch), batch),
         )
-
-        moved = earlier.join(shared, "item_id", "left_semi")
-        counted = moved.unionByName(new_pairs)
-        items = counted.select("item_id").distinct()
-        now = self.languages.read(matching=items).withColumn("sign", F.lit(1))
-        before = self.languages.read(before=batch, matching=shared).withColumn("sign", F.lit(-1))
-        signed = stack({1: counted, -1: moved}, "sign").join(materialize(now.union(before)), ["item_id", "sign"], "left")
-        steps = signed.withColumns({name: F.when(F.col("lang") == lang, F.col("sign")) for name, lang in _COUNTS.items()})
-
-        stored = self.users.read(before=batch, matching=counted.select("user_id").distinct())
-        totals = union_all([stored, steps]).groupBy("user_id").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
-        self.users.upsert(with_preference(totals), batch)
+        steps = self._steps(new_pairs, earlier.join(shared, "item_id", "left_semi"), batch)
+        stored = self.users.read(before=batch, matching=steps)
+        self.users.upsert(with_preference(_sum_by_user(union_all([stored, steps]))), batch)
 
     def read(self) -> DataFrame:
         return self.users.read()
 
+    def _steps(self, new_pairs: DataFrame, moved_pairs: DataFrame, batch: int) -> DataFrame:
+        """By user, the change of each count: +1 for the language a pair has now, -1 for the one it had before."""
+        pairs = {1: new_pairs.unionByName(moved_pairs), -1: moved_pairs}
+        languages = {
+            sign: self.languages.read(before=version, matching=pairs[sign].select("item_id").distinct())
+            for sign, version in {1: batch + 1, -1: batch}.items()
+        }
+        signed = stack(pairs, "sign").join(materialize(stack(languages, "sign")), ["item_id", "sign"], "left")
+        steps = {name: F.when(F.col("lang") == language, F.col("sign")) for name, language in _COUNTS.items()}
+        return materialize(_sum_by_user(signed.withColumns(steps)))
+
+
+def _sum_by_user(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("user_id").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
+
 
 def _later_than_stored(articles: DataFrame, table: KeyedTable, batch: int) -> DataFrame:
     """The articles whose ``seq`` is beyond the one that the table held for them before this batch."""

@@ -14,7 +14,7 @@ from readnext.operators.events import MIN_ITEMS, active_users, of_users, user_lo
 from readnext.operators.popularity import geo_popularity
 from readnext.operators.ranking import in_rank_order, ranked_rows, stack, top_k
 from readnext.operators.ratings import PAIR, pair_strengths, with_rating
-from readnext.sources.scratch import cached, materialize
+from readnext.scratch import cached, materialize
 from readnext.sources.tables import KeyedTable
 from readnext.streaming.job import StreamJob
 
@@ -78,7 +78,9 @@ class DailyRegionLeadersJob(_UpsertJob):
     Scores only grow, so a group's new leaders are among its old leaders and the items that just changed.
     """
 
-    schema = "event_day date, user_country string, user_region string, picks array<struct<item_id: bigint, score: bigint>>"
+    schema = (
+        "event_day date, user_country string, user_region string, picks array<struct<item_id: bigint, score: bigint>>"
+    )
     key = ["event_day", "user_country", "user_region"]
 
     def transform(self, interactions: DataFrame) -> DataFrame:

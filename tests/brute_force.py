@@ -51,7 +51,8 @@ def cascade(lists: list[list[int]], k: int) -> list[int]:
     first, second, third, fourth = lists
     everywhere = [item for item in first if item in third and item in fourth and (item in second or not second)]
     agreed = everywhere + [item for item in first if item in third and item not in everywhere]
-    offers = [quota([item for item in items if item not in agreed], weight) for items, weight in zip(lists, (5, 2, 3, 0))]
+    remaining = [[item for item in items if item not in agreed] for items in lists]
+    offers = [quota(items, weight) for items, weight in zip(remaining, (5, 2, 3, 0))]
     return list(dict.fromkeys(sum(offers, agreed)))[:k]
 
 

@@ -19,7 +19,7 @@ from readnext.sources.site import SCHEMAS, table_path
 
 
 class Results:
-    """The results of several plans on one site, computed side by side. A plan's failure is raised when it is asked for."""
+    """The results of several plans on one site, computed side by side. A failure is raised when it is asked for."""
 
     def __init__(self, spark: SparkSession, site: str, names: Iterable[str]) -> None:
         def outcome(name: str) -> pa.Table | Exception:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
@@ -12,13 +13,25 @@ from tests import sites
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "2", "spark.default.parallelism": "2", "spark.driver.memory": "4g"}
-    session = build_session("local[*]", settings)
+    options = {"spark.sql.shuffle.partitions": "2", "spark.default.parallelism": "2", "spark.driver.memory": "4g"}
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def settings(spark):
+    """A function that sets a SQL option until the end of the test."""
+    with ExitStack() as afterwards:
+
+        def change(name: str, value: str) -> None:
+            afterwards.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+        yield change
+
+
 @pytest.fixture(scope="session")
 def small_site() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

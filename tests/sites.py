@@ -155,7 +155,8 @@ def _article_files(items: list[int]) -> list[tuple]:
     ]
     second = ["lang,more," + ARTICLE_HEADER.removesuffix(",lang"), "en,,1,CONTENT SHARED,14,1,1,u,t,gil gim gin"]
     unclosed = [ARTICLE_HEADER, '1,CONTENT SHARED,15,1,1,u,t,"never closed,en', "1,CONTENT SHARED,16,1,1,u,t,b,en"]
-    return [(2, "\n".join(second)), (1, "\r\n".join(first) + "\r\n"), (3, ARTICLE_HEADER), (4, "\n".join(unclosed)), (5, "")]
+    texts = ["\r\n".join(first) + "\r\n", "\n".join(second), ARTICLE_HEADER, "\n".join(unclosed), ""]
+    return list(enumerate(texts, 1))[::-1]
 
 
 def _feature_shards(draw: random.Random) -> list[tuple]:

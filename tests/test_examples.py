@@ -77,7 +77,8 @@ def test_quotas_use_exact_arithmetic(value):
 def test_language_quotas_drop_and_do_not_fill_up(spark):
     catalogue = spark.createDataFrame(list(enumerate(["en", "en", "es", "pt", "pt"], 1)), ["item_id", "lang"])
     preferences = spark.createDataFrame([(1, 2, 2)], ["user_id", "en_items", "pt_items"])
-    assert picked(language.apply_language_quotas(lists(spark, {1: [1, 2, 3, 4, 5]}), preferences, catalogue, 3)) == [1, 4]
+    thinned = language.apply_language_quotas(lists(spark, {1: [1, 2, 3, 4, 5]}), preferences, catalogue, 3)
+    assert picked(thinned) == [1, 4]
 
 
 def test_word_pairs_form_after_stop_words_are_removed(spark):
@@ -86,7 +87,8 @@ def test_word_pairs_form_after_stop_words_are_removed(spark):
     words = tfidf.article_words(catalogue, {"en": frozenset(["the"])})
     terms = tfidf.vocabulary(words, min_share=0, max_share=1)
     weights = tfidf.term_weights(tfidf.article_vectors(words, terms), terms).where("item_id = 0").drop("item_id")
-    assert dict(weights.collect()) == pytest.approx({"red": 0.473630, "apple": 0.622766, "red apple": 0.622766}, abs=1e-6)
+    expected = {"red": 0.473630, "apple": 0.622766, "red apple": 0.622766}
+    assert dict(weights.collect()) == pytest.approx(expected, abs=1e-6)
 
 
 def test_profiles_ignore_unknown_articles_but_count_empty_ones(spark):

@@ -52,7 +52,8 @@ def test_svd_converges_through_restarts_and_a_deep_sum_tree(spark, monkeypatch):
     monkeypatch.setattr(matrix_module, "MAX_TASK_CELLS", 700)
     ratings = np.random.default_rng(5).random((60, 50)) ** 4
     model = fit_svd(RatingMatrix.of(spark.createDataFrame(cells(ratings))), 3)
-    np.testing.assert_allclose(DenseRatings(cells(ratings)).product(model.table.toArrow()), truncated(ratings, 3), atol=1e-6)
+    scores = DenseRatings(cells(ratings)).product(model.table.toArrow())
+    np.testing.assert_allclose(scores, truncated(ratings, 3), atol=1e-6)
 
 
 def test_item_vectors_kept_as_tables_give_the_same_models(spark, monkeypatch):

@@ -64,11 +64,8 @@ def test_event_files_are_read_from_a_folder_in_many_splits(spark, empty_site, tm
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "7.csv").write_bytes("\r\n".join(lines).encode())
     (tmp_path / "in" / "monday.csv").write_text("\n".join(lines[:3]))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
-        rows = ingestion.ingest_interaction_files(spark, empty_site, str(tmp_path), str(tmp_path / "in")).collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    settings("spark.sql.files.maxPartitionBytes", "1000")
+    rows = ingestion.ingest_interaction_files(spark, empty_site, str(tmp_path), str(tmp_path / "in")).collect()
     assert [row.line_no == row.ts for row in rows if row.status == "ok"] == [True] * 300
     quarantined = sorted(stored(spark, tmp_path, "delivered_events/quarantine").collect())
     assert quarantined == [(7, 300, "shape", ""), (7, 301, "shape", "made-up bad line")]
@@ -93,7 +90,8 @@ def test_later_deliveries_merge_without_the_old_logs(spark, empty_site, tmp_path
         return f'1,CONTENT SHARED,{item},1,1,,,"{body}",en'
 
     deliver(ingestion.merge_new_articles, site, "9.csv", sites.ARTICLE_HEADER, shared(1, "new\nlines"))
-    rows = deliver(ingestion.merge_new_articles, empty_site, "8.csv", sites.ARTICLE_HEADER, shared(1, "late"), shared(2, "b"))
+    overtaken = shared(1, "late"), shared(2, "b")
+    rows = deliver(ingestion.merge_new_articles, empty_site, "8.csv", sites.ARTICLE_HEADER, *overtaken)
     assert [(row.body, row.change) for row in rows] == [("new\nlines", "replaced"), ("b", "inserted")]
 
 
@@ -103,7 +101,8 @@ def test_content_jobs_write_their_vectors_and_lists(spark, odd_site, tmp_path):
     assert_same_rows(stored(spark, tmp_path, "item_ids").toArrow(), catalogue)
     expected = lists_of(defined(odd_site, "recommend_tfidf"))
     for k in (2, 5):
-        lists, held_out = (stored(spark, tmp_path, name).where(f"k = {k}") for name in ("recommendations", "test_items"))
+        lists = stored(spark, tmp_path, "recommendations").where(f"k = {k}")
+        held_out = stored(spark, tmp_path, "test_items").where(f"k = {k}")
         assert lists_of(ranked_rows(lists).toArrow()) == {user: items[:k] for user, items in expected.items()}
         assert_same_rows(held_out.drop("k").toArrow(), defined(odd_site, "test_ratings").drop_columns("rating"))
 

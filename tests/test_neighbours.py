@@ -7,7 +7,15 @@ import pytest
 from readnext.numeric.arrow import to_vectors
 from readnext.numeric.sparse import SparseRows, unit_rows
 from readnext.operators import neighbours, skew, tiling
-from readnext.operators.neighbours import Ranking, cosine_ranks, largest_products, nearest
+from readnext.operators.neighbours import (
+    BY_COSINE,
+    BY_DOT_PRODUCT,
+    BY_POSITIVE_COSINE,
+    Ranking,
+    cosine_ranks,
+    largest_products,
+    nearest,
+)
 from readnext.operators.shortlists import nearly_nearest
 from tests.compare import Results, lists_of
 
@@ -55,7 +63,7 @@ def assert_best(lists, scores: np.ndarray, k: int, larger_id_first: bool = False
 @pytest.mark.parametrize("sparse", [False, True])
 @pytest.mark.parametrize(
     "k, ranking",
-    [(3, Ranking()), (100, Ranking(positive_only=True)), (7, Ranking(larger_id_first=True)), (30, Ranking(cosine=False))],
+    [(3, BY_COSINE), (100, BY_POSITIVE_COSINE), (7, Ranking(larger_id_first=True)), (30, BY_DOT_PRODUCT)],
 )
 def test_nearest_over_many_tiles(spark, small_tiles, sparse, k, ranking):
     users, items = awkward_vectors(40, 1), awkward_vectors(70, 2)
@@ -115,5 +123,5 @@ def test_approximate_plans_stay_close_to_the_exact_ones(spark, medium_site, kind
     names = [f"approx_recommend_{kind}", f"recommend_{kind}"]
     results = Results(spark, medium_site, names)
     approximate, exact = (lists_of(results[name], value="score") for name in names)
-    assert {user: len(scores) for user, scores in approximate.items()} == {user: len(scores) for user, scores in exact.items()}
+    assert approximate.keys() == exact.keys() and all(len(approximate[user]) == len(exact[user]) for user in exact)
     assert 0.92 <= np.mean([score >= exact[user][-1] - 1e-9 for user in exact for score in approximate[user]]) < 1

@@ -11,7 +11,8 @@ from readnext.numeric.dense import uniform_by_id
 from readnext.numeric.lbfgs import minimise
 from readnext.numeric.sparse import SparseRows, dense, group_sums
 
-matrices = arrays(np.float64, array_shapes(min_dims=2, max_dims=2, max_side=9), elements=st.sampled_from([0, 0, 1, -2.5]))
+shapes = array_shapes(min_dims=2, max_dims=2, max_side=9)
+matrices = arrays(np.float64, shapes, elements=st.sampled_from([0, 0, 1, -2.5]))
 quickly = settings(deadline=None, database=None)
 
 
@@ -23,7 +24,8 @@ def test_sparse_products_equal_dense_ones(matrix, columns):
     np.testing.assert_allclose(rows @ right, matrix @ right, atol=1e-12)
     np.testing.assert_allclose(left @ rows, left @ matrix, atol=1e-12)
     groups = draw.integers(0, 3, len(matrix))
-    np.testing.assert_allclose(group_sums(rows, groups, 3, left[0]), (np.eye(3)[groups].T * left[0]) @ matrix, atol=1e-12)
+    selector = np.eye(3)[groups].T * left[0]
+    np.testing.assert_allclose(group_sums(rows, groups, 3, left[0]), selector @ matrix, atol=1e-12)
 
 
 @quickly

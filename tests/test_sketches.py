@@ -33,7 +33,9 @@ def test_top_items_are_exact_while_the_counters_suffice(results):
     assert_same_rows(results["approx_top_items"], expected.set_column(0, "rank", expected["rank"].cast(pa.int32())))
 
 
-@pytest.mark.parametrize("items", [np.random.default_rng(0).zipf(1.3, 40_000), np.arange(40_000)], ids=["steep", "flat"])
+@pytest.mark.parametrize(
+    "items", [np.random.default_rng(0).zipf(1.3, 40_000), np.arange(40_000)], ids=["steep", "flat"]
+)
 def test_top_items_with_far_fewer_counters_than_items(spark, items):
     strengths = items % 5 + 1
     true = Counter(np.repeat(items, strengths).tolist())

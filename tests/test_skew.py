@@ -13,13 +13,6 @@ from readnext.plans.experiment import Experiment
 from tests.compare import Results, assert_same_rows, defined
 
 
-@pytest.fixture
-def few_rows_per_batch(spark):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
 def assert_plans_match(spark, site, *names):
     results = Results(spark, site, names)
     for name in names:
@@ -43,7 +36,8 @@ def test_users_who_exhaust_a_charts_head_are_served_from_the_whole_chart(spark,
     assert_plans_match(spark, odd_site, "recommend_geo", "recommend_popular", "backfill_supplied_lists")
 
 
-def test_profiles_do_not_depend_on_where_batches_end(spark, odd_site, monkeypatch, few_rows_per_batch):
+def test_profiles_do_not_depend_on_where_batches_end(spark, odd_site, monkeypatch, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     monkeypatch.setattr(tfidf, "_COMBINE_BYTES", 1)
     assert_plans_match(spark, odd_site, "tfidf_user_profiles")
 

@@ -4,7 +4,6 @@ import os
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from readnext.sources.tables import KeyedTable, Table
 
@@ -17,7 +16,7 @@ def test_a_stopped_replacement_leaves_the_earlier_table_readable(spark, tmp_path
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(3))
     with pytest.raises(PySparkException):
-        table.replace(spark.range(10).select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error("stop")).alias("id")))
+        table.replace(spark.range(10).selectExpr("if(id < 9, id, raise_error('stop')) AS id"))
     assert ids(table.read()) == [0, 1, 2]
     assert ids(table.replace(spark.range(5, 7))) == ids(table.read()) == [5, 6]
 
