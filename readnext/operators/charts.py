@@ -29,6 +29,11 @@ _PICK = ["item_id", "tier", "score"]
 _ROW_BYTES = 80
 
 
+def as_charts(scores: DataFrame, tiers: Tiers) -> DataFrame:
+    """Rows with an ``item_id``, a ``score`` and the tiers' place columns, entered into one chart per tier."""
+    return scores.select(_own_charts(tiers), "item_id", "score")
+
+
 def fill_from_charts(lists: DataFrame, seen: DataFrame, charts: DataFrame, tiers: Tiers, k: int) -> DataFrame:
     """Fill each list's ``picks`` up to ``k``, tier by tier.
 
@@ -125,6 +130,6 @@ def _place(column: str | None) -> Column:
 
 
 def _own_charts(tiers: Tiers) -> Column:
-    """Generates ``(tier, place)`` for each chart that a user draws on."""
+    """Generates ``(tier, place)`` for each chart that a row belongs to."""
     keys = (F.struct(F.lit(tier).alias("tier"), _place(column).alias("place")) for tier, column in tiers.items())
     return F.inline(F.array(*keys))

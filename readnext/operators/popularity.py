@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readnext.operators.charts import EVERYWHERE, NO_PICKS, fill_from_charts
+from readnext.operators.charts import NO_PICKS, as_charts, fill_from_charts
 from readnext.operators.supplied import without_seen
 
+_PLACE_TIERS = {"region": "user_region", "country": "user_country"}
+_GLOBAL_TIER = {"global": None}
+
 
 def item_popularity(events: DataFrame) -> DataFrame:
     """``(item_id, score)``: the summed strength of each item's events."""
@@ -30,7 +33,7 @@ def events_within(events: DataFrame, pairs: DataFrame) -> DataFrame:
 def popular_lists(users: DataFrame, seen: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` most popular unseen items. Picks have ``item_id``, ``tier`` and ``score``."""
     lists = users.select("user_id", F.expr(NO_PICKS).alias("picks"))
-    return fill_from_charts(lists, seen, _global_chart(popularity), {"global": None}, k)
+    return fill_from_charts(lists, seen, as_charts(popularity, _GLOBAL_TIER), _GLOBAL_TIER, k)
 
 
 def geo_lists(locations: DataFrame, seen: DataFrame, by_place: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
@@ -39,11 +42,9 @@ def geo_lists(locations: DataFrame, seen: DataFrame, by_place: DataFrame, popula
     The region's chart has the rows of ``by_place`` with that region code, in any country. The country's chart has
     one row per region and item, not their sum. An unknown place skips its tier.
     """
-    places = {"region": "user_region", "country": "user_country"}
-    keys = F.array(*(F.struct(F.lit(tier).alias("tier"), F.col(name).alias("place")) for tier, name in places.items()))
-    charts = by_place.select(F.inline(keys), "item_id", "score").unionByName(_global_chart(popularity))
+    charts = as_charts(by_place, _PLACE_TIERS).unionByName(as_charts(popularity, _GLOBAL_TIER))
     lists = locations.withColumn("picks", F.expr(NO_PICKS))
-    return fill_from_charts(lists, seen, charts, {**places, "global": None}, k).select("user_id", "picks")
+    return fill_from_charts(lists, seen, charts, _PLACE_TIERS | _GLOBAL_TIER, k).select("user_id", "picks")
 
 
 def backfill(supplied: DataFrame, seen: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
@@ -54,8 +55,4 @@ def backfill(supplied: DataFrame, seen: DataFrame, popularity: DataFrame, k: int
         return F.struct(item.alias("item_id"), F.lit("supplied").alias("tier"), no_score.alias("score"))
 
     lists = without_seen(supplied, seen, k).select("ranker", "user_id", F.transform("item_ids", as_pick).alias("picks"))
-    return fill_from_charts(lists, seen, _global_chart(popularity), {"global": None}, k)
-
-
-def _global_chart(popularity: DataFrame) -> DataFrame:
-    return popularity.select(F.lit("global").alias("tier"), F.lit(EVERYWHERE).alias("place"), "item_id", "score")
+    return fill_from_charts(lists, seen, as_charts(popularity, _GLOBAL_TIER), _GLOBAL_TIER, k)

@@ -16,9 +16,12 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 
 def task_count(spark: SparkSession, amount: float, least: float, most: float) -> int:
-    """Tasks for ``amount`` of work: none gets over ``most``, and idle cores are used while each gets ``least``."""
+    """Tasks for ``amount`` of work: none gets over ``most``, and idle cores are used while each gets ``least``.
+
+    There are always at least two, so that small inputs take the same route as large ones.
+    """
     cores = spark.sparkContext.defaultParallelism
-    needed = max(1, math.ceil(amount / most))
+    needed = max(2, math.ceil(amount / most))
     whole_waves = math.ceil(needed / cores) * cores
     return max(needed, min(whole_waves, math.ceil(amount / least)))
 

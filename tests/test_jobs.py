@@ -59,7 +59,7 @@ def test_a_delivery_counts_once_after_a_stop_and_after_a_rerun(spark, odd_site,
         assert_same_rows(getattr(ingestion, job)(spark, odd_site, str(tmp_path)).toArrow(), defined(odd_site, job))
 
 
-def test_event_files_are_read_from_a_folder_in_many_splits(spark, empty_site, tmp_path):
+def test_event_files_are_read_from_a_folder_in_many_splits(spark, empty_site, tmp_path, settings):
     lines = [sites.EVENT_HEADER, *(f"{number},VIEW,1,1,1,,," for number in range(2, 300)), "", "made-up bad line"]
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "7.csv").write_bytes("\r\n".join(lines).encode())

@@ -52,7 +52,7 @@ def test_no_step_of_the_largest_plan_pairs_all_rows_or_runs_python_row_by_row(sp
 
 
 def test_top_k_is_cut_before_the_shuffle(spark, plan_of):
-    rows = spark.range(100).withColumn("team", F.col("id") % 2)
+    rows = spark.range(5_000).withColumn("team", F.col("id") % 2)
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan_of(top_k(rows, ["team"], ["id"], 1_000)), re.S)
 
 

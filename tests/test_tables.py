@@ -50,7 +50,7 @@ def test_upserts_survive_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value string", ["id"], compact_every=2)
     batches = [[(1, "a"), (2, "b")], [(2, None)], [(3, "c")], [(1, "d")]]
     for version, rows in enumerate(batches):
-        assert table.upsert(spark.createDataFrame(rows, "id bigint, value string"), version).collect() == rows
+        assert sorted(table.upsert(spark.createDataFrame(rows, "id bigint, value string"), version).collect()) == rows
     assert dict(table.read().collect()) == {1: "d", 2: None, 3: "c"}
     assert dict(table.read(before=3, matching=spark.range(3)).collect()) == {1: "a", 2: None}
     assert [os.path.basename(path)[:8] for path in table.changes.superseded()] == ["00000000", "00000001"]
