@@ -1,7 +1,7 @@
 """Truncated SVD of the rating matrix by block Lanczos iteration (Golub and Underwood, 1977).
 
-Each sweep adds a whole block of directions, so about ten passes over the ratings reach full precision, where a
-solver that multiplies one vector at a time needs over a hundred.
+Each sweep adds a whole block of directions, so ten to twenty passes over the ratings reach full precision. Spark's
+own ``computeSVD`` makes a pass for every single direction, and needs all item vectors in one machine.
 """
 
 from __future__ import annotations

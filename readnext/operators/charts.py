@@ -69,8 +69,10 @@ def _fill_from_heads(lists: DataFrame, seen: DataFrame, charts: DataFrame, tiers
     repeated_rows = F.size("head") - F.size(F.array_distinct("head.item_id"))
     for tier, column in tiers.items():
         chart = heads.where(F.col("tier") == tier).select("place", "head", repeated_rows.alias("repeated_rows"))
+        # Generating the place keeps this a hash join even where all users share one chart.
+        place = F.explode_outer(F.when(_open_places(k) > 0, F.array(_place(column))))
         offered = (
-            filled.withColumn("place", F.when(_open_places(k) > 0, _place(column)))
+            filled.withColumn("place", place)
             .join(broadcast_if_small(chart, head_bytes), "place", "left")
             .withColumn("offer", _offer_from_head(or_empty(F.col(f"seen_{tier}")), k))
         )
