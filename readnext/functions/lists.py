@@ -60,11 +60,11 @@ def chain_tiers(tiers: Mapping[str, Column], length: int) -> Column:
 
 
 def first_per_item(picks: Column, length: int) -> Column:
-    """The first pick of each item, up to ``length`` of them."""
+    """The first pick of each item, up to ``length`` of them. ``picks`` is read often, so pass a plain column."""
+    ids = picks["item_id"]
+    wanted = F.slice(F.array_distinct(ids), 1, length)
 
-    def firsts(rows: Column, ids: Column) -> Column:
-        wanted = F.slice(F.array_distinct(ids), 1, length)
-        looked_up = F.transform(wanted, lambda item: F.element_at(rows, F.array_position(ids, item).cast("int")))
-        return F.when(wanted == F.slice(ids, 1, length), F.slice(rows, 1, length)).otherwise(looked_up)
+    def looked_up(bound_ids: Column) -> Column:
+        return F.transform(wanted, lambda item: F.element_at(picks, F.array_position(bound_ids, item).cast("int")))
 
-    return let(picks, lambda rows: let(rows["item_id"], lambda ids: firsts(rows, ids)))
+    return F.when(wanted == F.slice(ids, 1, length), F.slice(picks, 1, length)).otherwise(let(ids, looked_up))

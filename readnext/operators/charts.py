@@ -83,13 +83,14 @@ def _fill_from_heads(lists: DataFrame, seen: DataFrame, charts: DataFrame, tiers
 
 def _offer_from_head(seen_rows: Column, k: int) -> Column:
     """The head's first rows that are neither seen nor picked. It looks no deeper than these two can push."""
-    picked_rows = F.when(F.size("picks") > 0, F.size("picks") + F.col("repeated_rows")).otherwise(0)
+    has_picks = F.size("picks") > 0
+    picked_rows = F.when(has_picks, F.size("picks") + F.col("repeated_rows")).otherwise(0)
     depth = F.least(F.size("head"), _open_places(k) + F.size(seen_rows) + picked_rows)
     unseen = F.transform(F.array_except(F.sequence(F.lit(0), depth - 1), seen_rows), lambda row: F.get("head", row))
     unpicked = let(
         F.col("picks.item_id"), lambda picked: F.filter(unseen, lambda row: ~F.array_contains(picked, row["item_id"]))
     )
-    return F.when(F.col("head").isNotNull(), unpicked)
+    return F.when(F.col("head").isNotNull(), F.when(has_picks, unpicked).otherwise(unseen))
 
 
 def _fill_from_whole_charts(lists: DataFrame, seen: DataFrame, charts: DataFrame, tiers: Tiers, k: int) -> DataFrame:
@@ -119,8 +120,8 @@ def _fill_from_whole_charts(lists: DataFrame, seen: DataFrame, charts: DataFrame
 
 
 def _take_offer(lists: DataFrame, k: int) -> DataFrame:
-    taken = F.slice(or_empty(F.col("offer")), 1, _open_places(k))
-    return lists.withColumn("picks", F.concat("picks", first_per_item(taken, k)))
+    taken = lists.withColumn("offer", F.slice(or_empty(F.col("offer")), 1, _open_places(k)))
+    return taken.withColumn("picks", F.concat("picks", first_per_item(F.col("offer"), k)))
 
 
 def _open_places(k: int) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readnext.functions.lists import or_empty
-from readnext.operators.ranking import ranked_rows, stack
-from readnext.operators.ratings import PAIR
+from readnext.operators.ranking import by_ranker, side_by_side
+from readnext.scratch import materialize
 
 # A user with at least this recall counts as served well.
 GOOD_RECALL = 0.1
@@ -34,31 +34,22 @@ def user_recall(lists: Mapping[str | int, DataFrame], test: DataFrame, k: int, l
     """Capped recall for each test user and each of several named sets of lists, whose name goes into ``label``.
 
     The other columns are ``user_id``, ``recommended``, ``actual``, ``hits``, ``denominator`` and ``recall``.
-    Lists and test ratings meet pair by pair, so no user's ratings are gathered in one place.
     """
-    names = list(lists)
-    picked = stack(
-        {name: frame.select("user_id", F.explode("picks.item_id").alias("item_id")) for name, frame in lists.items()},
-        label,
-    )
-    pairs = (
-        picked.unionByName(test.select(*PAIR), allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(
-            F.bool_or(F.col(label).isNull()).alias("held_out"),
-            *(F.bool_or(F.col(label) == name).alias(f"in_{place}") for place, name in enumerate(names)),
-        )
-    )
+    columns = {name: f"list_{place}" for place, name in enumerate(lists)}
     outcomes = [
         F.struct(
             F.lit(name).alias(label),
-            F.count_if(f"in_{place}").alias("recommended"),
-            F.count_if(F.col(f"in_{place}") & F.col("held_out")).alias("hits"),
+            F.zeroifnull(F.max(F.array_size(column))).alias("recommended"),
+            F.count_if(F.array_contains(column, F.col("item_id"))).alias("hits"),
         )
-        for place, name in enumerate(names)
+        for name, column in columns.items()
     ]
-    users = pairs.groupBy("user_id").agg(F.count_if("held_out").alias("actual"), F.array(*outcomes).alias("outcomes"))
-    rows = users.where(F.col("actual") > 0).select("user_id", "actual", F.inline("outcomes"))
+    users = (
+        _beside_lists(test, {columns[name]: frame for name, frame in lists.items()})
+        .groupBy("user_id")
+        .agg(F.count("*").alias("actual"), F.array(*outcomes).alias("outcomes"))
+    )
+    rows = users.select("user_id", "actual", F.inline("outcomes"))
     return with_capped_recall(rows, F.col("hits"), F.col("actual"), k)
 
 
@@ -108,7 +99,8 @@ def compare_uncapped_recall(lists: Mapping[str, DataFrame], test: DataFrame, k:
 
 def recall_at_lengths(lists: DataFrame, test: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """``(k, users, hits, actual, recall)``: uncapped recall over all test users when lists are cut to each length."""
-    ranks = test.join(ranked_rows(lists).select(*PAIR, "rank"), PAIR, "left")
+    rank = F.nullifzero(F.array_position("items", F.col("item_id")))
+    ranks = _beside_lists(test, {"items": lists}).withColumn("rank", rank)
     users = ranks.groupBy("user_id").agg(
         F.count("*").alias("actual"), *(F.count_if(F.col("rank") <= k).alias(f"hits_{k}") for k in lengths)
     )
@@ -130,6 +122,11 @@ def recall_of_served(lists: DataFrame, test: DataFrame, k: int) -> DataFrame:
     return _with_uncapped_recall(totals)
 
 
+def _beside_lists(test: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
+    """Each test rating with its user's item ids from each set of lists. Spark splits a hot user's ratings."""
+    return test.join(materialize(side_by_side(by_ranker(lists), list(lists))), "user_id", "left")
+
+
 def _with_uncapped_recall(totals: DataFrame) -> DataFrame:
     return totals.withColumn("recall", F.try_divide("hits", "actual"))
 

@@ -6,33 +6,27 @@ one row, and everything after that is array arithmetic.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readnext.functions.lists import TOTAL_WEIGHT, chain_tiers, common_items, or_empty, quota, tidy
+from readnext.functions.lists import TOTAL_WEIGHT, chain_tiers, common_items, quota, tidy
 from readnext.operators.evaluation import pooled_recall
-from readnext.operators.ranking import stack
+from readnext.operators.ranking import side_by_side
 
 CASCADE_WEIGHTS = (5, 2, 3, 0)
 BLEND_WEIGHTS = (5, 5)
 
 
-def by_ranker(lists: Mapping[str, DataFrame]) -> DataFrame:
-    """Several recommenders' lists in the shape that the hybrids take."""
-    ids = F.col("picks.item_id").alias("item_ids")
-    return stack({name: frame.select("user_id", ids) for name, frame in lists.items()}, "ranker")
-
-
 def blend(lists: DataFrame, rankers: Sequence[str], k: int, weights: Sequence[int] = BLEND_WEIGHTS) -> DataFrame:
     """From each ranker's best ``2k`` items: those that all agree on, then each ranker's quota of its other items.
 
     Weights are in tenths. Picks have ``item_id`` and ``tier``, which is ``'both'`` or a ranker's name.
     """
     columns = [F.col(name) for name in rankers]
-    users = _side_by_side(lists, rankers, 2 * k).withColumn("agreed", common_items(*columns))
+    users = _tidy_side_by_side(lists, rankers, 2 * k).withColumn("agreed", common_items(*columns))
     tiers = {"both": F.col("agreed"), **_offers(rankers, weights)}
     return _without_agreed(users, rankers).select("user_id", chain_tiers(tiers, k).alias("picks"))
 
@@ -74,17 +68,13 @@ def cascade_weight_sweep(lists: DataFrame, truth: DataFrame, rankers: Sequence[s
     return hits.unionByName(denominators, allowMissingColumns=True).groupBy(*names).agg(*pooled_recall())
 
 
-def _side_by_side(lists: DataFrame, rankers: Sequence[str], length: int) -> DataFrame:
-    """One row per user with one tidy list, possibly empty, in a column for each ranker."""
-    wanted = lists.where(F.col("ranker").isin(list(rankers))).withColumn("item_ids", tidy(F.col("item_ids"), length))
-    return wanted.groupBy("user_id").agg(
-        *(or_empty(F.first(F.when(F.col("ranker") == name, F.col("item_ids")), True)).alias(name) for name in rankers)
-    )
+def _tidy_side_by_side(lists: DataFrame, rankers: Sequence[str], length: int) -> DataFrame:
+    return side_by_side(lists, rankers).withColumns({name: tidy(F.col(name), length) for name in rankers})
 
 
 def _cascade_inputs(lists: DataFrame, rankers: Sequence[str], k: int) -> DataFrame:
     collaborative, content, geographic, popular = (F.col(name) for name in rankers)
-    users = _side_by_side(lists, rankers, k).withColumn("agreed", common_items(collaborative, geographic))
+    users = _tidy_side_by_side(lists, rankers, k).withColumn("agreed", common_items(collaborative, geographic))
     consenting = F.when(F.size(content) > 0, content).otherwise(popular)
     return _without_agreed(users.withColumn("unanimous", common_items(F.col("agreed"), popular, consenting)), rankers)
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from readnext.functions.lists import or_empty
 from readnext.scratch import materialize
 
 
@@ -66,6 +67,19 @@ def ranked_rows(lists: DataFrame) -> DataFrame:
     return exploded.where(F.col("place").isNotNull()).select(*others, (F.col("place") + 1).alias("rank"), "pick.*")
 
 
+def by_ranker(lists: Mapping[str, DataFrame]) -> DataFrame:
+    """Several named sets of lists as rows of ``(ranker, user_id, item_ids)``."""
+    ids = F.col("picks.item_id").alias("item_ids")
+    return stack({name: frame.select("user_id", ids) for name, frame in lists.items()}, "ranker")
+
+
+def side_by_side(lists: DataFrame, rankers: Sequence[str]) -> DataFrame:
+    """Rows of ``(ranker, user_id, item_ids)`` as one row per user, with a possibly empty column for each ranker."""
+    ranker = F.col("ranker")
+    columns = (or_empty(F.first(F.when(ranker == name, F.col("item_ids")), True)).alias(name) for name in rankers)
+    return lists.where(ranker.isin(list(rankers))).groupBy("user_id").agg(*columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

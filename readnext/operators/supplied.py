@@ -23,9 +23,10 @@ def lists_from_scores(scores: DataFrame, batches: DataFrame, k: int) -> DataFram
     def usable(pick: Column) -> Column:
         return pick["item_id"].isNotNull() & pick["score"].isNotNull() & ~F.isnan(pick["score"])
 
-    paired = F.zip_with("scores", "item_ids", lambda score, item: F.struct(score.alias("score"), item.alias("item_id")))
-    best_first = F.sort_array(F.filter(paired, usable), asc=False)
-    return scores.join(batches, "batch_id").select("user_id", or_empty(first_per_item(best_first, k)).alias("picks"))
+    aligned = scores.join(batches, "batch_id").withColumnsRenamed({"scores": "score", "item_ids": "item_id"})
+    best_first = F.sort_array(F.filter(F.arrays_zip("score", "item_id"), usable), asc=False)
+    ordered = aligned.select("user_id", or_empty(best_first).alias("picks"))
+    return ordered.withColumn("picks", first_per_item(F.col("picks"), k))
 
 
 def without_seen(lists: DataFrame, seen: DataFrame, k: int) -> DataFrame:

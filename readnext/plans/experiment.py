@@ -17,6 +17,7 @@ from readnext.models.nmf import fit_nmf
 from readnext.models.svd import FACTORS, fit_clustered_svd, fit_svd
 from readnext.operators import articles, embeddings, events, features, hybrid, popularity, ratings, tfidf
 from readnext.operators.neighbours import Ranking, nearest
+from readnext.operators.ranking import by_ranker
 from readnext.scratch import materialize
 from readnext.session import map_concurrently
 from readnext.sources.site import read_table
@@ -202,7 +203,7 @@ class Experiment:
     def blend_lists(self, k: int, weights: Sequence[int] = hybrid.BLEND_WEIGHTS) -> DataFrame:
         """The two-way hybrid, with weights in tenths for the SVD and the non-negative factorisation."""
         sources = self.many_lists(("svd", "nmf"), 2 * k)
-        return hybrid.blend(hybrid.by_ranker(sources), list(sources), k, weights)
+        return hybrid.blend(by_ranker(sources), list(sources), k, weights)
 
     def cascade_lists(self, k: int, weights: Sequence[int] = hybrid.CASCADE_WEIGHTS) -> DataFrame:
         """The four-way hybrid, with weights in tenths for the SVD, TF-IDF, geographic and global popularity."""
@@ -213,7 +214,7 @@ class Experiment:
             return self.lists(strategy, k)
 
         sources = map_concurrently(self.spark, source, ("svd", "tfidf", "geo", "popular"))
-        return hybrid.cascade(hybrid.by_ranker(sources), list(sources), k, weights)
+        return hybrid.cascade(by_ranker(sources), list(sources), k, weights)
 
     def _artifact(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if self.artifacts_dir is None:
