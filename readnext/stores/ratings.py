@@ -37,9 +37,12 @@ class RatingStore:
 
     def ratings(self, min_items: int = MIN_ITEMS) -> DataFrame:
         """The active users' ratings, with the ``change`` that the last merge made to each."""
-        in_last_merge = (F.col("version") == self._pairs.version()) & (F.col("version") > 0)
+        last_merge = max(1, self._pairs.version() or 0)
+        in_last_merge = F.col("version") == last_merge
+        changes = self._pairs.changes
         pairs = materialize(
-            self._pairs.changes.read()
+            changes.read(before=last_merge)
+            .union(changes.read(since=last_merge).where(in_last_merge))
             .groupBy(*PAIR)
             .agg(
                 F.max_by("strength", "version").alias("strength"),
