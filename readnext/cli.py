@@ -10,11 +10,12 @@ from collections.abc import Callable, Sequence
 from readnext.plans.catalog import all_plans
 from readnext.session import build_session
 from readnext.sources.tables import publish
+from readnext.stores.new_site import create_site
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one plan, and show its result or save it as a table."""
-    plans = all_plans()
+    plans = {"create_site": create_site, **all_plans()}
     parser = argparse.ArgumentParser(prog="readnext", description="Build and evaluate article recommendations.")
     commands = parser.add_subparsers(dest="plan", required=True, metavar="PLAN")
     for name, plan in plans.items():
@@ -33,17 +34,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_options(command: argparse.ArgumentParser, plan: Callable) -> None:
-    """One option for each of the plan's parameters that has a default, typed like that default."""
+    """An argument for each of the plan's parameters. One with a default becomes an option of the default's type."""
     command.add_argument("data_dir", help="folder of the site's Parquet tables")
     command.add_argument("--master", help="Spark master, if spark-submit does not set it")
     command.add_argument("--save", metavar="TABLE", help="write the result here instead of showing its first rows")
-    for name, parameter in inspect.signature(plan).parameters.items():
+    for name, parameter in list(inspect.signature(plan).parameters.items())[2:]:
         flag, default = f"--{name.replace('_', '-')}", parameter.default
-        if isinstance(default, bool):
+        if default is parameter.empty:
+            command.add_argument(name)
+        elif isinstance(default, bool):
             command.add_argument(flag, action="store_true")
         elif isinstance(default, tuple):
             command.add_argument(flag, nargs="+", type=type(default[0]), default=default, help="default: %(default)s")
         elif default is None:
             command.add_argument(flag)
-        elif default is not parameter.empty:
+        else:
             command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")

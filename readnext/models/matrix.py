@@ -43,8 +43,8 @@ def unchanged(rows: np.ndarray) -> np.ndarray:
 class RatingMatrix(ABC):
     """A sparse matrix given as cells ``(user_id, item_id, rating)``, each pair at most once."""
 
-    def __init__(self, cells: DataFrame, items: int, tasks: int) -> None:
-        self.cells, self.items, self.tasks = cells, items, tasks
+    def __init__(self, cells: DataFrame, items: int) -> None:
+        self.cells, self.items = cells, items
 
     @staticmethod
     def of(ratings: DataFrame) -> RatingMatrix:
@@ -54,8 +54,7 @@ class RatingMatrix(ABC):
         listed = per_item.limit(MAX_BROADCAST_ITEMS + 1).toArrow()
         if len(listed) <= MAX_BROADCAST_ITEMS:
             return _BroadcastPanels(cells, np.sort(listed["item_id"].to_numpy()), int(listed["count"].to_numpy().sum()))
-        items, count = per_item.agg(F.count("*"), F.sum("count")).first()
-        return _JoinedPanels(cells, items, _tasks(cells, count))
+        return _JoinedPanels(cells, per_item.count())
 
     @abstractmethod
     def in_memory(self) -> AbstractContextManager:
@@ -94,8 +93,9 @@ class _BroadcastPanels(RatingMatrix):
     """Each task holds whole users, whose rows the item limit bounds. A sweep needs no shuffle."""
 
     def __init__(self, cells: DataFrame, item_ids: np.ndarray, count: int) -> None:
-        super().__init__(cells, len(item_ids), _tasks(cells, count))
+        super().__init__(cells, len(item_ids))
         self._item_ids = item_ids
+        tasks = task_count(cells.sparkSession, count, MIN_TASK_CELLS, MAX_TASK_CELLS)
 
         def pack_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if held := list(batches):
@@ -105,8 +105,8 @@ class _BroadcastPanels(RatingMatrix):
                 matrix = SparseRows.from_cells(rows, slots, table["rating"].to_numpy(), (len(users), len(item_ids)))
                 yield pack((users, matrix))
 
-        packed = cells.repartition(self.tasks, "user_id").mapInArrow(pack_users, BLOCK_SCHEMA)
-        self._blocks = Blocks(materialize(packed), self.tasks)
+        packed = cells.repartition(tasks, "user_id").mapInArrow(pack_users, BLOCK_SCHEMA)
+        self._blocks = Blocks(materialize(packed), tasks)
 
     def in_memory(self) -> AbstractContextManager:
         return many_passes(self._blocks.frame)
@@ -180,10 +180,6 @@ class _JoinedPanels(RatingMatrix):
         return joined.groupBy(key).agg(F.expr(f"array({', '.join(sums)})").alias("vector"))
 
 
-def _tasks(cells: DataFrame, count: int) -> int:
-    return task_count(cells.sparkSession, count, MIN_TASK_CELLS, MAX_TASK_CELLS)
-
-
 def _side_by_side(panels: tuple[DataFrame, ...]) -> DataFrame:
     """The id and one column per panel, gathered in a single shuffle."""
     if len(panels) == 1:

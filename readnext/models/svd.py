@@ -28,6 +28,8 @@ ROUGH = 2e-2
 MAX_SWEEPS = 200
 # Once the basis has this many blocks it restarts from its best directions, which bounds its size.
 MAX_BASIS_BLOCKS = 8
+# Directions in a block beyond those asked for. They speed up the last wanted ones.
+_SPARE_DIRECTIONS = 17
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +75,7 @@ def singular_directions(
 ) -> tuple[np.ndarray, Panel]:
     """The ``count`` largest singular values and a panel of their item directions, padded with zeros if need be."""
     with matrix.in_memory():
-        width = 2 * count + 2
+        width = count + _SPARE_DIRECTIONS
         fresh = matrix.random_panel(width, seed, lambda uniform: uniform - 0.5)
         gram, basis, projection, largest = matrix.inner(fresh), [], np.zeros((0, 0)), 0.0
 

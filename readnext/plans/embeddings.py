@@ -47,9 +47,11 @@ def user_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return components(Experiment(spark, data_dir).user_embeddings)
 
 
-def recommend_embedding(spark: SparkSession, data_dir: str, k: int = CONTENT_LIST_LENGTH) -> DataFrame:
+def recommend_embedding(
+    spark: SparkSession, data_dir: str, k: int = CONTENT_LIST_LENGTH, word_vectors_dir: str | None = None
+) -> DataFrame:
     """Recommend to each user the articles whose dense vectors are nearest to theirs, seen ones included."""
-    return ranked_rows(Experiment(spark, data_dir).lists("embedding", k))
+    return ranked_rows(Experiment(spark, data_dir, word_vectors_dir=word_vectors_dir).lists("embedding", k))
 
 
 def approx_recommend_embedding(spark: SparkSession, data_dir: str, k: int = CONTENT_LIST_LENGTH) -> DataFrame:
@@ -58,13 +60,18 @@ def approx_recommend_embedding(spark: SparkSession, data_dir: str, k: int = CONT
 
 
 def embedding_recall_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = CONTENT_LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = CONTENT_LIST_LENGTH,
+    word_vectors_dir: str | None = None,
 ) -> DataFrame:
     """Run the document-vector experiment from the raw logs to uncapped recall over the users it can serve.
 
     It writes ``article_embeddings``, ``user_embeddings`` and ``embedding_recommendations``, and reports on them.
     """
-    experiment, folder = Experiment(spark, data_dir), output_folder(spark, output_dir)
+    experiment = Experiment(spark, data_dir, word_vectors_dir=word_vectors_dir)
+    folder = output_folder(spark, output_dir)
     users, articles = concurrently(
         spark,
         lambda: publish(experiment.user_embeddings, f"{folder}/user_embeddings"),
@@ -75,7 +82,10 @@ def embedding_recall_job(
 
 
 def fit_word_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn word vectors from the catalogue and write them as ``word_vectors``, for a site without ready-made ones."""
+    """Learn word vectors from the catalogue and write them as ``word_vectors``, for a site without ready-made ones.
+
+    Other plans use them when given ``output_dir`` as their ``word_vectors_dir``.
+    """
     return publish(_learn(Experiment(spark, data_dir)), f"{output_folder(spark, output_dir)}/word_vectors")
 
 

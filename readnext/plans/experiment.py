@@ -30,7 +30,7 @@ CONTENT_LIST_LENGTH = 100
 STRATEGIES = ("popular", "geo", "svd", "nmf", "clustered_svd", "blend", "cascade", "tfidf", "embedding")
 
 
-def step(compute: Callable[[Experiment], Result]) -> Result:
+def step(compute: Callable[[Experiment], Result]) -> property:
     """A property that is computed on first use. A thread that asks for it meanwhile waits for the result."""
 
     @wraps(compute)
@@ -48,13 +48,23 @@ class Experiment:
 
     With an ``artifacts_dir``, the ratings, popularity tables, locations and factor models are loaded from there.
     Any that is missing is built and stored first. The folder belongs to one state of the log and one set of
-    parameters, so a refit takes a new one.
+    parameters, so a refit takes a new one. With a ``word_vectors_dir``, the vectors that were learned into that
+    folder take the place of the site's.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, artifacts_dir: str | None = None, factors: int = FACTORS
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        artifacts_dir: str | None = None,
+        factors: int = FACTORS,
+        word_vectors_dir: str | None = None,
     ) -> None:
-        self.spark, self.data_dir, self.artifacts_dir, self.factors = spark, data_dir, artifacts_dir, factors
+        self.spark = spark
+        self.data_dir = data_dir
+        self.artifacts_dir = artifacts_dir
+        self.factors = factors
+        self.word_vectors_dir = word_vectors_dir
         self._locks: dict[str, threading.Lock] = {}
         self._results: dict[str, Any] = {}
 
@@ -164,7 +174,9 @@ class Experiment:
 
     @step
     def word_vectors(self) -> embeddings.WordVectors:
-        return embeddings.WordVectors.of(self.table("word_vectors"))
+        if self.word_vectors_dir is None:
+            return embeddings.WordVectors.of(self.table("word_vectors"))
+        return embeddings.WordVectors.of(Table(self.spark, f"{self.word_vectors_dir}/word_vectors").read())
 
     @step
     def article_embeddings(self) -> DataFrame:

@@ -1 +1 @@
-"""Stored state that deliveries are merged into. Applying a delivery again, also after a stop, changes nothing."""
+"""Stored state that deliveries are loaded or merged into."""

@@ -48,6 +48,7 @@ def test_models_fit_awkward_matrices(spark, name):
 
 def test_svd_converges_through_restarts_and_a_deep_sum_tree(spark, monkeypatch):
     monkeypatch.setattr(svd, "MAX_BASIS_BLOCKS", 3)
+    monkeypatch.setattr(svd, "_SPARE_DIRECTIONS", 5)
     monkeypatch.setattr(blocks, "MAX_FAN_IN", 2)
     monkeypatch.setattr(matrix_module, "MAX_TASK_CELLS", 700)
     ratings = np.random.default_rng(5).random((60, 50)) ** 4
@@ -57,6 +58,7 @@ def test_svd_converges_through_restarts_and_a_deep_sum_tree(spark, monkeypatch):
 
 
 def test_item_vectors_kept_as_tables_give_the_same_models(spark, monkeypatch):
+    monkeypatch.setattr(svd, "_SPARE_DIRECTIONS", 4)
     ratings = cells(taste_groups(9, 4))
     dense = DenseRatings(ratings)
 

@@ -127,6 +127,33 @@ def test_a_restarted_fit_keeps_finished_artifacts_and_later_jobs_load_them(
     assert_same_rows(loaded.toArrow(), fresh)
 
 
+def test_a_site_made_from_csv_alone_can_recommend_with_learned_word_vectors(spark, tmp_path):
+    topics = ["the sail and mast, harbour", "um trem e trilho\nestação"]
+    pages = [f'1,CONTENT SHARED,{item},1,1,,,"{topics[item % 2]}",{("en", "pt")[item % 2]}' for item in range(12)]
+    reads = [f"{99 - item},FOLLOW,{item},{user},1,,," for user in (0, 1) for item in range(user, 12, 2)]
+    (tmp_path / "pages.csv").write_text("\n".join([sites.ARTICLE_HEADER, *pages]), "utf-8")
+    (tmp_path / "reads.csv").write_text("\n".join([sites.EVENT_HEADER, "made-up bad line", *reads]))
+
+    site, learned = str(tmp_path / "site"), str(tmp_path / "learned")
+    main(["create_site", site, str(tmp_path / "reads.csv"), str(tmp_path / "pages.csv"), "--save", f"{site}/report"])
+    report = [("articles", "ok", 12), ("interactions", "ok", 12), ("interactions", "shape", 1)]
+    assert sorted(stored(spark, site, "report").collect()) == report
+    last_events = preparation.latest_event_per_user(spark, site).select("seq", "item_id")
+    assert sorted(last_events.collect()) == [(6, 10), (12, 11)]
+
+    words = embeddings.fit_word_vectors(spark, site, learned).toArrow()["token"].to_pylist()
+    assert sorted(words) == ["estação", "harbour", "mast", "sail", "trem", "trilho"]
+    lists = lists_of(embeddings.recommend_embedding(spark, site, k=6, word_vectors_dir=learned).toArrow())
+    assert lists == {user: list(range(user, 12, 2)) for user in (0, 1)}
+
+
+def test_learned_word_vectors_recall_nearly_as_much_as_ready_made_ones(spark, medium_site):
+    rows = {row.word_vectors: row for row in embeddings.fitted_embedding_recall(spark, medium_site).collect()}
+    assert rows["fitted"].users >= 0.99 * rows["ready_made"].users
+    by_chance = 100 / len(defined(medium_site, "article_catalogue"))
+    assert rows["fitted"].recall >= 0.9 * rows["ready_made"].recall > by_chance
+
+
 def test_an_unknown_strategy_is_refused(spark, empty_site):
     with pytest.raises(ValueError, match="unknown strategy 'magic'"):
         evaluation.strategy_comparison_job(spark, empty_site, strategies=["magic"])
