@@ -16,14 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readnext.functions.vectors import norm
-from readnext.numeric.arrow import to_lists
+from readnext.numeric.arrow import to_lists, to_rows
+from readnext.numeric.blocks import Summary, sum_batches
+from readnext.numeric.dense import eigen
+from readnext.numeric.sparse import unit_rows
 from readnext.numeric.tiles import SCORE_SCALE, Tile
 from readnext.operators.ranking import in_rank_order, top_k, union_all
 from readnext.operators.skew import heavy_keys
 from readnext.operators.tiling import Extent, Grid, map_tiles, measure
 from readnext.scratch import materialize
 
+# With fewer blocks of candidates, scoring them all is quicker than going band by band.
+MIN_BANDED_BLOCKS = 4
 FIRST_BAND_VECTORS = 4_000
 BAND_GROWTH = 8
 
@@ -60,11 +64,12 @@ def largest_products(queries: DataFrame, candidates: DataFrame, k: int, excluded
     Few items have long factors, so most users never meet the bulk of a large catalogue.
     """
     extents = measure(queries, candidates)
-    if extents[1].blocks == 1:
+    if extents[1].blocks < MIN_BANDED_BLOCKS:
         return _nearest(queries, candidates, k, BY_DOT_PRODUCT, excluded, extents)
 
     query_key, match_key = queries.columns[0], candidates.columns[0]
-    length, floors = norm(F.col("vector")), _length_floors(candidates)
+    queries, candidates = _with_lengths(queries, candidates)
+    length, floors = F.col("length"), _length_floors(candidates)
     settled, carried = [], []
     for ceiling, floor in zip([math.inf, *floors], floors):
         band = materialize(candidates.where((length >= floor) & (length < ceiling)))
@@ -75,7 +80,7 @@ def largest_products(queries: DataFrame, candidates: DataFrame, k: int, excluded
         state = materialize(queries.join(lists, query_key, "left").withColumn("done", beats_the_rest.eqNullSafe(True)))
         settled.append(state.where("done").select(query_key, "picks"))
         carried = [state.where(~F.col("done") & F.col("picks").isNotNull()).select(query_key, "picks")]
-        queries = state.where(~F.col("done")).select(query_key, "vector")
+        queries = state.where(~F.col("done")).select(*queries.columns)
         if queries.isEmpty():
             break
     return union_all(settled + carried)
@@ -150,10 +155,33 @@ def _nearest(
     return lists if grid.columns == 1 else merge_lists(lists, k, ranking)
 
 
+def _with_lengths(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sets with a ``length``, measured so that the candidates' directions are evenly spread.
+
+    Shrinking the candidates along an axis and stretching the queries alike leaves all products as they are, and
+    tightens the bound several times over: otherwise the few most popular items would own most of a user's length.
+    """
+
+    def direction_gram(batch: pa.RecordBatch) -> Summary:
+        directions = unit_rows(to_rows(batch["vector"]))
+        return (directions.T @ directions,)
+
+    def measured(vectors: DataFrame, scaled_axes: np.ndarray) -> DataFrame:
+        @F.arrow_udf("double")
+        def length(column: pa.Array) -> pa.Array:
+            return pa.array(np.linalg.norm(to_rows(column) @ scaled_axes, axis=1))
+
+        return materialize(vectors.withColumn("length", length("vector")))
+
+    spreads, axes = eigen(sum_batches(candidates, direction_gram)[0])
+    stretch = np.sqrt(np.maximum(spreads, 1e-6 * max(spreads[0], 1)))
+    return measured(queries, axes * stretch), measured(candidates, axes / stretch)
+
+
 def _length_floors(candidates: DataFrame) -> list[float]:
     """Falling lower bounds, the last of them 0, that cut the candidates into bands of growing size."""
     steps_per_octave = 4
-    step = F.floor(F.log2(norm(F.col("vector"))) * steps_per_octave).alias("step")
+    step = F.floor(F.log2("length") * steps_per_octave).alias("step")
     histogram = candidates.groupBy(step).count().where(F.col("step").isNotNull()).collect()
     floors, held, wanted = [], 0, FIRST_BAND_VECTORS
     for value, count in sorted(histogram, reverse=True):
