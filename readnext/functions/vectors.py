@@ -33,6 +33,11 @@ def sparse_vector(slots: Column, weights: Column) -> Column:
     return F.struct(slots.alias("slots"), weights.alias("weights"))
 
 
+def stored_cells(vector: Column) -> Column:
+    """Generates ``(slot, weight)`` for each stored number of a sparse vector, or one row of nulls if it has none."""
+    return F.inline_outer(F.arrays_zip(vector["slots"], vector["weights"])).alias("slot", "weight")
+
+
 def one_hot(slot: Column) -> Column:
     """The sparse vector with a single 1."""
     return sparse_vector(F.array(slot), F.array(F.lit(1.0)))

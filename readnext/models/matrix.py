@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readnext.numeric.arrow import to_rows, to_vectors
+from readnext.numeric.arrow import holding_output, to_rows, to_vectors
 from readnext.numeric.blocks import BLOCK_SCHEMA, Blocks, Summary, many_passes, pack, sum_batches
 from readnext.numeric.dense import uniform_by_id
 from readnext.numeric.sparse import SparseRows
@@ -201,4 +201,4 @@ def _map_vectors(frame: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarra
         for batch in batches:
             yield pa.record_batch({key: batch[key], "vector": to_vectors(compute(batch))})
 
-    return frame.mapInArrow(run, f"{key} bigint, vector array<double>")
+    return frame.mapInArrow(holding_output(run), f"{key} bigint, vector array<double>")

@@ -1,8 +1,8 @@
-"""Conversions between Arrow columns and matrices, without a Python object per row."""
+"""Arrow batches inside a task: regrouping them, and converting whole columns to matrices and back."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -10,6 +10,10 @@ import pyarrow as pa
 
 from readnext.numeric.sparse import Rows, SparseRows
 
+BatchMap = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+HELD_OUTPUT_BYTES = 256 << 20
+
 
 def to_rows(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> Rows:
     """A column of dense or sparse vectors, none null, as a matrix. Sparse rows default to the least width that fits."""
@@ -60,3 +64,17 @@ def in_tables(batches: Iterable[pa.RecordBatch], table_bytes: int) -> Iterator[p
             held, size = [], 0
     if held:
         yield pa.Table.from_batches(held)
+
+
+def holding_output(convert: BatchMap) -> BatchMap:
+    """``convert`` for ``mapInArrow``, keeping its output back until the input ends or enough has gathered.
+
+    Input and output share one TCP connection with the JVM. On some Linux kernels it can stall for good when a task
+    writes many megabytes while its input is backed up, so tasks with large output should do that rarely or never.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in in_tables(convert(batches), HELD_OUTPUT_BYTES):
+            yield from held.to_batches()
+
+    return run

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from readnext.numeric.arrow import holding_output
 from readnext.scratch import cached
 from readnext.session import sparing_cores
 
@@ -86,7 +87,11 @@ class Blocks:
 
     def rows(self, convert: Callable[[Any], dict[str, Any]], schema: str) -> DataFrame:
         """The rows of all blocks, where ``convert(block)`` gives one block's columns in the order of the schema."""
-        return self.frame.mapInArrow(lambda batches: (pa.record_batch(convert(one)) for one in unpack(batches)), schema)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch(convert(block)) for block in unpack(batches))
+
+        return self.frame.mapInArrow(holding_output(run), schema)
 
 
 def _tree_sum(

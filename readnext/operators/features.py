@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readnext.functions.events import TIME_BUCKETS, agent_family, or_unknown, time_bucket
-from readnext.functions.vectors import concat_sparse, dot, one_hot
+from readnext.functions.vectors import concat_sparse, one_hot, stored_cells
 from readnext.operators.ranking import number_rows
 from readnext.operators.skew import broadcast_if_small, hash_bucket
+from readnext.scratch import materialize
 
 SHARDS = 4
 # Context features whose categories come from the data, in the order of their blocks.
@@ -126,12 +127,12 @@ class EventFeatures:
         """
 
         def summary(vectors: DataFrame, start: int, name: str) -> DataFrame:
-            positions = F.transform("vector.slots", lambda slot: slot + start + 1)
-            return vectors.select(
-                vectors.columns[0],
-                F.size("vector.slots").alias(f"{name}_nonzeros"),
-                dot(positions, F.col("vector.weights")).alias(f"{name}_checksum"),
+            key = vectors.columns[0]
+            totals = vectors.select(key, stored_cells(F.col("vector"))).groupBy(key).agg(
+                F.count("slot").cast("int").alias(f"{name}_nonzeros"),
+                F.zeroifnull(F.sum((F.col("slot") + start + 1) * F.col("weight"))).alias(f"{name}_checksum"),
             )
+            return materialize(totals)
 
         joined = self.events.join(summary(self.articles, self.article_start, "article"), "item_id").join(
             summary(self.profiles, self.profile_start, "profile"), "user_id"

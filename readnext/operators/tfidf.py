@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readnext.functions.text import joined_text, tokens, without_words
-from readnext.functions.vectors import SPARSE_VECTOR
-from readnext.numeric.arrow import in_tables, to_rows, to_vectors
+from readnext.functions.vectors import SPARSE_VECTOR, stored_cells
+from readnext.numeric.arrow import holding_output, in_tables, to_rows, to_vectors
 from readnext.numeric.sparse import SparseRows, group_sums, steps, unit_rows
 from readnext.operators.articles import StopWords
 from readnext.operators.skew import broadcast_if_small
@@ -53,7 +53,7 @@ def term_counts(words: DataFrame) -> DataFrame:
             items = batch["item_id"].take(counts.cell_rows())
             yield pa.record_batch({"item_id": items, "term": terms.take(counts.slots), "occurrences": counts.weights})
 
-    return words.mapInArrow(spell_out, "item_id bigint, term string, occurrences bigint")
+    return words.mapInArrow(holding_output(spell_out), "item_id bigint, term string, occurrences bigint")
 
 
 def vocabulary(
@@ -78,7 +78,7 @@ def vocabulary(
     articles = words.count()
     least, most = math.ceil(Fraction(str(min_share)) * articles), math.floor(Fraction(str(max_share)) * articles)
     kept = (
-        words.mapInArrow(batch_totals, "term string, article_count bigint, occurrences bigint")
+        words.mapInArrow(holding_output(batch_totals), "term string, article_count bigint, occurrences bigint")
         .groupBy("term")
         .agg(F.sum("article_count").alias("article_count"), F.sum("occurrences").alias("occurrences"))
         .where(F.col("article_count").between(least, most))
@@ -109,7 +109,7 @@ def article_vectors(words: DataFrame, terms: DataFrame) -> DataFrame:
             rows = SparseRows.from_cells(counts.cell_rows()[cells], slots[cells], weights, (len(batch), len(idf)))
             yield pa.record_batch({"item_id": batch["item_id"], "vector": to_vectors(unit_rows(rows))})
 
-    return words.mapInArrow(vectorise, f"item_id bigint, vector {SPARSE_VECTOR}")
+    return words.mapInArrow(holding_output(vectorise), f"item_id bigint, vector {SPARSE_VECTOR}")
 
 
 def user_profiles(train: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -121,15 +121,15 @@ def user_profiles(train: DataFrame, vectors: DataFrame) -> DataFrame:
     (extent,) = measure(vectors)
     rated = train.join(broadcast_if_small(vectors, extent.bytes), "item_id").select("user_id", "rating", "vector")
     schema = f"user_id bigint, rating double, vector {SPARSE_VECTOR}"
-    partial = rated.mapInArrow(_average_by_user, schema)
+    partial = rated.mapInArrow(holding_output(_average_by_user), schema)
     by_user = partial.repartition("user_id").sortWithinPartitions("user_id")
-    return by_user.mapInArrow(_average_by_user, schema).select("user_id", "vector")
+    return by_user.mapInArrow(holding_output(_average_by_user), schema).select("user_id", "vector")
 
 
 def term_weights(vectors: DataFrame, terms: DataFrame) -> DataFrame:
     """Sparse vectors spelt out as one row of id, ``term`` and ``weight`` per stored number."""
     key = vectors.columns[0]
-    cells = vectors.select(key, F.inline(F.arrays_zip("vector.slots", "vector.weights")).alias("slot", "weight"))
+    cells = vectors.select(key, stored_cells(F.col("vector")))
     return cells.join(F.broadcast(terms.select("slot", "term")), "slot").select(key, "term", "weight")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from readnext.functions.vectors import sparse_vector
-from readnext.numeric.arrow import in_groups
+from readnext.numeric.arrow import holding_output, in_groups
 from readnext.operators.ranking import stack, union_all
 from readnext.operators.skew import hash_bucket, task_count
 
@@ -131,7 +131,7 @@ def map_tiles(
     # Tiles are small in bytes but long in work: deal them out evenly instead of hashing or coalescing them.
     tasks = min(tasks, MAX_TASKS)
     dealt = without_null_vectors(union_all(placed)).repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
-    return dealt.sortWithinPartitions("tile").mapInArrow(run, schema)
+    return dealt.sortWithinPartitions("tile").mapInArrow(holding_output(run), schema)
 
 
 def without_null_vectors(rows: DataFrame) -> DataFrame:

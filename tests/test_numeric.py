@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
-from readnext.numeric.arrow import in_groups, to_rows, to_vectors
+from readnext.numeric import arrow
+from readnext.numeric.arrow import holding_output, in_groups, to_rows, to_vectors
 from readnext.numeric.dense import uniform_by_id
 from readnext.numeric.lbfgs import minimise
 from readnext.numeric.sparse import SparseRows, dense, group_sums
@@ -43,6 +44,20 @@ def test_groups_are_reassembled_across_batches(keys, batch_rows):
     assert [group["key"].to_pylist() for group in in_groups(batches, "key")] == expected
 
 
+def test_output_waits_for_the_end_of_the_input_or_for_its_byte_limit(monkeypatch):
+    batches = pa.table({"number": range(10)}).to_batches(2)
+
+    def unread_at_first_output() -> int:
+        source = iter(batches)
+        assert next(holding_output(lambda rows: rows)(source)) == batches[0]
+        return len(list(source))
+
+    assert unread_at_first_output() == 0
+    monkeypatch.setattr(arrow, "HELD_OUTPUT_BYTES", 2 * batches[0].nbytes)
+    assert unread_at_first_output() == 3
+    assert list(holding_output(lambda rows: rows)(iter(batches))) == batches
+
+
 def test_random_numbers_depend_on_the_id_alone_and_are_uniform():
     ids = np.arange(-5_000, 5_000)
     numbers = uniform_by_id(ids, 4, seed=0)
