@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readnext.session import is_local
 
+_cache_lock = threading.Lock()
+_cache_holders: list[int] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -39,11 +43,15 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` in executor memory for the length of a ``with`` block."""
-    if frame.is_cached:
-        yield frame
-        return
+    """Keep ``frame`` in executor memory until the last ``with`` block that asked for it, in any thread, has ended."""
+    with _cache_lock:
+        if id(frame) not in _cache_holders:
+            frame.persist()
+        _cache_holders.append(id(frame))
     try:
-        yield frame.persist()
+        yield frame
     finally:
-        frame.unpersist()
+        with _cache_lock:
+            _cache_holders.remove(id(frame))
+            if id(frame) not in _cache_holders:
+                frame.unpersist()

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job survives a large cluster."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,15 @@ def test_a_hot_user_is_split_in_a_shuffle_join(spark, plan_of, settings):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_shared_frame_stays_cached_until_its_last_holder_is_done(spark):
+    frame = spark.range(3)
+    with ExitStack() as later_holder:
+        with scratch.cached(frame):
+            later_holder.enter_context(scratch.cached(frame))
+        assert frame.storageLevel.useMemory
+    assert not frame.storageLevel.useMemory
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster.example:7077")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
