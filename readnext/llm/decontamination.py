@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from readnext.llm.blocks import settle
 from readnext.llm.simhash import HammingIndex, bit_votes, fingerprints
-from readnext.llm.text import Words, map_texts, owners_of, ranges, window_hashes, window_starts
+from readnext.llm.text import Words, map_texts, ranges, window_hashes, window_starts
 from readnext.llm.weighted_minhash import weighted_jaccard
+from readnext.numeric.arrow import to_lists
 from readnext.numeric.sparse import steps
 from readnext.operators.skew import hash_bucket
 
@@ -90,24 +91,39 @@ def _per_index(
     index_bytes: int,
 ) -> DataFrame:
     """Deal the measured benchmark into indexes of about ``index_bytes`` of text, and scan the documents for each."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.col("text").isNotNull()).distinct()
     parts = max(1, math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) / index_bytes))
+    items = items.withColumn("part", hash_bucket(parts, "item_id", "text"))
+    stock_phrases = settle(_stock_phrases(items, rule.shingle_words))
     for part in range(parts):
-        own = items.where(F.col("text").isNotNull() & (hash_bucket(parts, "item_id", "text") == part))
-        index = _ItemIndex(own.toArrow(), rule)
+        own_phrases = stock_phrases.where(F.array_contains("parts", part)).drop("parts")
+        index = _ItemIndex(items.where(F.col("part") == part).toArrow(), own_phrases.toArrow(), rule)
         # The checkpoint lets the executors drop one index before they load the next.
         docs = use(settle(docs) if part else docs, map_texts(index.leaks, _LEAKS, text_column))
     return docs
 
 
+def _stock_phrases(items: DataFrame, size: int) -> DataFrame:
+    """Each ``shingle`` that several items have, the number of these ``holders``, and their ``parts``."""
+
+    def listed(texts: pa.Array) -> pa.Array:
+        shingles, offsets = _shingles(texts, size)
+        return to_lists(offsets, shingles.view(np.int64))
+
+    held = items.select("part", F.explode(F.array_distinct(map_texts(listed, "array<bigint>", "text"))).alias("shingle"))
+    counted = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.collect_set("part").alias("parts"))
+    return counted.where(F.col("holders") > 1)
+
+
 class _ItemIndex:
     """The shingles of benchmark items, their weights, and a Hamming index of the items of each length."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule) -> None:
+    def __init__(self, items: pa.Table, stock_phrases: pa.Table, rule: LeakRule) -> None:
         self.rule, self.ids = rule, items["item_id"].to_pylist()
         self.shingles, self.offsets = _shingles(items["text"], rule.shingle_words)
-        self.known, places = np.unique(self.shingles, return_inverse=True)
-        holders = np.bincount(np.unique(places * len(items) + owners_of(self.offsets)) // max(len(items), 1))
+        self.known = np.unique(self.shingles)
+        holders = np.ones(len(self.known))
+        holders[np.searchsorted(self.known, stock_phrases["shingle"].to_numpy().view(np.uint64))] = stock_phrases["holders"]
         self.known_weights = np.rint(_FULL_WEIGHT / (1 + np.log(holders))).astype(np.int32)
         self.groups = []
         lengths = np.diff(self.offsets)

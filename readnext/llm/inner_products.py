@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from readnext.llm.blocks import settle
@@ -23,6 +23,7 @@ from readnext.llm.text import ranges
 from readnext.numeric.sparse import steps
 from readnext.operators.ranking import number_rows, top_k
 from readnext.operators.skew import hash_bucket, task_count
+from readnext.operators.tiling import MAX_TASKS
 
 SHELF_ROWS = 65_536
 QUERY_BLOCK_ROWS = 16_384
@@ -64,15 +65,17 @@ def top_inner_products(
     shelves = ordered.withColumn("shelf", F.floor((F.col("place") - 1) / shelf_size))
     longest = np.sort(shelves.groupBy("shelf").max("length").toArrow()["max(length)"].to_numpy())
     blocks = max(1, math.ceil(asking.count() / query_block_rows))
-    asking, tasks = asking.withColumn("block", hash_bucket(blocks, "query")), max(1, blocks * len(longest))
+    asking = asking.withColumn("block", hash_bucket(blocks, "query"))
+    tasks = min(max(1, blocks * len(longest)), MAX_TASKS)
+
+    def by_cell(side: DataFrame) -> GroupedData:
+        cell = (F.col("block") * len(longest) + F.col("shelf")).cast("int")
+        return side.withColumn("cell", cell).drop("block", "shelf").repartitionById(tasks, "cell").groupBy("cell")
 
     def search(visits: DataFrame) -> DataFrame:
         stocked = shelves.join(visits.select("shelf", "block").distinct(), "shelf")
-        visitors, stock = (
-            side.withColumn("cell", F.col("block") * len(longest) + F.col("shelf")).repartitionById(tasks, "cell").groupBy("cell")
-            for side in (visits, stocked)
-        )
-        return visitors.cogroup(stock).applyInArrow(lambda own, shelf: search_shelf(own, shelf, k, bucket_rows)[0], _PAIRS)
+        cells = by_cell(visits).cogroup(by_cell(stocked))
+        return cells.applyInArrow(lambda own, shelf: search_shelf(own, shelf, k, bucket_rows)[0], _PAIRS)
 
     def shelves_in_reach(least_length: pa.Array) -> pa.Array:
         return pa.array(len(longest) - np.searchsorted(longest, least_length.to_numpy()))
