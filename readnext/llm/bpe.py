@@ -152,6 +152,17 @@ class BytePairCodec:
         spelled = map_slices(lambda ids: self.spell(ids), "binary", pc.list_value_length, 1 << 18, F.col(ids_column))
         return rows.withColumn("decoded", F.make_valid_utf8(spelled.cast("string")))
 
+    def round_trip(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
+        """The same as ``decode`` after ``encode``, in one Python worker per task instead of two."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self.encode_texts(texts)
+            return pa.StructArray.from_arrays([ids, self.spell(ids)], ["ids", "spelled"])
+
+        both = map_texts(there_and_back, "struct<ids: array<int>, spelled: binary>", text_column, slice_bytes=BLOCK_BYTES)
+        parts = {"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.spelled").cast("string")}
+        return docs.withColumn("token_ids", both).withColumns(parts)
+
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """The lists of ids of a column of texts."""
         words = pa.concat_arrays([pa.array([self._split(text or "")], pa.list_(pa.string())) for text in texts.to_pylist()])

@@ -51,6 +51,7 @@ def test_round_trip_of_odd_long_and_repeated_rows(spark, codec, library):
     rows = codec.decode(codec.encode(docs)).orderBy("doc_id").collect()
     assert [row.token_ids for row in rows] == [library.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert [row.decoded for row in rows] == [text or "" for text in texts]
+    assert codec.round_trip(docs).orderBy("doc_id").collect() == rows
     assert codec.decode(codec.encode(frame(spark, []))).collect() == []
 
 
