@@ -45,8 +45,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row ``doc_id``, ``token_ids``, ``n_tokens``, and whether decoding gives the text back. A null text is empty."""
-    codec = byte_pair_codec()
-    return codec.decode(codec.encode(docs.select("doc_id", "text"))).select(
+    return byte_pair_codec().round_trip(docs.select("doc_id", "text")).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
