@@ -23,11 +23,6 @@ def norm(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
 
 
-def cosine(left: Column, right: Column) -> Column:
-    """The cosine of two dense vectors; null if either is zero."""
-    return F.try_divide(dot(left, right), norm(left) * norm(right))
-
-
 def sparse_vector(slots: Column, weights: Column) -> Column:
     """A sparse vector from its two arrays."""
     return F.struct(slots.alias("slots"), weights.alias("weights"))

@@ -6,7 +6,6 @@ the new centres.
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 import numpy as np
@@ -14,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readnext.models.matrix import Panel, RatingMatrix
+from readnext.numeric.dense import NotConverged
 from readnext.scratch import materialize
 
 CLUSTERS = 2
 # A split has settled once at most this share of the users is nearer to another cluster's mean.
 UNSETTLED_SHARE = 0.005
 MAX_SWEEPS = 300
-
-log = logging.getLogger(__name__)
+_NUDGE = 1e-3
 
 
 def cluster_users(matrix: RatingMatrix, clusters: int = CLUSTERS, seed: int = 0) -> DataFrame:
@@ -52,20 +51,29 @@ def cluster_users(matrix: RatingMatrix, clusters: int = CLUSTERS, seed: int = 0)
 
 def _settle(matrix: RatingMatrix, clusters: int, seed: int) -> tuple[Panel, np.ndarray]:
     """Two sets of centres side by side, with their offsets: those that define the split, and the split's means."""
-    centres, offsets = _starting_split(matrix, clusters, seed)
-    sums, counts = matrix.sweep(centres, partial(_memberships, offsets[None]))
+    directions, offsets = _starting_split(matrix, clusters, seed)
+    swept, refilled = matrix.sweep(directions, partial(_memberships, offsets[None])), set()
     for _ in range(MAX_SWEEPS):
-        sizes = np.diag(counts)[-clusters:]
-        means = matrix.apply(partial(_means, sizes), sums)
-        both = matrix.apply(np.asarray, centres, means)
-        both_offsets = np.vstack([offsets, np.where(sizes > 0, np.diag(matrix.inner(means)), np.inf)])
-        sums, counts = matrix.sweep(both, partial(_memberships, both_offsets))
-        if np.trace(counts, offset=clusters) >= (1 - UNSETTLED_SHARE) * sizes.sum():
-            break
-        centres, offsets = means, both_offsets[1]
-    else:
-        log.warning("k-means has not settled after %d sweeps", MAX_SWEEPS)
-    return both, both_offsets
+        # The swept panel runs from the starting directions to the newest centres, followed by the members' sums.
+        given, summed = np.hsplit(np.eye(len(swept.item_gram)), [-len(swept.user_gram)])
+        sizes = np.diag(swept.user_gram)[-clusters:]
+        means, is_used = summed[:, -clusters:] / np.maximum(sizes, 1), sizes > 0
+        empty = min(set(np.flatnonzero(~is_used)) - refilled, default=None)
+        if empty is not None:
+            # An empty cluster gets one chance to take half of the largest.
+            largest = sizes.argmax()
+            means[:, [empty, largest]] = means[:, [largest]] + np.outer(given[:, empty], [_NUDGE, -_NUDGE])
+            is_used[empty] = True
+            refilled.add(empty)
+
+        centres = np.hstack([given[:, -clusters:], means])
+        both_offsets = np.vstack([offsets, np.where(is_used, np.diag(means.T @ swept.item_gram @ means), np.inf)])
+        before, carried = swept.panel, np.hstack([given[:, :clusters], centres])
+        swept = matrix.sweep(before.times(carried), partial(_memberships, both_offsets), slice(clusters, None))
+        if empty is None and np.trace(swept.user_gram, offset=clusters) >= (1 - UNSETTLED_SHARE) * sizes.sum():
+            return before.times(centres), both_offsets
+        offsets = both_offsets[1]
+    raise NotConverged(f"k-means has not settled after {MAX_SWEEPS} sweeps")
 
 
 def _starting_split(matrix: RatingMatrix, clusters: int, seed: int) -> tuple[Panel, np.ndarray]:
@@ -73,12 +81,12 @@ def _starting_split(matrix: RatingMatrix, clusters: int, seed: int) -> tuple[Pan
 
     Starting from single users works badly on sparse rows: one of them tends to stay a cluster of its own.
     """
-    random = matrix.random_panel(clusters, seed, lambda uniform: uniform - 0.5)
-    image, gram = matrix.sweep(random, lambda products: np.c_[products, np.ones(len(products))])
-    products = matrix.inner(image)
+    random = Panel.random(clusters, seed).then(lambda uniform: uniform - 0.5)
+    swept = matrix.sweep(random, lambda products: np.c_[products, np.ones(len(products))])
+    products = swept.item_gram[clusters:, clusters:]
     scale = 1 / np.sqrt(np.diag(products)[:-1].max())
-    directions = matrix.combine(np.eye(clusters + 1, clusters) * scale, image)
-    return directions, 2 * scale * products[-1, :-1] / gram[-1, -1]
+    directions = swept.panel.then(lambda rows: scale * rows[:, clusters:-1])
+    return directions, 2 * scale * products[-1, :-1] / swept.user_gram[-1, -1]
 
 
 def _costs(offsets: np.ndarray, products: np.ndarray) -> np.ndarray:
@@ -95,10 +103,6 @@ def _memberships(offsets: np.ndarray, products: np.ndarray) -> np.ndarray:
     return np.eye(offsets.shape[1])[_nearest(_costs(offsets, products))].reshape(len(products), -1)
 
 
-def _means(sizes: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    return sums[:, -len(sizes) :] / np.maximum(sizes, 1)
-
-
 def _own_and_other_cost(offsets: np.ndarray, products: np.ndarray) -> np.ndarray:
     """For each user: the cluster, the cost of its mean, and the least cost of any other mean."""
     to_split, to_means = _costs(offsets, products).swapaxes(0, 1)

@@ -1,38 +1,46 @@
 """The distributed rating matrix and the one operation that SVD, NMF and k-means all iterate.
 
-A *panel* holds one short vector per item. A *sweep* multiplies the matrix with a panel, passes each user's row of the
-product through a step function, and multiplies the transposed matrix with the outcome. The ratings and everything
-per user always stay on the executors. Panels are broadcast while the item count allows it; beyond that they are
-tables too, and the products become joins.
+Users and items are hashed into blocks, and the ratings are dealt out to these once, with routing tables, as in ALS.
+A *panel* holds one short vector per item, block by block. A *sweep* multiplies the matrix with a panel, passes each
+user's row of the product through a step function, and multiplies the transposed matrix with the outcome. Only vectors
+travel between blocks, and only small Gram matrices reach the driver.
+
+A rating normally lies in its user's block, which is sent the vectors of the items that it needs. The ratings of a heavy
+user lie in their items' blocks instead, which send partial sums. Neither a crawler nor a pinned article swells a task.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+import math
+import pickle
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readnext.numeric.arrow import holding_output, to_rows, to_vectors
-from readnext.numeric.blocks import BLOCK_SCHEMA, Blocks, Summary, many_passes, pack, sum_batches
+from readnext.numeric.arrow import in_groups, to_vectors
+from readnext.numeric.blocks import pack, sum_packed, unpack
 from readnext.numeric.dense import uniform_by_id
 from readnext.numeric.sparse import SparseRows
-from readnext.operators.ranking import stack
-from readnext.operators.skew import task_count
-from readnext.scratch import materialize
+from readnext.operators.ranking import union_all
+from readnext.operators.skew import HeavyKeys, hash_bucket, task_count
+from readnext.scratch import cached, materialize
+from readnext.session import concurrently
 
-Panel = np.ndarray | DataFrame
 # Maps a batch of rows to as many new rows, treating each row on its own.
 RowStep = Callable[[np.ndarray], np.ndarray]
 
-# With this many items, a panel of 32 columns takes 128 MB.
-MAX_BROADCAST_ITEMS = 500_000
-MIN_TASK_CELLS = 40_000
-MAX_TASK_CELLS = 4_000_000
+MIN_BLOCK_CELLS = 40_000
+MAX_BLOCK_CELLS = 1_000_000
+MAX_BLOCK_ITEMS = 30_000
+
+_MAIL = "home int, sender int, block binary"
+_DRIVER = -1
 
 
 def unchanged(rows: np.ndarray) -> np.ndarray:
@@ -40,165 +48,182 @@ def unchanged(rows: np.ndarray) -> np.ndarray:
     return rows
 
 
-class RatingMatrix(ABC):
-    """A sparse matrix given as cells ``(user_id, item_id, rating)``, each pair at most once."""
-
-    def __init__(self, cells: DataFrame, items: int) -> None:
-        self.cells, self.items = cells, items
+class Panel(NamedTuple):
+    """One vector per item: ``step`` of the rows that each item block has ``stored``, or of the ids if it has none."""
 
-    @staticmethod
-    def of(ratings: DataFrame) -> RatingMatrix:
-        """Measure materialised ratings and lay them out for sweeps."""
-        cells = ratings.select("user_id", "item_id", "rating")
-        per_item = cells.groupBy("item_id").count()
-        listed = per_item.limit(MAX_BROADCAST_ITEMS + 1).toArrow()
-        if len(listed) <= MAX_BROADCAST_ITEMS:
-            return _BroadcastPanels(cells, np.sort(listed["item_id"].to_numpy()), int(listed["count"].to_numpy().sum()))
-        return _JoinedPanels(cells, per_item.count())
-
-    @abstractmethod
-    def in_memory(self) -> AbstractContextManager:
-        """Keep the matrix cached for a ``with`` block of many sweeps."""
+    stored: DataFrame | None
+    step: RowStep = unchanged
 
-    @abstractmethod
-    def random_panel(self, columns: int, seed: int, step: RowStep = unchanged) -> Panel:
-        """``step`` of numbers that are uniform in [0, 1) and depend only on the item's id and the seed."""
+    @classmethod
+    def random(cls, columns: int, seed: int) -> Panel:
+        """Numbers that are uniform in [0, 1) and depend only on the item's id and the seed."""
+        return cls(None, lambda ids: uniform_by_id(ids, columns, seed))
 
-    @abstractmethod
-    def apply(self, step: RowStep, *panels: Panel) -> Panel:
-        """``step`` of the panels laid side by side."""
+    def then(self, step: RowStep) -> Panel:
+        """``step`` of this panel. It costs no job: whoever reads the panel next applies it."""
+        first = self.step
+        return Panel(self.stored, lambda rows: step(first(rows)))
 
-    @abstractmethod
-    def inner(self, *panels: Panel) -> np.ndarray:
-        """The dot products of all the panels' columns (as rows) with the last panel's columns."""
+    def times(self, coefficients: np.ndarray) -> Panel:
+        """The panel times a small matrix."""
+        return self.then(lambda rows: rows @ coefficients)
 
-    @abstractmethod
-    def sweep(self, panel: Panel, step: RowStep = unchanged) -> tuple[Panel, np.ndarray]:
-        """With ``W = step(A @ panel)``: the panel ``A.T @ W`` and the small matrix ``W.T @ W``."""
 
-    @abstractmethod
-    def user_vectors(self, panel: Panel, step: RowStep = unchanged) -> DataFrame:
-        """``step(A @ panel)`` as rows of ``(user_id, vector)``."""
+class Swept(NamedTuple):
+    """A panel with the product of a sweep as further columns, its Gram matrix, and that of the users' rows."""
 
-    @abstractmethod
-    def item_vectors(self, panel: Panel) -> DataFrame:
-        """The panel as rows of ``(item_id, vector)``."""
+    panel: Panel
+    item_gram: np.ndarray
+    user_gram: np.ndarray
 
-    def combine(self, coefficients: np.ndarray, *panels: Panel) -> Panel:
-        """The panels, laid side by side, times a small matrix."""
-        return self.apply(lambda rows: rows @ coefficients, *panels)
 
+@dataclass(frozen=True)
+class RatingMatrix:
+    """A sparse matrix of ``cells``, in as many user as item ``blocks``. The item blocks are numbered last."""
 
-class _BroadcastPanels(RatingMatrix):
-    """Each task holds whole users, whose rows the item limit bounds. A sweep needs no shuffle."""
+    cells: DataFrame
+    items: int
+    blocks: int
+    user_side: DataFrame
+    item_side: DataFrame
 
-    def __init__(self, cells: DataFrame, item_ids: np.ndarray, count: int) -> None:
-        super().__init__(cells, len(item_ids))
-        self._item_ids = item_ids
-        tasks = task_count(cells.sparkSession, count, MIN_TASK_CELLS, MAX_TASK_CELLS)
+    @classmethod
+    def of(cls, ratings: DataFrame) -> RatingMatrix:
+        """Measure materialised ``(user_id, item_id, rating)``, each pair at most once, and lay them out for sweeps."""
+        spark, cells = ratings.sparkSession, ratings.select("user_id", "item_id", "rating")
+        (count, items), heavy = concurrently(
+            spark, cells.agg(F.count("*"), F.count_distinct("item_id")).first, lambda: HeavyKeys.of(cells, "user_id")
+        )
+        blocks = max(task_count(spark, count, MIN_BLOCK_CELLS, MAX_BLOCK_CELLS), math.ceil(items / MAX_BLOCK_ITEMS))
+        user, item = (
+            F.struct((first + hash_bucket(blocks, key)).alias("block"), F.col(key).alias("id"))
+            for first, key in ((0, "user_id"), (blocks, "item_id"))
+        )
+        own, other = F.when(F.col("is_heavy"), item).otherwise(user), F.when(F.col("is_heavy"), user).otherwise(item)
+        held = heavy.flag(cells).select(own["block"], own["id"], other["block"], other["id"], "rating")
+        held = held.toDF("home", "id", "partner", "other", "rating")
+        routes = held.select("partner", "other", "home").distinct().toDF("home", "id", "partner")
 
-        def pack_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if held := list(batches):
-                table = pa.Table.from_batches(held).sort_by([("user_id", "ascending"), ("item_id", "ascending")])
-                users, rows = np.unique(table["user_id"].to_numpy(), return_inverse=True)
-                slots = np.searchsorted(item_ids, table["item_id"].to_numpy())
-                matrix = SparseRows.from_cells(rows, slots, table["rating"].to_numpy(), (len(users), len(item_ids)))
-                yield pack((users, matrix))
+        def build(rows: pa.Table) -> pa.Table:
+            return pa.table(pack(_Block.of(rows))).append_column("home", rows["home"][:1])
 
-        packed = cells.repartition(tasks, "user_id").mapInArrow(pack_users, BLOCK_SCHEMA)
-        self._blocks = Blocks(materialize(packed), tasks)
+        by_home = union_all([held, routes]).repartitionById(2 * blocks, "home").groupBy("home")
+        packed = materialize(by_home.applyInArrow(lambda rows: build(rows), "block binary, home int"))
+        is_user = F.col("home") < blocks
+        sides = (packed.where(side).repartitionById(blocks, "home") for side in (is_user, ~is_user))
+        return cls(cells, items, blocks, *sides)
 
     def in_memory(self) -> AbstractContextManager:
-        return many_passes(self._blocks.frame)
-
-    def random_panel(self, columns: int, seed: int, step: RowStep = unchanged) -> Panel:
-        return step(uniform_by_id(self._item_ids, columns, seed))
-
-    def apply(self, step: RowStep, *panels: Panel) -> Panel:
-        return step(np.hstack(panels))
-
-    def combine(self, coefficients: np.ndarray, *panels: Panel) -> Panel:
-        parts = np.split(coefficients, np.cumsum([panel.shape[1] for panel in panels]))
-        return sum(panel @ part for panel, part in zip(panels, parts))
-
-    def inner(self, *panels: Panel) -> np.ndarray:
-        return np.vstack([panel.T @ panels[-1] for panel in panels])
-
-    def sweep(self, panel: Panel, step: RowStep = unchanged) -> tuple[Panel, np.ndarray]:
-        def products(block: tuple[np.ndarray, SparseRows]) -> Summary:
-            _, ratings = block
-            users = step(ratings @ panel)
-            return (users.T @ ratings).T, users.T @ users
-
-        return self._blocks.sum(products, panel.nbytes)
+        """Keep every block in its executor for a ``with`` block of sweeps."""
+        return cached(self.user_side, self.item_side)
+
+    def sweep(self, panel: Panel, step: RowStep = unchanged, columns: slice = slice(None)) -> Swept:
+        """With ``W = step(A @ panel[:, columns])``, append ``A.T @ W`` to the panel."""
+        prepare = panel.step
+
+        def at_users(block: _Block, mail: dict) -> pa.Table:
+            users = step(block.receive(mail))
+            letters = block.send(users)
+            # One of the item blocks passes the Gram matrix on to the driver.
+            relay = list(letters)[block.number % len(letters)]
+            return block.post({to: (*letters[to], users.T @ users if to == relay else 0) for to in letters})
+
+        def at_items(block: _Block, mail: dict) -> pa.Table:
+            rows = np.hstack([prepare(mail.pop(block.number, block.ids)), block.receive(mail)])
+            user_gram = sum(gram for *_, gram in mail.values())
+            return block.post({block.number: rows, _DRIVER: (rows.T @ rows, user_gram)})
+
+        replies = self._visit(self.user_side, [self._sent(panel.then(lambda rows: rows[:, columns]))], at_users)
+        result = materialize(self._visit(self.item_side, [panel.stored, replies], at_items))
+        for_driver = F.col("home") == _DRIVER
+        return Swept(Panel(result.where(~for_driver)), *sum_packed(result.where(for_driver), self.blocks))
+
+    def gram(self, panel: Panel) -> np.ndarray:
+        """The dot products of the panel's columns."""
+        grams = self._read(panel, lambda block, rows: block.post({_DRIVER: (rows.T @ rows,)}))
+        return sum_packed(grams, self.blocks)[0]
 
     def user_vectors(self, panel: Panel, step: RowStep = unchanged) -> DataFrame:
-        def columns(block: tuple[np.ndarray, SparseRows]) -> dict:
-            user_ids, ratings = block
-            return {"user_id": user_ids, "vector": to_vectors(step(ratings @ panel))}
-
-        return self._blocks.rows(columns, "user_id bigint, vector array<double>")
-
-    def item_vectors(self, panel: Panel) -> DataFrame:
-        rows = pa.table({"item_id": self._item_ids, "vector": to_vectors(panel)})
-        return self.cells.sparkSession.createDataFrame(rows)
-
-
-class _JoinedPanels(RatingMatrix):
-    """Panels are tables. Spark splits hot users and items in the joins, and sums combine before their shuffles."""
-
-    def in_memory(self) -> AbstractContextManager:
-        return many_passes(self.cells)
-
-    def random_panel(self, columns: int, seed: int, step: RowStep = unchanged) -> Panel:
-        def draw(batch: pa.RecordBatch) -> np.ndarray:
-            return step(uniform_by_id(batch["item_id"].to_numpy(), columns, seed))
-
-        return materialize(_map_vectors(self.cells.select("item_id").distinct(), draw))
-
-    def apply(self, step: RowStep, *panels: Panel) -> Panel:
-        return materialize(_map_vectors(_side_by_side(panels), lambda batch: step(_matrix(batch))))
-
-    def inner(self, *panels: Panel) -> np.ndarray:
-        return sum_batches(_side_by_side(panels), lambda batch: (_matrix(batch).T @ to_rows(batch.columns[-1]),))[0]
+        """``step(A @ panel)`` as rows of ``(user_id, vector)``."""
 
-    def sweep(self, panel: Panel, step: RowStep = unchanged) -> tuple[Panel, np.ndarray]:
-        users = materialize(self.user_vectors(panel, step))
-        return materialize(self._product(users, "item_id")), self.inner(users)
+        def spell_out(block: _Block, mail: dict) -> pa.Table:
+            return pa.table({"user_id": block.ids, "vector": to_vectors(step(block.receive(mail)))})
 
-    def user_vectors(self, panel: Panel, step: RowStep = unchanged) -> DataFrame:
-        product = self._product(panel, "user_id")
-        return product if step is unchanged else _map_vectors(product, lambda batch: step(_matrix(batch)))
+        return self._visit(self.user_side, [self._sent(panel)], spell_out, "user_id bigint, vector array<double>")
 
     def item_vectors(self, panel: Panel) -> DataFrame:
-        return panel
-
-    def _product(self, vectors: DataFrame, key: str) -> DataFrame:
-        """For each ``key``, the rating-weighted sum of the other side's vectors."""
-        sums = (f"sum(rating * vector[{place}])" for place in range(len(vectors.first().vector)))
-        joined = self.cells.join(vectors.hint("merge"), vectors.columns[0])
-        return joined.groupBy(key).agg(F.expr(f"array({', '.join(sums)})").alias("vector"))
-
-
-def _side_by_side(panels: tuple[DataFrame, ...]) -> DataFrame:
-    """The id and one column per panel, gathered in a single shuffle."""
-    if len(panels) == 1:
-        return panels[0]
-    key = panels[0].columns[0]
-    own = (F.first(F.when(F.col("panel") == place, F.col("vector")), True) for place in range(len(panels)))
-    by_id = stack(dict(enumerate(panels)), "panel").groupBy(key)
-    return by_id.agg(*(vector.alias(f"panel_{place}") for place, vector in enumerate(own)))
-
-
-def _matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return np.hstack([to_rows(column) for column in batch.columns[1:]])
-
-
-def _map_vectors(frame: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    key = frame.columns[0]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({key: batch[key], "vector": to_vectors(compute(batch))})
+        """The panel as rows of ``(item_id, vector)``."""
 
-    return frame.mapInArrow(holding_output(run), f"{key} bigint, vector array<double>")
+        def spell_out(block: _Block, rows: np.ndarray) -> pa.Table:
+            return pa.table({"item_id": block.ids, "vector": to_vectors(rows)})
+
+        return self._read(panel, spell_out, "item_id bigint, vector array<double>")
+
+    def _sent(self, panel: Panel) -> DataFrame:
+        return self._read(panel, lambda block, rows: block.post(block.send(rows)))
+
+    def _read(self, panel: Panel, use: Callable[[_Block, np.ndarray], pa.Table], schema: str = _MAIL) -> DataFrame:
+        prepare = panel.step
+
+        def open_own(block: _Block, mail: dict) -> pa.Table:
+            return use(block, prepare(mail.get(block.number, block.ids)))
+
+        return self._visit(self.item_side, [panel.stored], open_own, schema)
+
+    def _visit(self, side: DataFrame, mail: list[DataFrame | None], work: Callable, schema: str = _MAIL) -> DataFrame:
+        """The rows ``work(block, its mail by sender)`` of all blocks of one side. Only the mail is shuffled."""
+
+        def run(own: pa.Table, letters: pa.Table | None) -> pa.Table:
+            opened = zip(letters["sender"].to_pylist(), unpack(letters.to_batches())) if letters else ()
+            return work(next(unpack(own.to_batches())), dict(opened))
+
+        if not (mail := [letters for letters in mail if letters is not None]):
+            return side.groupBy("home").applyInArrow(lambda own: run(own, None), schema)
+        delivered = union_all(mail).repartitionById(self.blocks, "home")
+        return side.groupBy("home").cogroup(delivered.groupBy("home")).applyInArrow(run, schema)
+
+
+class _Block(NamedTuple):
+    """Some users or items. Each of their ratings lies in a tile, either here or in the partner block.
+
+    By partner, ``tiles`` has the places of the own ids in a tile and the tile, whose columns are the partner's ids in
+    it. ``routes`` has the places of the own ids that are columns of the partner's tile.
+    """
+
+    number: int
+    ids: np.ndarray
+    tiles: dict[int, tuple[np.ndarray, SparseRows]]
+    routes: dict[int, np.ndarray]
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> _Block:
+        block = cls(rows["home"][0].as_py(), np.unique(rows["id"]), {}, {})
+        ordered = rows.sort_by([(name, "ascending") for name in ("partner", "id", "other")])
+        for own in in_groups(ordered.to_batches(), "partner"):
+            partner, cells = own["partner"][0].as_py(), own.drop_null()
+            (ids, row), (others, column) = (np.unique(cells[name], return_inverse=True) for name in ("id", "other"))
+            tile = SparseRows.from_cells(row, column, cells["rating"].to_numpy(), (len(ids), len(others)))
+            block.tiles[partner] = np.searchsorted(block.ids, ids), tile
+            block.routes[partner] = np.searchsorted(block.ids, own["id"].filter(own["other"].is_null()))
+        return block
+
+    def send(self, vectors: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """By partner: the vectors that its tile needs, and the product of the own tile for its ids."""
+        return {to: (vectors[self.routes[to]], (vectors[own].T @ tile).T) for to, (own, tile) in self.tiles.items()}
+
+    def receive(self, mail: Mapping[int, tuple]) -> np.ndarray:
+        """For each own id, the rating-weighted sum of the vectors on the other side."""
+        product = np.zeros((len(self.ids), next(iter(mail.values()))[0].shape[1]))
+        for partner, (own, tile) in self.tiles.items():
+            vectors, sums, *_ = mail[partner]
+            product[own] += tile @ vectors
+            product[self.routes[partner]] += sums
+        return product
+
+    def post(self, letters: Mapping[int, Any]) -> pa.Table:
+        """One row for each addressee."""
+        return pa.table({
+            "home": pa.array(letters.keys(), pa.int32()),
+            "sender": pa.array([self.number] * len(letters), pa.int32()),
+            "block": [pickle.dumps(letter) for letter in letters.values()],
+        })

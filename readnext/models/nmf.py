@@ -11,8 +11,9 @@ from functools import partial
 import numpy as np
 
 from readnext.models.factors import FactorModel
-from readnext.models.matrix import RatingMatrix
+from readnext.models.matrix import Panel, RatingMatrix
 from readnext.models.svd import FACTORS
+from readnext.numeric.dense import NotConverged
 
 # The fit stops once a sweep raises the explained sum of squares by less than this share.
 MIN_GAIN = 2e-3
@@ -26,17 +27,18 @@ def fit_nmf(matrix: RatingMatrix, factors: int = FACTORS, min_gain: float = MIN_
         return FactorModel.empty(matrix.cells.sparkSession)
     with matrix.in_memory():
         # A high power lets each factor start from its own few items, which separates the factors quickly.
-        items, explained = matrix.random_panel(factors, seed, lambda uniform: uniform**8), 0.0
+        items, explained = Panel.random(factors, seed).then(lambda uniform: uniform**8), 0.0
+        item_gram = matrix.gram(items)
         for _ in range(MAX_SWEEPS):
-            item_gram = matrix.inner(items)
-            products, user_gram = matrix.sweep(items, partial(_least_squares, item_gram))
-            items = matrix.apply(partial(_least_squares, user_gram), products)
+            both, _, user_gram = matrix.sweep(items, partial(_least_squares, item_gram))
+            items = both.then(lambda rows: rows[:, factors:]).then(partial(_least_squares, user_gram))
+            item_gram = matrix.gram(items)
             # At a least-squares solution, the explained sum of squares is that of the scores.
             before, explained = explained, (user_gram * item_gram).sum()
             if explained - before <= min_gain * explained:
-                break
-        users = matrix.user_vectors(items, partial(_least_squares, matrix.inner(items)))
-        return FactorModel.of(users, matrix.item_vectors(items))
+                users = matrix.user_vectors(items, partial(_least_squares, item_gram))
+                return FactorModel.of(users, matrix.item_vectors(items))
+    raise NotConverged(f"the factorisation has not converged after {MAX_SWEEPS} sweeps")
 
 
 def _least_squares(gram: np.ndarray, products: np.ndarray) -> np.ndarray:

@@ -1,12 +1,12 @@
 """Truncated SVD of the rating matrix by block Lanczos iteration (Golub and Underwood, 1977).
 
-Each sweep adds a whole block of directions, so ten to twenty passes over the ratings reach full precision. Spark's
-own ``computeSVD`` makes a pass for every single direction, and needs all item vectors in one machine.
+Each sweep adds a whole block of directions and yields all the dot products that the next one needs, so ten to twenty
+jobs reach full precision. Spark's own ``computeSVD`` makes a pass for every single direction, and needs all item
+vectors in one machine.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from readnext.functions.vectors import norm
 from readnext.models.factors import FactorModel
 from readnext.models.matrix import Panel, RatingMatrix
-from readnext.numeric.dense import eigen
+from readnext.numeric.dense import NotConverged, eigen
 from readnext.operators.ranking import union_all
 from readnext.scratch import materialize
 from readnext.session import map_concurrently
@@ -31,15 +31,14 @@ MAX_BASIS_BLOCKS = 8
 # Directions in a block beyond those asked for. They speed up the last wanted ones.
 _SPARE_DIRECTIONS = 17
 
-log = logging.getLogger(__name__)
-
 
 def fit_svd(matrix: RatingMatrix, factors: int = FACTORS) -> FactorModel:
     """The best approximation of rank ``factors``, strongest factor first. User factors carry the singular values."""
     if not matrix.items:
         return FactorModel.empty(matrix.cells.sparkSession)
-    _, directions = singular_directions(matrix, factors)
-    return FactorModel.of(matrix.user_vectors(directions), matrix.item_vectors(directions))
+    with matrix.in_memory():
+        _, directions = singular_directions(matrix, factors)
+        return FactorModel.of(matrix.user_vectors(directions), matrix.item_vectors(directions))
 
 
 def fit_clustered_svd(train: DataFrame, clusters: DataFrame, factors: int = FACTORS) -> FactorModel:
@@ -74,55 +73,37 @@ def singular_directions(
     matrix: RatingMatrix, count: int, tolerance: float = EXACT, seed: int = 0
 ) -> tuple[np.ndarray, Panel]:
     """The ``count`` largest singular values and a panel of their item directions, padded with zeros if need be."""
+    width = added = count + _SPARE_DIRECTIONS
+    basis = Panel.random(width, seed).then(lambda uniform: uniform - 0.5)
+    projection = np.zeros((0, 0))
     with matrix.in_memory():
-        width = count + _SPARE_DIRECTIONS
-        fresh = matrix.random_panel(width, seed, lambda uniform: uniform - 0.5)
-        gram, basis, projection, largest = matrix.inner(fresh), [], np.zeros((0, 0)), 0.0
-
         for _ in range(MAX_SWEEPS):
-            block = _orthonormal_block(matrix, basis, fresh, gram, largest)
-            if block is None:
-                break
-            if len(basis) == MAX_BASIS_BLOCKS:
-                values, vectors = eigen(projection)
-                basis, projection = [matrix.combine(vectors[:, : 2 * width], *basis)], np.diag(values[: 2 * width])
-
-            basis.append(block)
-            image, block_gram = matrix.sweep(block)
-            added = len(block_gram)
-            overlap = matrix.inner(*basis, image)[:-added]
+            both, gram, _ = matrix.sweep(basis, columns=slice(-added, None))
+            size = len(gram) - added
+            overlap, image_gram = gram[:size, size:], gram[size:, size:]
             projection = np.block([[projection, overlap[:-added]], [overlap.T]])
-            fresh = matrix.combine(np.vstack([-overlap, np.eye(added)]), *basis, image)
-            gram = matrix.inner(fresh)
-
-            values, vectors = eigen(projection)
-            largest, newest = values[0], vectors[-added:, :count]
-            residuals = np.sqrt(np.abs((newest * (gram @ newest)).sum(axis=0)))
-            if np.all(residuals <= np.maximum(tolerance * values[:count], 1e-13 * largest)):
-                break
-        else:
-            log.warning("the SVD has not converged after %d sweeps", MAX_SWEEPS)
-
-        values, vectors = eigen(projection)
-        missing = max(0, count - len(values))
-        directions = matrix.combine(np.pad(vectors[:, :count], [(0, 0), (0, missing)]), *basis)
-    return np.pad(np.sqrt(np.maximum(values[:count], 0)), (0, missing)), directions
-
-
-def _orthonormal_block(
-    matrix: RatingMatrix, basis: list[Panel], fresh: Panel, gram: np.ndarray, largest: float
-) -> Panel | None:
-    """Orthonormal directions that ``fresh`` adds to the basis, or None if it adds only rounding noise."""
-    scaling = _whitening(gram, max(1e-14 * np.trace(gram), (1e-13 * largest) ** 2))
-    if not scaling.size:
-        return None
-    # Working from a Gram matrix loses half the digits; doing it a second time wins them back.
-    rough = matrix.combine(scaling, fresh)
-    overlap, own_gram = np.split(matrix.inner(*basis, rough), [-scaling.shape[1]])
-    scaling = _whitening(own_gram - overlap.T @ overlap, 1e-4)
-    return matrix.combine(np.vstack([-overlap @ scaling, scaling]), *basis, rough) if scaling.size else None
+
+            # The basis is only nearly orthonormal, since it is made from Gram matrices. Its own one corrects that.
+            straighten = _whitening(gram[:size, :size], 1e-10 * gram[0, 0])
+            values, vectors = eigen(straighten.T @ projection @ straighten)
+            vectors, known = straighten @ vectors, straighten @ (straighten.T @ overlap)
+            fresh_gram = image_gram - overlap.T @ known
+            scaling = _whitening(fresh_gram, 1e-14 * np.trace(image_gram))
+
+            newest = vectors[-added:, :count]
+            residuals = np.sqrt(np.abs((newest * (fresh_gram @ newest)).sum(axis=0)))
+            if not scaling.size or np.all(residuals <= np.maximum(tolerance * values[:count], 1e-13 * values[0])):
+                missing = count - newest.shape[1]
+                directions = both.times(np.pad(vectors[:, :count], [(0, added), (0, missing)]))
+                return np.pad(np.sqrt(np.maximum(values[:count], 0)), (0, missing)), directions
+
+            kept = vectors[:, : 2 * width] if size >= MAX_BASIS_BLOCKS * width else vectors
+            basis = both.times(np.block([[kept, -known @ scaling], [np.zeros((added, kept.shape[1])), scaling]]))
+            projection, added = np.diag(values[: kept.shape[1]]), scaling.shape[1]
+    raise NotConverged(f"the SVD has not converged after {MAX_SWEEPS} sweeps")
 
 
 def _whitening(gram: np.ndarray, noise: float) -> np.ndarray:
+    """Coefficients that make orthonormal columns of those with this Gram matrix, leaving out mere rounding noise."""
     values, vectors = eigen(gram)
     return vectors[:, values > noise] / np.sqrt(values[values > noise])

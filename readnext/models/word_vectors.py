@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readnext.models.matrix import RatingMatrix
-from readnext.models.svd import ROUGH, singular_directions
+from readnext.models.svd import singular_directions
 from readnext.scratch import materialize
 
 DIMENSIONS = 48
@@ -36,7 +36,7 @@ def learn_word_vectors(texts: DataFrame, dimensions: int = DIMENSIONS, min_artic
     if not matrix.items:
         return words.select("token", "articles", F.array().cast("array<float>").alias("embedding"))
 
-    _, directions = singular_directions(matrix, dimensions, ROUGH)
+    _, directions = singular_directions(matrix, dimensions)
     embedding = F.transform("vector", lambda value: (value * F.col("idf")).cast("float"))
     vectors = matrix.item_vectors(directions).withColumnRenamed("item_id", "word_id")
     return words.join(vectors, "word_id").select("token", "articles", embedding.alias("embedding"))

@@ -6,11 +6,9 @@ the summaries are combined in a tree. The current model travels in the pass's fu
 
 from __future__ import annotations
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -21,8 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from readnext.numeric.arrow import holding_output
-from readnext.scratch import cached
-from readnext.session import sparing_cores
 
 # A tuple of numbers and arrays. Two summaries are combined by adding them place by place.
 Summary = tuple
@@ -52,18 +48,12 @@ def add_up(summaries: Iterable[Summary]) -> Summary:
     return total
 
 
-@contextmanager
-def many_passes(frame: DataFrame) -> Iterator[None]:
-    """Keep ``frame`` in executor memory, and the cores free for its tasks, for the length of a fit."""
-    with cached(frame), sparing_cores(frame.sparkSession):
-        yield
-
-
 def sum_batches(frame: DataFrame, summarise: Callable[[pa.RecordBatch], Summary], summary_bytes: int = 0) -> Summary:
     """The sum of ``summarise``, of about ``summary_bytes``, over all Arrow batches of an ordinary frame."""
     spark = frame.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return _tree_sum(frame.coalesce(tasks), tasks, lambda batches: add_up(map(summarise, batches)), summary_bytes)
+    summaries = _one_summary_per_task(frame.coalesce(tasks), lambda batches: add_up(map(summarise, batches)))
+    return sum_packed(summaries, tasks, summary_bytes)
 
 
 @dataclass(frozen=True)
@@ -79,11 +69,8 @@ class Blocks:
 
     def sum(self, summarise: Callable[[Any], Summary], summary_bytes: int = 0) -> Summary:
         """The sum of ``summarise(block)``, of about ``summary_bytes``, over all blocks."""
-        return self.sum_by_task(lambda blocks: add_up(map(summarise, blocks)), summary_bytes)
-
-    def sum_by_task(self, summarise: Callable[[Iterator], Summary], summary_bytes: int) -> Summary:
-        """The sum of ``summarise(blocks of one task)`` over all tasks."""
-        return _tree_sum(self.frame, self.tasks, lambda batches: summarise(unpack(batches)), summary_bytes)
+        summaries = _one_summary_per_task(self.frame, lambda batches: add_up(map(summarise, unpack(batches))))
+        return sum_packed(summaries, self.tasks, summary_bytes)
 
     def rows(self, convert: Callable[[Any], dict[str, Any]], schema: str) -> DataFrame:
         """The rows of all blocks, where ``convert(block)`` gives one block's columns in the order of the schema."""
@@ -94,11 +81,9 @@ class Blocks:
         return self.frame.mapInArrow(holding_output(run), schema)
 
 
-def _tree_sum(
-    frame: DataFrame, tasks: int, summarise: Callable[[Iterator[pa.RecordBatch]], Summary], summary_bytes: int
-) -> Summary:
+def sum_packed(summaries: DataFrame, tasks: int, summary_bytes: int = 0) -> Summary:
+    """The sum of packed summaries, of about ``summary_bytes`` each, that lie in ``tasks`` partitions."""
     fan_in = max(1, min(MAX_FAN_IN, MAX_FAN_IN_BYTES // max(1, summary_bytes)))
-    summaries = _one_summary_per_task(frame, summarise)
     while tasks > fan_in:
         tasks = math.ceil(tasks / max(2, fan_in))
         merged = summaries.withColumn("task", F.spark_partition_id() % tasks).repartitionById(tasks, "task")
@@ -108,14 +93,7 @@ def _tree_sum(
 
 def _one_summary_per_task(rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], Summary]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _exempt_modules_from_collection()
         if summary := summarise(batches):
             yield pack(summary)
 
     return rows.mapInArrow(run, BLOCK_SCHEMA)
-
-
-def _exempt_modules_from_collection() -> None:
-    """A worker collects garbage after every task, and walking its imported modules takes longer than a short pass."""
-    if len(gc.get_objects()) > 20_000:
-        gc.freeze()

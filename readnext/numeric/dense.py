@@ -8,6 +8,10 @@ import numpy as np
 NEGLIGIBLE_EIGENVALUE = 1e-12
 
 
+class NotConverged(ArithmeticError):
+    """An iterative fit has used up its passes. No unfinished model is ever returned."""
+
+
 def eigen(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues, largest first, and their eigenvectors as columns."""
     values, vectors = np.linalg.eigh(symmetric)

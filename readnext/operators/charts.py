@@ -53,14 +53,14 @@ def _fill_from_heads(lists: DataFrame, seen: DataFrame, charts: DataFrame, tiers
     """Also adds ``given``, the number of picks at the start, and ``unsure``, true where a head was not enough."""
     ranked = top_k(charts, _CHART, [F.desc("score"), "item_id"], HEAD_ROWS)
     heads = materialize(ranked.groupBy(*_CHART).agg(in_rank_order(*_PICK).alias("head")))
-    head_bytes = heads.count() * HEAD_ROWS * _ROW_BYTES
+    tier_bytes = dict(heads.groupBy("tier").agg(F.sum(F.size("head")) * _ROW_BYTES).collect())
 
     head_rows = heads.select(*_CHART, F.posexplode("head.item_id").alias("row", "item_id"))
     place_columns = [column for column in tiers.values() if column]
     placed = seen.join(lists.select("user_id", *place_columns), "user_id") if place_columns else seen
     seen_rows = (
         placed.select("user_id", "item_id", _own_charts(tiers))
-        .join(broadcast_if_small(head_rows, head_bytes), [*_CHART, "item_id"])
+        .join(broadcast_if_small(head_rows, sum(tier_bytes.values())), [*_CHART, "item_id"])
         .groupBy("user_id")
         .agg(*(F.collect_set(F.when(F.col("tier") == tier, F.col("row"))).alias(f"seen_{tier}") for tier in tiers))
     )
@@ -73,7 +73,7 @@ def _fill_from_heads(lists: DataFrame, seen: DataFrame, charts: DataFrame, tiers
         place = F.explode_outer(F.when(_open_places(k) > 0, F.array(_place(column))))
         offered = (
             filled.withColumn("place", place)
-            .join(broadcast_if_small(chart, head_bytes), "place", "left")
+            .join(broadcast_if_small(chart, tier_bytes.get(tier, 0)), "place", "left")
             .withColumn("offer", _offer_from_head(or_empty(F.col(f"seen_{tier}")), k))
         )
         ran_out = F.array_size("head").eqNullSafe(HEAD_ROWS) & (F.size("offer") < _open_places(k))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from readnext.functions.text import joined_text, tokens, without_words
 from readnext.operators.articles import LANGUAGES, StopWords
-from readnext.operators.skew import broadcast_if_small, heavy_keys, running_totals
+from readnext.operators.skew import HeavyKeys, broadcast_if_small, running_totals
 from readnext.scratch import materialize
 
 # A user's document holds the articles rated above this, and is cut after this many characters.
@@ -123,14 +123,9 @@ def _excerpts(train: DataFrame, catalogue: DataFrame, above: float, max_chars: i
     strong = strongly_rated(train, above).select("user_id", "item_id")
     lengths = catalogue.select("item_id", F.length("body").alias("body_chars"))
     chars = F.zeroifnull("body_chars")
-    laid_out = running_totals(
-        strong.join(lengths, "item_id", "left"),
-        key="user_id",
-        order=["item_id"],
-        amount=chars + 1,
-        band=F.shiftright("item_id", 56),
-        heavy=heavy_keys(strong, "user_id"),
-    )
+    heavy = HeavyKeys.of(strong, "user_id")
+    band = heavy.quantile_band(strong, "item_id")
+    laid_out = running_totals(strong.join(lengths, "item_id", "left"), heavy, ["item_id"], chars + 1, band)
     kept_chars = F.least(chars, max_chars - (F.col("running") - chars))
     before_cut = laid_out.where(kept_chars >= 0)
     return materialize(before_cut.select("user_id", "item_id", kept_chars.cast("int").alias("kept_chars")))

@@ -84,9 +84,11 @@ def recall_summary(users: DataFrame, label: str, good_recall: float = GOOD_RECAL
     )
 
 
-def compare_recall(lists: Mapping[str | int, DataFrame], test: DataFrame, k: int, label: str) -> DataFrame:
+def compare_recall(
+    lists: Mapping[str | int, DataFrame], test: DataFrame, k: int, label: str, good_recall: float = GOOD_RECALL
+) -> DataFrame:
     """One ``recall_summary`` row for each named set of lists, also when there are no test users."""
-    summary = recall_summary(user_recall(lists, test, k, label), label)
+    summary = recall_summary(user_recall(lists, test, k, label), label, good_recall)
     return _for_each(lists, summary, label).fillna(0, ["users", "hits", "denominator", "global_recall"])
 
 

@@ -30,6 +30,12 @@ def rejected_events(interactions: DataFrame, strengths: Mapping[str, int] = EVEN
     return interactions.where(F.col("event_type").isNull() | ~F.col("event_type").isin(list(strengths)))
 
 
+def visits(events: DataFrame) -> DataFrame:
+    """The log shrunk to what ratings, popularity and locations need: one row per user, item and place."""
+    by_place = events.groupBy("user_id", "item_id", "user_country", "user_region")
+    return by_place.agg(F.sum("strength").alias("strength"), F.max("seq").alias("seq"))
+
+
 def user_activity(events: DataFrame) -> DataFrame:
     """``(user_id, items, events)``: each user's numbers of distinct items and of events."""
     pairs = events.groupBy("user_id", "item_id").count()

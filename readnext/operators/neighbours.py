@@ -22,7 +22,7 @@ from readnext.numeric.dense import eigen
 from readnext.numeric.sparse import unit_rows
 from readnext.numeric.tiles import SCORE_SCALE, Tile
 from readnext.operators.ranking import in_rank_order, top_k, union_all
-from readnext.operators.skew import heavy_keys
+from readnext.operators.skew import HeavyKeys
 from readnext.operators.tiling import Extent, Grid, map_tiles, measure
 from readnext.scratch import materialize
 
@@ -47,13 +47,26 @@ BY_DOT_PRODUCT = Ranking(cosine=False)
 
 
 def nearest(
-    queries: DataFrame, candidates: DataFrame, k: int, ranking: Ranking = BY_COSINE, excluded: DataFrame | None = None
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    ranking: Ranking = BY_COSINE,
+    excluded: DataFrame | None = None,
+    extents: Sequence[Extent] = (),
 ) -> DataFrame:
     """Each query's id and its ``picks``: up to ``k`` structs of a candidate's id and ``score``, best first.
 
     ``excluded`` lists pairs, by the two sets' id columns, that must not be picked. A query without picks has no row.
+    The sets are measured unless their ``extents`` are given.
     """
-    return _nearest(queries, candidates, k, ranking, excluded, measure(queries, candidates))
+    extents = extents or measure(queries, candidates)
+    query_key, match_key = keys = queries.columns[0], candidates.columns[0]
+    grid, width = Grid.covering(queries.sparkSession, *extents), max(extent.width for extent in extents)
+    placed = [grid.place_queries(queries, query_key), grid.place_candidates(candidates, match_key)]
+    if excluded is not None:
+        placed.append(grid.place_pairs(excluded, query_key, match_key))
+    lists = best_in_tiles(placed, grid.rows * grid.columns, width, keys, k, ranking)
+    return lists if grid.columns == 1 else merge_lists(lists, k, ranking)
 
 
 def largest_products(queries: DataFrame, candidates: DataFrame, k: int, excluded: DataFrame) -> DataFrame:
@@ -65,7 +78,7 @@ def largest_products(queries: DataFrame, candidates: DataFrame, k: int, excluded
     """
     extents = measure(queries, candidates)
     if extents[1].blocks < MIN_BANDED_BLOCKS:
-        return _nearest(queries, candidates, k, BY_DOT_PRODUCT, excluded, extents)
+        return nearest(queries, candidates, k, BY_DOT_PRODUCT, excluded, extents)
 
     query_key, match_key = queries.columns[0], candidates.columns[0]
     queries, candidates = _with_lengths(queries, candidates)
@@ -94,11 +107,11 @@ def cosine_ranks(queries: DataFrame, candidates: DataFrame, pairs: DataFrame) ->
     query_key, match_key = key = [queries.columns[0], candidates.columns[0]]
     extents = measure(queries, candidates)
     grid, width = Grid.covering(queries.sparkSession, *extents), max(extent.width for extent in extents)
-    heavy = heavy_keys(pairs, query_key)
+    heavy = HeavyKeys.of(pairs, query_key)
     placed = [
-        grid.place_queries(queries, query_key, in_every_row=heavy),
+        grid.place_queries(heavy.flag(queries), query_key, in_every_row=F.col("is_heavy")),
         grid.place_candidates(candidates, match_key),
-        grid.place_along_rows(pairs.join(candidates, match_key), query_key, match_key, in_every_row=heavy),
+        grid.place_along_rows(heavy.flag(pairs).join(candidates, match_key), *key, in_every_row=F.col("is_heavy")),
     ]
 
     def count_ahead(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -138,23 +151,6 @@ def merge_lists(lists: DataFrame, k: int, ranking: Ranking = BY_COSINE) -> DataF
     return best.groupBy(query_key).agg(in_rank_order(match_key, "score").alias("picks"))
 
 
-def _nearest(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    ranking: Ranking,
-    excluded: DataFrame | None,
-    extents: Sequence[Extent],
-) -> DataFrame:
-    query_key, match_key = keys = queries.columns[0], candidates.columns[0]
-    grid, width = Grid.covering(queries.sparkSession, *extents), max(extent.width for extent in extents)
-    placed = [grid.place_queries(queries, query_key), grid.place_candidates(candidates, match_key)]
-    if excluded is not None:
-        placed.append(grid.place_pairs(excluded, query_key, match_key))
-    lists = best_in_tiles(placed, grid.rows * grid.columns, width, keys, k, ranking)
-    return lists if grid.columns == 1 else merge_lists(lists, k, ranking)
-
-
 def _with_lengths(queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sets with a ``length``, measured so that the candidates' directions are evenly spread.
 

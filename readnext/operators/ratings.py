@@ -11,7 +11,7 @@ from readnext.functions.events import event_strength, smoothed_rating
 from readnext.functions.lists import whole_quotient
 from readnext.operators.events import MIN_ITEMS
 from readnext.operators.ranking import number_rows
-from readnext.operators.skew import heavy_keys, running_totals
+from readnext.operators.skew import HeavyKeys, running_totals
 from readnext.session import concurrently
 
 TEST_PERCENT = 20
@@ -30,22 +30,16 @@ def with_rating(pairs: DataFrame) -> DataFrame:
 
 
 def split_ratings(
-    events: DataFrame, min_items: int = MIN_ITEMS, test_percent: int = TEST_PERCENT, seed: int = SPLIT_SEED
+    pairs: DataFrame, min_items: int = MIN_ITEMS, test_percent: int = TEST_PERCENT, seed: int = SPLIT_SEED
 ) -> DataFrame:
     """``(user_id, item_id, strength, rating, is_test)`` for users with at least ``min_items`` items.
 
-    Each user's pairs are ordered by a seeded hash and the first ``test_percent`` are held out. The split therefore
-    has exact sizes, and depends neither on row order nor on other users.
+    ``pairs`` are materialised ``pair_strengths``. Each user's are ordered by a seeded hash and the first
+    ``test_percent`` are held out, so the split has exact sizes and depends neither on row order nor on other users.
     """
     lot = F.md5(F.concat_ws(":", F.lit(seed), *PAIR))
-    counted = running_totals(
-        pair_strengths(events),
-        key="user_id",
-        order=[lot, "item_id"],
-        amount=F.lit(1),
-        band=F.substring(lot, 1, 2),
-        heavy=heavy_keys(events, "user_id"),
-    )
+    heavy = HeavyKeys.of(pairs, "user_id")
+    counted = running_totals(pairs, heavy, order=[lot, "item_id"], amount=F.lit(1), band=F.substring(lot, 1, 2))
     is_test = F.col("running") <= _test_size(F.col("total"), test_percent)
     active = with_rating(counted.where(F.col("total") >= min_items))
     return active.select(*PAIR, "strength", "rating", is_test.alias("is_test"))

@@ -1,15 +1,17 @@
-"""Nearly the best matches by cosine, for a fraction of the comparisons.
+"""Best matches by cosine, exact or nearly so, for a fraction of the comparisons.
 
-Similar queries are grouped around centres. Each group is scored exactly, but only against a *shortlist*: the
-candidates nearest to its centre. How long shortlists must be is not guessed but measured, by solving a sample of
-the queries exactly. Grouping the queries rather than the candidates means that a query, whose vector is the large
-one in the case of profiles, is shuffled once instead of once per probed group.
+Similar queries are grouped around centres. Each is scored exactly, but only against a *shortlist*: the candidates
+within some angle of its centre. For exact results that angle comes from the triangle inequality; for approximate ones
+it is measured, by solving a sample of the queries exactly. Grouping the queries rather than the candidates means that a
+query, whose vector is the large one in the case of profiles, visits one group instead of many.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,82 +21,156 @@ from pyspark.sql import functions as F
 from readnext.numeric.arrow import to_lists, to_rows
 from readnext.numeric.blocks import Summary, sum_batches
 from readnext.numeric.sparse import dense, fastest_layout, group_sums, unit_rows
-from readnext.operators.neighbours import best_in_tiles, merge_lists, nearest
-from readnext.operators.skew import hash_bucket, task_count
+from readnext.numeric.tiles import SCORE_SCALE
+from readnext.operators.neighbours import BY_COSINE, best_in_tiles, merge_lists, nearest
+from readnext.operators.skew import task_count
 from readnext.operators.tiling import MIN_TASK_SCORES, Extent, Grid, measure, stored_numbers
 from readnext.scratch import materialize
 from readnext.session import concurrently
 
 TARGET_RECALL = 0.95
-PROBES = 256
-# The centres are sent to every task, so their number and their size are bounded.
-MAX_GROUPS = 1_024
-MAX_CENTRE_NUMBERS = 4_000_000
-_TRAINING_PER_GROUP = 50
-_LLOYD_STEPS = 2
+# With fewer blocks of candidates, scoring them all is quicker than bounding them first.
+MIN_BOUNDED_BLOCKS = 4
+# The shares of all candidates that the shortlists of an exact search hold.
+_EXACT_SHARES = 2.0 ** np.arange(-6, 0.1, 0.5)
 _ANGLE_BINS = 1_024
 _MAX_TASK_SCORES = 10_000_000
 
+log = logging.getLogger(__name__)
 
-def nearly_nearest(queries: DataFrame, candidates: DataFrame, k: int, recall: float = TARGET_RECALL) -> DataFrame:
+
+class Grouping(NamedTuple):
+    """How queries are grouped, and how many are solved exactly to size approximate shortlists.
+
+    More ``groups`` shorten the shortlists, but each needs its own copy of one, and every task holds all centres. By
+    default there are a third as many as the square root of the number of queries.
+    """
+
+    groups: int = 0
+    lloyd_steps: int = 2
+    least_probes: int = 256
+    probes_per_group: int = 8
+
+
+def nearly_nearest(
+    queries: DataFrame, candidates: DataFrame, k: int, recall: float = TARGET_RECALL, grouping: Grouping = Grouping()
+) -> DataFrame:
     """Lists as long as those of ``nearest``, with true cosines, that hold about ``recall`` of its picks."""
-    queries, candidates = (vectors.where(_is_nonzero(vectors)) for vectors in (queries, candidates))
-    asking, offered = measure(queries, candidates)
-    if asking.vectors <= PROBES or offered.vectors <= k:
-        return nearest(queries, candidates, k)
-
-    centres = _group_centres(queries, asking.vectors, max(asking.width, offered.width))
-    grouped = materialize(queries.withColumn("group", _by_closeness(centres, "int", _nearest_group)))
-    group_sizes, candidates_by_angle, picks_by_angle = concurrently(
-        queries.sparkSession,
-        lambda: dict(grouped.groupBy("group").count().collect()),
-        lambda: _count_by_angle(candidates.select("vector"), centres),
-        lambda: _count_by_angle(_exact_picks_of_probes(grouped, candidates, k), centres),
-    )
-
-    depths = candidates_by_angle.cumsum(axis=1)
-    length = max(k, np.quantile(np.repeat(depths.ravel(), picks_by_angle.ravel()), recall, method="higher"))
-    widest_angles = (depths >= length).argmax(axis=1)
-
-    def shortlisting_groups(cosines: np.ndarray) -> pa.Array:
-        rows, groups = np.nonzero(_angle_bins(cosines) <= widest_angles)
-        return to_lists(np.searchsorted(rows, np.arange(len(cosines) + 1)), groups.astype(np.int32))
-
-    listed = candidates.withColumn("group", F.explode_outer(_by_closeness(centres, "array<int>", shortlisting_groups)))
-    extents = {
-        group: (asking.part(size), offered.part(int(depths[group, widest_angles[group]])))
-        for group, size in group_sizes.items()
-    }
-    return _nearest_within_groups(grouped, listed, extents, centres.shape[1], k)
-
-
-def _group_centres(queries: DataFrame, count: int, width: int) -> np.ndarray:
-    """Unit centres from a few steps of spherical k-means on a sample of the queries."""
+    groups = _Groups.of(queries, candidates, grouping)
+    if groups is None:
+        return nearest(queries.limit(0), candidates.limit(0), k)
+    probes = max(grouping.least_probes, grouping.probes_per_group * len(groups.centres))
+    picks_by_angle = _count_by_angle(groups.exact_picks_of(probes, k), groups.centres)
+    length = np.quantile(np.repeat(groups.depths.ravel(), picks_by_angle.ravel()), recall, method="higher")
+    return groups.search(groups.queries.withColumn("level", F.lit(0)), groups.angles_holding([max(k, length)]), k)
+
+
+def nearest_within_bounds(
+    queries: DataFrame, candidates: DataFrame, k: int, grouping: Grouping = Grouping()
+) -> DataFrame:
+    """Exactly the lists of ``nearest``, ties included, but skipping candidates too far from a query's centre.
+
+    A first, short shortlist gives each query a ``k``-th score. Whatever reaches that score lies no further from the
+    centre than the query does, plus that score's angle. This pays for dense vectors whose best matches are close; among
+    nearly orthogonal ones, such as TF-IDF vectors, it rules out next to nothing.
+    """
+    extents = measure(queries, candidates)
+    groups = _Groups.of(queries, candidates, grouping) if extents[1].blocks >= MIN_BOUNDED_BLOCKS else None
+    if groups is None:
+        return nearest(queries, candidates, k, BY_COSINE, extents=extents)
+
+    angles = groups.angles_holding(np.maximum(k, _EXACT_SHARES * groups.offered.vectors))
+    first = groups.search(groups.queries.withColumn("level", F.lit(0)), angles[:, :1], k)
+    bars = first.select(first.columns[0], (F.element_at("picks", -1)["score"] - 2 / SCORE_SCALE).alias("bar"))
+
+    @F.arrow_udf("int")
+    def level(group: pa.Array, reach: pa.Array) -> pa.Array:
+        needed = np.minimum(np.ceil(reach.to_numpy() / np.pi * (_ANGLE_BINS - 1)), angles[group, -1])
+        return pa.array((angles[group] < needed[:, None]).sum(axis=1), pa.int32())
+
+    reach = F.col("angle") + F.acos(F.greatest("bar", F.lit(-1.0)))
+    levelled = groups.queries.join(bars, first.columns[0]).withColumn("level", level("group", reach))
+    return groups.search(materialize(levelled), angles, k)
+
+
+class _Groups(NamedTuple):
+    """Non-zero queries with their ``group`` and ``angle`` to its centre, and the candidates' ``depths`` by angle."""
+
+    queries: DataFrame
+    candidates: DataFrame
+    asking: Extent
+    offered: Extent
+    centres: np.ndarray
+    depths: np.ndarray
+
+    @classmethod
+    def of(cls, queries: DataFrame, candidates: DataFrame, grouping: Grouping) -> _Groups | None:
+        """The groups, or None if either side has no vector with a direction."""
+        queries, candidates = (vectors.where(_is_nonzero(vectors)) for vectors in (queries, candidates))
+        asking, offered = measure(queries, candidates)
+        if not asking.vectors or not offered.vectors:
+            return None
+        groups = grouping.groups or max(1, math.isqrt(asking.vectors) // 3)
+        centres = _group_centres(queries, groups, max(asking.width, offered.width), grouping.lloyd_steps)
+        placed = queries.withColumn("home", _by_closeness(centres, "struct<group: int, angle: double>", _nearest_group))
+        grouped, by_angle = concurrently(
+            queries.sparkSession,
+            lambda: materialize(placed.select(*queries.columns, "home.*")),
+            lambda: _count_by_angle(candidates.select("vector"), centres),
+        )
+        return cls(grouped, candidates, asking, offered, centres, by_angle.cumsum(axis=1))
+
+    def angles_holding(self, lengths: np.ndarray | list[float]) -> np.ndarray:
+        """By group and length, the narrowest angle around the centre that holds so many candidates, or all."""
+        possible = np.minimum(lengths, self.offered.vectors)
+        return np.column_stack([(self.depths >= length).argmax(axis=1) for length in possible])
+
+    def exact_picks_of(self, probes: int, k: int) -> DataFrame:
+        """``(group, vector)`` for every true pick of a repeatable sample of the queries."""
+        query_key, match_key = self.queries.columns[0], self.candidates.columns[0]
+        drawn = self.queries.select(query_key).orderBy(F.xxhash64(query_key, F.lit("probe")), query_key).limit(probes)
+        sample = materialize(self.queries.join(F.broadcast(drawn), query_key))
+        lists = nearest(sample, self.candidates, k).join(F.broadcast(sample.select(query_key, "group")), query_key)
+        picks = lists.select("group", F.explode(f"picks.{match_key}").alias(match_key))
+        return self.candidates.join(F.broadcast(picks), match_key).select("group", "vector")
+
+    def search(self, queries: DataFrame, angles: np.ndarray, k: int) -> DataFrame:
+        """Each query's best among the candidates within ``angles[group, level]`` of its group's centre."""
+        queries = queries.withColumn("shortlist", F.col("group") * angles.shape[1] + F.col("level"))
+        used, sizes = np.array(queries.groupBy("shortlist").count().collect()).T
+        groups, widest = used // angles.shape[1], angles.ravel()[used]
+        lengths = self.depths[groups, widest]
+        log.info("scoring %.1f%% of all pairs", 100 * (sizes / self.asking.vectors) @ lengths / self.offered.vectors)
+
+        def shortlists(cosines: np.ndarray) -> pa.Array:
+            rows, places = np.nonzero(_angle_bins(cosines).astype(np.int16)[:, groups] <= widest)
+            return to_lists(np.searchsorted(rows, np.arange(len(cosines) + 1)), used[places].astype(np.int32))
+
+        each_shortlist = F.explode_outer(_by_closeness(self.centres, "array<int>", shortlists))
+        listed = self.candidates.withColumn("shortlist", each_shortlist)
+        extents = {
+            shortlist: (self.asking.part(size), self.offered.part(length))
+            for shortlist, size, length in zip(used.tolist(), sizes.tolist(), lengths.tolist())
+        }
+        return _nearest_on_shortlists(queries, listed, extents, self.centres.shape[1], k)
+
+
+def _group_centres(queries: DataFrame, groups: int, width: int, lloyd_steps: int) -> np.ndarray:
+    """Unit centres from some steps of spherical k-means on all queries. Rough centres cost time, never recall."""
     key = queries.columns[0]
-    # More groups shorten the shortlists, but each needs its own copy of one.
-    groups = max(1, min(math.isqrt(count) // 3, MAX_GROUPS, MAX_CENTRE_NUMBERS // width))
     seeds = queries.orderBy(F.xxhash64(key, F.lit("centre")), key).limit(groups).toArrow()
-    sample = queries.where(hash_bucket(math.ceil(count / (groups * _TRAINING_PER_GROUP)), key) == 0).select("vector")
     centres = dense(unit_rows(to_rows(seeds["vector"], width)))
 
     def sums(batch: pa.RecordBatch) -> Summary:
         rows = unit_rows(to_rows(batch["vector"], width))
-        return (group_sums(rows, (fastest_layout(rows) @ centres.T).argmax(axis=1), groups, np.ones(len(batch))),)
+        return (group_sums(rows, (fastest_layout(rows) @ centres.T).argmax(axis=1), len(centres), np.ones(len(batch))),)
 
-    for _ in range(_LLOYD_STEPS):
-        centres = unit_rows(sum_batches(sample, sums, centres.nbytes)[0])
+    for _ in range(lloyd_steps):
+        moved = unit_rows(sum_batches(queries.select("vector"), sums, centres.nbytes)[0])
+        centres = np.where(moved.any(axis=1, keepdims=True), moved, centres)
     return centres
 
 
-def _exact_picks_of_probes(grouped: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """``(group, vector)`` for every true pick of a fixed sample of the queries."""
-    query_key, match_key = grouped.columns[0], candidates.columns[0]
-    probes = materialize(grouped.orderBy(F.xxhash64(query_key, F.lit("probe")), query_key).limit(PROBES))
-    lists = nearest(probes, candidates, k).join(F.broadcast(probes.select(query_key, "group")), query_key)
-    picks = lists.select("group", F.explode(f"picks.{match_key}").alias(match_key))
-    return candidates.join(F.broadcast(picks), match_key).select("group", "vector")
-
-
 def _count_by_angle(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
     """By centre and angle, the number of vectors. One that names a ``group`` counts for that centre only."""
 
@@ -107,20 +183,20 @@ def _count_by_angle(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
     return sum_batches(vectors, histogram, 8 * len(centres) * _ANGLE_BINS)[0].reshape(len(centres), _ANGLE_BINS)
 
 
-def _nearest_within_groups(
+def _nearest_on_shortlists(
     queries: DataFrame, candidates: DataFrame, extents: dict[int, tuple[Extent, Extent]], width: int, k: int
 ) -> DataFrame:
-    """Gives each group a grid of its own, so that a crowd of equal queries or candidates is split like any other."""
+    """Gives each shortlist its own grid, so that a crowd of equal queries or candidates is split like any other."""
     spark, keys = queries.sparkSession, (queries.columns[0], candidates.columns[0])
     rows, columns = np.array([(asking.blocks, offered.blocks) for asking, offered in extents.values()], np.int32).T
     tiles = rows * columns.astype(np.int64)
-    groups = np.array(list(extents), np.int32)
-    layout = {"group": groups, "rows": rows, "columns": columns, "first": tiles.cumsum() - tiles}
+    shortlists = np.array(list(extents), np.int32)
+    layout = {"shortlist": shortlists, "rows": rows, "columns": columns, "first": tiles.cumsum() - tiles}
     grids = F.broadcast(spark.createDataFrame(pa.table(layout)))
     grid = Grid(F.col("rows"), F.col("columns"), F.col("first"))
     placed = [
-        grid.place_queries(queries.join(grids, "group"), keys[0]),
-        grid.place_candidates(candidates.join(grids, "group"), keys[1]),
+        grid.place_queries(queries.join(grids, "shortlist"), keys[0]),
+        grid.place_candidates(candidates.join(grids, "shortlist"), keys[1]),
     ]
     scores = sum(asking.vectors * offered.vectors for asking, offered in extents.values())
     tasks = min(int(tiles.sum()), task_count(spark, scores, MIN_TASK_SCORES, _MAX_TASK_SCORES))
@@ -144,7 +220,9 @@ def _cosines(vectors: pa.Array, centres: np.ndarray) -> np.ndarray:
 
 
 def _nearest_group(cosines: np.ndarray) -> pa.Array:
-    return pa.array(cosines.round(9).argmax(axis=1), pa.int32())
+    groups = cosines.round(9).argmax(axis=1).astype(np.int32)
+    angles = np.arccos(cosines[np.arange(len(groups)), groups].clip(-1, 1))
+    return pa.StructArray.from_arrays([groups, angles], ["group", "angle"])
 
 
 def _angle_bins(cosines: np.ndarray) -> np.ndarray:

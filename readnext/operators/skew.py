@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from readnext.scratch import materialize
+
 # A key with more rows than this is spread over several tasks.
 HEAVY_KEY_ROWS = 50_000
-# Any key beyond this many holds less than a thousandth of the rows, and takes the ordinary route.
-MAX_HEAVY_KEYS = 1_000
+BANDS = 256
 MAX_BROADCAST_BYTES = 64 << 20
 
 
@@ -36,19 +38,50 @@ def hash_bucket(buckets: int | Column, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
 
 
-def heavy_keys(rows: DataFrame, key: str) -> list[int]:
-    """The values of ``key`` that have too many rows for one task; at most ``MAX_HEAVY_KEYS`` of them."""
-    sizes = rows.groupBy(key).count().where(F.col("count") > HEAVY_KEY_ROWS)
-    return [row[key] for row in sizes.orderBy(F.desc("count"), key).limit(MAX_HEAVY_KEYS).collect()]
+def summary_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """One row of aggregates per ``key``, for joining back to rows in which a key may be hot.
+
+    Spark splits a hot key of a join only if both sides come straight from a shuffle, and a plain aggregate would be
+    joined where it lies. Grouping by a wrapped key gives the summary a shuffle of its own.
+    """
+    summary = rows.groupBy(F.struct(key).alias(key)).agg(*aggregates)
+    return summary.withColumn(key, F.col(key)[key])
+
+
+class HeavyKeys(NamedTuple):
+    """All ``size`` values of the column ``key`` that have too many rows for one task."""
+
+    key: str
+    values: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> HeavyKeys:
+        """Count the rows, which the caller will read again and should therefore have materialised."""
+        values = materialize(rows.groupBy(key).count().where(F.col("count") > HEAVY_KEY_ROWS).select(key))
+        return cls(key, values, values.count())
+
+    def flag(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_heavy`` to any rows that have the key."""
+        if not self.size:
+            return rows.withColumn("is_heavy", F.lit(False))
+        marks = broadcast_if_small(self.values.withColumn("is_heavy", F.lit(True)), 32 * self.size)
+        return rows.join(marks, self.key, "left").fillna({"is_heavy": False})
+
+    def quantile_band(self, rows: DataFrame, column: str) -> Column:
+        """A number that rises with a numeric ``column`` and cuts the heavy keys' rows into even bands."""
+        shares = [band / BANDS for band in range(1, BANDS)]
+        limits = self.flag(rows).where("is_heavy").approxQuantile(column, shares, 0.1 / BANDS) if self.size else []
+        return F.size(F.filter(F.lit(limits).cast("array<double>"), lambda limit: limit < F.col(column)))
 
 
 def running_totals(
-    rows: DataFrame, key: str, order: Sequence[Column | str], amount: Column, band: Column, heavy: Sequence[int]
+    rows: DataFrame, heavy: HeavyKeys, order: Sequence[Column | str], amount: Column, band: Column
 ) -> DataFrame:
     """Add ``running``, the sum of ``amount`` up to each row of its key in ``order``, and ``total``, the key's sum.
 
     A plain window would sort all rows of a key in one task. The rows of ``heavy`` keys are instead cut into
-    bands, which are summed separately and then offset. ``band`` must take a bounded number of values and never
+    bands, which are summed separately and then offset. ``band`` must take at most ``BANDS`` values and never
     fall along ``order``.
     """
 
@@ -60,18 +93,19 @@ def running_totals(
             {name: F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, end)) for name, end in ends.items()}
         )
 
-    if not heavy:
+    key = heavy.key
+    if not heavy.size:
         return within(rows, [key], order, amount)
 
-    is_heavy = F.col(key).isin(list(heavy))
-    banded = rows.withColumn("band", F.when(is_heavy, band))
+    is_heavy = F.col("is_heavy")
+    banded = heavy.flag(rows).withColumn("band", F.when(is_heavy, band))
     band_sums = banded.where(is_heavy).groupBy(key, "band").agg(F.sum(amount).alias("band_sum"))
     offsets = within(band_sums, [key], ["band"], F.col("band_sum")).select(
         key, "band", (F.col("running") - F.col("band_sum")).alias("before_band"), F.col("total").alias("all_bands")
     )
     return (
         within(banded, [key, "band"], order, amount)
-        .join(F.broadcast(offsets), [key, "band"], "left")
+        .join(broadcast_if_small(offsets, 64 * BANDS * heavy.size), [key, "band"], "left")
         .select(
             *rows.columns,
             (F.col("running") + F.coalesce("before_band", F.lit(0))).alias("running"),

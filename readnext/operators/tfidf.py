@@ -21,8 +21,9 @@ from readnext.functions.vectors import SPARSE_VECTOR, stored_cells
 from readnext.numeric.arrow import holding_output, in_tables, to_rows, to_vectors
 from readnext.numeric.sparse import SparseRows, group_sums, steps, unit_rows
 from readnext.operators.articles import StopWords
-from readnext.operators.skew import broadcast_if_small
+from readnext.operators.skew import HeavyKeys, broadcast_if_small, task_count
 from readnext.operators.tiling import measure
+from readnext.session import concurrently
 
 VOCABULARY_SIZE = 4_000
 # The least and the greatest share of the articles that a vocabulary term may occur in.
@@ -30,6 +31,8 @@ MIN_ARTICLE_SHARE = 0.003
 MAX_ARTICLE_SHARE = 0.5
 HEADING_REPEATS = 2
 
+# The least and the most bytes of rated vectors that a task turns into profiles.
+_TASK_BYTES = 8 << 20, 128 << 20
 _COMBINE_BYTES = 48 << 20
 _COMBINE_CELLS = 1 << 19
 
@@ -116,13 +119,18 @@ def user_profiles(train: DataFrame, vectors: DataFrame) -> DataFrame:
     """``(user_id, vector)``: the rating-weighted mean of the vectors of a user's known articles.
 
     Vectors are averaged once before the shuffle and once after it, so a very busy user sends only one partial mean
-    per batch.
+    per batch. A rating is tiny next to the vector that it fetches, so tasks are sized by those vectors.
     """
-    (extent,) = measure(vectors)
-    rated = train.join(broadcast_if_small(vectors, extent.bytes), "item_id").select("user_id", "rating", "vector")
+    spark = train.sparkSession
+    (extent,), ratings, heavy = concurrently(
+        spark, lambda: measure(vectors), train.count, lambda: HeavyKeys.of(train, "user_id")
+    )
+    tasks = task_count(spark, extent.part(ratings).bytes, *_TASK_BYTES)
+    dealt = heavy.flag(train).repartition(tasks, "user_id", F.when(F.col("is_heavy"), F.col("item_id")))
+    rated = dealt.join(broadcast_if_small(vectors, extent.bytes), "item_id").select("user_id", "rating", "vector")
     schema = f"user_id bigint, rating double, vector {SPARSE_VECTOR}"
     partial = rated.mapInArrow(holding_output(_average_by_user), schema)
-    by_user = partial.repartition("user_id").sortWithinPartitions("user_id")
+    by_user = partial.repartition(tasks, "user_id").sortWithinPartitions("user_id")
     return by_user.mapInArrow(holding_output(_average_by_user), schema).select("user_id", "vector")
 
 

@@ -85,11 +85,11 @@ class Grid(NamedTuple):
         waves = math.ceil(queries.blocks * candidates.blocks / busy_cores)
         return cls(max(queries.blocks, waves * busy_cores // candidates.blocks), candidates.blocks)
 
-    def place_queries(self, queries: DataFrame, key: str, in_every_row: Sequence[int] = ()) -> DataFrame:
+    def place_queries(self, queries: DataFrame, key: str, in_every_row: Column | None = None) -> DataFrame:
         """Each query in all tiles of its row, except for those that belong ``in_every_row``."""
         rows = F.array(hash_bucket(self.rows, key))
-        if in_every_row:
-            rows = F.when(F.col(key).isin(list(in_every_row)), _range(self.rows)).otherwise(rows)
+        if in_every_row is not None:
+            rows = F.when(in_every_row, _range(self.rows)).otherwise(rows)
         return self._place(queries, rows, _range(self.columns), F.col(key).alias("query"), "vector")
 
     def place_candidates(self, candidates: DataFrame, key: str) -> DataFrame:
@@ -102,11 +102,9 @@ class Grid(NamedTuple):
         row, column = hash_bucket(self.rows, query_key), hash_bucket(self.columns, match_key)
         return pairs.select(self._tile(row, column), F.col(query_key).alias("query"), F.col(match_key).alias("match"))
 
-    def place_along_rows(
-        self, pairs: DataFrame, query_key: str, match_key: str, in_every_row: Sequence[int]
-    ) -> DataFrame:
+    def place_along_rows(self, pairs: DataFrame, query_key: str, match_key: str, in_every_row: Column) -> DataFrame:
         """Each pair and its ``vector`` in a whole row of tiles: its query's, or any if that is ``in_every_row``."""
-        spread = F.when(F.col(query_key).isin(list(in_every_row)), hash_bucket(self.rows, query_key, match_key))
+        spread = F.when(in_every_row, hash_bucket(self.rows, query_key, match_key))
         row = F.array(spread.otherwise(hash_bucket(self.rows, query_key)))
         ids = F.col(query_key).alias("query"), F.col(match_key).alias("match")
         return self._place(pairs, row, _range(self.columns), *ids, "vector")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from readnext.session import is_local
 
 _cache_lock = threading.Lock()
-_cache_holders: list[int] = []
+_cache_holders: dict[object, tuple[DataFrame, ...]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,16 +42,25 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` in executor memory until the last ``with`` block that asked for it, in any thread, has ended."""
+def cached(*frames: DataFrame) -> Iterator[None]:
+    """Keep frames in executor memory until the last ``with`` block that asked for them, in any thread, has ended.
+
+    Spark caches by plan, so frames with equal plans count as one.
+    """
+    holder = object()
     with _cache_lock:
-        if id(frame) not in _cache_holders:
-            frame.persist()
-        _cache_holders.append(id(frame))
+        for frame in frames:
+            if not _is_held(frame):
+                frame.persist()
+        _cache_holders[holder] = frames
     try:
-        yield frame
+        yield
     finally:
         with _cache_lock:
-            _cache_holders.remove(id(frame))
-            if id(frame) not in _cache_holders:
-                frame.unpersist()
+            for frame in _cache_holders.pop(holder):
+                if not _is_held(frame):
+                    frame.unpersist()
+
+
+def _is_held(frame: DataFrame) -> bool:
+    return any(frame.sameSemantics(other) for held in _cache_holders.values() for other in held)

@@ -8,7 +8,7 @@ from readnext.functions import csv
 from readnext.functions.events import agent_family, time_bucket
 from readnext.functions.lists import quota
 from readnext.functions.text import tokens
-from readnext.functions.vectors import SPARSE_VECTOR, cosine
+from readnext.functions.vectors import SPARSE_VECTOR
 from readnext.operators import evaluation, events, hybrid, language, popularity, ratings, tfidf
 from readnext.operators.embeddings import strongly_rated
 from readnext.sources.site import SCHEMAS
@@ -104,6 +104,7 @@ def test_capped_and_uncapped_recall_differ(spark):
     held_out = {1: [1, 2, 3, 4], 2: [5], 3: [8, 9]}
     test = spark.createDataFrame([(user, item) for user, items in held_out.items() for item in items], ratings.PAIR)
     assert evaluation.compare_recall({"a": predicted}, test, 2, "name").first() == ("a", 3, 3, 5, 0.6, 0.5, 0.5, 2 / 3)
+    assert evaluation.compare_recall({"a": predicted}, test, 2, "name", good_recall=0.6).first().share_reached == 1 / 3
     assert evaluation.recall_at_lengths(predicted, test, [1, 2]).collect() == [(1, 3, 2, 7, 2 / 7), (2, 3, 3, 7, 3 / 7)]
 
 
@@ -117,11 +118,6 @@ def test_context_of_an_event(value):
     assert [value(time_bucket(F.lit(ts))) for ts in (1_465_413_032, -1)] == [5, 9]
 
 
-def test_cosine_of_a_zero_vector_is_null(value):
-    assert value(cosine(F.lit([3.0, 4.0]), F.lit([2.0, 0.0]))) == 0.6
-    assert value(cosine(F.lit([3.0, 4.0]), F.lit([0.0, 0.0]))) is None
-
-
 def test_tokens_follow_unicode(value):
     text = F.lit("ÇÃO e\N{COMBINING ACUTE ACCENT}cole x_1 it's ΟΔΟΣ \U00020000 \U00020000\U00020001")
     assert value(tokens(text, 2)) == ["ção", "cole", "x_1", "it", "οδος", "\U00020000\U00020001"]

@@ -1,17 +1,19 @@
-"""The factor models on awkward matrices, and with item vectors that are too many to broadcast."""
+"""The factor models on awkward matrices, and spread over many blocks."""
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from readnext.models import kmeans, nmf, svd
 from readnext.models import matrix as matrix_module
-from readnext.models import svd
 from readnext.models.kmeans import cluster_users
-from readnext.models.matrix import RatingMatrix
+from readnext.models.matrix import Panel, RatingMatrix
 from readnext.models.nmf import fit_nmf
 from readnext.models.svd import fit_clustered_svd, fit_svd
 from readnext.models.word_vectors import learn_word_vectors
 from readnext.numeric import blocks
+from readnext.numeric.dense import NotConverged
+from readnext.operators import skew
 from readnext.session import concurrently
 from tests.brute_force import DenseRatings, truncated
 
@@ -50,16 +52,20 @@ def test_svd_converges_through_restarts_and_a_deep_sum_tree(spark, monkeypatch):
     monkeypatch.setattr(svd, "MAX_BASIS_BLOCKS", 3)
     monkeypatch.setattr(svd, "_SPARE_DIRECTIONS", 5)
     monkeypatch.setattr(blocks, "MAX_FAN_IN", 2)
-    monkeypatch.setattr(matrix_module, "MAX_TASK_CELLS", 700)
+    monkeypatch.setattr(matrix_module, "MAX_BLOCK_CELLS", 1_000)
     ratings = np.random.default_rng(5).random((60, 50)) ** 4
     model = fit_svd(RatingMatrix.of(spark.createDataFrame(cells(ratings))), 3)
     scores = DenseRatings(cells(ratings)).product(model.table.toArrow())
     np.testing.assert_allclose(scores, truncated(ratings, 3), atol=1e-6)
 
 
-def test_item_vectors_kept_as_tables_give_the_same_models(spark, monkeypatch):
-    monkeypatch.setattr(svd, "_SPARE_DIRECTIONS", 4)
-    ratings = cells(taste_groups(9, 4))
+def with_crawler() -> np.ndarray:
+    """Three taste groups, and a user who has rated their items and twice as many others."""
+    return np.vstack([np.pad(taste_groups(9, 6, 4), [(0, 0), (0, 36)]), np.ones(54)])
+
+
+def test_models_do_not_depend_on_the_blocks_or_on_where_a_crawlers_ratings_lie(spark, monkeypatch):
+    ratings = cells(with_crawler())
     dense = DenseRatings(ratings)
 
     def fit_all():
@@ -71,10 +77,43 @@ def test_item_vectors_kept_as_tables_give_the_same_models(spark, monkeypatch):
             lambda: cluster_users(matrix).orderBy("user_id").toPandas().to_numpy(),
         )
 
-    broadcast = fit_all()
-    monkeypatch.setattr(matrix_module, "MAX_BROADCAST_ITEMS", 3)
-    for joined, expected in zip(fit_all(), broadcast):
-        np.testing.assert_allclose(joined, expected, atol=1e-7)
+    plain = fit_all()
+    np.testing.assert_allclose(plain[0], truncated(dense.matrix, 2), atol=1e-7)
+    monkeypatch.setattr(matrix_module, "MAX_BLOCK_ITEMS", 12)
+    monkeypatch.setattr(skew, "HEAVY_KEY_ROWS", 20)
+    for spread, expected in zip(fit_all(), plain):
+        np.testing.assert_allclose(spread, expected, atol=1e-7)
+
+
+def test_no_block_holds_a_crawlers_ratings_and_a_sweep_does_not_shuffle_ratings(spark, monkeypatch):
+    monkeypatch.setattr(matrix_module, "MAX_BLOCK_ITEMS", 6)
+    monkeypatch.setattr(skew, "HEAVY_KEY_ROWS", 20)
+    matrix = RatingMatrix.of(spark.createDataFrame(cells(with_crawler())))
+    stored = blocks.unpack(matrix.user_side.union(matrix.item_side).toArrow().to_batches())
+    held = [sum(len(tile.weights) for _, tile in block.tiles.values()) for block in stored]
+    assert sum(held) == np.count_nonzero(with_crawler()) and max(held) < 54
+    with matrix.in_memory():
+        panel = matrix.sweep(Panel.random(2, 0)).panel
+        plan = matrix.user_vectors(panel)._jdf.queryExecution().executedPlan().toString()
+    # Spark adds no shuffle to the ones that deliver the vectors.
+    assert plan.count("InMemoryTableScan") == 2 and "ENSURE_REQUIREMENTS" not in plan
+
+
+@pytest.mark.parametrize("module, fit", [(svd, fit_svd), (nmf, fit_nmf), (kmeans, cluster_users)])
+def test_a_fit_that_runs_out_of_sweeps_fails(spark, monkeypatch, module, fit):
+    monkeypatch.setattr(module, "MAX_SWEEPS", 0)
+    with pytest.raises(NotConverged):
+        fit(RatingMatrix.of(spark.createDataFrame(cells(with_crawler()))))
+
+
+def test_three_clusters_each_get_their_own_svd(spark):
+    planted = taste_groups(7, 7, 7)
+    train = spark.createDataFrame(cells(planted))
+    clusters = cluster_users(RatingMatrix.of(train), 3)
+    assert [row.cluster for row in clusters.orderBy("user_id").collect()] == [0] * 7 + [1] * 7 + [2] * 7
+    scored = fit_clustered_svd(train, clusters, factors=1).score(train).orderBy("user_id", "item_id")
+    expected = np.vstack([truncated(group, 1) for group in np.split(planted, 3)])
+    np.testing.assert_allclose(scored.toArrow()["score"], expected[planted > 0], atol=1e-7)
 
 
 def test_k_means_finds_planted_groups_and_a_small_one_is_reproduced_exactly(spark):

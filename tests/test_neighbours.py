@@ -6,7 +6,7 @@ import pytest
 
 from readnext.numeric.arrow import to_vectors
 from readnext.numeric.sparse import SparseRows, unit_rows
-from readnext.operators import neighbours, skew, tiling
+from readnext.operators import neighbours, shortlists, skew, tiling
 from readnext.operators.neighbours import (
     BY_COSINE,
     BY_DOT_PRODUCT,
@@ -16,7 +16,7 @@ from readnext.operators.neighbours import (
     largest_products,
     nearest,
 )
-from readnext.operators.shortlists import nearly_nearest
+from readnext.operators.shortlists import Grouping, nearest_within_bounds, nearly_nearest
 from tests.compare import Results, lists_of
 
 
@@ -118,6 +118,25 @@ def test_shortlists_reach_their_recall_even_with_a_crowd_of_copies(spark, monkey
     assert np.mean(good) >= 0.92
 
 
+@pytest.mark.parametrize("users, items", [(1, 1), (5, 3), (30, 200)])
+def test_shortlists_serve_tiny_inputs_too(spark, users, items):
+    draw = np.random.default_rng(0)
+    sets = frame(spark, "user_id", draw.normal(size=(users, 4))), frame(spark, "item_id", draw.normal(size=(items, 4)))
+    assert [len(row.picks) for row in nearly_nearest(*sets, 10).collect()] == [min(10, items)] * users
+
+
+@pytest.mark.parametrize("clustered", [False, True])
+def test_bounds_lose_nothing_and_skip_most_pairs_of_clustered_vectors(spark, monkeypatch, caplog, clustered):
+    monkeypatch.setattr(tiling, "BLOCK_VECTORS", 100)
+    users, items = awkward_vectors(150, 10), awkward_vectors(400, 11)
+    if clustered:
+        users, items = (rows + 9 * np.eye(40)[np.arange(len(rows)) % 8] for rows in (users, items))
+    with caplog.at_level("INFO", shortlists.__name__):
+        lists = nearest_within_bounds(frame(spark, "user_id", users), frame(spark, "item_id", items), 5, Grouping(30))
+    assert_best(lists, cosines(users, items), 5)
+    assert sum(record.args[0] for record in caplog.records) < (30 if clustered else 140)
+
+
 @pytest.mark.parametrize("kind", ["tfidf", "embedding"])
 def test_approximate_plans_stay_close_to_the_exact_ones(spark, medium_site, kind):
     names = [f"approx_recommend_{kind}", f"recommend_{kind}"]

@@ -2,13 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from readnext.numeric import arrow
 from readnext.numeric.arrow import holding_output, in_groups, to_rows, to_vectors
-from readnext.numeric.dense import uniform_by_id
+from readnext.numeric.dense import NotConverged, uniform_by_id
 from readnext.numeric.lbfgs import minimise
 from readnext.numeric.sparse import SparseRows, dense, group_sums
 
@@ -73,3 +74,5 @@ def test_lbfgs_solves_an_ill_conditioned_problem():
         return curvatures @ (point - target) ** 2 / 2, curvatures * (point - target)
 
     np.testing.assert_allclose(minimise(objective, np.zeros(12), np.asarray, 1e-14, 300), target, atol=1e-5)
+    with pytest.raises(NotConverged):
+        minimise(objective, np.zeros(12), np.asarray, 1e-14, 5)

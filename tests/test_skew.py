@@ -21,11 +21,23 @@ def assert_plans_match(spark, site, *names):
 
 def test_heavy_users_are_split_without_changing_the_result(spark, odd_site, monkeypatch):
     monkeypatch.setattr(skew, "HEAVY_KEY_ROWS", 10)
-    monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 3)
-    assert len(skew.heavy_keys(Experiment(spark, odd_site).events, "user_id")) == 3
+    assert skew.HeavyKeys.of(Experiment(spark, odd_site).pairs, "user_id").size > 3
     assert_plans_match(spark, odd_site, "prepare_ratings", "user_documents")
 
 
+def test_any_number_of_keys_can_be_heavy(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HEAVY_KEY_ROWS", 2)
+    rows = spark.range(11_000).select((F.col("id") % 4_000).alias("key"))
+    flagged = skew.HeavyKeys.of(rows, "key").flag(rows)
+    assert dict(flagged.groupBy("is_heavy").count().collect()) == {True: 9_000, False: 2_000}
+
+
+def test_a_heavy_users_sequential_ids_fall_into_even_bands(spark):
+    rows = spark.range(60_000).withColumn("user_id", F.lit(1))
+    bands = rows.groupBy(skew.HeavyKeys.of(rows, "user_id").quantile_band(rows, "id")).count().collect()
+    assert len(bands) == skew.BANDS and max(count for _, count in bands) < 2 * 60_000 / skew.BANDS
+
+
 def test_joins_without_broadcasts_give_the_same_result(spark, odd_site, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     assert_plans_match(spark, odd_site, "recommend_geo", "tfidf_user_profiles", "article_embeddings")
