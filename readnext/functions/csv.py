@@ -24,6 +24,11 @@ def records(csv_text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(csv_text, F.lit(pattern), 1), "")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open."""
+    return line.rlike(rf"\A(?:{_LOOSE_FIELD},)*+{_OPENED}\z")
+
+
 def fields(record: Column) -> Column:
     """A record's unquoted fields, with null for an empty one. The array is null if the quoting is broken."""
     # Matching stops at the first broken field, and the fields so far then no longer add up to the record.

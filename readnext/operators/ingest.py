@@ -78,6 +78,13 @@ def parse_article_files(files: DataFrame) -> DataFrame:
     return _validate(records.where(F.col("record_no") > 0), ["file_id", "record_no"], "record_text", ARTICLE_FIELDS, {})
 
 
+def parse_article_records(records: DataFrame) -> DataFrame:
+    """The same as ``parse_article_files``, for files that are already cut into records with the header as number 0."""
+    headers = records.where(F.col("record_no") == 0).select("file_id", csv.fields(F.col("record_text")).alias("header"))
+    headed = records.where(F.col("record_no") > 0).join(headers.select("file_id", *_layout(ARTICLE_FIELDS)), "file_id")
+    return _validate(headed, ["file_id", "record_no"], "record_text", ARTICLE_FIELDS, {})
+
+
 def load_report(lines: DataFrame) -> DataFrame:
     """For each file of parsed event lines: the accepted ones, their summed strength, and the bad ones by status."""
     status = F.col("status")

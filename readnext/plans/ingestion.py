@@ -1,17 +1,24 @@
 """Loading delivered CSV files and merging them into stored ratings and the stored catalogue.
 
-Deliveries come from the site's raw tables or, given a ``csv_folder``, from the files in it.
+Deliveries come from the site's raw tables or, given a ``csv_folder``, from the files in it. These are known
+by their whole paths and numbered in order of delivery, then of name.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readnext.operators.ingest import data_lines, header_lines, parse_article_files, parse_event_lines
+from readnext.operators.ingest import (
+    data_lines,
+    header_lines,
+    parse_article_files,
+    parse_article_records,
+    parse_event_lines,
+)
 from readnext.plans.experiment import Experiment
 from readnext.scratch import output_folder
 from readnext.session import concurrently
-from readnext.sources.deliveries import read_csv_files, read_csv_lines
+from readnext.sources.deliveries import read_csv_lines, read_csv_records
 from readnext.sources.site import read_table
 from readnext.stores.catalogue import CatalogueStore
 from readnext.stores.inbox import Inbox
@@ -69,14 +76,19 @@ def merge_new_articles(
 
 
 def _load_events(spark: SparkSession, data_dir: str, folder: str, csv_folder: str | None) -> Inbox:
-    lines = read_csv_lines(spark, csv_folder) if csv_folder else read_table(spark, data_dir, "interaction_lines")
     inbox = Inbox.for_events(spark, f"{folder}/delivered_events")
+    if csv_folder:
+        lines = read_csv_lines(csv_folder, inbox.manifest)
+    else:
+        lines = read_table(spark, data_dir, "interaction_lines")
     inbox.load(parse_event_lines(data_lines(lines), header_lines(lines)))
     return inbox
 
 
 def _load_articles(spark: SparkSession, data_dir: str, folder: str, csv_folder: str | None) -> Inbox:
-    files = read_csv_files(spark, csv_folder) if csv_folder else read_table(spark, data_dir, "article_files")
     inbox = Inbox.for_articles(spark, f"{folder}/delivered_articles")
-    inbox.load(parse_article_files(files))
+    if csv_folder:
+        inbox.load(parse_article_records(read_csv_records(csv_folder, inbox.manifest)))
+    else:
+        inbox.load(parse_article_files(read_table(spark, data_dir, "article_files")))
     return inbox

@@ -1,40 +1,102 @@
-"""Folders of delivered CSV files, read into the raw shape that ingestion validates."""
+"""Folders of delivered CSV files, read into the raw shape that ingestion validates.
+
+However large a file is, many tasks read it: each numbers what lies in its own split, and the splits' totals give the
+offsets. A byte-order mark at the start of a file is dropped.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from readnext.functions.csv import ends_inside_quotes
+from readnext.operators.ranking import number_rows
 from readnext.scratch import materialize
+from readnext.sources.tables import Table
+
+_SPLIT = ["file_id", "split"]
 
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_id, line_no, line_text)`` for files whose records are single lines.
+class Manifest:
+    """The stored ``file_id`` of every ``path`` that was ever delivered.
 
-    A large file is still read by many tasks: each numbers its own split, and the splits' line counts give offsets.
+    Ids rise with each delivery and, within one, with the path, whose numbers are compared by value.
     """
-    lines = materialize(
-        spark.read.text(folder).select(
-            _file_id().alias("file_id"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    splits = lines.groupBy("file_id", "split").agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.files = Table(spark, path, "path string, file_id bigint")
+
+    def register(self, folder: str) -> DataFrame:
+        """Give ids to the new files in a folder, or to a single file, and return the whole manifest."""
+        listed = self.spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_path").alias("path"))
+        known = self.files.read()
+        new = materialize(listed.join(known, "path", "left_anti"))
+        if not new.isEmpty():
+            padded = F.regexp_replace(F.regexp_replace("path", "([0-9]+)", "0" * 20 + "$1"), "0*([0-9]{20,})", "$1")
+            numbered = number_rows(new, [padded, "path"], "file_id")
+            self.files.append(numbered.withColumn("file_id", F.col("file_id") + known.count()))
+        return self.files.read()
+
+
+def read_csv_lines(folder: str, manifest: Manifest) -> DataFrame:
+    """``(file_id, line_no, line_text)`` for files whose records are single lines."""
+    lines = _lines(folder, manifest)
+    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
-    shifts = splits.select("file_id", "split", (lines_so_far - F.col("last")).alias("shift"))
+    shifts = splits.select(*_SPLIT, (lines_so_far - F.col("last")).alias("shift"))
     line_no = (F.col("serial") + F.col("shift")).cast("int")
-    return lines.join(shifts, ["file_id", "split"]).select("file_id", line_no.alias("line_no"), "line_text")
+    return lines.join(shifts, _SPLIT).select("file_id", line_no.alias("line_no"), "line_text")
 
 
-def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_id, csv_text)`` for files whose quoted text spans lines, and which therefore cannot be split."""
-    files = spark.read.text(folder, wholetext=True)
-    return files.select(_file_id().alias("file_id"), F.col("value").alias("csv_text"))
+def read_csv_records(folder: str, manifest: Manifest) -> DataFrame:
+    """``(file_id, record_no, record_text)`` for files whose quoted text spans lines. The header is record 0.
+
+    A task cannot know whether its split starts inside quotes. It counts its records for both cases, and a pass over the
+    splits' outcomes then tells which one holds.
+    """
+    lines = _lines(folder, manifest, separator="\n")
+    lines = lines.withColumn("cases", F.array(*(_progress_in_split(starts_inside) for starts_inside in (0, 1))))
 
+    def advance(state: Column, outcomes: Column) -> Column:
+        outcome = outcomes[state["inside"]]
+        return outcome.withField("records", state["records"] + outcome["records"])
 
-def _file_id() -> Column:
-    """An id that is the same in every run: the delivery number of a file named like ``17.csv``, else a name hash."""
-    name = F.col("_metadata.file_name")
-    return F.coalesce(F.regexp_extract(name, r"^([0-9]+)\.csv(\.\w+)?$", 1).try_cast("bigint"), F.xxhash64(name))
+    earlier = Window.partitionBy("file_id").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    file_start = F.struct(F.lit(0).alias("inside"), F.lit(0).cast("bigint").alias("records"))
+    splits = lines.groupBy(*_SPLIT).agg(F.max_by("cases", "serial").alias("outcomes"))
+    starts = splits.withColumn("start", F.aggregate(F.collect_list("outcomes").over(earlier), file_start, advance))
+
+    after_line = advance(F.col("start"), F.col("cases"))
+    is_inside = after_line["inside"] == 1
+    record_no = (after_line["records"] - (~is_inside).cast("int")).cast("int")
+    parts = lines.join(starts, _SPLIT).where(is_inside | ~_is_blank())
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "serial", "line_text")))["line_text"], "\n")
+    records = parts.groupBy("file_id", record_no.alias("record_no"))
+    return materialize(records.agg(F.regexp_replace(text, r"\r\z", "").alias("record_text")))
+
+
+def _progress_in_split(starts_inside: int) -> Column:
+    """Whether a line ends ``inside`` quotes, and how many ``records`` have ended in its split with it."""
+    so_far = Window.partitionBy(*_SPLIT).orderBy("serial").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens = ends_inside_quotes(F.col("line_text"))
+    stays = ends_inside_quotes(F.concat(F.lit('"'), "line_text"))
+    # A line either settles the state whatever it was, or flips it, or leaves it.
+    flips = F.count_if(opens & ~stays).over(so_far)
+    settled = F.last(F.when(opens == stays, opens.cast("int") - flips), ignorenulls=True).over(so_far)
+    inside = F.pmod(F.coalesce(settled, F.lit(starts_inside)) + flips, F.lit(2)).cast("int")
+    return F.struct(inside.alias("inside"), F.count_if((inside == 0) & ~_is_blank()).over(so_far).alias("records"))
+
+
+def _is_blank() -> Column:
+    return F.col("line_text").isin("", "\r")
+
+
+def _lines(folder: str, manifest: Manifest, separator: str | None = None) -> DataFrame:
+    lines = manifest.spark.read.text(folder, lineSep=separator).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
+    )
+    return materialize(lines.join(manifest.register(folder), "path").drop("path"))

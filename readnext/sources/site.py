@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from readnext.session import apply_defaults
@@ -27,11 +29,28 @@ SCHEMAS = {
 }
 
 
+class TableState(NamedTuple):
+    """What the file system says about a table. It changes whenever the table is added to or rewritten."""
+
+    is_folder: bool
+    files: int
+    bytes: int
+    modified: int
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a site keeps one table: a Parquet file, or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
+def table_state(spark: SparkSession, data_dir: str, name: str) -> TableState:
+    """The present state of one of a site's tables, found without reading it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    status, content = file_system.getFileStatus(path), file_system.getContentSummary(path)
+    return TableState(status.isDirectory(), content.getFileCount(), content.getLength(), status.getModificationTime())
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in ``SCHEMAS``."""
     apply_defaults(spark)

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from readnext.operators.ingest import ARTICLE_FIELDS, EVENT_FIELDS, OK, Field
 from readnext.scratch import cached
+from readnext.sources.deliveries import Manifest
 from readnext.sources.tables import Table
 
 
 class Inbox:
-    """The tables ``accepted`` and ``quarantine`` under one folder. A record is known by its file and its number."""
+    """The tables ``accepted`` and ``quarantine`` under one folder, and the ``manifest`` of files read from folders.
+
+    A record is known by its file and its number.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, unit: str, fields: Sequence[Field]) -> None:
         self.key = ["file_id", f"{unit}_no"]
@@ -22,6 +26,7 @@ class Inbox:
         value_schema = ", ".join(f"{field.name} {field.type}" for field in fields)
         self.accepted = Table(spark, f"{folder}/accepted", f"{key_schema}, {value_schema}")
         self.quarantine = Table(spark, f"{folder}/quarantine", f"{key_schema}, status string, {self._text} string")
+        self.manifest = Manifest(spark, f"{folder}/manifest")
 
     @classmethod
     def for_events(cls, spark: SparkSession, folder: str) -> Inbox:
@@ -34,23 +39,31 @@ class Inbox:
         return cls(spark, folder, "record", ARTICLE_FIELDS)
 
     def load(self, parsed: DataFrame) -> None:
-        """Append the records that neither table holds yet."""
-        is_ok = F.col("status") == OK
-        with cached(self._not_yet_loaded(parsed)) as fresh:
-            good, bad = fresh.agg(F.count_if(is_ok), F.count_if(~is_ok)).first()
+        """Append the records that neither table holds yet. One that returns with other content fails the whole load."""
+        is_ok, news = F.col("status") == OK, self._new_or_changed(parsed)
+        with cached(news):
+            good, bad, changed = news.agg(F.count_if(is_ok), F.count_if(~is_ok), F.min("changed_file")).first()
+            if changed is not None:
+                raise ValueError(f"file {changed} was delivered again with different records")
             if good:
-                self.accepted.append(fresh.where(is_ok).select(*self.key, *self._values))
+                self.accepted.append(news.where(is_ok).select(*self.key, *self._values))
             if bad:
-                self.quarantine.append(fresh.where(~is_ok).select(*self.key, "status", self._text))
+                self.quarantine.append(news.where(~is_ok).select(*self.key, "status", self._text))
 
     def read(self) -> DataFrame:
         """Every loaded record with its ``status``. The values of a quarantined one are null."""
+        return self._stored().drop(self._text)
+
+    def _stored(self) -> DataFrame:
         accepted = self.accepted.read().select(*self.key, F.lit(OK).alias("status"), *self._values)
-        return accepted.unionByName(self.quarantine.read().drop(self._text), allowMissingColumns=True)
+        return accepted.unionByName(self.quarantine.read(), allowMissingColumns=True)
 
-    def _not_yet_loaded(self, parsed: DataFrame) -> DataFrame:
+    def _new_or_changed(self, parsed: DataFrame) -> DataFrame:
         if self.accepted.version() is None and self.quarantine.version() is None:
-            return parsed
+            return parsed.withColumn("changed_file", F.lit(None).cast("bigint"))
         # File ids grow with time, so the range lets Parquet skip nearly all of what is stored.
         first, last = parsed.agg(F.min("file_id"), F.max("file_id")).first()
-        return parsed.join(self.read().where(F.col("file_id").between(first, last)), self.key, "left_anti")
+        content = F.when(F.col("status") == OK, F.xxhash64(*self._values)).otherwise(F.xxhash64(self._text))
+        stored = self._stored().where(F.col("file_id").between(first, last)).select(*self.key, content.alias("stored"))
+        news = parsed.join(stored, self.key, "left").where(~content.eqNullSafe(F.col("stored")))
+        return news.withColumn("changed_file", F.when(F.col("stored").isNotNull(), F.col("file_id")))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from readnext.operators.ingest import data_lines, header_lines, parse_article_files, parse_event_lines
+from readnext.operators.ingest import data_lines, header_lines, parse_article_records, parse_event_lines
 from readnext.operators.ranking import number_rows, stack
-from readnext.sources.deliveries import read_csv_files, read_csv_lines
+from readnext.sources.deliveries import read_csv_lines, read_csv_records
 from readnext.sources.site import SCHEMAS, table_path
 from readnext.stores.inbox import Inbox
 
@@ -21,13 +21,12 @@ def create_site(spark: SparkSession, data_dir: str, events_csv: str, articles_cs
     The order of the records becomes ``seq``. Bad records are quarantined under ``imported``, and the stop words are
     Spark's. It is an error if the site already has one of the three tables.
     """
-    lines = read_csv_lines(spark, events_csv)
-    inboxes = {
-        "interactions": Inbox.for_events(spark, f"{data_dir}/imported/interactions"),
-        "articles": Inbox.for_articles(spark, f"{data_dir}/imported/articles"),
-    }
-    inboxes["interactions"].load(parse_event_lines(data_lines(lines), header_lines(lines)))
-    inboxes["articles"].load(parse_article_files(read_csv_files(spark, articles_csv)))
+    events = Inbox.for_events(spark, f"{data_dir}/imported/interactions")
+    articles = Inbox.for_articles(spark, f"{data_dir}/imported/articles")
+    lines = read_csv_lines(events_csv, events.manifest)
+    events.load(parse_event_lines(data_lines(lines), header_lines(lines)))
+    articles.load(parse_article_records(read_csv_records(articles_csv, articles.manifest)))
+    inboxes = {"interactions": events, "articles": articles}
     for name, inbox in inboxes.items():
         number_rows(inbox.accepted.read(), inbox.key, "seq").drop(*inbox.key).write.parquet(table_path(data_dir, name))
 

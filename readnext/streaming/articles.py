@@ -32,7 +32,8 @@ class ArticleEmbeddingsJob(StreamJob):
         return shares(articles)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(_later_than_stored(current_articles(rows), self.vectors, batch)) as winners:
+        winners = _later_than_stored(current_articles(rows), self.vectors.read(before=batch, matching=rows))
+        with cached(winners):
             embedded = embed_articles(winners, self._stop_words, self._word_vectors)
             self.vectors.upsert(winners.select("item_id", "seq").join(embedded, "item_id", "left"), batch)
 
@@ -43,30 +44,32 @@ class ArticleEmbeddingsJob(StreamJob):
 class LanguagePreferenceJob(StreamJob):
     """Each user's language preference, from events and articles that arrive in any order.
 
-    A batch adjusts the stored counts rather than recounting: new pairs are added, and the earlier readers of a newly
-    shared article are moved from its old language to its new one.
+    A batch adjusts the stored counts rather than recounting. Spark's state store tells which pairs are new, and these
+    are added. Stored pairs are looked up only for a newly shared article, whose earlier readers move to its language.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
-        self.pairs = Table(spark, f"{folder}/pairs", "user_id bigint, item_id bigint")
+        self.pairs = Table(spark, f"{folder}/pairs", "user_id bigint, item_id bigint", lookup="item_id")
         self.languages = KeyedTable(spark, f"{folder}/langs", "item_id bigint, seq bigint, lang string", ["item_id"])
         self.users = KeyedTable(spark, f"{folder}/users", f"user_id bigint, {counts}, preference double", ["user_id"])
 
     def transform(self, interactions: DataFrame, articles: DataFrame) -> DataFrame:
         shared = shares(articles).select("item_id", "seq", "event_type", "lang")
-        return union_all([valid_events(interactions).select(*PAIR), shared])
+        return union_all([valid_events(interactions).select(*PAIR).dropDuplicates(), shared])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        earlier, read = self.pairs.read(before=batch), rows.select(*PAIR).dropna().distinct()
-        unseen = read.join(earlier.join(read, PAIR, "left_semi"), PAIR, "left_anti")
-        new_pairs, shared = concurrently(
-            self.spark,
-            lambda: self.pairs.append(unseen, batch),
-            lambda: self.languages.upsert(_later_than_stored(article_languages(rows), self.languages, batch), batch),
-        )
-        steps = self._steps(new_pairs, earlier.join(shared, "item_id", "left_semi"), batch)
+        rows = materialize(rows)
+        first_reads, latest = rows.select(*PAIR).dropna(), article_languages(rows)
+
+        def store_languages() -> DataFrame:
+            stored = self.languages.read(before=batch, matching=latest)
+            return self.languages.upsert(_later_than_stored(latest, stored), batch)
+
+        new_pairs, shared = concurrently(self.spark, lambda: self.pairs.append(first_reads, batch), store_languages)
+        moved_pairs = self.pairs.read_near(shared, before=batch).join(shared, "item_id", "left_semi")
+        steps = self._steps(new_pairs, moved_pairs, batch)
         stored = self.users.read(before=batch, matching=steps)
         self.users.upsert(with_preference(_sum_by_user(union_all([stored, steps]))), batch)
 
@@ -89,8 +92,8 @@ def _sum_by_user(counts: DataFrame) -> DataFrame:
     return counts.groupBy("user_id").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
 
 
-def _later_than_stored(articles: DataFrame, table: KeyedTable, batch: int) -> DataFrame:
-    """The articles whose ``seq`` is beyond the one that the table held for them before this batch."""
-    stored = table.read(before=batch, matching=articles).select("item_id", F.col("seq").alias("stored_seq"))
+def _later_than_stored(articles: DataFrame, stored: DataFrame) -> DataFrame:
+    """The articles whose ``seq`` is beyond the stored one."""
+    known = stored.select("item_id", F.col("seq").alias("stored_seq"))
     is_later = F.col("stored_seq").isNull() | (F.col("seq") > F.col("stored_seq"))
-    return articles.join(stored, "item_id", "left").where(is_later).drop("stored_seq")
+    return articles.join(known, "item_id", "left").where(is_later).drop("stored_seq")

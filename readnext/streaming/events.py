@@ -87,9 +87,9 @@ class DailyRegionLeadersJob(_UpsertJob):
         return geo_popularity(valid_events(interactions), utc_day(F.col("ts")).alias("event_day"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows) as changed:
-            leaders = self.table.read(before=batch, matching=changed.select(*self.key).distinct())
-            contenders = leaders.select(*self.key, F.inline("picks")).unionByName(changed)
+        with cached(rows):
+            leaders = self.table.read(before=batch, matching=rows.select(*self.key).distinct())
+            contenders = leaders.select(*self.key, F.inline("picks")).unionByName(rows)
             scores = contenders.groupBy(*self.key, "item_id").agg(F.max("score").alias("score"))
             best = top_k(scores, self.key, [F.desc("score"), "item_id"], LEADERS)
             self.table.upsert(best.groupBy(*self.key).agg(in_rank_order("item_id", "score").alias("picks")), batch)

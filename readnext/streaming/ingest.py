@@ -18,7 +18,7 @@ class EventIngestJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.inbox = Inbox.for_events(spark, folder)
-        self.headers = Table(spark, f"{folder}/headers", SCHEMAS["interaction_lines"])
+        self.headers = Table(spark, f"{folder}/headers", SCHEMAS["interaction_lines"], lookup="file_id")
         self.waiting = Table(spark, f"{folder}/waiting", SCHEMAS["interaction_lines"])
 
     def transform(self, lines: DataFrame) -> DataFrame:
@@ -26,8 +26,8 @@ class EventIngestJob(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.headers.append(header_lines(rows), batch)
-        headers = header_lines(self.headers.read())
-        lines = data_lines(self.waiting.read(before=batch).unionByName(rows))
+        arrived = self.waiting.read(before=batch).unionByName(rows)
+        headers, lines = header_lines(self.headers.read_near(arrived)), data_lines(arrived)
         self.inbox.load(parse_event_lines(lines.join(headers, "file_id", "left_semi"), headers))
         self.waiting.replace(lines.join(headers, "file_id", "left_anti"), batch)
 
