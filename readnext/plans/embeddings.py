@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readnext.models.word_vectors import learn_word_vectors
+from readnext.models.word_vectors import DIMENSIONS, MIN_ARTICLES, learn_word_vectors
 from readnext.operators.embeddings import (
     WordVectors,
     clean_words,
@@ -15,9 +15,8 @@ from readnext.operators.embeddings import (
     merge_documents,
 )
 from readnext.operators.evaluation import recall_of_served
-from readnext.operators.neighbours import nearest
 from readnext.operators.ranking import ranked_rows, stack
-from readnext.operators.shortlists import nearly_nearest
+from readnext.operators.shortlists import TARGET_RECALL, Grouping, nearest_within_bounds, nearly_nearest
 from readnext.plans.experiment import CONTENT_LIST_LENGTH, Experiment
 from readnext.scratch import materialize, output_folder
 from readnext.session import concurrently
@@ -54,9 +53,15 @@ def recommend_embedding(
     return ranked_rows(Experiment(spark, data_dir, word_vectors_dir=word_vectors_dir).lists("embedding", k))
 
 
-def approx_recommend_embedding(spark: SparkSession, data_dir: str, k: int = CONTENT_LIST_LENGTH) -> DataFrame:
-    """Find nearly the lists of ``recommend_embedding`` while scoring each user against a shortlist only."""
-    return ranked_rows(nearly_nearest(*Experiment(spark, data_dir).steps("user_embeddings", "article_embeddings"), k))
+def approx_recommend_embedding(
+    spark: SparkSession, data_dir: str, k: int = CONTENT_LIST_LENGTH, recall: float = TARGET_RECALL, groups: int = 0
+) -> DataFrame:
+    """Find nearly the lists of ``recommend_embedding`` while scoring each user against a shortlist only.
+
+    Shortlists are sized to hold ``recall`` of the exact picks. Without ``groups``, their number grows with the users.
+    """
+    users, articles = Experiment(spark, data_dir).steps("user_embeddings", "article_embeddings")
+    return ranked_rows(nearly_nearest(users, articles, k, recall, Grouping(groups)))
 
 
 def embedding_recall_job(
@@ -77,16 +82,24 @@ def embedding_recall_job(
         lambda: publish(experiment.user_embeddings, f"{folder}/user_embeddings"),
         lambda: publish(experiment.article_embeddings, f"{folder}/article_embeddings"),
     )
-    lists = publish(nearest(users, articles, k), f"{folder}/embedding_recommendations")
+    lists = publish(nearest_within_bounds(users, articles, k), f"{folder}/embedding_recommendations")
     return recall_of_served(lists, experiment.test, k)
 
 
-def fit_word_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_word_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dimensions: int = DIMENSIONS,
+    min_articles: int = MIN_ARTICLES,
+) -> DataFrame:
     """Learn word vectors from the catalogue and write them as ``word_vectors``, for a site without ready-made ones.
 
-    Other plans use them when given ``output_dir`` as their ``word_vectors_dir``.
+    Words in fewer than ``min_articles`` articles get none.
+    Other plans use the vectors when given ``output_dir`` as their ``word_vectors_dir``.
     """
-    return publish(_learn(Experiment(spark, data_dir)), f"{output_folder(spark, output_dir)}/word_vectors")
+    learned = _learn(Experiment(spark, data_dir), dimensions, min_articles)
+    return publish(learned, f"{output_folder(spark, output_dir)}/word_vectors")
 
 
 def fitted_embedding_recall(spark: SparkSession, data_dir: str, k: int = CONTENT_LIST_LENGTH) -> DataFrame:
@@ -100,12 +113,12 @@ def fitted_embedding_recall(spark: SparkSession, data_dir: str, k: int = CONTENT
             lambda: materialize(embed_users(experiment.train, experiment.bodies, learned)),
             lambda: materialize(embed_articles(experiment.catalogue, experiment.stop_words, learned)),
         )
-        return nearest(users, articles, k)
+        return nearest_within_bounds(users, articles, k)
 
     ready_made, fitted = concurrently(spark, lambda: experiment.lists("embedding", k), from_learned_vectors)
     sources = {"ready_made": ready_made, "fitted": fitted}
     return stack({name: recall_of_served(lists, experiment.test, k) for name, lists in sources.items()}, "word_vectors")
 
 
-def _learn(experiment: Experiment) -> DataFrame:
-    return learn_word_vectors(clean_words(experiment.catalogue, experiment.stop_words))
+def _learn(experiment: Experiment, dimensions: int = DIMENSIONS, min_articles: int = MIN_ARTICLES) -> DataFrame:
+    return learn_word_vectors(clean_words(experiment.catalogue, experiment.stop_words), dimensions, min_articles)

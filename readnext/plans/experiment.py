@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readnext.models.factors import FactorModel
-from readnext.models.kmeans import cluster_users
+from readnext.models.kmeans import CLUSTERS, cluster_users
 from readnext.models.matrix import RatingMatrix
 from readnext.models.nmf import fit_nmf
 from readnext.models.svd import FACTORS, fit_clustered_svd, fit_svd
 from readnext.operators import articles, embeddings, events, features, hybrid, popularity, ratings, tfidf
 from readnext.operators.neighbours import Ranking, nearest
 from readnext.operators.ranking import by_ranker
+from readnext.operators.shortlists import nearest_within_bounds
 from readnext.scratch import materialize
 from readnext.session import map_concurrently
-from readnext.sources.site import read_table
-from readnext.sources.tables import Table
+from readnext.sources.site import read_table, table_state
+from readnext.sources.tables import Table, require_same_origin
 
 Result = TypeVar("Result")
 
@@ -48,7 +49,7 @@ class Experiment:
 
     With an ``artifacts_dir``, the ratings, popularity tables, locations and factor models are loaded from there.
     Any that is missing is built and stored first. The folder belongs to one state of the log and one set of
-    parameters, so a refit takes a new one. With a ``word_vectors_dir``, the vectors that were learned into that
+    parameters, and is refused for any other. With a ``word_vectors_dir``, the vectors that were learned into that
     folder take the place of the site's.
     """
 
@@ -58,12 +59,14 @@ class Experiment:
         data_dir: str,
         artifacts_dir: str | None = None,
         factors: int = FACTORS,
+        clusters: int = CLUSTERS,
         word_vectors_dir: str | None = None,
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.artifacts_dir = artifacts_dir
         self.factors = factors
+        self.cluster_count = clusters
         self.word_vectors_dir = word_vectors_dir
         self._locks: dict[str, threading.Lock] = {}
         self._results: dict[str, Any] = {}
@@ -80,9 +83,18 @@ class Experiment:
     def events(self) -> DataFrame:
         return events.valid_events(self.table("interactions"))
 
+    @step
+    def visits(self) -> DataFrame:
+        return materialize(events.visits(self.events))
+
+    @step
+    def pairs(self) -> DataFrame:
+        """The summed strengths. If places were asked for first, they come from ``visits`` and the log is read once."""
+        return materialize(ratings.pair_strengths(self.visits if "visits" in self._locks else self.events))
+
     @step
     def ratings(self) -> DataFrame:
-        return self._artifact("ratings", lambda: ratings.split_ratings(self.events))
+        return self._artifact("ratings", lambda: ratings.split_ratings(self.pairs))
 
     @property
     def train(self) -> DataFrame:
@@ -98,15 +110,15 @@ class Experiment:
 
     @step
     def popularity(self) -> DataFrame:
-        return self._artifact("popularity", lambda: popularity.item_popularity(self.events))
+        return self._artifact("popularity", lambda: popularity.item_popularity(self.pairs))
 
     @step
     def geo_popularity(self) -> DataFrame:
-        return self._artifact("geo_popularity", lambda: popularity.geo_popularity(self.events))
+        return self._artifact("geo_popularity", lambda: popularity.geo_popularity(self.visits))
 
     @step
     def locations(self) -> DataFrame:
-        return self._artifact("locations", lambda: events.user_locations(self.events))
+        return self._artifact("locations", lambda: events.user_locations(self.visits))
 
     @step
     def active_locations(self) -> DataFrame:
@@ -126,7 +138,7 @@ class Experiment:
 
     @step
     def clusters(self) -> DataFrame:
-        return cluster_users(self.matrix)
+        return cluster_users(self.matrix, self.cluster_count)
 
     @step
     def svd(self) -> FactorModel:
@@ -195,13 +207,15 @@ class Experiment:
             case "popular":
                 return popularity.popular_lists(*self.steps("users", "train", "popularity"), k)
             case "geo":
-                return popularity.geo_lists(*self.steps("active_locations", "train", "geo_popularity", "popularity"), k)
+                by_place = self.geo_popularity
+                locations, train, overall = self.steps("active_locations", "train", "popularity")
+                return popularity.geo_lists(locations, train, by_place, overall, k)
             case "svd" | "nmf" | "clustered_svd":
                 return getattr(self, strategy).recommend(self.train, k)
             case "tfidf":
                 return nearest(self.profiles, self.article_vectors, k)
             case "embedding":
-                return nearest(*self.steps("user_embeddings", "article_embeddings"), k)
+                return nearest_within_bounds(*self.steps("user_embeddings", "article_embeddings"), k)
             case "blend":
                 return self.blend_lists(k)
             case "cascade":
@@ -228,10 +242,17 @@ class Experiment:
         sources = map_concurrently(self.spark, source, ("svd", "tfidf", "geo", "popular"))
         return hybrid.cascade(by_ranker(sources), list(sources), k, weights)
 
+    @step
+    def _checked_artifacts_dir(self) -> str:
+        log = table_state(self.spark, self.data_dir, "interactions")
+        origin = {**log._asdict(), "factors": self.factors, "clusters": self.cluster_count}
+        require_same_origin(self.spark, f"{self.artifacts_dir}/origin", origin)
+        return self.artifacts_dir
+
     def _artifact(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if self.artifacts_dir is None:
             return materialize(build())
-        return Table(self.spark, f"{self.artifacts_dir}/{name}").read_or_build(build)
+        return Table(self.spark, f"{self._checked_artifacts_dir}/{name}").read_or_build(build)
 
     def _model(self, name: str, fit: Callable[[], FactorModel]) -> FactorModel:
         if self.artifacts_dir is None:

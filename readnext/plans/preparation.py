@@ -45,23 +45,21 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the event log into the active users' implicit ratings, split 80/20 within each user.
 
-    It writes the tables ``train_ratings`` and ``test_ratings``. The number of rows that were rejected for their
-    event type is logged and kept in the table ``ratings_report``.
+    Training and test ratings are the partitions ``side=train`` and ``side=test`` of the table ``ratings``, so a rerun
+    replaces both at once. The number of rows rejected for their event type is logged and kept in ``ratings_report``.
     """
     experiment, folder = Experiment(spark, data_dir), output_folder(spark, output_dir)
 
-    def store(name: str, is_test: bool) -> DataFrame:
-        side = experiment.ratings.where(F.col("is_test") == is_test).drop("is_test")
-        return publish(side, f"{folder}/{name}").withColumn("is_test", F.lit(is_test))
+    def store() -> DataFrame:
+        side = F.when(F.col("is_test"), "test").otherwise("train")
+        return publish(ratings.split_ratings(experiment.pairs).withColumn("side", side), f"{folder}/ratings", ["side"])
 
     def report() -> None:
         rejected = events.rejected_events(experiment.table("interactions")).agg(F.count("*").alias("rejected"))
         log.info("rejected %d rows of unknown event type", publish(rejected, f"{folder}/ratings_report").first()[0])
 
-    train, test, _ = concurrently(
-        spark, lambda: store("train_ratings", is_test=False), lambda: store("test_ratings", is_test=True), report
-    )
-    return train.unionByName(test)
+    stored, _ = concurrently(spark, store, report)
+    return stored.drop("side")
 
 
 def strong_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +74,7 @@ def dataset_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each user's training and test history as aligned lists of items and ratings."""
-    rounded = ratings.split_ratings(Experiment(spark, data_dir).events).withColumn("rating", F.round("rating", 6))
+    rounded = ratings.split_ratings(Experiment(spark, data_dir).pairs).withColumn("rating", F.round("rating", 6))
     return ratings.histories(rounded, by=["user_id", "is_test"])
 
 
@@ -100,7 +98,7 @@ def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_rated_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List rated items that were never shared, which no content recommender can know."""
     experiment = Experiment(spark, data_dir)
-    return articles.unknown_items(ratings.split_ratings(experiment.events), experiment.table("articles"))
+    return articles.unknown_items(ratings.split_ratings(experiment.pairs), experiment.table("articles"))
 
 
 def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

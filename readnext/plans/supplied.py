@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from readnext.operators import hybrid, supplied
-from readnext.operators.evaluation import recall_summary
+from readnext.operators.evaluation import GOOD_RECALL, recall_summary
 from readnext.operators.popularity import backfill
 from readnext.operators.ranking import ranked_rows
 from readnext.operators.sketches import recall_quantiles
@@ -71,9 +71,11 @@ def evaluate_supplied_lists(spark: SparkSession, data_dir: str, k: int = LIST_LE
     return supplied.supplied_recall(lists, truth, k)
 
 
-def supplied_recall_summary(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+def supplied_recall_summary(
+    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, good_recall: float = GOOD_RECALL
+) -> DataFrame:
     """Compare outside recommenders by pooled, mean and median recall and the share of users served well."""
-    return recall_summary(evaluate_supplied_lists(spark, data_dir, k), "ranker")
+    return recall_summary(evaluate_supplied_lists(spark, data_dir, k), "ranker", good_recall)
 
 
 def approx_recall_quantiles(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:

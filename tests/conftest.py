@@ -38,14 +38,28 @@ def settings(spark):
         yield change
 
 
+def shared_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_site() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return shared_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_site() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return shared_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def dirty_site() -> str:
+    """A copy of the shared tables with nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(folder := shared_tables("odd")):
+        pytest.skip(f"{folder} does not exist")
+    return folder
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,7 @@ from readnext.operators.ranking import ranked_rows
 from readnext.plans import content, embeddings, evaluation, experiment, ingestion, preparation, serving
 from readnext.sources.site import table_path
 from readnext.sources.tables import Table
-from tests import sites
+from tests import brute_force, sites
 from tests.compare import assert_same_rows, defined, lists_of
 
 
@@ -34,11 +34,15 @@ def test_strict_mode_names_the_unknown_type(spark, tmp_path):
         preparation.weighted_events(spark, site, strict=True).count()
 
 
-def test_a_rerun_replaces_training_and_test_ratings(spark, odd_site, small_site, tmp_path):
+def test_a_rerun_replaces_training_and_test_ratings_together_or_not_at_all(spark, odd_site, small_site, tmp_path):
     preparation.prepare_ratings(spark, small_site, str(tmp_path))
     preparation.prepare_ratings(spark, odd_site, str(tmp_path))
-    for name in ("train_ratings", "test_ratings"):
-        assert_same_rows(stored(spark, tmp_path, name).drop("strength").toArrow(), defined(odd_site, name))
+    preparation.prepare_ratings(spark, small_site, str(tmp_path))
+    for name in ("ratings", "ratings_report"):
+        undo_last_write(tmp_path, name)
+    for side in ("train", "test"):
+        rows = stored(spark, tmp_path, "ratings").where(f"side = '{side}'").select("user_id", "item_id", "rating")
+        assert_same_rows(rows.toArrow(), defined(odd_site, f"{side}_ratings"))
     rejected = defined(odd_site, "dataset_funnel").select(["rejected"])
     assert_same_rows(stored(spark, tmp_path, "ratings_report").toArrow(), rejected)
 
@@ -68,7 +72,7 @@ def test_event_files_are_read_from_a_folder_in_many_splits(spark, empty_site, tm
     rows = ingestion.ingest_interaction_files(spark, empty_site, str(tmp_path), str(tmp_path / "in")).collect()
     assert [row.line_no == row.ts for row in rows if row.status == "ok"] == [True] * 300
     quarantined = sorted(stored(spark, tmp_path, "delivered_events/quarantine").collect())
-    assert quarantined == [(7, 300, "shape", ""), (7, 301, "shape", "made-up bad line")]
+    assert quarantined == [(1, 300, "shape", ""), (1, 301, "shape", "made-up bad line")]
 
 
 def test_later_deliveries_merge_without_the_old_logs(spark, empty_site, tmp_path):
@@ -89,9 +93,9 @@ def test_later_deliveries_merge_without_the_old_logs(spark, empty_site, tmp_path
     def shared(item, body):
         return f'1,CONTENT SHARED,{item},1,1,,,"{body}",en'
 
-    deliver(ingestion.merge_new_articles, site, "9.csv", sites.ARTICLE_HEADER, shared(1, "new\nlines"))
-    overtaken = shared(1, "late"), shared(2, "b")
-    rows = deliver(ingestion.merge_new_articles, empty_site, "8.csv", sites.ARTICLE_HEADER, *overtaken)
+    deliver(ingestion.merge_new_articles, site, "9.csv", sites.ARTICLE_HEADER, shared(1, "early"))
+    later = shared(1, "new\nlines"), shared(2, "b")
+    rows = deliver(ingestion.merge_new_articles, empty_site, "8.csv", sites.ARTICLE_HEADER, *later)
     assert [(row.body, row.change) for row in rows] == [("new\nlines", "replaced"), ("b", "inserted")]
 
 
@@ -111,22 +115,32 @@ def test_content_jobs_write_their_vectors_and_lists(spark, odd_site, tmp_path):
         assert_same_rows(embeddings.components(stored(spark, tmp_path, name)).toArrow(), defined(odd_site, name))
 
 
-def test_a_restarted_fit_keeps_finished_artifacts_and_later_jobs_load_them(
-    spark, odd_site, empty_site, tmp_path, monkeypatch
-):
+def test_a_restarted_fit_keeps_finished_artifacts_and_later_jobs_load_them(spark, odd_site, tmp_path, monkeypatch):
     strategies = ("geo", "nmf", "clustered_svd")
     fresh = evaluation.strategy_comparison_job(spark, odd_site, strategies=strategies, k=7).toArrow()
     report = serving.recommender_fit_job(spark, odd_site, str(tmp_path)).toArrow()
 
     undo_last_write(tmp_path, "nmf")
-    for finished in ("fit_svd", "fit_clustered_svd"):
-        monkeypatch.setattr(experiment, finished, lambda *_: pytest.fail("a finished artifact was fitted again"))
-    assert_same_rows(serving.recommender_fit_job(spark, empty_site, str(tmp_path)).toArrow(), report)
+    for finished in ("fit_svd", "fit_clustered_svd", "read_table"):
+        monkeypatch.setattr(experiment, finished, lambda *_: pytest.fail("a finished artifact was built again"))
+    assert_same_rows(serving.recommender_fit_job(spark, odd_site, str(tmp_path)).toArrow(), report)
 
-    loaded = evaluation.strategy_comparison_job(spark, empty_site, None, strategies, 7, artifacts_dir=str(tmp_path))
+    loaded = evaluation.strategy_comparison_job(spark, odd_site, None, strategies, 7, artifacts_dir=str(tmp_path))
     assert_same_rows(loaded.toArrow(), fresh)
 
 
+def test_a_stored_model_serves_its_own_log_and_factors_only(spark, odd_site, small_site, tmp_path):
+    served = serving.serve_all_users(spark, odd_site, k=1, artifacts_dir=str(tmp_path), factors=20)
+    train = brute_force.DenseRatings(defined(odd_site, "train_ratings"))
+    scores = brute_force.truncated(train.matrix, 20)
+    expected = {user: train.best_unseen(scores, user, 1) for user in train.row}
+    assert lists_of(served.where("strategy = 'svd'").toArrow()) == expected
+    with pytest.raises(ValueError, match="factors was 20, is 15"):
+        serving.serve_all_users(spark, odd_site, artifacts_dir=str(tmp_path))
+    with pytest.raises(ValueError, match="made from other input"):
+        serving.serve_all_users(spark, small_site, artifacts_dir=str(tmp_path), factors=20)
+
+
 def test_a_site_made_from_csv_alone_can_recommend_with_learned_word_vectors(spark, tmp_path):
     topics = ["the sail and mast, harbour", "um trem e trilho\nestação"]
     pages = [f'1,CONTENT SHARED,{item},1,1,,,"{topics[item % 2]}",{("en", "pt")[item % 2]}' for item in range(12)]

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from readnext import scratch
+from readnext.operators import skew
 from readnext.operators.events import active_users, of_users
+from readnext.operators.popularity import geo_lists
 from readnext.operators.ranking import top_k
 from readnext.plans import popularity, preparation
 from readnext.plans.classification import assign_folds
-from readnext.plans.evaluation import evaluate_cascade
+from readnext.plans.evaluation import evaluate_cascade, evaluate_geo, evaluate_popular
 
 
 @pytest.fixture
@@ -46,6 +48,26 @@ def test_the_funnel_scans_the_log_once(spark, small_site, plan_of):
     assert plan_of(preparation.dataset_funnel(spark, small_site)).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("evaluate", [evaluate_popular, evaluate_geo])
+def test_split_and_popularity_scan_the_log_once_even_with_heavy_users(
+    spark, odd_site, plan_of, checkpointed, monkeypatch, evaluate
+):
+    monkeypatch.setattr(skew, "HEAVY_KEY_ROWS", 10)
+    result = evaluate(spark, odd_site)
+    plans = (frame._jdf.queryExecution().optimizedPlan().toString() for frame in [*checkpointed, result])
+    assert sum(plan.count("] parquet") for plan in plans) == 1
+
+
+def test_the_global_chart_is_broadcast_however_large_the_regional_ones(spark, plan_of, checkpointed, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100_000)
+    place = {"user_country": F.col("id").cast("string"), "user_region": F.col("id").cast("string")}
+    by_place = spark.range(5_000).withColumns({**place, "item_id": F.col("id") % 9, "score": F.col("id")})
+    users = by_place.select(F.col("id").alias("user_id"), *place)
+    geo_lists(users, by_place.selectExpr("id AS user_id", "item_id"), by_place, by_place.where("id < 9"), 5)
+    planned = plan_of(checkpointed[-1]).partition("Initial Plan")[2]
+    assert re.findall(r"(\w+)Join \[place#\d+\]", planned) == ["BroadcastHash", "SortMerge", "SortMerge"]
+
+
 def test_no_step_of_the_largest_plan_pairs_all_rows_or_runs_python_row_by_row(spark, odd_site, plan_of, checkpointed):
     result = evaluate_cascade(spark, odd_site)
     for plan in map(plan_of, [*checkpointed, result]):
@@ -68,14 +90,18 @@ def test_a_hot_user_is_split_in_a_shuffle_join(spark, plan_of, settings):
     assert len(joined.toArrow()) == 60_000
     assert "skew=true" in plan_of(joined)
 
+    with_totals = events.join(skew.summary_by(events, "user_id", F.count("*").alias("events")), "user_id")
+    assert max(with_totals.toArrow()["events"].to_pylist()) == 20_020
+    assert "skew=true" in plan_of(with_totals)
+
 
-def test_a_shared_frame_stays_cached_until_its_last_holder_is_done(spark):
-    frame = spark.range(3)
+def test_equal_frames_stay_cached_until_their_last_holder_is_done(spark):
+    frame, equal = (spark.range(3).where("id > 0") for _ in range(2))
     with ExitStack() as later_holder:
         with scratch.cached(frame):
-            later_holder.enter_context(scratch.cached(frame))
-        assert frame.storageLevel.useMemory
-    assert not frame.storageLevel.useMemory
+            later_holder.enter_context(scratch.cached(equal))
+        assert equal.storageLevel.useMemory
+    assert not equal.storageLevel.useMemory
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
