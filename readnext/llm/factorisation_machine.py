@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,8 +12,9 @@ from readnext.numeric.sparse import SparseRows
 
 _BATCH_ROWS = 64
 _STEP = 0.1
-# An epoch that lowers the mean loss by less than this ends the fit.
+# The fit ends once the least mean loss of an epoch has fallen by less than the tolerance in so many steps.
 _TOLERANCE = 2e-3
+_PATIENCE_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class FactorisationMachine:
 
 
 def fit_machine(rows: SparseRows, labels: np.ndarray, rank: int, penalty: float) -> FactorisationMachine:
-    """Lower the log-loss by AdaGrad until an epoch no longer helps. Without both labels, predict their smoothed share."""
+    """Lower the log-loss by AdaGrad until it stops falling. With one kind of label, predict its share."""
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     machine = FactorisationMachine(bias, np.zeros((rows.shape[1], 1 + rank)))
     if len(np.unique(labels)) < 2:
@@ -48,19 +50,22 @@ def fit_machine(rows: SparseRows, labels: np.ndarray, rank: int, penalty: float)
     random, seen = np.random.default_rng(0), np.unique(rows.slots)
     machine.parameters[seen, 1:] = random.normal(0, 0.01, (len(seen), rank))
     squared_gradients = np.full(machine.parameters.shape, 1.0)
-    previous, loss = np.inf, np.finfo(float).max
-    while previous - loss >= _TOLERANCE:
-        previous, loss = loss, 0.0
-        for batch in np.array_split(random.permutation(len(labels)), -(-len(labels) // _BATCH_ROWS)):
+    batches, least_loss, idle_steps = math.ceil(len(labels) / _BATCH_ROWS), math.inf, 0
+    while idle_steps < _PATIENCE_STEPS:
+        loss = 0.0
+        for batch in np.array_split(random.permutation(len(labels)), batches):
             batch_loss, slots, gradient = loss_gradient(machine, rows[batch], labels[batch])
             gradient += penalty * machine.parameters[slots]
             squared_gradients[slots] += gradient**2
             machine.parameters[slots] -= _STEP * gradient / np.sqrt(squared_gradients[slots])
             loss += batch_loss / len(labels)
+        least_loss, idle_steps = (loss, 0) if loss < least_loss - _TOLERANCE else (least_loss, idle_steps + batches)
     return machine
 
 
-def loss_gradient(machine: FactorisationMachine, rows: SparseRows, labels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def loss_gradient(
+    machine: FactorisationMachine, rows: SparseRows, labels: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The summed log-loss, the features that occur in the rows, and the gradient for those features."""
     log_odds, factor_sums = machine.log_odds(rows)
     errors = np.exp(-np.logaddexp(0, -log_odds)) - labels
