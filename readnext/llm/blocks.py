@@ -8,6 +8,7 @@ they were asked for. However frequent a key is, it costs one entry per block.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -26,6 +27,7 @@ from readnext.scratch import materialize
 BLOCK_BYTES = 4 << 20
 _LEAST_BLOCK_BYTES = 256 << 10
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -72,14 +74,15 @@ class TextBlocks:
     text_bytes: int
 
     @classmethod
-    def deal(cls, rows: DataFrame, by: list[str], block_bytes: int = BLOCK_BYTES, text_bytes: int | None = None) -> TextBlocks:
+    def deal(cls, rows: DataFrame, by: list[str], block_bytes: int, text_bytes: int | None = None) -> TextBlocks:
         """Deal rows by a hash of the ``by`` columns. The texts are measured unless ``text_bytes`` is known."""
         spark = rows.sparkSession
         if text_bytes is None:
             text_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
         count = task_count(spark, text_bytes, min(block_bytes, _LEAST_BLOCK_BYTES), block_bytes)
         tasks = min(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        return cls(rows.withColumn("block", hash_bucket(count, *by)).repartitionById(tasks, "block"), count, tasks, text_bytes)
+        dealt = rows.withColumn("block", hash_bucket(count, *by)).repartitionById(tasks, "block")
+        return cls(dealt, count, tasks, text_bytes)
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> TextBlocks:
         """The same blocks after a change that leaves every row in its block."""
@@ -141,13 +144,13 @@ class TextBlocks:
 def settle(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame`` and let Spark free the shuffle files behind it at once, since nothing reads them again."""
     settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        # A frame takes the setting when it is made.
-        return materialize(frame.select("*"))
-    finally:
+    # A frame takes the setting when it is made, so the session needs it only for that moment.
+    with _settings_lock:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        self_cleaning = frame.select("*")
         settings.set(_SHUFFLE_CLEANUP, before)
+    return materialize(self_cleaning)
 
 
 def _pack(blocks: np.ndarray, shards: np.ndarray, entries: np.ndarray, sizes: np.ndarray) -> pa.Table:

@@ -119,7 +119,8 @@ class BytePairCodec:
         settings = json.loads(Path(path).read_text("utf-8"))
         _check_supported(settings)
         hidden = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
-        byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(code): byte for code, byte in enumerate(hidden, 256)}
+        byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
+        byte_of |= {chr(code): byte for code, byte in enumerate(hidden, 256)}
 
         numbers, merged = dict(byte_of), {}
         for rule in settings["model"]["merges"]:
@@ -131,7 +132,7 @@ class BytePairCodec:
         merges = Merges(merged, [_NONE] * 256 + [right for _, right in merged], [len(token) for token in tokens])
 
         special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        spellings = {number: bytes(map(byte_of.get, token)) for token, number in vocabulary.items() if token not in special_ids}
+        spellings = {vocabulary[token]: bytes(map(byte_of.get, token)) for token in vocabulary.keys() - special_ids}
         spellings |= {number: token.encode() for token, number in special_ids.items()}
         by_id = pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)], pa.binary())
         return cls(merges, np.array([vocabulary[token] for token in tokens], np.int32), by_id, special_ids)
@@ -159,13 +160,15 @@ class BytePairCodec:
             ids = self.encode_texts(texts)
             return pa.StructArray.from_arrays([ids, self.spell(ids)], ["ids", "spelled"])
 
-        both = map_texts(there_and_back, "struct<ids: array<int>, spelled: binary>", text_column, slice_bytes=BLOCK_BYTES)
+        result_type = "struct<ids: array<int>, spelled: binary>"
+        both = map_texts(there_and_back, result_type, text_column, slice_bytes=BLOCK_BYTES)
         parts = {"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.spelled").cast("string")}
         return docs.withColumn("token_ids", both).withColumns(parts)
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """The lists of ids of a column of texts."""
-        words = pa.concat_arrays([pa.array([self._split(text or "")], pa.list_(pa.string())) for text in texts.to_pylist()])
+        split = (self._split(text or "") for text in texts.to_pylist())
+        words = pa.concat_arrays([pa.array([own], pa.list_(pa.string())) for own in split])
         coded = pc.dictionary_encode(words.flatten())
         order = pc.sort_indices(coded.dictionary).to_numpy()
         tokens, offsets = self.merges.encode(coded.dictionary.take(order))

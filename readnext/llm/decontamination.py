@@ -79,7 +79,11 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), *, text_column: str = "text"
 ) -> DataFrame:
     """The documents in which ``find_leaks`` finds nothing, unchanged."""
-    return _per_index(docs, lambda rows, found: rows.where(F.size(found) == 0), benchmark, rule, text_column, INDEX_BYTES)
+
+    def keep_clean(rows: DataFrame, found: Column) -> DataFrame:
+        return rows.where(F.size(found) == 0)
+
+    return _per_index(docs, keep_clean, benchmark, rule, text_column, INDEX_BYTES)
 
 
 def _per_index(
@@ -110,7 +114,7 @@ def _stock_phrases(items: DataFrame, size: int) -> DataFrame:
         shingles, offsets = _shingles(texts, size)
         return to_lists(offsets, shingles.view(np.int64))
 
-    held = items.select("part", F.explode(F.array_distinct(map_texts(listed, "array<bigint>", "text"))).alias("shingle"))
+    held = items.withColumn("shingle", F.explode(F.array_distinct(map_texts(listed, "array<bigint>", "text"))))
     counted = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.collect_set("part").alias("parts"))
     return counted.where(F.col("holders") > 1)
 
@@ -122,8 +126,8 @@ class _ItemIndex:
         self.rule, self.ids = rule, items["item_id"].to_pylist()
         self.shingles, self.offsets = _shingles(items["text"], rule.shingle_words)
         self.known = np.unique(self.shingles)
-        holders = np.ones(len(self.known))
-        holders[np.searchsorted(self.known, stock_phrases["shingle"].to_numpy().view(np.uint64))] = stock_phrases["holders"]
+        holders, phrases = np.ones(len(self.known)), stock_phrases["shingle"].to_numpy().view(np.uint64)
+        holders[np.searchsorted(self.known, phrases)] = stock_phrases["holders"]
         self.known_weights = np.rint(_FULL_WEIGHT / (1 + np.log(holders))).astype(np.int32)
         self.groups = []
         lengths = np.diff(self.offsets)
@@ -157,7 +161,8 @@ class _ItemIndex:
         marked = np.flatnonzero(_among(shingles, self.known))
         for length, members, vocabulary, index in self.groups:
             hits = marked[_among(shingles[marked], vocabulary)]
-            texts, starts, stops = _dense_windows(hits, offsets, length, math.ceil(self.rule.threshold * length - _SLACK))
+            least_hits = max(1, math.ceil(self.rule.threshold * length - _SLACK))
+            texts, starts, stops = _dense_windows(hits, offsets, length, least_hits)
             bounds = (np.searchsorted(hits, stops) - np.searchsorted(hits, starts)) / (stops - starts)
             for part in steps(len(starts), _WINDOWS_AT_ONCE):
                 windows, near = index.search(self._fingerprints(shingles, starts[part], stops[part]))

@@ -18,6 +18,7 @@ from readnext.llm.blocks import settle
 LEAF_BYTES = 64 << 10
 FAN_OUT = 16
 
+_PLACE = ["archive", "replica", "offset"]
 _RECORD = ["length", "well_formed", "record_id", "digest"]
 
 
@@ -35,7 +36,7 @@ class MerkleForest:
 
         Repeated rows count once, and rows without a replica, an archive or an offset are left out.
         """
-        placed = records.select("replica", "archive", "offset", *_RECORD).dropna(subset=["replica", "archive", "offset"])
+        placed = records.select(*_PLACE, *_RECORD).dropna(subset=_PLACE)
         records = settle(placed.withColumn("node", _parent("offset", leaf_bytes)))
         nodes = (records.agg(F.max("node")).first()[0] or 0) + 1
         levels = [_hash_children(records, "offset", "leaf")]
@@ -119,16 +120,15 @@ def _judge(suspects: DataFrame, replicas: Sequence[str]) -> DataFrame:
     votes = 2 * F.size("holders") + F.array_contains("holders", F.get(names, 0)).cast("int")
     expected = versions.where(votes > len(replicas) - F.col("damaged"))
 
-    place = ["archive", "replica", "offset"]
     lacking = expected.withColumn("replica", F.explode(F.array_except(names, "holders"))).select(
-        *place, F.struct("length", "record_id").alias("lacked")
+        *_PLACE, F.struct("length", "record_id").alias("lacked")
     )
     wrong = rows.join(expected.select(*content, F.col("offset").alias("home")), content, "left").where(
         ~F.col("offset").eqNullSafe(F.col("home"))
     )
     moved = wrong.where(F.col("home").isNotNull()).withColumn("finding", F.lit("moved"))
     finding = F.when(F.col("occurrence").isNull(), "missing").when(F.col("lacked").isNull(), "unexpected")
-    others = wrong.where(F.col("home").isNull()).join(lacking, place, "full").withColumns({
+    others = wrong.where(F.col("home").isNull()).join(lacking, _PLACE, "full").withColumns({
         "finding": finding.otherwise("altered"),
         "length": F.coalesce("length", "lacked.length"),
         "record_id": F.coalesce("lacked.record_id", "record_id"),

@@ -35,7 +35,7 @@ _FOCUS_COORDINATES = 5
 _QUERIES_AT_ONCE = 512
 # Bounds are computed in floating point and loosened by this share, so that they never exclude a tie.
 _SLACK = 1e-6
-_NO_SCORE = np.iinfo(np.int64).min
+_NO_SCORE, _MAX_SCORE = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 _PAIRS = "query bigint, query_id bigint, vec_id bigint, score bigint"
 
 
@@ -53,9 +53,9 @@ def top_inner_products(
     """Each query's ``k`` highest products with the integer vectors: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Ties go to the smaller id, a query never finds its own id, and it gets fewer rows if there are fewer candidates. A
-    shorter vector is read as padded with zeros. A row takes no part if its id, its vector or a component is null, or
-    if its squared length does not fit 63 bits. Repeated rows are separate queries and candidates. Other columns are
-    ignored, and an empty table gives an empty result.
+    shorter vector is read as padded with zeros. A row takes no part if its id, its vector or a component is null. A
+    product beyond 64 bits counts as the largest or smallest that fits. Repeated rows are separate queries and
+    candidates. Other columns are ignored, and an empty table gives an empty result.
     """
     spark = vectors.sparkSession
     ordered = number_rows(_usable(vectors, id_column, vector_column), [F.desc("length"), "id"], "place")
@@ -135,26 +135,27 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     vector = F.col(vector_column).cast("array<bigint>")
     squared = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     columns = F.col(id_column).cast("bigint").alias("id"), vector.alias("vector"), F.sqrt(squared).alias("length")
-    return rows.select(*columns).where(F.col("id").isNotNull() & (F.col("length") < 2**31.5 * (1 - _SLACK)))
+    return rows.select(*columns).dropna()
 
 
-def _search_bucket(queries: _Vectors, to_beat: np.ndarray, bucket: _Vectors) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+def _search_bucket(
+    queries: _Vectors, to_beat: np.ndarray, bucket: _Vectors
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """The query, vector and score of each pair that reaches ``to_beat``, and the number of products computed."""
     least_length = to_beat / np.maximum(queries.lengths, 1) * (1 - _SLACK)
     cosine = least_length / max(bucket.lengths[0], 1)
 
     by_length = np.flatnonzero(cosine < _COORDINATE_COSINE)
     long_enough = np.count_nonzero(bucket.lengths >= least_length[by_length].min(initial=np.inf))
-    # Doubles hold every partial sum exactly while the product of the lengths stays below 2 ** 53.
-    exact = np.float64 if queries.lengths.max() * bucket.lengths[0] < 2**52 else np.int64
-    table = (queries.components[by_length].astype(exact) @ bucket.components[:long_enough].T.astype(exact)).astype(np.int64)
+    largest = queries.lengths.max() * bucket.lengths[0]
+    table = _exactly(np.matmul, queries.components[by_length], bucket.components[:long_enough].T, largest)
     reached, long_columns = np.nonzero(table >= to_beat[by_length, None])
 
     by_coordinates = np.flatnonzero((cosine >= _COORDINATE_COSINE) & (cosine <= 1))
     near, near_columns = _within_coordinate_ranges(queries.take(by_coordinates), cosine[by_coordinates], bucket)
     near = by_coordinates[near]
     verified = [
-        np.einsum("ij,ij->i", queries.components[near[part]], bucket.components[near_columns[part]])
+        _exactly(np.vecdot, queries.components[near[part]], bucket.components[near_columns[part]], largest)
         for part in steps(len(near), BUCKET_ROWS)
     ]
 
@@ -164,6 +165,15 @@ def _search_bucket(queries: _Vectors, to_beat: np.ndarray, bucket: _Vectors) ->
     return rows[good], columns[good], scores[good], table.size + len(near)
 
 
+def _exactly(multiply: np.ufunc, left: np.ndarray, right: np.ndarray, largest: float) -> np.ndarray:
+    """Integer products of at most ``largest``. Doubles are faster, and hold every partial sum exactly below 2 ** 53."""
+    rough = multiply(left.astype(np.float64), right.astype(np.float64))
+    if largest < 2**52:
+        return rough.astype(np.int64)
+    fits = np.abs(rough) < _MAX_SCORE * (1 - _SLACK / 2)
+    return np.where(fits, multiply(left, right), np.sign(rough).astype(np.int64) * _MAX_SCORE)
+
+
 def _within_coordinate_ranges(queries: _Vectors, cosine: np.ndarray, bucket: _Vectors) -> tuple[np.ndarray, np.ndarray]:
     """The pairs not ruled out by the query's largest coordinates.
 
@@ -181,11 +191,14 @@ def _within_coordinate_ranges(queries: _Vectors, cosine: np.ndarray, bucket: _Ve
     return np.nonzero(feasible)
 
 
-def _keep_best(scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, new_scores: np.ndarray, new_ids: np.ndarray) -> None:
+def _keep_best(
+    scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, new_scores: np.ndarray, new_ids: np.ndarray
+) -> None:
     """Merge new candidates into each row's best, which are ordered by score and then id, in place."""
     count, k = scores.shape
-    rows = np.concatenate([np.repeat(np.arange(count), k), rows])
-    new_scores, new_ids = np.concatenate([scores.ravel(), new_scores]), np.concatenate([ids.ravel(), new_ids])
+    enters = (new_scores > scores[rows, -1]) | (new_ids < ids[rows, -1])
+    rows = np.append(np.repeat(np.arange(count), k), rows[enters])
+    new_scores, new_ids = np.append(scores, new_scores[enters]), np.append(ids, new_ids[enters])
     order = np.lexsort([new_ids, ~new_scores, rows])
     best = order[np.searchsorted(rows[order], np.arange(count))[:, None] + np.arange(k)]
     scores[:], ids[:] = new_scores[best], new_ids[best]

@@ -135,8 +135,9 @@ def _reliability(code: LanguageCode, examples: DataFrame) -> np.ndarray:
     """How often each bit is right on each language's examples, scaled to a mean of one per language."""
     margins = map_texts(lambda texts: to_vectors(code.margins(texts)), "array<double>", "text")
     bits = examples.select("language", F.posexplode(margins).alias("bit", "margin"))
+    votes = bits.groupBy("language", "bit").agg(F.sum(F.sign("margin")), F.count("*"))
     accuracy = np.ones(code.codewords.shape)
-    for language, bit, lead, rows in bits.groupBy("language", "bit").agg(F.sum(F.sign("margin")), F.count("*")).collect():
+    for language, bit, lead, rows in votes.collect():
         if language in code.languages:
             place = code.languages.index(language), bit
             accuracy[place] = (1 + code.codewords[place] * lead / (rows + 1)) / 2

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from readnext.llm.pii.spans import let
+from readnext.functions.lists import let
 
 _SHRINKAGE = 0.4
 _LEAF_PENALTY = 1.0
@@ -18,7 +18,7 @@ _TREES = "array<struct<features: array<int>, cuts: array<int>, leaves: array<dou
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees, one per row. Node ``n`` leads to ``2n + 2`` if its feature exceeds its cut, else ``2n + 1``."""
+    """Complete binary trees, one per row. Node ``n`` leads to ``2n + 1``, or above its cut to ``2n + 2``."""
 
     features: np.ndarray
     cuts: np.ndarray

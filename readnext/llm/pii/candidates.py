@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from readnext.llm.pii.spans import let, matches
+from readnext.functions.lists import let
+from readnext.llm.pii.spans import matches
 
 # A match of one of these patterns that passes its kind's check is personal data for certain.
 STRICT_PATTERNS = {
@@ -19,6 +20,8 @@ STRICT_PATTERNS = {
 }
 
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']? ?[:=] ?[\"']?"
+_LONG_MIXED_TOKEN = r"(?<![\w-])(?=[a-z_-]*+[A-Z]?+[a-z_-]*+[A-Z0-9])[\w-]{20,}+"
+_DIALLING_CODES = r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ ./-])"
 _SPELLED_AT = r" ?[\[(](?i:at)[\])] ?"
 _SPELLED_DOT = r"(?:\.| ?[\[(](?i:dot)[\])] ?)"
 
@@ -27,10 +30,10 @@ LOOSE_PATTERNS = {
     "email": rf"(?<![\w.%+-])[\w.%+-]++{_SPELLED_AT}[\w-]++(?:{_SPELLED_DOT}[\w-]++)++",
     "ip": r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}(?![\w:])",
     "card": r"(?<![\w+])(?:[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?!\w)",
-    "phone": r"(?<![\w+.-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ ./-])[0-9]{2,4}[ .-]?[0-9]{2,5}(?!\w)",
+    "phone": rf"(?<![\w+.-]){_DIALLING_CODES}[0-9]{{2,4}}[ .-]?[0-9]{{2,5}}(?!\w)",
     "national_id": r"(?<![\w-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])",
     "iban": r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)",
-    "secret": rf"(?<=[:= \"'])(?<={_SECRET_NAME})[^\s\"']{{6,}}+|(?<![\w-])(?=[a-z_-]*+[A-Z]?+[a-z_-]*+[A-Z0-9])[\w-]{{20,}}+",
+    "secret": rf"(?<=[:= \"'])(?<={_SECRET_NAME})[^\s\"']{{6,}}+|{_LONG_MIXED_TOKEN}",
 }
 
 KINDS = list(LOOSE_PATTERNS)
@@ -39,17 +42,29 @@ KINDS = list(LOOSE_PATTERNS)
 _SIGNS_OF_DATA = r"[0-9@:=\[(_-]|[A-Za-z][A-Z]"
 
 _FORMAT_COUNTS = (r"[0-9]", r"[A-Z]", r"[a-z]", r"[g-zG-Z]", r"[0-9]+", r" ", r"-", r"\.", r"[(+]", r":", r"/")
-_FORMAT_TESTS = (r"^[3-6]", r"^0", r"^(19|20)[0-9]{2}\D|\D(19|20)[0-9]{2}$", r"^(AKIA|ASIA|gh[ops]_|sk[-_]|xox[bp]-)", r"^[$<{*]")
+_FORMAT_TESTS = (
+    r"^[3-6]",
+    r"^0",
+    r"^(19|20)[0-9]{2}\D|\D(19|20)[0-9]{2}$",
+    r"^(AKIA|ASIA|gh[ops]_|sk[-_]|xox[bp]-)",
+    r"^[$<{*]",
+)
 _CONTEXT_BEFORE = (
     r"(?i)\b(call|phone|tel|mobile|cell|fax|contact|reach)\b\D{0,20}$",
     r"(?i)\b(card|visa|mastercard|amex|paid|iban|account|transfer)\b\D{0,20}$",
     r"(?i)\b(ssn|social security|tax id|national id)\b\D{0,20}$",
     rf"{_SECRET_NAME}$|(?i:bearer) $",
-    r"(?i)\b(order|invoice|isbn|tracking|serial|sku|part|version|build|commit|checksum|sha\w*|md5|timestamp|total|ref)\b\D{0,12}$",
+    r"(?i)\b(order|invoice|isbn|tracking|serial|sku|part|total|ref)\b\D{0,12}$",
+    r"(?i)\b(version|build|commit|checksum|sha[0-9]*|md5|timestamp)\b\D{0,12}$",
     r"[0-9][ .,:/-]$",
     r"[/#$€£]$",
 )
-_CONTEXT_AFTER = (r"^[.,:/-][0-9]", r"^ [0-9]", r"(?i)^ ?(km|kg|ms|bytes|units|people|euros|dollars)\b", r"^(/|\(|\.[a-z]{2,4}\b)")
+_CONTEXT_AFTER = (
+    r"^[.,:/-][0-9]",
+    r"^ [0-9]",
+    r"(?i)^ ?(km|kg|ms|bytes|units|people|euros|dollars)\b",
+    r"^(/|\(|\.[a-z]{2,4}\b)",
+)
 
 
 def proposals(text: Column) -> Column:

@@ -33,7 +33,7 @@ class PersonalDataDetector:
         return docs.withColumn("spans", self.spans(F.col(text_column)))
 
     def redact(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
-        """Replace each span in the text by its kind, as in ``[EMAIL]``. Texts without spans, and nulls, stay as they are."""
+        """Replace each span in the text by its kind, as in ``[EMAIL]``. Other texts, and nulls, stay as they are."""
         text = F.col(text_column)
         redacted = replace_spans(text, self.spans(text), lambda span: F.format_string("[%s]", F.upper(span["kind"])))
         return docs.withColumn(text_column, redacted)
@@ -52,10 +52,11 @@ class PersonalDataDetector:
 
         def outermost(spans: Column, reach: Column) -> Column:
             kept = F.filter(spans, lambda span, place: ~span["proposed"] | (span["end"] > reach[place]))
-            return F.transform(kept, lambda span: span.dropFields("order", "proposed").withField("certain", ~span["proposed"]))
+            return F.transform(kept, lambda span: F.struct(*_fields(span, "start", "kind", "end", "proposed")))
 
         def named(span: Column) -> Column:
-            return F.struct(F.lit(KINDS)[span["kind"]].alias("kind"), *(span[name].alias(name) for name in ("start", "end", "certain")))
+            kind, certain = F.lit(KINDS)[span["kind"]], ~span["proposed"]
+            return F.struct(kind.alias("kind"), *_fields(span, "start", "end"), certain.alias("certain"))
 
         selected = F.sort_array(F.transform(F.filter(proposals(text), is_selected), widest_first))
         return F.transform(F.sort_array(with_reach(selected, outermost)), named)
@@ -73,15 +74,15 @@ def fit_detector(
     """
 
     def labelled(span: Column) -> Column:
-        match = span["match"]
-        covers = F.exists(
-            "spans", lambda true: (true["kind"] == span["kind"]) & (true["start"] >= match["start"]) & (true["end"] <= match["end"])
-        )
-        return F.struct(features(span).alias("features"), F.coalesce(covers, F.lit(False)).alias("label"))
+        def is_covered(true: Column) -> Column:
+            inside = (true["start"] >= span["match"]["start"]) & (true["end"] <= span["match"]["end"])
+            return inside & (true["kind"] == span["kind"])
+
+        return F.struct(features(span).alias("features"), F.exists("spans", is_covered).eqNullSafe(True).alias("label"))
 
     doubtful = F.filter(proposals(F.col("text")), lambda span: ~span["certain"])
     candidates = examples.select(F.xxhash64("text").alias("draw"), F.inline_outer(F.transform(doubtful, labelled)))
-    sample = candidates.where(F.col("label").isNotNull()).orderBy("draw", "features", "label").limit(max_candidates).collect()
+    sample = candidates.dropna().orderBy("draw", "features", "label").limit(max_candidates).collect()
 
     rows, labels = np.array([row.features for row in sample], int), np.array([row.label for row in sample], bool)
     calibrates = np.array([row.draw % 3 == 0 for row in sample], bool)
@@ -100,3 +101,7 @@ def cheapest_threshold(log_odds: np.ndarray, labels: np.ndarray, miss_cost: floa
     missed = np.searchsorted(np.sort(log_odds[labels]), options, "right")
     needless = np.count_nonzero(~labels) - np.searchsorted(np.sort(log_odds[~labels]), options, "right")
     return float(options[np.lexsort([np.abs(options - ideal), miss_cost * missed + needless])[0]])
+
+
+def _fields(struct: Column, *names: str) -> list[Column]:
+    return [struct[name].alias(name) for name in names]

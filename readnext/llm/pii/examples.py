@@ -21,32 +21,40 @@ _ALPHABETS = {
 
 _PLAIN = ["", "???? ?? ", "??? ?????, ", "?????? ???. ", "???? | "]
 _REFERENCE = ["order ", "invoice no. ", "tracking number ", "serial: ", "SKU ", "part ", "ref ", "build "]
-_CARDS = ["4###############", "5###############", "################", "#### #### #### ####", "####-####-####-####", "3### ###### #####"]
-_PHONES = ["(###) ###-####", "###-###-####", "###.###.####", "+# (###) ###-####", "+## ### ### ###", "0## #### ####", "0###/######"]
+_SOLID_CARDS = ["4" + "#" * 15, "5" + "#" * 15, "#" * 16]
+_CARDS = [*_SOLID_CARDS, "#### #### #### ####", "####-####-####-####", "3### ###### #####"]
+_AMERICAN_PHONES = ["(###) ###-####", "###-###-####", "###.###.####", "+# (###) ###-####"]
+_PHONES = [*_AMERICAN_PHONES, "+## ### ### ###", "0## #### ####", "0###/######"]
+_SPELLED_ADDRESSES = ["????.????? [at] ?????? [dot] com", "?????(at)????.org", "???## [AT] ?????.net"]
+_ACCOUNTS = ["DE## #### #### #### #### ##", "GB##^^^^##############", "FR## #### #### #### #### #### ###"]
 _TOKENS = ["~" * 32, "~" * 40, "!" * 24]
+_CODES = ["978##########", "978-#-###-#####-#", "1############", "#########", "20##0#1#1#3#4#"]
+_DATES_AND_RANGES = ["20##-0#-1#", "1#.0#.20##", "0#/1#/19##", "19##-20##", "1#:3#:4#", "###-####"]
+_AMOUNTS = ["### ### ###", "##.###.###", "## ### ###", "#############"]
+_NAMES = ["^" * 21, "^???????^????^??????????", "????-????-?????-20##-????", "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~"]
 
 # The kind of data, or nothing for a look-alike; its formats; and what may stand before and after it.
 _CASES = [
-    ("email", ["????.????? [at] ?????? [dot] com", "?????(at)????.org", "???## [AT] ?????.net"], [*_PLAIN, "contact "], [""]),
+    ("email", _SPELLED_ADDRESSES, [*_PLAIN, "contact "], [""]),
     ("ip", ["2001:db8:~~~~:~~~:~~~~:~~:~~~~:~~~~", "fe80::~~~~:~~~:~~~~:~~~~", "2001:db8::~~~~:~"], _PLAIN, [""]),
     ("card", _CARDS, [*_PLAIN, "card number ", "paid with Visa "], [""]),
-    ("card", _CARDS[:3], [*_PLAIN, "#### "], [" ##/##", " ###.##.#.##", ""]),
+    ("card", _SOLID_CARDS, [*_PLAIN, "#### "], [" ##/##", " ###.##.#.##", ""]),
     ("phone", _PHONES, [*_PLAIN, "call ", "Tel: ", "fax "], [""]),
-    ("phone", _PHONES[:4], _PLAIN, [" ###.##.#.##", " ## ????"]),
+    ("phone", _AMERICAN_PHONES, _PLAIN, [" ###.##.#.##", " ## ????"]),
     ("phone", ["###-####", "## ## ##", "### ### ###"], ["call me on ", "phone: ", "mobile "], [""]),
     ("national_id", ["###-##-####"], [*_PLAIN, "SSN "], [""]),
     ("national_id", ["#########", "### ## ####"], ["SSN: ", "social security number ", "tax ID "], [""]),
-    ("iban", ["DE## #### #### #### #### ##", "GB##^^^^##############", "FR## #### #### #### #### #### ###"], [*_PLAIN, "IBAN "], [""]),
+    ("iban", _ACCOUNTS, [*_PLAIN, "IBAN "], [""]),
     ("secret", [*_TOKENS, "~" * 18, "????##^?", "^???????#"], ["password=", "api_key: ", "secret = "], [""]),
     ("secret", _TOKENS, ['token = "', '"apikey": "', "Bearer "], ['"']),
     ("secret", ["AKIA" + "!" * 16, "AKIA" + "^" * 16, "ghp_" + "!?" * 18, "sk-" + "?!" * 20], _PLAIN, [""]),
-    ("", [*_CARDS, *_PHONES[1:3], "#########", "###-##-####", "^^##############"], _REFERENCE, [""]),
-    ("", ["978##########", "978-#-###-#####-#", "1############", "#########", "20##0#1#1#3#4#"], [*_PLAIN, "ISBN ", "timestamp "], [""]),
-    ("", ["20##-0#-1#", "1#.0#.20##", "0#/1#/19##", "19##-20##", "1#:3#:4#", "###-####", "##.##.###", "##.#####"], _PLAIN, [""]),
-    ("", ["### ### ###", "##.###.###", "## ### ###", "#############"], ["total ", "$", *_PLAIN], [" bytes", " people", " km", ""]),
+    ("", [*_CARDS, *_AMERICAN_PHONES[1:3], "#########", "###-##-####", "^^##############"], _REFERENCE, [""]),
+    ("", _CODES, [*_PLAIN, "ISBN ", "timestamp "], [""]),
+    ("", [*_DATES_AND_RANGES, "##.##.###", "##.#####"], _PLAIN, [""]),
+    ("", _AMOUNTS, ["total ", "$", *_PLAIN], [" bytes", " people", " km", ""]),
     ("", ["0.################", "3.#########", "## ## ## ## ## ##", "### ### #### ### ####"], _PLAIN, [""]),
     ("", _TOKENS, ["commit ", "sha1: ", "checksum ", "https://????.org/", *_PLAIN], ["", ".html"]),
-    ("", ["^" * 21, "^???????^????^??????????", "????-????-?????-20##-????", "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~"], _PLAIN, ["", "("]),
+    ("", _NAMES, _PLAIN, ["", "("]),
     ("", ["********", "${^^^^^^^^}", "<????????>", "???_????????()"], ["password=", "token: "], [""]),
     ("", ["??????", "????????,"], ["the secret: ", "as a token: "], [" ????"]),
 ]

@@ -3,26 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from readnext.functions.lists import let
+
 CONTEXT_CHARACTERS = 40
 
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, which Spark does not otherwise ensure inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sums or maxima of non-negative integers, in a logarithmic number of passes over the array."""
 
     def double_reach(totals: Column, power: Column) -> Column:
-        reach = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(totals, lambda total, place: combine(total, F.coalesce(F.get(totals, place - reach), F.lit(0))))
+        reach, zero = F.call_function("shiftleft", F.lit(1), power), F.lit(0)
+        return F.transform(totals, lambda total, place: combine(total, F.coalesce(F.get(totals, place - reach), zero)))
 
     def scan(array: Column) -> Column:
         passes = F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int"))
@@ -38,7 +36,7 @@ def matches(text: Column, pattern: str) -> Column:
     """
 
     def locate(values: Column, gaps: Column) -> Column:
-        ends = running(F.transform(values, lambda value, place: F.length(gaps[place]) + F.length(value)), lambda a, b: a + b)
+        ends = running(F.transform(values, lambda value, place: F.length(gaps[place]) + F.length(value)), add)
         return F.transform(
             ends,
             lambda end, place: F.struct(
@@ -51,13 +49,14 @@ def matches(text: Column, pattern: str) -> Column:
         )
 
     def if_any(values: Column) -> Column:
-        return F.when(F.size(values) > 0, let(F.split(text, pattern), lambda gaps: locate(values, gaps))).otherwise(F.array())
+        located = let(F.split(text, pattern), lambda gaps: locate(values, gaps))
+        return F.when(F.size(values) > 0, located).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
 
 
 def with_reach(spans: Column, body: Callable[[Column, Column], Column]) -> Column:
-    """``body(spans, reach)`` for spans ordered by start, where ``reach[i]`` is the furthest end among the first ``i``."""
+    """``body(spans, reach)`` for spans ordered by start; ``reach[i]`` is the furthest end among the first ``i``."""
 
     def reach(ordered: Column) -> Column:
         return running(F.array_prepend(ordered["end"], 0), F.greatest)
@@ -76,7 +75,8 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
                 return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
 
             def up_to(span: Column, place: Column) -> Column:
-                return F.when(span["end"] > reach[place], F.concat(between(reach[place], span["start"]), replacement(span)))
+                done = reach[place]
+                return F.when(span["end"] > done, F.concat(between(done, span["start"]), replacement(span)))
 
             return F.concat_ws("", F.transform(ordered, up_to), between(F.element_at(reach, -1), F.length(text)))
 

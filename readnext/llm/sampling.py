@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readnext.operators.ranking import top_k
+from readnext.operators.skew import summary_by
 
 _DRAWS = 1 << 40
 
@@ -19,6 +20,6 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, within: str | None = N
     distinct, order, ample = rows.distinct(), [draw, *rows.columns], 2 * limit + 50
     if within is None:
         return distinct.where(draw * distinct.count() <= ample).orderBy(*order).limit(limit)
-    sizes = distinct.groupBy(within).agg(F.count("*").alias("group_rows"))
+    sizes = summary_by(distinct, within, F.count("*").alias("group_rows"))
     thinned = distinct.join(sizes, within).where(draw * F.col("group_rows") <= ample)
     return top_k(thinned, [within], order, limit).select(*rows.columns)

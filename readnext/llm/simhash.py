@@ -1,4 +1,4 @@
-"""SimHash fingerprints of runs of shingles (Charikar, 2002) and multi-index search among them (Norouzi et al., 2012)."""
+"""SimHash of runs of shingles (Charikar, 2002) and multi-index search among fingerprints (Norouzi et al., 2012)."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ class HammingIndex:
         runs = [[1 << bit for bit in range(*ends)] for ends in pairwise(BITS * n // blocks for n in range(blocks + 1))]
         masks = [np.uint64(sum(run)) for run in runs]
         counts = range(radius // blocks + 1)
-        flips = [np.array([sum(bits) for count in counts for bits in combinations(run, count)], np.uint64) for run in runs]
+        flips = [np.array([sum(bits) for n in counts for bits in combinations(run, n)], np.uint64) for run in runs]
         return cls(stored, radius, masks, flips, [np.argsort(stored & mask) for mask in masks])
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

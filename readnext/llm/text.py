@@ -164,7 +164,7 @@ def window_hashes(word_hashes: np.ndarray, starts: np.ndarray, size: int) -> np.
 
 
 def map_texts(
-    convert: Callable[..., pa.Array], result_type: str, text: Column | str, *more: Column, slice_bytes: int = SLICE_BYTES
+    convert: Callable[..., pa.Array], result_type: str, text: str, *more: Column, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """The column ``convert(texts, *more)``, computed on slices of about ``slice_bytes`` of whole texts."""
     return map_slices(convert, result_type, pc.binary_length, slice_bytes, F.make_valid_utf8(text), *more)

@@ -57,8 +57,9 @@ def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
 
     def files(folder: str) -> DataFrame:
         listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-        inside = re.sub(r"^\w+:(//[^/]*)?", "", folder).rstrip("/") + "/"
-        archive = F.substr("path", F.instr("path", inside) + len(inside))
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        whole_name = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+        archive = F.substr("path", F.lit(len(whole_name.rstrip("/")) + 2))
         return listed.select(archive.alias("archive"), F.col("_metadata.file_path").alias("uri"))
 
     def open_file(uri: pa.Scalar) -> pa.NativeFile:
@@ -73,7 +74,10 @@ def scan_records(file: pa.NativeFile) -> Iterator[tuple[int, int, bool, str | No
     offset, size = 0, file.size()
     while True:
         head = _read(file, offset)
-        end, head = _gzip_member(file, offset) if head.startswith(_GZIP_MAGIC) else (_plain_end(file, offset, head), head)
+        if head.startswith(_GZIP_MAGIC):
+            end, head = _gzip_member(file, offset)
+        else:
+            end = _plain_end(file, offset, head)
         stop = end or _next_start(file, offset + 1)
         digest = hashlib.sha256()
         for start in range(offset, stop, _CHUNK_BYTES):
@@ -113,8 +117,10 @@ def _declared_size(head: bytes) -> int | None:
 
 
 def _plain_end(file: pa.NativeFile, offset: int, head: bytes) -> int | None:
-    size = _declared_size(head)
-    return offset + size if size and _read(file, offset + size - len(_BLANK_LINE), offset + size) == _BLANK_LINE else None
+    if (size := _declared_size(head)) is None:
+        return None
+    end = offset + size
+    return end if _read(file, end - len(_BLANK_LINE), end) == _BLANK_LINE else None
 
 
 def _gzip_member(file: pa.NativeFile, offset: int) -> tuple[int | None, bytes]:

@@ -26,7 +26,8 @@ def weighted_samples(elements: np.ndarray, weights: np.ndarray, offsets: np.ndar
             log_a = np.log(c) - r * (level - beta + 1)
             least = np.flatnonzero(log_a == np.minimum.reduceat(log_a, bounds[:-1])[owners])
             chosen = least[np.searchsorted(least, bounds[:-1])]
-            samples[sets, number] = mix(members[chosen] + level[chosen].astype(np.int64).view(np.uint64) * GOLDEN ^ salt)
+            chosen_levels = level[chosen].astype(np.int64).view(np.uint64)
+            samples[sets, number] = mix((members[chosen] + chosen_levels * GOLDEN) ^ salt)
     return samples
 
 

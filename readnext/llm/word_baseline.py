@@ -29,8 +29,8 @@ def word_baseline(
     holds, ``base_score`` sums ``log10((c + smoothing) / (N + smoothing * (V + 1)))`` and ``n_known`` counts the tokens
     with ``c > 0``. Every row is scored, and repeated rows count every time.
     """
-    kept = F.struct(*docs.drop(text_column)).alias("kept")
-    rows = docs.select(kept, F.col(id_column).alias("id"), F.col(text_column).alias("text"), is_training.alias("trains"))
+    kept = F.struct("*").dropFields(text_column)
+    rows = docs.select(kept, id_column, text_column, is_training).toDF("kept", "id", "text", "trains")
     blocks = TextBlocks.deal(rows, ["id", "text"], block_bytes)
 
     def count(block: pa.Table) -> tuple[Keys, np.ndarray]:
@@ -46,7 +46,8 @@ def word_baseline(
         return pa.table({"kept": block["kept"], "trains": block["trains"], "words": words.counts, **sums})
 
     sums = StructType.fromDDL("trains boolean, words bigint, known bigint, log_counts double, types double")
-    summed = settle(blocks.apply(add_up, StructType([rows.schema["kept"], *sums]), blocks.tally(count, np.add, key_lanes=2)))
+    word_counts = blocks.tally(count, np.add, key_lanes=2)
+    summed = settle(blocks.apply(add_up, StructType([rows.schema["kept"], *sums]), word_counts))
     # The occurrences of a word, each counted as one over their number, add up to one. Decimals add without rounding.
     totals = F.count("*"), F.sum(F.col("words") + 1), F.round(F.sum(F.col("types").cast("decimal(38, 20)")))
     ends, tokens, word_types = (int(total or 0) for total in summed.where("trains").agg(*totals).first())

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from readnext.llm.tables import SCHEMAS
 
-ODD_TEXTS = [None, "", " \t\r\n", "x", "12345 ...", "a\0b   c d", "𝔘𝔫𝔦 😀 é İß", "﻿marked"]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "12345 ...", "a\0b \u00a0 c\u2028d", "𝔘𝔫𝔦 😀 é İß", "\ufeffmarked"]
 
 
 def words_of(text: str | None) -> list[str]:

@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 from readnext.llm.bpe import BytePairCodec, WordTrie
 from tests.llm.corpora import ODD_TEXTS, frame, prose, tokenizer_file
 
-FRAGMENTS = ["a", "aa", "the", "ing", "s", "'s", "'LL", "'", " ", "  ", "\n", "\r\n", "\x1c", "\x85", " ", "0", "00", "=", "-", ".", "é", "字", "😀", "<|endoftext|>", "<|"]
+FRAGMENTS = [*"a aa the ing s 's 'LL ' 0 00 = - . é 字 😀 <|endoftext|> <|".split(), *" \n\x1c\x85\xa0", "  ", "\r\n"]
+TEXTS = st.text(st.characters(max_codepoint=0x7FF)) | st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +26,7 @@ def library():
 
 
 @settings(deadline=None, max_examples=200, derandomize=True)
-@given(st.lists(st.text(st.characters(max_codepoint=0x7FF)) | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_ids_equal_the_librarys(codec, library, texts):
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert codec.encode_texts(pa.array(texts)).to_pylist() == expected
@@ -49,7 +50,8 @@ def test_round_trip_of_odd_long_and_repeated_rows(spark, codec, library):
     texts = [*ODD_TEXTS, prose(0, 50_000), "a" * 20_001, " " * 5_000, "same <|endoftext|>", "same <|endoftext|>"]
     docs = frame(spark, enumerate(texts)).withColumns({"token_ids": F.lit("old"), "decoded": F.lit(0)})
     rows = codec.decode(codec.encode(docs)).orderBy("doc_id").collect()
-    assert [row.token_ids for row in rows] == [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [row.token_ids for row in rows] == expected
     assert [row.decoded for row in rows] == [text or "" for text in texts]
     assert codec.round_trip(docs).orderBy("doc_id").collect() == rows
     assert codec.decode(codec.encode(frame(spark, []))).collect() == []

@@ -29,7 +29,8 @@ def brute_force(texts, items):
     for doc_id, own in enumerate(map(shingles, texts)):
         for item_id, wanted in enumerate(Counter(shingles(item)) for item in items):
             if wanted.keys() & set(own):
-                windows = (Counter(own[at : at + wanted.total()]) for at in range(max(1, len(own) - wanted.total() + 1)))
+                size = wanted.total()
+                windows = (Counter(own[at : at + size]) for at in range(max(1, len(own) - size + 1)))
                 similarities = [weight(window & wanted) / weight(window | wanted) for window in windows]
                 if max(similarities) >= 0.8:
                     yield doc_id, item_id, round(max(similarities), 9), similarities.index(max(similarities))
@@ -54,9 +55,9 @@ def test_matches_brute_force(spark, index_bytes):
     texts += [f'"{items[3].upper().replace(" ", ", ")}"', f"{items[4]} and {items[5]} and {items[4]}", stock_phrase * 3]
     texts += [items[9].rsplit(" ", 2)[0], items[9][: len(items[9]) // 2], items[9][len(items[9]) // 2 :], "la " * 3_000]
     found = find_leaks(frame(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS), index_bytes=index_bytes)
-    leaks = [(row.doc_id, leak.item_id, round(leak.similarity, 9), leak.first_word) for row in found.collect() for leak in row.leaks]
-    assert sorted(leaks) == sorted(brute_force(texts, items))
-    assert sum(similarity < 1 for _, _, similarity, _ in leaks) > 8
+    leaks = found.select("doc_id", F.inline("leaks")).withColumn("similarity", F.round("similarity", 9))
+    assert sorted(leaks.drop("words").collect()) == sorted(brute_force(texts, items))
+    assert leaks.where("similarity < 1").count() > 8
 
 
 def test_odd_rows(spark):

@@ -23,6 +23,7 @@ def record(number: int, body: bytes | None = None) -> bytes:
 
 SIZE = len(record(0))
 WHOLE = b"".join(map(record, range(60)))
+FRAGMENTS = [record(1), record(2)[:70], gzip.compress(record(3)), b"\x1f\x8b\x08"]
 
 
 def overwritten(content: bytes, offset: int) -> bytes:
@@ -36,19 +37,20 @@ def audit(spark, archives, replicas="abc"):
 
 
 def wrong(report):
-    return {(row.archive, row.replica, row.finding, row.offset, row.record_id) for row in report if row.finding != "intact"}
+    faults = (row for row in report if row.finding != "intact")
+    return {(row.archive, row.replica, row.finding, row.offset, row.record_id) for row in faults}
 
 
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_records_are_framed_by_their_length_not_by_what_they_hold(pack):
     parts = [pack(record(1, record(2))), pack(record(3, b"")), pack(record(4, prose(4, 100_000).encode()))]
     scanned = list(scan_records(pa.BufferReader(b"".join(parts))))
-    ids = ["<001>", "<003>", "<004>"]
-    assert [row[1:] for row in scanned] == [(len(part), True, name, hashlib.sha256(part).digest()) for part, name in zip(parts, ids)]
+    for row, part, name in zip(scanned, parts, ["<001>", "<003>", "<004>"], strict=True):
+        assert row[1:] == (len(part), True, name, hashlib.sha256(part).digest())
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([record(1), record(2)[:70], gzip.compress(record(3)), b"\x1f\x8b\x08"]) | st.binary(max_size=9)))
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.binary(max_size=9)))
 def test_every_byte_belongs_to_one_row(parts):
     content, position = b"".join(parts), 0
     for offset, length, _, _, digest in scan_records(pa.BufferReader(content)):
@@ -84,8 +86,9 @@ def test_each_kind_of_damage_is_located_and_blamed(spark):
 
 
 def test_of_two_replicas_the_first_wins_unless_it_is_visibly_damaged(spark):
-    archives = {"silent": {"a": WHOLE, "b": overwritten(WHOLE, 90)}, "visible": {"a": overwritten(WHOLE, 0), "b": WHOLE}}
-    assert wrong(audit(spark, archives, "ab")) == {("silent", "b", "altered", 0, "<000>"), ("visible", "a", "altered", 0, "<000>")}
+    silent, visible = {"a": WHOLE, "b": overwritten(WHOLE, 90)}, {"a": overwritten(WHOLE, 0), "b": WHOLE}
+    report = audit(spark, {"silent": silent, "visible": visible}, "ab")
+    assert wrong(report) == {("silent", "b", "altered", 0, "<000>"), ("visible", "a", "altered", 0, "<000>")}
 
 
 def test_the_descent_never_opens_a_branch_whose_digests_agree(spark):
@@ -105,12 +108,13 @@ def test_folders_of_gzipped_files(spark, tmp_path):
         content = overwritten(b"".join(members), len(members[0]) + 40) if replica == "a" else b"".join(members)
         (tmp_path / replica / "day 1" / "x.warc.gz").write_bytes(content)
     records = read_replicas(spark, {"a": str(tmp_path / "a"), "b": (tmp_path / "b").as_uri()})
-    assert wrong(audit_replicas(records, ["a", "b"]).collect()) == {("day 1/x.warc.gz", "a", "altered", len(members[0]), "<001>")}
+    report = audit_replicas(records, ["a", "b"]).collect()
+    assert wrong(report) == {("day 1/x.warc.gz", "a", "altered", len(members[0]), "<001>")}
 
 
 def test_odd_rows(spark):
-    rows = [("a", "x", record(0)), ("a", "x", record(0)), ("b", "x", None), (None, "x", b"?"), ("a", None, b"?"), ("z", "x", b"?")]
-    rows += [("a", "empty", b""), ("b", "empty", b"")]
+    rows = [("a", "x", record(0)), ("a", "x", record(0)), ("b", "x", None), (None, "x", b"?"), ("a", None, b"?")]
+    rows += [("z", "x", b"?"), ("a", "empty", b""), ("b", "empty", b"")]
     archives = frame(spark, rows, ARCHIVES).withColumn("digest", F.lit("clash"))
     report = audit_replicas(archive_records(archives).withColumn("node", F.lit("clash")), ["a", "b"]).collect()
     assert len(report) == 4 and wrong(report) == {("x", "b", "altered", 0, "<000>")}

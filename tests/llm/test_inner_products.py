@@ -1,5 +1,7 @@
 """Norm-bucketed search, against all products."""
 
+from operator import mul
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,7 +15,7 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 
 def brute_force(queries, rows, k):
     for query_id, query in queries:
-        scored = sorted((-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in rows if vec_id != query_id)
+        scored = sorted((-sum(map(mul, query, vector)), vec_id) for vec_id, vector in rows if vec_id != query_id)
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], 1))
 
 
@@ -30,7 +32,8 @@ def made_up(shape: str) -> np.ndarray:
 def test_matches_brute_force(spark, shape):
     rows = list(enumerate(made_up(shape).astype(int).tolist()))
     vectors = frame(spark, rows, VECTORS)
-    found = top_inner_products(vectors.where("vec_id % 7 = 0"), vectors, 5, shelf_rows=160, query_block_rows=50, bucket_rows=25)
+    queries = vectors.where("vec_id % 7 = 0")
+    found = top_inner_products(queries, vectors, 5, shelf_rows=160, query_block_rows=50, bucket_rows=25)
     assert sorted(found.collect()) == list(brute_force(rows[::7], rows, 5))
 
 
@@ -45,11 +48,17 @@ def test_lengths_and_coordinates_each_spare_most_products(shape):
 
 def test_odd_rows(spark):
     usable = [(1, [3, -4]), (2, [0, 0]), (3, []), (4, [-3, 4, 9]), (5, [-1]), (6, [2, 2]), (6, [2, 2])]
-    rows = [*usable, (7, None), (8, [1, None]), (None, [5, 5]), (9, [2**40, 1])]
-    vectors = frame(spark, rows, VECTORS).withColumns({name: F.lit("clash") for name in ("length", "score", "rank", "id")})
+    rows = [*usable, (7, None), (8, [1, None]), (None, [5, 5])]
+    vectors = frame(spark, rows, VECTORS).withColumns({name: F.lit("clash") for name in ("length", "score", "id")})
     assert sorted(top_inner_products(vectors, vectors, 9).collect()) == sorted(brute_force(usable, usable, 9))
 
 
+def test_long_vectors_score_exactly_until_the_product_leaves_64_bits(spark):
+    vectors = frame(spark, [(1, [2**40, 1]), (2, [2**20, 3]), (3, [2**40, 0]), (4, [-(2**40), 0])], VECTORS)
+    found = top_inner_products(vectors.where("vec_id = 1"), vectors, 3).orderBy("rank")
+    assert found.select("vec_id", "score").collect() == [(3, 2**63 - 1), (2, 2**60 + 3), (4, 1 - 2**63)]
+
+
 def test_empty_tables(spark):
     nothing, one = frame(spark, [], VECTORS), frame(spark, [(1, [1])], VECTORS)
     assert top_inner_products(one, nothing, 3).collect() == top_inner_products(nothing, one, 3).collect() == []

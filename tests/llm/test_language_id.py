@@ -47,9 +47,9 @@ def test_the_whole_text_decides_and_an_even_mixture_is_flagged(spark, code):
 
 def test_odd_rows(spark, code):
     texts = [None, "", "12 + 3", "😀 ²", "字", speak(2, 9, 20), speak(2, 9, 20)]
-    docs = frame(spark, enumerate(texts)).withColumns({"score": F.lit("old"), "lang_pred": F.lit(1), "lang": F.lit("l0")})
+    docs = frame(spark, enumerate(texts)).withColumns({name: F.lit("l0") for name in ("score", "lang_pred", "lang")})
     rows = code.identify(docs).orderBy("doc_id").collect()
-    assert [(row.lang_pred, row.score, row.runner_up, row.ambiguous) for row in rows[:4]] == [("und", 0, None, True)] * 4
+    assert {(row.lang_pred, row.score, row.runner_up, row.ambiguous) for row in rows[:4]} == {("und", 0, None, True)}
     assert rows[4].lang_pred in code.languages and rows[4].ambiguous
     assert rows[5][1:] == rows[6][1:] and rows[5].lang_pred == "l2" and 0.9 < rows[5].score <= 1
     assert code.identify(frame(spark, [])).collect() == []

@@ -43,7 +43,8 @@ def test_scores_add_up_all_segmentations(spark):
 
 
 def test_long_texts_and_long_words_do_not_underflow(spark):
-    many_words, one_word = MODEL.score(frame(spark, [(0, "abab " * 300_000), (1, "z" * 30_000)])).orderBy("doc_id").collect()
+    docs = frame(spark, [(0, "abab " * 300_000), (1, "z" * 30_000)])
+    many_words, one_word = MODEL.score(docs).orderBy("doc_id").collect()
     end = enumerated_score(MODEL, "")
     assert many_words.score == pytest.approx(300_000 * (enumerated_score(MODEL, "abab") - end) + end)
     per_letter = enumerated_score(MODEL, "zz") - enumerated_score(MODEL, "z")

@@ -39,7 +39,8 @@ def brute_force(texts, likeness=Likeness()):
         return shared / (one.total() + other.total() - shared)
 
     ids = range(len(texts))
-    return smallest_linked(ids, [(a, b) for a, b in combinations(ids, 2) if similarity(sets[a], sets[b]) >= likeness.threshold])
+    links = [(a, b) for a, b in combinations(ids, 2) if similarity(sets[a], sets[b]) >= likeness.threshold]
+    return smallest_linked(ids, links)
 
 
 def classes(docs, *options, **named):
@@ -51,7 +52,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says():
     one, other = mix(np.arange(60, dtype=np.uint64)), mix(np.arange(10, 70, dtype=np.uint64))
     weights = chance.uniform(0.2, 9, 120)
     samples = weighted_samples(np.concatenate([one, other]), weights, np.array([0, 60, 120]), 4_000)
-    assert (samples[0] == samples[1]).mean() == pytest.approx(weighted_jaccard(one, weights[:60], other, weights[60:]), abs=0.025)
+    similarity = weighted_jaccard(one, weights[:60], other, weights[60:])
+    assert (samples[0] == samples[1]).mean() == pytest.approx(similarity, abs=0.025)
 
 
 def test_matches_brute_force_on_chains_families_and_borderline_pairs(spark):
@@ -71,7 +73,12 @@ def test_large_families_and_shared_boilerplate_cost_linear_verifications(spark,
     family = [edited(base, number % 300, by=number) for number in range(600)] + [base] * 600
     twins = [f"{boilerplate} {prose(number // 2, 25)} end{number}" for number in range(600)]
     verified, verify = [], near_duplicates._verified
-    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, *more: verified.append(pairs.count()) or verify(pairs, *more))
+
+    def counting(pairs, *more):
+        verified.append(pairs.count())
+        return verify(pairs, *more)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
     found = classes(frame(spark, enumerate(family + twins)))
     assert found == {number: 0 if number < 1_200 else number - number % 2 for number in range(1_800)}
     assert sum(verified) < 4 * 1_800
@@ -81,10 +88,9 @@ def test_odd_rows(spark):
     long = prose("long", 30_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "one two"), (5, "One  two"), (6, "two one"), (7, "same"), (7, "same")]
     rows += [(None, "same"), (None, "alone"), (-8, long), (9, edited(long, 17, 29_000)), (10, long[: len(long) // 2])]
-    docs = frame(spark, rows).withColumns({name: F.lit(name) for name in ("node", "digest", "class_id", "is_duplicate")})
-    assert Counter((row.doc_id, row.class_id) for row in duplicate_classes(docs).collect()) == Counter(
-        [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (6, 6), (7, 7), (7, 7), (None, 7), (None, None), (-8, -8), (9, -8), (10, 10)]
-    )
+    docs = frame(spark, rows).withColumns({name: F.lit(name) for name in ("node", "class_id", "is_duplicate")})
+    expected = zip((doc_id for doc_id, _ in rows), [1, 1, 1, 4, 4, 6, 7, 7, 7, None, -8, -8, 10], strict=True)
+    assert Counter((row.doc_id, row.class_id) for row in duplicate_classes(docs).collect()) == Counter(expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 4, 6, 7, None, None, -8, 10])

@@ -43,7 +43,7 @@ def redacted(spark, detector, texts):
 
 def test_certain_spans_match_plain_patterns_on_random_text(spark, tmp_path):
     chance = random.Random(0)
-    parts = ["a", "é😀", "@", "@b.c", ".", "_", "-", " ", "+", "+1 ", "(", "0", "25", "256", "1.2.", "0" * 11, "4111 1111 1111 1111", "\n"]
+    parts = [*"a@._- +(0\n", "é😀", "@b.c", "+1 ", "25", "256", "1.2.", "0" * 11, "4111 1111 1111 1111"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(1_500)] + ODD_TEXTS
     report = personal_data(spark, write_corpus(tmp_path, documents=list(enumerate(texts))))
     assert not re.search("Python|Pandas|Arrow|Exchange", report._jdf.queryExecution().executedPlan().toString())
@@ -93,12 +93,12 @@ def test_held_out_examples(spark, detector):
 def test_odd_overlapping_and_very_long_texts(spark, detector):
     unchanged = [*ODD_TEXTS, "a" * 300_000 + "@", "7" * 100_000, "A-" * 50_000 + " .", "1." * 3 + "999"]
     changed = {
-        "😀 a@b.co﻿😀 1.2.3.4": "😀 [EMAIL]﻿😀 [IP]",
+        "😀 a@b.co\ufeff😀 1.2.3.4": "😀 [EMAIL]\ufeff😀 [IP]",
         "root@10.0.0.1!": "[EMAIL]!",
         "x@" + "y." * 50_000 + "z": "[EMAIL]",
         "é a@b.co " * 20_000: "é [EMAIL] " * 20_000,
     }
-    assert redacted(spark, detector, [*unchanged, *changed, *changed]) == [*unchanged, *changed.values(), *changed.values()]
+    assert redacted(spark, detector, [*unchanged, *changed] * 2) == [*unchanged, *changed.values()] * 2
 
 
 def test_clashing_columns_and_empty_tables(spark, detector):
@@ -116,7 +116,8 @@ def test_trees_learn_an_interaction_and_give_the_same_scores_as_an_expression(sp
     trees = fit_trees(rows, labels, trees=15, depth=3)
     assert ((trees.log_odds(rows) > 0) == labels).all()
     table = frame(spark, enumerate(rows.tolist()), "id bigint, row array<int>").orderBy("id")
-    assert [row[0] for row in table.select(trees.log_odds_column(F.col("row"))).collect()] == pytest.approx(trees.log_odds(rows))
+    scored = table.select(trees.log_odds_column(F.col("row"))).collect()
+    assert [row[0] for row in scored] == pytest.approx(trees.log_odds(rows))
 
 
 def test_thresholds_follow_the_cost_of_a_miss():

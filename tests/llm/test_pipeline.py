@@ -42,7 +42,7 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_unchanged(spa
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_empty_tables(spark, corpus, name, stage):
-    rows = documents([*enumerate(ODD_TEXTS), (None, CLEAN[0]), (50, CLEAN[1]), (50, CLEAN[1]), (51, prose("long", 40_000))])
+    rows = documents([*enumerate(ODD_TEXTS), (None, CLEAN[0]), *[(50, CLEAN[1])] * 2, (51, prose("long", 40_000))])
     clashing = {name: F.lit("own") for name in ("score", "leaks", "spans", "class_id", "token_ids")}
     docs = frame(spark, rows, SCHEMAS["documents"]).withColumns(clashing)
     result = stage(spark, docs, corpus)

@@ -42,7 +42,8 @@ def test_a_tally_gives_exact_counts_and_sends_a_hot_key_once_per_block(spark):
 
     def add_up(block, totals):
         words = Words.of(block["text"])
-        return pa.table({"doc_id": block["doc_id"], "sum": run_sums(Keys.group(words.hashes()).spread(totals), words.offsets)})
+        counts = Keys.group(words.hashes()).spread(totals)
+        return pa.table({"doc_id": block["doc_id"], "sum": run_sums(counts, words.offsets)})
 
     tally = blocks.tally(count, np.add)
     counts = Counter(word for text in texts for word in words_of(text))
