@@ -7,6 +7,8 @@ empty table passes through every stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,11 @@ from readnext.llm.pii.examples import made_up_examples
 from readnext.llm.queries import LEAST_QUALITY, byte_pair_codec, quality_model
 from readnext.llm.tables import read_corpus_table
 from readnext.scratch import output_folder
-from readnext.session import apply_defaults
+from readnext.session import apply_defaults, build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on the folder's labelled ones, rejects. A null text is an empty one."""
+    """Drop what a classifier, fitted on the folder's labelled documents, rejects. A null text counts as empty."""
     model = quality_model(*(read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")))
     return docs.where(model.probability() >= LEAST_QUALITY)
 
@@ -44,7 +46,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row ``doc_id``, ``token_ids``, ``n_tokens``, and whether decoding gives the text back. A null text is empty."""
+    """Per row ``doc_id``, ``token_ids``, ``n_tokens``, and whether they decode to the text. A null text is empty."""
     return byte_pair_codec().round_trip(docs.select("doc_id", "text")).select(
         "doc_id",
         "token_ids",
@@ -69,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a corpus of raw documents into token ids.")
+    parser.add_argument("corpus_dir", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output_dir", help="new folder for each stage's result")
+    options = parser.parse_args()
+    run(build_session(), options.corpus_dir, options.output_dir)
