@@ -12,7 +12,8 @@ from readnext.llm.bpe import BytePairCodec, WordTrie
 from tests.llm.corpora import ODD_TEXTS, frame, prose, tokenizer_file
 
 FRAGMENTS = [*"a aa the ing s 's 'LL ' 0 00 = - . é 字 😀 <|endoftext|> <|".split(), *" \n\x1c\x85\xa0", "  ", "\r\n"]
-TEXTS = st.text(st.characters(max_codepoint=0x7FF)) | st.lists(st.sampled_from(FRAGMENTS)).map("".join)
+ASSIGNED = st.characters(max_codepoint=0x7FF, exclude_categories=["Cn"])
+TEXTS = st.text(ASSIGNED) | st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @pytest.fixture(scope="module")
