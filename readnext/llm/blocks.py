@@ -3,11 +3,13 @@
 Joining every occurrence of a word with its count would shuffle many times the corpus and send a frequent word's rows
 to one task. Instead, documents are dealt into blocks of bounded size. A block reports each of its distinct keys once,
 in packed runs by key range; every range is merged on its own; and the merged values travel back in the order in which
-they were asked for. However frequent a key is, it costs one entry per block.
+they were asked for. However frequent a key is, a range receives one entry for it from each of a bounded number of
+senders.
 """
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -26,6 +28,10 @@ from readnext.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
 _LEAST_BLOCK_BYTES = 256 << 10
+_MOST_TASK_BLOCKS = 64
+# A block reports to at most one key range per so many bytes of its text, which keeps the runs long enough to pack.
+_TEXT_BYTES_PER_RUN = 1_024
+_RUNS = "block int, shard int, size int, entries binary"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _settings_lock = threading.Lock()
 
@@ -72,6 +78,7 @@ class TextBlocks:
     count: int
     tasks: int
     text_bytes: int
+    most_runs: int
 
     @classmethod
     def deal(cls, rows: DataFrame, by: list[str], block_bytes: int, text_bytes: int | None = None) -> TextBlocks:
@@ -80,9 +87,9 @@ class TextBlocks:
         if text_bytes is None:
             text_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
         count = task_count(spark, text_bytes, min(block_bytes, _LEAST_BLOCK_BYTES), block_bytes)
-        tasks = min(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        tasks = min(count, max(int(spark.conf.get("spark.sql.shuffle.partitions")), count // _MOST_TASK_BLOCKS))
         dealt = rows.withColumn("block", hash_bucket(count, *by)).repartitionById(tasks, "block")
-        return cls(dealt, count, tasks, text_bytes)
+        return cls(dealt, count, tasks, text_bytes, max(2, block_bytes // _TEXT_BYTES_PER_RUN))
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> TextBlocks:
         """The same blocks after a change that leaves every row in its block."""
@@ -96,8 +103,7 @@ class TextBlocks:
         numbers = range(len(tallies))
 
         def run(block: pa.Table, replies: pa.Table) -> pa.Table:
-            own = (replies.filter(pc.field("tally") == number).sort_by("shard") for number in numbers)
-            return step(block, *(_unpack(runs, lanes=1)[0].view(np.int64) for runs in own))
+            return step(block, *(_totals(replies.filter(pc.field("tally") == number)) for number in numbers))
 
         replies = stack(dict(enumerate(tallies)), "tally").repartitionById(self.tasks, "block")
         return blocks.cogroup(replies.groupBy("block")).applyInArrow(run, schema)
@@ -115,30 +121,65 @@ class TextBlocks:
         The first lane of the keys must be spread evenly below ``key_space``. Hand the result to a later step, which
         gets one total per distinct key that its block reported, in the same order.
         """
-        shard_width = np.uint64(-(-key_space // self.count))
+        hops = math.ceil(math.log(self.count, self.most_runs))
+        fan_out = math.ceil(self.count ** (1 / hops))
+        relay = _Relay(key_lanes, combine, -(-key_space // fan_out**hops), fan_out, self.tasks)
+        stride = fan_out ** (hops - 1)
 
         def ask(block: pa.Table, *totals: np.ndarray) -> pa.Table:
-            keys, values = report(block, *totals)
-            shards = (keys.distinct[0] // shard_width).view(np.int64)
-            firsts = np.flatnonzero(np.diff(shards, prepend=-1))
-            entries = np.vstack([keys.distinct, values.astype(np.int64).view(np.uint64)])
-            # The gaps between sorted keys take fewer bytes than the keys.
-            entries[0, 1:] = np.diff(entries[0])
-            entries[0, firsts] = keys.distinct[0, firsts]
-            own = np.full(len(firsts), block["block"][0].as_py())
-            return _pack(own, shards[firsts], entries, np.diff(firsts, append=len(shards)))
-
-        def merge(runs: pa.Table) -> pa.Table:
-            sizes, entries = runs["size"].to_numpy(), _unpack(runs, key_lanes + 1)
-            for start, stop in pairwise(offsets_of(sizes)):
-                np.cumsum(entries[0, start:stop], out=entries[0, start:stop])
-            keys = Keys.group(*entries[:-1])
-            totals = keys.spread(keys.reduce(combine, entries[-1].view(np.int64)))
-            return _pack(runs["block"].to_numpy(), runs["shard"].to_numpy(), totals.view(np.uint64)[None], sizes)
-
-        schema = "block int, shard int, size int, entries binary"
-        asked = self.apply(ask, schema, *tallies).repartitionById(self.tasks, "shard")
-        return asked.groupBy("shard").applyInArrow(lambda runs: merge(runs), schema)
+            return relay.runs(block["block"][0].as_py(), stride, *report(block, *totals))
+
+        return relay.replies(self.apply(ask, _RUNS, *tallies), stride)
+
+
+@dataclass(frozen=True)
+class _Relay:
+    """Takes keys to the shards that own their ranges, and totals back, through a butterfly of ``fan_out`` ways.
+
+    One hop reaches ``fan_out`` shards. With more, a sender first writes to one shard in every ``stride``, which merges
+    what it gets and passes it on within that stride.
+    """
+
+    key_lanes: int
+    combine: np.ufunc
+    shard_width: int
+    fan_out: int
+    tasks: int
+
+    def runs(self, sender: int, stride: int, keys: Keys, values: np.ndarray) -> pa.Table:
+        """A sender's distinct keys and their values, as one row for each shard that they go to next."""
+        shards = (keys.distinct[0] // (self.shard_width * stride)).view(np.int64) * stride + sender % stride
+        firsts = np.flatnonzero(np.diff(shards, prepend=-1))
+        entries = np.vstack([keys.distinct, values.astype(np.int64).view(np.uint64)])
+        # The gaps between sorted keys take fewer bytes than the keys.
+        entries[0, 1:] = np.diff(entries[0])
+        entries[0, firsts] = keys.distinct[0, firsts]
+        return _pack(np.full(len(firsts), sender), shards[firsts], entries, np.diff(firsts, append=len(shards)))
+
+    def replies(self, runs: DataFrame, stride: int) -> DataFrame:
+        """For each run that was sent with this stride, a row with the totals of its keys."""
+
+        def pass_on(received: pa.Table) -> pa.Table:
+            return self.runs(received["shard"][0].as_py(), stride // self.fan_out, *self._merge(received))
+
+        def answer(received: pa.Table, later: pa.Table | None) -> pa.Table:
+            keys, merged = self._merge(received)
+            totals = keys.spread(merged if later is None else _totals(later))
+            blocks, shards, sizes = (received[name].to_numpy() for name in ("block", "shard", "size"))
+            return _pack(blocks, shards, totals.view(np.uint64)[None], sizes)
+
+        shards = runs.repartitionById(self.tasks, "shard").groupBy("shard")
+        if stride == 1:
+            return shards.applyInArrow(lambda received: answer(received, None), _RUNS)
+        later = self.replies(shards.applyInArrow(lambda received: pass_on(received), _RUNS), stride // self.fan_out)
+        return shards.cogroup(later.repartitionById(self.tasks, "block").groupBy("block")).applyInArrow(answer, _RUNS)
+
+    def _merge(self, runs: pa.Table) -> tuple[Keys, np.ndarray]:
+        entries = _unpack(runs, self.key_lanes + 1)
+        for start, stop in pairwise(offsets_of(runs["size"].to_numpy())):
+            np.cumsum(entries[0, start:stop], out=entries[0, start:stop])
+        keys = Keys.group(*entries[:-1])
+        return keys, keys.reduce(self.combine, entries[-1].view(np.int64))
 
 
 def settle(frame: DataFrame) -> DataFrame:
@@ -153,6 +194,10 @@ def settle(frame: DataFrame) -> DataFrame:
     return materialize(self_cleaning)
 
 
+def _totals(replies: pa.Table) -> np.ndarray:
+    return _unpack(replies.sort_by("shard"), lanes=1)[0].view(np.int64)
+
+
 def _pack(blocks: np.ndarray, shards: np.ndarray, entries: np.ndarray, sizes: np.ndarray) -> pa.Table:
     """One row per run of entries. Bytes of equal significance are laid side by side, so unused ones cost nothing."""
     codec = pa.Codec("zstd")

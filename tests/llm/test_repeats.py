@@ -47,7 +47,8 @@ def test_matches_brute_force_however_crowded_the_sketch(spark, counters_per_byte
 def test_overlapping_windows_are_judged_on_the_input(spark):
     chance = random.Random(1)
     rows = [(number, " ".join(chance.choices("abc", k=chance.randrange(25)))) for number in range(60)]
-    assert Counter(map(tuple, remove_repeats(frame(spark, rows), 6).collect())) == Counter(brute_force(rows, 6))
+    result = remove_repeats(frame(spark, rows), 6, block_bytes=400)
+    assert Counter(map(tuple, result.collect())) == Counter(brute_force(rows, 6))
 
 
 def test_empty_table(spark):

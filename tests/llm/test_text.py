@@ -4,10 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from readnext.llm.blocks import Keys, TextBlocks
+from readnext.llm.blocks import Keys, TextBlocks, settle
 from readnext.llm.sampling import bounded_sample
 from readnext.llm.text import Words, run_sums, window_hashes, window_starts
 from tests.llm.corpora import ODD_TEXTS, frame, prose, words_of
@@ -32,9 +33,10 @@ def test_windows_hash_alike_exactly_if_their_words_are_equal(texts, size):
     assert len(set(zip(hashes, windows, strict=True))) == len(set(hashes)) == len(set(windows))
 
 
-def test_a_tally_gives_exact_counts_and_sends_a_hot_key_once_per_block(spark):
+@pytest.mark.parametrize("block_bytes", [8_000, 2_500], ids=["one hop", "three hops"])
+def test_a_tally_gives_exact_counts_and_sends_a_hot_key_once_per_block(spark, block_bytes):
     texts = ["hot " * 50 + prose(number % 40, 20) for number in range(100)] + ODD_TEXTS
-    blocks = TextBlocks.deal(frame(spark, enumerate(texts)), ["doc_id"], block_bytes=4_000)
+    blocks = TextBlocks.deal(frame(spark, enumerate(texts)), ["doc_id"], block_bytes)
 
     def count(block):
         keys = Keys.group(Words.of(block["text"]).hashes())
@@ -45,9 +47,9 @@ def test_a_tally_gives_exact_counts_and_sends_a_hot_key_once_per_block(spark):
         counts = Keys.group(words.hashes()).spread(totals)
         return pa.table({"doc_id": block["doc_id"], "sum": run_sums(counts, words.offsets)})
 
-    tally = blocks.tally(count, np.add)
+    tally = settle(blocks.tally(count, np.add))
     counts = Counter(word for text in texts for word in words_of(text))
-    assert blocks.count > 5
+    assert 2 < blocks.count <= tally.count() <= blocks.count * blocks.most_runs
     assert dict(blocks.apply(add_up, "doc_id bigint, sum bigint", tally).collect()) == {
         number: sum(counts[word] for word in words_of(text)) for number, text in enumerate(texts)
     }
