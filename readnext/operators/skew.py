@@ -58,8 +58,9 @@ class HeavyKeys(NamedTuple):
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> HeavyKeys:
         """Count the rows, which the caller will read again and should therefore have materialised."""
-        values = materialize(rows.groupBy(key).count().where(F.col("count") > HEAVY_KEY_ROWS).select(key))
-        return cls(key, values, values.count())
+        values = rows.groupBy(key).count().where(F.col("count") > HEAVY_KEY_ROWS).select(key)
+        size = values.count()
+        return cls(key, materialize(values) if size else values, size)
 
     def flag(self, rows: DataFrame) -> DataFrame:
         """Add ``is_heavy`` to any rows that have the key."""

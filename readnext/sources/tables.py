@@ -178,8 +178,11 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
 
 def require_same_origin(spark: SparkSession, path: str, origin: Mapping[str, object]) -> None:
     """Record at ``path`` what the tables beside it are made from, or fail if they were made from something else."""
-    record = spark.range(1, numPartitions=1).select(F.lit(json.dumps(origin)).alias("origin"))
-    stored = json.loads(Table(spark, path, "origin string").read_or_build(lambda: record).first()[0])
+    record = Table(spark, path, "origin string")
+    if record.version() is None:
+        record.replace(spark.range(1, numPartitions=1).select(F.lit(json.dumps(origin)).alias("origin")))
+        return
+    stored = json.loads(record.read().first().origin)
     if changed := [name for name in origin if stored.get(name) != origin[name]]:
         changes = "; ".join(f"{name} was {stored.get(name)}, is {origin[name]}" for name in changed)
         raise ValueError(f"the tables beside {path} were made from other input ({changes}); use a new folder")
