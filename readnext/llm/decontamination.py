@@ -95,7 +95,8 @@ def _per_index(
     index_bytes: int,
 ) -> DataFrame:
     """Deal the measured benchmark into indexes of about ``index_bytes`` of text, and scan the documents for each."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").where(F.col("text").isNotNull()).distinct()
+    texts = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+    items = texts.where(F.col("text").isNotNull()).distinct()
     parts = max(1, math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) / index_bytes))
     items = items.withColumn("part", hash_bucket(parts, "item_id", "text"))
     stock_phrases = settle(_stock_phrases(items, rule.shingle_words))

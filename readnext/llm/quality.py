@@ -84,8 +84,9 @@ def fit_quality_model(
         .select("id", "label", features.alias("features"))
         .groupBy("id", "label")
         .agg(F.max("features").alias("features"))
+        .withColumn("order", F.xxhash64("features", "label"))
         .toArrow()
-        .sort_by([("id", "ascending"), ("label", "ascending")])
+        .sort_by("order")
     )
     machine = fit_machine(to_rows(examples["features"], _WIDTH), examples["label"].to_numpy(), rank, penalty)
     return QualityModel(machine, tuple(metadata))
