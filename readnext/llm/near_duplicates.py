@@ -5,7 +5,8 @@
    that no other text has act as one private element, which changes no similarity. A text whose private weight alone
    keeps it below the threshold can have no partner and needs no samples.
 3. Every member of a band's bucket is verified against one pivot, so a family of any size costs linear work.
-4. Where a bucket still holds several classes, an exact prefix filter finds the links between them.
+4. Where a bucket still holds several classes, an exact prefix bound dismisses the texts that cannot match another
+   class. The rest are compared in tiles of bounded size, which emit only links that join two classes.
 """
 
 from __future__ import annotations
@@ -21,11 +22,16 @@ from pyspark.sql import functions as F
 
 from readnext.llm.blocks import BLOCK_BYTES, Keys, TextBlocks, settle
 from readnext.llm.components import connected_components
-from readnext.llm.text import Words, mix, offsets_of, owners_of, window_hashes, window_starts
+from readnext.llm.text import Words, mix, offsets_of, owners_of, run_sums, window_hashes, window_starts
 from readnext.llm.weighted_minhash import weighted_jaccard, weighted_samples
 from readnext.numeric.arrow import to_lists
+from readnext.operators.ranking import stack
+from readnext.operators.skew import hash_bucket, summary_by
+
+TILE_ELEMENTS = 200_000
 
 _VECTORS = "node bigint, private_share double, elements array<bigint>, weights array<double>, buckets array<bigint>"
+_LINKS = "node bigint, other bigint"
 # Rounding must not decide a pair that lies exactly on the threshold.
 _SLACK = 1e-9
 
@@ -62,7 +68,7 @@ def duplicate_classes(
     Repeated rows get the same class, as do different texts that share their smallest id. A row without an id gets the
     class of an exact copy that has one, or else nulls. Other columns are ignored; an empty table gives no rows.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
+    text = F.coalesce(F.make_valid_utf8(text_column), F.lit(""))
     rows = docs.select(
         F.col(id_column).cast("bigint").alias("id"), F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text")
     )
@@ -72,8 +78,8 @@ def duplicate_classes(
 
     threshold = likeness.threshold - _SLACK
     roots = connected_components(_verified(_pivot_pairs(vectors), vectors, threshold))
-    unsettled = settle(_in_mixed_buckets(vectors, roots))
-    roots = connected_components(roots.union(_verified(_prefix_pairs(unsettled, threshold), unsettled, threshold)))
+    doubtful = settle(_may_match_another_class(settle(_in_mixed_buckets(vectors, roots)), threshold))
+    roots = connected_components(roots.union(_links_between_classes(doubtful, threshold)))
 
     class_id = F.coalesce("root", "node")
     return members.join(roots, "node", "left").select(
@@ -168,14 +174,14 @@ def _in_mixed_buckets(vectors: DataFrame, roots: DataFrame) -> DataFrame:
     entries = labelled.select("node", F.coalesce("root", "node").alias("root"), F.explode("buckets").alias("bucket"))
     mixed = entries.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed")
     nodes = entries.join(mixed, "bucket", "left_semi").select("node", "root").distinct()
-    return vectors.select("node", "elements", "weights").join(nodes, "node")
+    return vectors.drop("private_share").join(nodes, "node")
 
 
-def _prefix_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
-    """All pairs from different classes that may reach the threshold, found through their rarest common shingle.
+def _may_match_another_class(vectors: DataFrame, threshold: float) -> DataFrame:
+    """The vectors that share a rare enough shingle with a text of another class.
 
-    Whatever two texts hold ``before`` that shingle they do not share, so their similarity is at most the smaller
-    ``rest`` over both ``before`` and the larger ``rest``. Boilerplate comes last in that order and pairs nothing.
+    Two texts share nothing of what they hold ``before`` their rarest common shingle, so their similarity is at most
+    either one's ``rest`` over that plus both ``before``. Boilerplate comes last in that order and keeps no text here.
     """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,17 +204,49 @@ def _prefix_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
         F.min(F.struct("before", "root")).alias("lead"), (F.min("root") != F.max("root")).alias("mixed")
     )
     at_best = F.col("rest") / (F.col("rest") + F.col("before") + F.col("lead.before"))
-    hopeful = settle(entries.join(leads.where("mixed"), "element").where(at_best >= threshold))
-    # The leading class of a shingle, usually by far its largest, is never joined with itself.
-    outsiders = hopeful.where(F.col("root") != F.col("lead.root"))
-    bound = F.least("a.rest", "b.rest") / (F.col("a.before") + F.col("b.before") + F.greatest("a.rest", "b.rest"))
-    return (
-        outsiders.alias("a")
-        .join(hopeful.alias("b"), "element")
-        .where((F.col("a.root") != F.col("b.root")) & (bound >= threshold))
-        .select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("other"))
-        .distinct()
+    hopeful = entries.join(leads.where("mixed"), "element").where(at_best >= threshold)
+    return vectors.join(hopeful.select("node").distinct(), "node")
+
+
+def _links_between_classes(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Links between roots. A bucket's largest class is compared with the others only, never with itself."""
+    entries = vectors.select("node", "root", F.size("elements").alias("size"), F.explode("buckets").alias("bucket"))
+    classes = entries.groupBy("bucket", "root").agg(F.sum("size").alias("size"))
+    grids = summary_by(
+        classes,
+        "bucket",
+        F.max(F.struct("size", "root"))["root"].alias("largest"),
+        F.ceil((F.sum("size") - F.max("size")) / TILE_ELEMENTS).alias("rows"),
+        F.ceil(F.sum("size") / TILE_ELEMENTS).alias("columns"),
     )
+    members = entries.join(grids.where(F.col("rows") > 0), "bucket")
+
+    def along(side: DataFrame, own: str, every: str) -> DataFrame:
+        each = F.explode(F.sequence(F.lit(0), F.col(every) - 1))
+        return side.select("node", "bucket", hash_bucket(F.col(own), "node").alias(own), each.alias(every))
+
+    outsiders = members.where(F.col("root") != F.col("largest"))
+    placed = stack({True: along(outsiders, "rows", "columns"), False: along(members, "columns", "rows")}, "asks")
+    tiles = placed.join(vectors.drop("buckets"), "node").groupBy("bucket", "rows", "columns")
+    return tiles.applyInArrow(lambda tile: _joining_links(tile, threshold), _LINKS)
+
+
+def _joining_links(tile: pa.Table, threshold: float) -> pa.Table:
+    """Compare each text that ``asks`` with the others. Linked classes merge at once, so links are fewer than texts."""
+    tile = tile.sort_by("asks")
+    offered = len(tile) - np.count_nonzero(tile["asks"])
+    offsets, roots = offsets_of(pc.list_value_length(tile["weights"]).to_numpy()), tile["root"].to_numpy().copy()
+    weights = pc.list_flatten(tile["weights"]).to_numpy()
+    distinct, places = np.unique(pc.list_flatten(tile["elements"]), return_inverse=True)
+    totals, others, links = run_sums(weights, offsets), slice(offsets[offered]), []
+    for text in range(offered, len(tile)):
+        own = slice(offsets[text], offsets[text + 1])
+        own_weights = np.bincount(places[own], weights[own], len(distinct))
+        shared = run_sums(np.minimum(own_weights[places[others]], weights[others]), offsets[: offered + 1])
+        matched = np.unique(roots[:offered][shared >= threshold * (totals[text] + totals[:offered] - shared)])
+        links += [(roots[text], other) for other in matched if other != roots[text]]
+        roots[np.isin(roots, matched)] = roots[text]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "other"])
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -222,4 +260,4 @@ def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
             similarity = np.array([weighted_jaccard(*(cell.values.to_numpy() for cell in row)) for row in rows])
             yield batch.select(["node", "other"]).filter(similarity >= threshold)
 
-    return both.mapInArrow(verify, "node bigint, other bigint")
+    return both.mapInArrow(verify, _LINKS)

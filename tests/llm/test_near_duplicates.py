@@ -56,7 +56,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says():
     assert (samples[0] == samples[1]).mean() == pytest.approx(similarity, abs=0.025)
 
 
-def test_matches_brute_force_on_chains_families_and_borderline_pairs(spark):
+def test_matches_brute_force_on_chains_families_and_borderline_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_ELEMENTS", 500)
     chance, base, boilerplate = random.Random(3), prose("base", 120), prose("boilerplate", 70)
     texts = [edited(prose("chain", 100), *range(5, 5 + 8 * step, 8)) for step in range(11)]
     texts += [edited(base, *chance.sample(range(0, 120, 10), chance.randrange(6))) for _ in range(50)]
@@ -68,20 +69,35 @@ def test_matches_brute_force_on_chains_families_and_borderline_pairs(spark):
     assert classes(frame(spark, enumerate(texts)), block_bytes=20_000) == expected
 
 
+def test_links_that_no_pivot_reveals_are_found_in_the_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_ELEMENTS", 2_000)
+    chance, unpublished = random.Random(4), prose("original", 100)
+    texts = [edited(unpublished, *chance.sample(range(5, 95, 6), 4)) for _ in range(45)]
+    expected = brute_force(texts, Likeness(threshold=0.73))
+    assert 8 < len(set(expected.values())) < 35
+    assert classes(frame(spark, enumerate(texts)), Likeness(threshold=0.73)) == expected
+
+
 def test_large_families_and_shared_boilerplate_cost_linear_verifications(spark, monkeypatch):
     base, boilerplate = prose("base", 300), prose("boilerplate", 100)
     family = [edited(base, number % 300, by=number) for number in range(600)] + [base] * 600
     twins = [f"{boilerplate} {prose(number // 2, 25)} end{number}" for number in range(600)]
-    verified, verify = [], near_duplicates._verified
+    work = {}
+
+    def count_input(name):
+        step = getattr(near_duplicates, name)
+
+        def counting(rows, *more):
+            work[name] = rows.count()
+            return step(rows, *more)
 
-    def counting(pairs, *more):
-        verified.append(pairs.count())
-        return verify(pairs, *more)
+        monkeypatch.setattr(near_duplicates, name, counting)
 
-    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    count_input("_verified")
+    count_input("_links_between_classes")
     found = classes(frame(spark, enumerate(family + twins)))
     assert found == {number: 0 if number < 1_200 else number - number % 2 for number in range(1_800)}
-    assert sum(verified) < 4 * 1_800
+    assert work["_verified"] < 4 * 1_800 and work["_links_between_classes"] == 0
 
 
 def test_odd_rows(spark):
