@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readnext.llm.blocks import settle
+from readnext.operators.skew import summary_by
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    return summary_by(edges, "node", F.min("root").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readnext.llm.blocks import BLOCK_BYTES, Keys, TextBlocks, settle
@@ -73,7 +73,7 @@ def duplicate_classes(
         F.col(id_column).cast("bigint").alias("id"), F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text")
     )
     digests = settle(rows.select("id", "digest", (F.octet_length("text") + 1).alias("bytes")))
-    members = settle(digests.join(digests.groupBy("digest").agg(F.min("id").alias("node")), "digest"))
+    members = settle(digests.join(summary_by(digests, "digest", F.min("id").alias("node")), "digest"))
     vectors = settle(_sampled_vectors(rows, members, likeness, block_bytes))
 
     threshold = likeness.threshold - _SLACK
@@ -164,7 +164,7 @@ def _sample_block(block: pa.Table, frequencies: np.ndarray, texts: int, likeness
 def _pivot_pairs(vectors: DataFrame) -> DataFrame:
     """Each text with the pivots of its buckets. The text with the least of its own is the likeliest partner of all."""
     entries = vectors.select("node", "private_share", F.explode("buckets").alias("bucket"))
-    pivots = entries.groupBy("bucket").agg(F.min(F.struct("private_share", "node"))["node"].alias("other"))
+    pivots = summary_by(entries, "bucket", F.min(F.struct("private_share", "node"))["node"].alias("other"))
     return entries.join(pivots, "bucket").where(F.col("node") != F.col("other")).select("node", "other").distinct()
 
 
@@ -172,11 +172,15 @@ def _in_mixed_buckets(vectors: DataFrame, roots: DataFrame) -> DataFrame:
     """The vectors, with their ``root`` so far, of the texts that share a bucket with another class."""
     labelled = vectors.select("node", "buckets").join(roots, "node", "left")
     entries = labelled.select("node", F.coalesce("root", "node").alias("root"), F.explode("buckets").alias("bucket"))
-    mixed = entries.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed")
+    mixed = summary_by(entries, "bucket", _is_mixed()).where("mixed")
     nodes = entries.join(mixed, "bucket", "left_semi").select("node", "root").distinct()
     return vectors.drop("private_share").join(nodes, "node")
 
 
+def _is_mixed() -> Column:
+    return (F.min("root") != F.max("root")).alias("mixed")
+
+
 def _may_match_another_class(vectors: DataFrame, threshold: float) -> DataFrame:
     """The vectors that share a rare enough shingle with a text of another class.
 
@@ -200,9 +204,7 @@ def _may_match_another_class(vectors: DataFrame, threshold: float) -> DataFrame:
             })
 
     entries = vectors.mapInArrow(prefixes, "element bigint, node bigint, root bigint, before double, rest double")
-    leads = entries.groupBy("element").agg(
-        F.min(F.struct("before", "root")).alias("lead"), (F.min("root") != F.max("root")).alias("mixed")
-    )
+    leads = summary_by(entries, "element", F.min(F.struct("before", "root")).alias("lead"), _is_mixed())
     at_best = F.col("rest") / (F.col("rest") + F.col("before") + F.col("lead.before"))
     hopeful = entries.join(leads.where("mixed"), "element").where(at_best >= threshold)
     return vectors.join(hopeful.select("node").distinct(), "node")
