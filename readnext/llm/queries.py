@@ -102,9 +102,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, and digests of their ids and of the text that they decode to."""
-    codec = byte_pair_codec(tokenizer_dir)
-    encoded = codec.encode(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "token_ids")
-    return codec.decode(encoded).select(
+    return byte_pair_codec(tokenizer_dir).round_trip(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
