@@ -28,7 +28,9 @@ from readnext.numeric.arrow import to_lists
 from readnext.operators.ranking import stack
 from readnext.operators.skew import hash_bucket, summary_by
 
+# The most elements, and the most texts, on one side of a tile.
 TILE_ELEMENTS = 200_000
+TILE_TEXTS = 128
 
 _VECTORS = "node bigint, private_share double, elements array<bigint>, weights array<double>, buckets array<bigint>"
 _LINKS = "node bigint, other bigint"
@@ -211,25 +213,26 @@ def _may_match_another_class(vectors: DataFrame, threshold: float) -> DataFrame:
 
 
 def _links_between_classes(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Links between roots. A bucket's largest class is compared with the others only, never with itself."""
-    entries = vectors.select("node", "root", F.size("elements").alias("size"), F.explode("buckets").alias("bucket"))
-    classes = entries.groupBy("bucket", "root").agg(F.sum("size").alias("size"))
-    grids = summary_by(
-        classes,
-        "bucket",
-        F.max(F.struct("size", "root"))["root"].alias("largest"),
-        F.ceil((F.sum("size") - F.max("size")) / TILE_ELEMENTS).alias("rows"),
-        F.ceil(F.sum("size") / TILE_ELEMENTS).alias("columns"),
-    )
-    members = entries.join(grids.where(F.col("rows") > 0), "bucket")
+    """Links between roots. A bucket's largest class is compared with the others only, never with itself.
+
+    Buckets with the same largest class are pooled, so that a family's vectors travel once rather than once per band.
+    """
+    size = F.greatest(F.size("elements") / TILE_ELEMENTS, F.lit(1 / TILE_TEXTS))
+    entries = vectors.select("node", "root", size.alias("size"), F.explode("buckets").alias("bucket"))
+    largest = F.max(F.struct("count", "root"))["root"].alias("pool")
+    pools = summary_by(entries.groupBy("bucket", "root").count(), "bucket", largest, _is_mixed()).where("mixed")
+    members = settle(entries.join(pools, "bucket").select("pool", "node", "root", "size").distinct())
+
+    is_outsider = F.col("root") != F.col("pool")
+    rows, columns = F.ceil(F.sum(F.when(is_outsider, F.col("size")))), F.ceil(F.sum("size"))
+    members = members.join(settle(members.groupBy("pool").agg(rows.alias("rows"), columns.alias("columns"))), "pool")
 
     def along(side: DataFrame, own: str, every: str) -> DataFrame:
         each = F.explode(F.sequence(F.lit(0), F.col(every) - 1))
-        return side.select("node", "bucket", hash_bucket(F.col(own), "node").alias(own), each.alias(every))
+        return side.select("node", "pool", hash_bucket(F.col(own), "node").alias(own), each.alias(every))
 
-    outsiders = members.where(F.col("root") != F.col("largest"))
-    placed = stack({True: along(outsiders, "rows", "columns"), False: along(members, "columns", "rows")}, "asks")
-    tiles = placed.join(vectors.drop("buckets"), "node").groupBy("bucket", "rows", "columns")
+    sides = {True: along(members.where(is_outsider), "rows", "columns"), False: along(members, "columns", "rows")}
+    tiles = stack(sides, "asks").join(vectors.drop("buckets"), "node").groupBy("pool", "rows", "columns")
     return tiles.applyInArrow(lambda tile: _joining_links(tile, threshold), _LINKS)
 
 
