@@ -68,6 +68,7 @@ class Experiment:
         self.factors = factors
         self.cluster_count = clusters
         self.word_vectors_dir = word_vectors_dir
+        self._needs_places = False
         self._locks: dict[str, threading.Lock] = {}
         self._results: dict[str, Any] = {}
 
@@ -89,8 +90,8 @@ class Experiment:
 
     @step
     def pairs(self) -> DataFrame:
-        """The summed strengths. If places were asked for first, they come from ``visits`` and the log is read once."""
-        return materialize(ratings.pair_strengths(self.visits if "visits" in self._locks else self.events))
+        """The summed strengths. If places are needed too, they come from ``visits`` and the log is read once."""
+        return materialize(ratings.pair_strengths(self.visits if self._needs_places else self.events))
 
     @step
     def ratings(self) -> DataFrame:
@@ -207,9 +208,8 @@ class Experiment:
             case "popular":
                 return popularity.popular_lists(*self.steps("users", "train", "popularity"), k)
             case "geo":
-                by_place = self.geo_popularity
-                locations, train, overall = self.steps("active_locations", "train", "popularity")
-                return popularity.geo_lists(locations, train, by_place, overall, k)
+                self._needs_places = True
+                return popularity.geo_lists(*self.steps("active_locations", "train", "geo_popularity", "popularity"), k)
             case "svd" | "nmf" | "clustered_svd":
                 return getattr(self, strategy).recommend(self.train, k)
             case "tfidf":
