@@ -8,22 +8,22 @@ distinct words of a slice of texts go into a trie, and one depth-first walk comp
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readnext.llm.blocks import BLOCK_BYTES
 from readnext.llm.text import map_slices, map_texts, offsets_of, ranges, run_sums, to_bytes
+from readnext.llm.word_splitter import WordSplitter, word_splitter
 from readnext.numeric.arrow import to_lists
 
-# The byte-level pre-tokenizer's split pattern, and the bytes that its vocabulary files write as themselves.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The bytes that byte-level vocabulary files write as themselves.
 _PRINTABLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
 _NONE = -1
@@ -112,6 +112,7 @@ class BytePairCodec:
     ids: np.ndarray
     spellings: pa.Array
     special_ids: dict[str, int]
+    splitter: WordSplitter
 
     @classmethod
     def from_file(cls, path: str) -> BytePairCodec:
@@ -135,7 +136,8 @@ class BytePairCodec:
         spellings = {vocabulary[token]: bytes(map(byte_of.get, token)) for token in vocabulary.keys() - special_ids}
         spellings |= {number: token.encode() for token, number in special_ids.items()}
         by_id = pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)], pa.binary())
-        return cls(merges, np.array([vocabulary[token] for token in tokens], np.int32), by_id, special_ids)
+        ids = np.array([vocabulary[token] for token in tokens], np.int32)
+        return cls(merges, ids, by_id, special_ids, word_splitter())
 
     def encode(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
         """Add ``token_ids``, the encoding of the whole text. The string of a special token becomes that token.
@@ -190,9 +192,9 @@ class BytePairCodec:
         """The words of a text, each special token being a word of its own."""
         present = sorted((token for token in self.special_ids if token in text), key=len, reverse=True)
         if not present:
-            return regex.findall(SPLIT_PATTERN, text)
-        parts = regex.split(f"({'|'.join(map(regex.escape, present))})", text)
-        return [word for part in parts for word in ([part] if part in present else regex.findall(SPLIT_PATTERN, part))]
+            return self.splitter.split(text)
+        parts = re.split(f"({'|'.join(map(re.escape, present))})", text)
+        return [word for part in parts for word in ([part] if part in present else self.splitter.split(part))]
 
 
 def _check_supported(settings: dict) -> None:

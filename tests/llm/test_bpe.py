@@ -12,8 +12,7 @@ from readnext.llm.bpe import BytePairCodec, WordTrie
 from tests.llm.corpora import ODD_TEXTS, frame, prose, tokenizer_file
 
 FRAGMENTS = [*"a aa the ing s 's 'LL ' 0 00 = - . é 字 😀 <|endoftext|> <|".split(), *" \n\x1c\x85\xa0", "  ", "\r\n"]
-ASSIGNED = st.characters(max_codepoint=0x7FF, exclude_categories=["Cn"])
-TEXTS = st.text(ASSIGNED) | st.lists(st.sampled_from(FRAGMENTS)).map("".join)
+TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +39,14 @@ def test_random_runs_of_vocabulary_tokens_encode_like_the_library(codec, library
     assert codec.encode_texts(pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_code_point_splits_as_in_the_library(codec, library, plane):
+    points = (point for point in range(plane << 16, (plane + 1) << 16) if not 0xD800 <= point < 0xE000)
+    text = "".join(f"a{char}1{char}." for char in map(chr, points))
+    expected = [stop for _, (_, stop) in library.pre_tokenizer.pre_tokenize_str(text)]
+    assert np.array_equal(np.cumsum([len(word) for word in codec.splitter.split(text)]), expected)
+
+
 def test_a_shared_prefix_is_one_path_of_nodes():
     trie = WordTrie.of(pa.array(["tea", "team", "ten", "to", "way"]))
     assert bytes(trie.labels) == b"teamnoway"
