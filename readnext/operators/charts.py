@@ -7,7 +7,7 @@ broadcast. The few users who have seen nearly a whole head are served from the w
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,19 +65,22 @@ def _fill_from_heads(lists: DataFrame, seen: DataFrame, charts: DataFrame, tiers
         .agg(*(F.collect_set(F.when(F.col("tier") == tier, F.col("row"))).alias(f"seen_{tier}") for tier in tiers))
     )
 
-    filled = lists.join(seen_rows, "user_id", "left").withColumns({"given": F.size("picks"), "unsure": F.lit(False)})
-    repeated_rows = F.size("head") - F.size(F.array_distinct("head.item_id"))
+    # Lists arrive nearly empty and grow here, so their size in bytes must not decide the number of tasks.
+    spread = lists.repartition(int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
+    filled = spread.join(seen_rows, "user_id", "left").withColumns({"given": F.size("picks"), "unsure": F.lit(False)})
+    repeated_rows = (F.size("head") - F.size(F.array_distinct("head.item_id"))).alias("repeated_rows")
+    is_open, offer, take_offer = _open_places(k) > 0, _offer_from_head(F.col("seen_rows"), k), _taking_offers(k)
+    unsure = F.col("unsure") | (F.array_size("head").eqNullSafe(HEAD_ROWS) & (F.size("offer") < _open_places(k)))
     for tier, column in tiers.items():
-        chart = heads.where(F.col("tier") == tier).select("place", "head", repeated_rows.alias("repeated_rows"))
+        chart = heads.where(F.col("tier") == tier).select("place", "head", repeated_rows)
         # Generating the place keeps this a hash join even where all users share one chart.
-        place = F.explode_outer(F.when(_open_places(k) > 0, F.array(_place(column))))
+        place = F.explode_outer(F.when(is_open, F.array(_place(column))))
         offered = (
-            filled.withColumn("place", place)
+            filled.withColumns({"place": place, "seen_rows": or_empty(F.col(f"seen_{tier}"))})
             .join(broadcast_if_small(chart, tier_bytes.get(tier, 0)), "place", "left")
-            .withColumn("offer", _offer_from_head(or_empty(F.col(f"seen_{tier}")), k))
+            .withColumn("offer", offer)
         )
-        ran_out = F.array_size("head").eqNullSafe(HEAD_ROWS) & (F.size("offer") < _open_places(k))
-        filled = _take_offer(offered.withColumn("unsure", F.col("unsure") | ran_out), k).select(*filled.columns)
+        filled = take_offer(offered.withColumn("unsure", unsure)).select(*filled.columns)
     return filled.select(*lists.columns, "given", "unsure")
 
 
@@ -99,7 +102,7 @@ def _fill_from_whole_charts(lists: DataFrame, seen: DataFrame, charts: DataFrame
     needed = charts.join(lists.select(_own_charts(tiers)), _CHART, "left_semi")
     numbered = number_rows(needed, [F.desc("score"), "item_id"], "row", within=_CHART)
     paged = materialize(numbered.withColumn("page", whole_quotient(F.col("row"), HEAD_ROWS)))
-    last_page = whole_quotient(F.zeroifnull("count") + k, HEAD_ROWS)
+    last_page, take_offer = whole_quotient(F.zeroifnull("count") + k, HEAD_ROWS), _taking_offers(k)
 
     for tier, column in tiers.items():
         chart = paged.where(F.col("tier") == tier)
@@ -115,13 +118,15 @@ def _fill_from_whole_charts(lists: DataFrame, seen: DataFrame, charts: DataFrame
             .join(blocked, [*key, "item_id"], "left_anti")
         )
         offers = top_k(free, key, ["row"], k).groupBy(*key).agg(in_rank_order(*_PICK).alias("offer"))
-        lists = materialize(_take_offer(lists.join(offers, key, "left"), k).select(*lists.columns))
+        lists = materialize(take_offer(lists.join(offers, key, "left")).select(*lists.columns))
     return lists
 
 
-def _take_offer(lists: DataFrame, k: int) -> DataFrame:
-    taken = lists.withColumn("offer", F.slice(or_empty(F.col("offer")), 1, _open_places(k)))
-    return taken.withColumn("picks", F.concat("picks", first_per_item(F.col("offer"), k)))
+def _taking_offers(k: int) -> Callable[[DataFrame], DataFrame]:
+    """The step that appends to each list's ``picks`` as much of its ``offer`` as fits."""
+    fitting = F.slice(or_empty(F.col("offer")), 1, _open_places(k))
+    picks = F.concat("picks", first_per_item(F.col("offer"), k))
+    return lambda lists: lists.withColumn("offer", fitting).withColumn("picks", picks)
 
 
 def _open_places(k: int) -> Column:

@@ -13,8 +13,12 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-# Left alone, Spark splits the hot partition of a join only if that costs no further shuffle.
-SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+SQL_DEFAULTS = {
+    # Left alone, Spark splits the hot partition of a join only if that costs no further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of shuffled ids, Spark's own floor, is seconds of work. The floor matters only while cores are idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
 
 APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
