@@ -21,7 +21,8 @@ class Tile:
     """A block of queries, a block of candidates, and the pairs of them that need special treatment.
 
     They arrive as one table of vectors with ``width`` slots: a query has ``(query, vector)``, a candidate
-    ``(match, vector)``, and a pair has ``(query, match)`` and, for ``standings``, the vector of its match.
+    ``(match, vector)``, and a pair has ``(query, match)``, with its match's ``vector`` for ``pair_scores`` and its
+    ``score`` for ``standings``.
     """
 
     def __init__(self, table: pa.Table, width: int, cosine: bool = True, larger_id_first: bool = False) -> None:
@@ -43,7 +44,7 @@ class Tile:
         barred_rows = np.searchsorted(self._query_ids, self._pairs["query"].filter(places.is_valid()).to_numpy())
         barred_columns = places.drop_null().to_numpy()
 
-        for step, _, scores in self._score_steps():
+        for step, scores in self._score_steps():
             barred = slice(*np.searchsorted(barred_rows, [step.start, step.stop]))
             scores[barred_rows[barred] - step.start, barred_columns[barred]] = -np.inf
             bars = np.maximum(_reached_by_at_least(k, scores) - 2 / SCORE_SCALE, above)
@@ -52,15 +53,24 @@ class Tile:
             kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
             yield self._query_ids[step][rows[kept]], self._match_ids[columns[kept]], scores[rows[kept], columns[kept]]
 
-    def standings(self) -> Iterator[tuple[np.ndarray, ...]]:
-        """For the pairs: query ids, match ids, scores, and how many of this tile's candidates come first."""
+    def pair_scores(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Query ids, match ids and scores of the pairs. This needs no candidates."""
         pairs, vectors = self._vectors(self._pairs)
         pair_rows, pair_matches = np.searchsorted(self._query_ids, pairs["query"].to_numpy()), pairs["match"].to_numpy()
 
-        for step, queries, scores in self._score_steps():
+        for step in steps(len(self._query_ids), _STEP_SCORES // max(1, self._width)):
+            own = slice(*np.searchsorted(pair_rows, [step.start, step.stop]))
+            scores = _paired_products(vectors[own], dense(self._queries[step]), pair_rows[own] - step.start)
+            yield self._query_ids[pair_rows[own]], pair_matches[own], scores
+
+    def standings(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """For the pairs: query ids, match ids, scores, and how many of this tile's candidates come first."""
+        pair_queries, pair_matches, pair_scores = (self._pairs[name].to_numpy() for name in ("query", "match", "score"))
+        pair_rows = np.searchsorted(self._query_ids, pair_queries)
+
+        for step, scores in self._score_steps():
             own = slice(*np.searchsorted(pair_rows, [step.start, step.stop]))
-            rows, matches = pair_rows[own] - step.start, pair_matches[own]
-            own_scores = _paired_products(vectors[own], queries, rows)
+            rows, matches, own_scores = pair_rows[own] - step.start, pair_matches[own], pair_scores[own]
             rounded, to_beat = np.rint(scores * SCORE_SCALE), np.rint(own_scores * SCORE_SCALE)
             smaller_end, larger_start = (np.searchsorted(self._match_ids, matches, side) for side in ("left", "right"))
             ahead = [
@@ -76,16 +86,16 @@ class Tile:
         nonzero = np.flatnonzero(squared_norms(rows))
         return ids.take(nonzero), unit_rows(rows if len(nonzero) == len(ids) else rows[nonzero])
 
-    def _score_steps(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """A few queries at a time: their places, their dense vectors, and their scores for all candidates."""
+    def _score_steps(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """A few queries at a time: their places and their scores for all candidates."""
         if len(self._match_ids):
             size = max(_MIN_STEP_QUERIES, _STEP_SCORES // max(self._candidates.shape))
             for step in steps(len(self._query_ids), size):
                 queries = dense(self._queries[step])
                 if isinstance(self._candidates, np.ndarray):
-                    yield step, queries, queries @ self._candidates.T
+                    yield step, queries @ self._candidates.T
                 else:
-                    yield step, queries, np.ascontiguousarray((self._candidates @ queries.T).T)
+                    yield step, np.ascontiguousarray((self._candidates @ queries.T).T)
 
 
 def _reached_by_at_least(k: int, scores: np.ndarray) -> np.ndarray:

@@ -102,24 +102,33 @@ def largest_products(queries: DataFrame, candidates: DataFrame, k: int, excluded
 def cosine_ranks(queries: DataFrame, candidates: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each pair, its cosine ``score`` and its ``rank`` among all candidates in the order of ``nearest``.
 
-    Both are null if either vector is missing or zero. A tile only counts its candidates that come first.
+    Both are null if either vector is missing or zero. A pair is scored once. Only that number then visits the blocks of
+    candidates, each of which counts those that come first.
     """
     query_key, match_key = key = [queries.columns[0], candidates.columns[0]]
     extents = measure(queries, candidates)
     grid, width = Grid.covering(queries.sparkSession, *extents), max(extent.width for extent in extents)
-    heavy = HeavyKeys.of(pairs, query_key)
-    placed = [
-        grid.place_queries(heavy.flag(queries), query_key, in_every_row=F.col("is_heavy")),
-        grid.place_candidates(candidates, match_key),
-        grid.place_along_rows(heavy.flag(pairs).join(candidates, match_key), *key, in_every_row=F.col("is_heavy")),
-    ]
+    heavy, is_heavy = HeavyKeys.of(pairs, query_key), F.col("is_heavy")
+    schema = f"{query_key} bigint, {match_key} bigint, score double"
+
+    def with_queries(tiles: Grid, rows: DataFrame, carried: str) -> list[DataFrame]:
+        return [
+            tiles.place_queries(heavy.flag(queries), query_key, in_every_row=is_heavy),
+            tiles.place_along_rows(heavy.flag(rows), *key, carried, in_every_row=is_heavy),
+        ]
+
+    def score(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        for columns in Tile(table, width).pair_scores():
+            yield pa.record_batch(list(columns), [*key, "score"])
 
     def count_ahead(table: pa.Table) -> Iterator[pa.RecordBatch]:
         for columns in Tile(table, width).standings():
             yield pa.record_batch(list(columns), [*key, "score", "ahead"])
 
-    schema = f"{query_key} bigint, {match_key} bigint, score double, ahead bigint"
-    counts = map_tiles(placed, grid.rows * grid.columns, count_ahead, schema)
+    strip = Grid(max(grid.rows, extents[1].part(pairs.count()).blocks), 1)
+    scored = map_tiles(with_queries(strip, pairs.join(candidates, match_key), "vector"), strip.rows, score, schema)
+    placed = [*with_queries(grid, scored, "score"), grid.place_candidates(candidates, match_key)]
+    counts = map_tiles(placed, grid.rows * grid.columns, count_ahead, f"{schema}, ahead bigint")
     ranks = [F.max("score").alias("score"), (F.sum("ahead") + 1).alias("rank")]
     return union_all([counts, pairs.select(*key)]).groupBy(*key).agg(*ranks)
 

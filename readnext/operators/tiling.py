@@ -102,12 +102,14 @@ class Grid(NamedTuple):
         row, column = hash_bucket(self.rows, query_key), hash_bucket(self.columns, match_key)
         return pairs.select(self._tile(row, column), F.col(query_key).alias("query"), F.col(match_key).alias("match"))
 
-    def place_along_rows(self, pairs: DataFrame, query_key: str, match_key: str, in_every_row: Column) -> DataFrame:
-        """Each pair and its ``vector`` in a whole row of tiles: its query's, or any if that is ``in_every_row``."""
+    def place_along_rows(
+        self, pairs: DataFrame, query_key: str, match_key: str, carried: str, in_every_row: Column
+    ) -> DataFrame:
+        """Each pair and its ``carried`` column in a row of tiles: its query's, or any if that is ``in_every_row``."""
         spread = F.when(in_every_row, hash_bucket(self.rows, query_key, match_key))
         row = F.array(spread.otherwise(hash_bucket(self.rows, query_key)))
         ids = F.col(query_key).alias("query"), F.col(match_key).alias("match")
-        return self._place(pairs, row, _range(self.columns), *ids, "vector")
+        return self._place(pairs, row, _range(self.columns), *ids, carried)
 
     def _place(self, frame: DataFrame, rows: Column, columns: Column, *kept: Column | str) -> DataFrame:
         copies = frame.withColumn("row", F.explode_outer(rows)).withColumn("column", F.explode_outer(columns))
