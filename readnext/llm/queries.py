@@ -1,4 +1,4 @@
-"""Reports that apply one operator each to a whole corpus folder. Each takes a session and the folder."""
+"""Reports that apply one operator each to a whole corpus, most of them given a session and the corpus folder."""
 
 from __future__ import annotations
 
@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from readnext.llm.bpe import BytePairCodec
 from readnext.llm.decontamination import find_leaks
+from readnext.llm.embedding_duplicates import embedding_components
 from readnext.llm.inner_products import top_inner_products
 from readnext.llm.language_id import fit_language_code
 from readnext.llm.likelihood import SubwordModel
+from readnext.llm.manifest import build_manifest
 from readnext.llm.near_duplicates import duplicate_classes
 from readnext.llm.pii.candidates import STRICT_PATTERNS
 from readnext.llm.pii.detector import fit_detector
 from readnext.llm.pii.examples import made_up_examples
+from readnext.llm.prefix_trie import build_prefix_trie
 from readnext.llm.quality import QualityModel, fit_quality_model
 from readnext.llm.repeats import remove_repeats
 from readnext.llm.tables import read_corpus_table
@@ -110,6 +113,23 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding with the number of others at a cosine of at least 0.95, and the smallest id that these lead to."""
+    return embedding_components(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def manifest_report(documents: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's digests in the manifest of all, a digest of its proof, and whether its row in ``copy`` passes."""
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    audited = build_manifest(documents).audit(copy).withColumn("proof", F.sha2(siblings, 256))
+    return audited.withColumnRenamed("proof", "proof_sha256")
+
+
+def prefix_report(numbered: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the prefix trie of numbered turns, with a digest of the conversations that end there."""
+    return build_prefix_trie(numbered, conversations).with_end_digests().drop("words")
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """The corpus's quality model. Its metadata is the order of magnitude of a document's declared length."""
     return fit_quality_model(docs, labels, metadata=[F.floor(F.log2("n_chars"))])
