@@ -1,9 +1,11 @@
 """Benchmark items inside documents, found by SimHash over item-sized windows.
 
-Every window of a document that is as long as some item is a possible leak. Its SimHash is looked up in a multi-index
-of the items of that length, and each item within the Hamming radius is verified by the exact weighted Jaccard
-similarity of the shingles. Windows with too few shingles from the benchmark to pass that check are not fingerprinted.
-The corpus is only scanned, never shuffled.
+Windows of each item's size slide over the whole text. Every window's SimHash is looked up in a multi-index of the items
+of that size, and each item within the Hamming radius is verified by the exact weighted Jaccard similarity of the
+shingles. The corpus is only scanned, never shuffled.
+
+A window starts and ends on a grid whose stride is at most an eighth of its size, and an item is filed once for each
+way in which that grid can fall on it. A word thus costs under 24 fingerprints, however many sizes a benchmark has.
 """
 
 from __future__ import annotations
@@ -11,6 +13,9 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,22 +23,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readnext.llm.blocks import settle
-from readnext.llm.simhash import HammingIndex, bit_votes, fingerprints
-from readnext.llm.text import Words, map_texts, ranges, window_hashes, window_starts
-from readnext.llm.weighted_minhash import weighted_jaccard
+from readnext.llm.blocks import Keys, settle
+from readnext.llm.simhash import HammingIndex, Votes, neighbourhoods
+from readnext.llm.text import Words, even_slices, map_texts, offsets_of, ranges, window_hashes, window_starts
 from readnext.numeric.arrow import to_lists
 from readnext.numeric.sparse import steps
 from readnext.operators.skew import hash_bucket
 
-INDEX_BYTES = 16 << 20
+INDEX_BYTES = 64 << 20
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+_OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]+"
+# Scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _LEAKS = "array<struct<item_id: bigint, similarity: double, first_word: bigint, words: bigint>>"
 _LEAK = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64(), "words": pa.int64()})
 # The weight of a shingle that at most one item has. Weights are integers, so that equal runs get equal fingerprints.
 _FULL_WEIGHT = 64
-_WINDOWS_AT_ONCE = 1 << 10
+_LEAST_STRIDES = 8
+_VOTES_AT_ONCE = 1 << 12
+_SHINGLES_AT_ONCE = 1 << 16
 _SLACK = 1e-9
 
 
@@ -42,14 +51,17 @@ class LeakRule:
     """When a window is a copy of an item.
 
     A shingle that ``n`` items share weighs ``1 / (1 + ln n)`` of one that only one has, so a benchmark's stock phrases
-    count for less. An unchanged copy is always found. At the default threshold fingerprints differ in 10 of 64 bits on
-    average, and the default radius then admits 99 of 100 windows.
+    count for less. With the defaults, one changed word leaves an item of 15 words or more at the threshold.
+
+    All fingerprints within ``radius`` bits are verified, so an unchanged copy is always found. So are those within a
+    further ``margin`` that the Hamming blocks bring up, which makes it over 9 of 10 copies at the threshold itself.
     """
 
-    threshold: float = 0.8
-    shingle_words: int = 5
-    radius: int = 17
-    hamming_blocks: int = 6
+    threshold: float = 0.75
+    shingle_words: int = 2
+    radius: int = 12
+    margin: int = 5
+    hamming_blocks: int = 4
 
 
 def find_leaks(
@@ -60,12 +72,14 @@ def find_leaks(
     text_column: str = "text",
     index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
-    """Add ``leaks``: for each item of ``benchmark`` (``item_id``, ``text``) in the document, its best window.
+    """Add, or replace, ``leaks``: for each item of ``benchmark`` (``item_id``, ``text``) in a text, its best window.
 
     A leak has the ``item_id``, the ``similarity``, the window's ``first_word`` from 0 and its number of ``words``.
-    Leaks are ordered by item, and the earlier of two equally good windows counts. Words are compared in lower case and
-    split at all ASCII but letters and digits. Null texts, and texts or items shorter than a shingle, match nothing.
-    Repeated documents get the same leaks, a repeated item counts once, and an item without an id is still found.
+    Leaks are ordered by item, and the earlier of two equally good windows counts. Words are runs of letters, marks and
+    digits in lower case; in scripts without spaces each character is one. An item shorter than a shingle is a single
+    shingle, and a text shorter than an item a single window. Texts of any length are searched whole. Texts and items
+    that are null or have no word match nothing. Repeated documents get the same leaks, a repeated item counts once,
+    and an item without an id is still found. An empty benchmark leaks nowhere, and no documents give no rows.
     """
 
     def add(rows: DataFrame, found: Column) -> DataFrame:
@@ -94,17 +108,23 @@ def _per_index(
     text_column: str,
     index_bytes: int,
 ) -> DataFrame:
-    """Deal the measured benchmark into indexes of about ``index_bytes`` of text, and scan the documents for each."""
+    """Deal the measured benchmark into indexes of about ``index_bytes``, and scan the documents for each."""
     texts = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     items = texts.where(F.col("text").isNotNull()).distinct()
-    parts = max(1, math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) / index_bytes))
+    filed_bytes = 8 * sum(len(flips) for *_, flips in neighbourhoods(rule.radius, rule.hamming_blocks))
+    words = map_texts(lambda some: pa.array(_words(some).counts), "bigint", "text")
+    filings = items.select(words.alias("words")).agg(F.sum(F.ceil(F.col("words") / _LEAST_STRIDES))).first()[0] or 0
+    parts = max(1, math.ceil(filings * filed_bytes / index_bytes))
     items = items.withColumn("part", hash_bucket(parts, "item_id", "text"))
     stock_phrases = settle(_stock_phrases(items, rule.shingle_words))
     for part in range(parts):
-        own_phrases = stock_phrases.where(F.array_contains("parts", part)).drop("parts")
-        index = _ItemIndex(items.where(F.col("part") == part).toArrow(), own_phrases.toArrow(), rule)
+        own_items = items.where(F.col("part") == part).toArrow()
+        own_phrases = stock_phrases.where(F.array_contains("parts", part)).drop("parts").toArrow()
+        sizes = np.minimum(_words(own_items["text"]).counts, rule.shingle_words)
+        in_use = np.unique(sizes[sizes > 0]).tolist()
+        indexes = [_ItemIndex(own_items.filter(sizes == size), own_phrases, size, rule) for size in in_use]
         # The checkpoint lets the executors drop one index before they load the next.
-        docs = use(settle(docs) if part else docs, map_texts(index.leaks, _LEAKS, text_column))
+        docs = use(settle(docs) if part else docs, map_texts(partial(_leaks, indexes), _LEAKS, text_column))
     return docs
 
 
@@ -112,7 +132,7 @@ def _stock_phrases(items: DataFrame, size: int) -> DataFrame:
     """Each ``shingle`` that several items have, the number of these ``holders``, and their ``parts``."""
 
     def listed(texts: pa.Array) -> pa.Array:
-        shingles, offsets = _shingles(texts, size)
+        shingles, offsets = _shingles(_words(texts), size)
         return to_lists(offsets, shingles.view(np.int64))
 
     held = items.withColumn("shingle", F.explode(F.array_distinct(map_texts(listed, "array<bigint>", "text"))))
@@ -120,94 +140,161 @@ def _stock_phrases(items: DataFrame, size: int) -> DataFrame:
     return counted.where(F.col("holders") > 1)
 
 
+def _leaks(indexes: list[_ItemIndex], texts: pa.Array) -> pa.Array:
+    words, leaks = _words(texts), [[] for _ in range(len(texts))]
+    for index in indexes:
+        for text, leak in index.best_windows(words):
+            leaks[text].append(leak)
+    return pa.array(leaks, pa.list_(_LEAK))
+
+
+class _Bags(NamedTuple):
+    """The weighted shingles of several texts."""
+
+    shingles: np.ndarray
+    offsets: np.ndarray
+    weights: np.ndarray
+
+    def votes(self, places: slice | np.ndarray, longest_run: int) -> Votes:
+        return Votes.of(self.shingles[places], self.weights[places], longest_run)
+
+    def fingerprints(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The SimHash of some non-empty runs."""
+        found = np.empty(len(starts), np.uint64)
+        for part in even_slices(offsets_of(sizes), _VOTES_AT_ONCE):
+            votes = self.votes(ranges(starts[part], sizes[part]), int(sizes[part].max()))
+            found[part] = votes.at(offsets_of(sizes[part])).fingerprints(1)
+        return found
+
+    def rows(self, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles and weights of some runs, padded with weightless ones."""
+        steps_in = np.arange(sizes.max())
+        places, is_inside = starts[:, None] + steps_in, steps_in < sizes[:, None]
+        return self.shingles.take(places, mode="clip"), self.weights.take(places, mode="clip") * is_inside.astype(int)
+
+
+class _Shelf(NamedTuple):
+    """Fingerprints of ``size`` shingles of some ``items``, taken after the ``skipped`` ones that precede the grid."""
+
+    stride: int
+    size: int
+    items: np.ndarray
+    skipped: np.ndarray
+    index: HammingIndex
+
+
 class _ItemIndex:
-    """The shingles of benchmark items, their weights, and a Hamming index of the items of each length."""
-
-    def __init__(self, items: pa.Table, stock_phrases: pa.Table, rule: LeakRule) -> None:
-        self.rule, self.ids = rule, items["item_id"].to_pylist()
-        self.shingles, self.offsets = _shingles(items["text"], rule.shingle_words)
-        self.known = np.unique(self.shingles)
-        holders, phrases = np.ones(len(self.known)), stock_phrases["shingle"].to_numpy().view(np.uint64)
-        holders[np.searchsorted(self.known, phrases)] = stock_phrases["holders"]
-        self.known_weights = np.rint(_FULL_WEIGHT / (1 + np.log(holders))).astype(np.int32)
-        self.groups = []
-        lengths = np.diff(self.offsets)
-        for length in np.unique(lengths[lengths > 0]).tolist():
-            members = np.flatnonzero(lengths == length)
-            starts = self.offsets[members]
-            parts = (starts[part] for part in steps(len(members), _WINDOWS_AT_ONCE))
-            stored = np.concatenate([self._fingerprints(self.shingles, part, part + length) for part in parts])
-            vocabulary = np.unique(self.shingles[ranges(starts, lengths[members])])
-            self.groups.append((length, members, vocabulary, HammingIndex.of(stored, rule.radius, rule.hamming_blocks)))
-
-    def leaks(self, texts: pa.Array) -> pa.Array:
-        """The best window of each item in each text."""
-        shingles, offsets = _shingles(texts, self.rule.shingle_words)
-        best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for bound, text, item, start, stop in self._candidates(shingles, offsets):
-            to_beat = best.get((text, item), (self.rule.threshold - _SLACK,))
-            if (bound, -start, stop) > to_beat:
-                own = self.shingles[self.offsets[item] : self.offsets[item + 1]]
-                similarity = weighted_jaccard(*self._weighted_set(shingles[start:stop]), *self._weighted_set(own))
-                if (similarity, -start, stop) > to_beat:
-                    best[text, item] = similarity, -start, stop
-        leaks = [[] for _ in range(len(texts))]
-        for (text, item), (similarity, negated_start, stop) in best.items():
-            words = stop + negated_start + self.rule.shingle_words - 1
-            leaks[text].append((self.ids[item], similarity, -negated_start - offsets[text], words))
-        return pa.array(leaks, pa.list_(_LEAK))
-
-    def _candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[float, int, int, int, int]]:
-        """A bound on the similarity, the text, the item and the window, for all fingerprints within the radius."""
-        marked = np.flatnonzero(_among(shingles, self.known))
-        for length, members, vocabulary, index in self.groups:
-            hits = marked[_among(shingles[marked], vocabulary)]
-            least_hits = max(1, math.ceil(self.rule.threshold * length - _SLACK))
-            texts, starts, stops = _dense_windows(hits, offsets, length, least_hits)
-            bounds = (np.searchsorted(hits, stops) - np.searchsorted(hits, starts)) / (stops - starts)
-            for part in steps(len(starts), _WINDOWS_AT_ONCE):
-                windows, near = index.search(self._fingerprints(shingles, starts[part], stops[part]))
-                order = np.argsort(-bounds[part][windows], kind="stable")
-                windows, items = windows[order] + part.start, members[near[order]]
-                columns = bounds[windows], texts[windows], items, starts[windows], stops[windows]
-                yield from zip(*(column.tolist() for column in columns))
-
-    def _fingerprints(self, shingles: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """The SimHash of ordered windows. Only the shingles under some window vote."""
-        covered = ranges(starts, np.minimum(stops, np.append(starts[1:], stops[-1])) - starts)
-        votes, firsts = bit_votes(shingles[covered], self._weights(shingles[covered])), np.searchsorted(covered, starts)
-        return fingerprints(votes, firsts, firsts + stops - starts)
-
-    def _weights(self, shingles: np.ndarray) -> np.ndarray:
-        places = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return np.where(self.known[places] == shingles, self.known_weights[places], _FULL_WEIGHT)
-
-    def _weighted_set(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distinct, counts = np.unique(shingles, return_counts=True)
-        return distinct, counts * self._weights(distinct)
-
-
-def _shingles(texts: pa.Array | pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of(pc.utf8_lower(texts), _SEPARATORS)
+    """Items with shingles of ``size`` words, the weights of these, and a shelf for each size of window."""
+
+    def __init__(self, items: pa.Table, stock_phrases: pa.Table, size: int, rule: LeakRule) -> None:
+        self.size, self.rule, self.ids = size, rule, items["item_id"].to_pylist()
+        self.phrases = stock_phrases["shingle"].combine_chunks()
+        holders = np.append(stock_phrases["holders"], 1)
+        self.phrase_weights = np.rint(_FULL_WEIGHT / (1 + np.log(holders))).astype(np.uint8)
+        self.items = self._bags(_words(items["text"]))
+        self.lengths = np.diff(self.items.offsets)
+
+        strides = 1 << np.log2(np.maximum(self.lengths // _LEAST_STRIDES, 1)).astype(int)
+        filed, skipped = np.repeat(np.arange(len(strides)), strides), ranges(0, strides)
+        sizes = (self.lengths[filed] - skipped) // strides[filed] * strides[filed]
+        stored, self.shelves = self.items.fingerprints(self.items.offsets[filed] + skipped, sizes), []
+        for stride, length in sorted(set(zip(strides[filed].tolist(), sizes.tolist()))):
+            own = (strides[filed] == stride) & (sizes == length)
+            index = HammingIndex.of(stored[own], rule.radius, rule.hamming_blocks)
+            self.shelves.append(_Shelf(stride, length, filed[own], skipped[own], index))
+
+    def best_windows(self, words: Words) -> Iterator[tuple[int, tuple[int, float, int, int]]]:
+        """The place of a text and a leak, for the best window of each item in each text.
+
+        A candidate may be some words off. If it is half as similar as a leak, the windows around it are verified too.
+        """
+        bags, threshold = self._bags(words), self.rule.threshold - _SLACK
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        for candidates in self._candidates(bags):
+            (texts, items, starts), _ = self._verified(bags, candidates, threshold / 2)
+            reach = np.ceil(self.lengths[items] * (1 - threshold)).astype(int)
+            for part in even_slices(offsets_of(reach), _SHINGLES_AT_ONCE):
+                counts = 2 * reach[part] + 1
+                around = texts[part].repeat(counts), items[part].repeat(counts), ranges((starts - reach)[part], counts)
+                found, similarities = self._verified(bags, np.stack(around), threshold)
+                for (text, item, start), similarity in zip(found.T.tolist(), similarities.tolist()):
+                    best[text, item] = max(best.get((text, item), ()), (similarity, -start))
+        for (text, item), (similarity, negated_start) in best.items():
+            size = min(self.lengths[item], bags.offsets[text + 1] - bags.offsets[text])
+            yield text, (self.ids[item], similarity, -negated_start, size + self.size - 1)
+
+    def _candidates(self, bags: _Bags) -> Iterator[np.ndarray]:
+        """Columns of a text, an item whose fingerprint is near a window's, and the shingle at which it would start."""
+        counts = np.diff(bags.offsets)
+        short = np.flatnonzero((counts > 0) & (counts < self.lengths.max()))
+        whole = bags.fingerprints(bags.offsets[short], counts[short])
+        too_short = [(shelf, counts[short] < shelf.size) for shelf in self.shelves]
+        yield self._near(bags, [(shelf, bags.offsets[short[own]], whole[own]) for shelf, own in too_short])
+
+        steps_in, room = np.append(ranges(0, counts), 0), np.repeat(counts, counts) - ranges(0, counts)
+        for lot in steps(len(room), _SHINGLES_AT_ONCE):
+            firsts = range(lot.start, lot.stop, _VOTES_AT_ONCE)
+            by_shelf = zip(self.shelves, *(self._windows(bags, steps_in, room, first) for first in firsts))
+            yield self._near(bags, [(shelf, *map(np.concatenate, zip(*parts))) for shelf, *parts in by_shelf])
+
+    def _windows(self, bags: _Bags, steps_in: np.ndarray, room: np.ndarray, first: int) -> list[tuple[np.ndarray, ...]]:
+        """For each shelf, the starts and fingerprints of its windows that begin among the next few shingles."""
+        longest, found = int(self.lengths.max()), []
+        votes = bags.votes(slice(first, first + _VOTES_AT_ONCE + longest), longest)
+        for stride, shelves in groupby(self.shelves, lambda shelf: shelf.stride):
+            grid = np.flatnonzero(steps_in[first : first + len(votes.totals)] & stride - 1 == 0)
+            on_grid, starts = votes.at(grid), first + grid[grid < min(_VOTES_AT_ONCE, len(room) - first)]
+            ahead = room[starts]
+            for shelf in shelves:
+                fitting = np.flatnonzero(ahead >= shelf.size)
+                found.append((starts.take(fitting), on_grid.fingerprints(shelf.size // stride).take(fitting)))
+        return found
+
+    def _near(self, bags: _Bags, windows: list[tuple[_Shelf, np.ndarray, np.ndarray]]) -> np.ndarray:
+        found = []
+        for shelf, starts, fingerprints in windows:
+            asked, near = shelf.index.search(fingerprints, self.rule.margin)
+            texts = np.searchsorted(bags.offsets, starts[asked], "right") - 1
+            found.append([texts, shelf.items[near], starts[asked] - bags.offsets[texts] - shelf.skipped[near]])
+        return np.hstack(found)
+
+    def _verified(self, bags: _Bags, candidates: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct candidates, moved to lie inside their texts, that are at least so similar, and how similar."""
+        texts, items, starts = candidates
+        counts = np.diff(bags.offsets)
+        inside = np.minimum(starts, counts[texts] - self.lengths[items]).clip(0)
+        texts, items, starts = distinct = Keys.group(texts, items, inside).distinct
+        lengths, similarities = self.lengths[items], np.empty(len(items))
+        for part in steps(len(items), _SHINGLES_AT_ONCE // lengths.max(initial=1)):
+            window = bags.rows(bags.offsets[texts[part]] + starts[part], np.minimum(counts[texts[part]], lengths[part]))
+            item = self.items.rows(self.items.offsets[items[part]], lengths[part])
+            similarities[part] = _weighted_jaccard(*window, *item)
+        return distinct[:, similarities >= least], similarities[similarities >= least]
+
+    def _bags(self, words: Words) -> _Bags:
+        shingles, offsets = _shingles(words, self.size)
+        phrases = pc.index_in(shingles.view(np.int64), self.phrases).fill_null(-1).to_numpy()
+        return _Bags(shingles, offsets, self.phrase_weights[phrases])
+
+
+def _words(texts: pa.Array | pa.ChunkedArray) -> Words:
+    spaced = pc.replace_substring_regex(pc.replace_substring_regex(texts, _OTHER_SEPARATORS, " "), _UNSPACED, r" \0 ")
+    return Words.of(pc.utf8_lower(spaced), _SEPARATORS)
+
+
+def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     starts, offsets = window_starts(words.offsets, size)
     return window_hashes(words.hashes(), starts, size), offsets
 
 
-def _among(hashes: np.ndarray, sorted_hashes: np.ndarray) -> np.ndarray:
-    """Whether each hash is one of the sorted ones."""
-    if len(sorted_hashes) == 0:
-        return np.zeros(len(hashes), bool)
-    return sorted_hashes.take(np.searchsorted(sorted_hashes, hashes), mode="clip") == hashes
-
-
-def _dense_windows(hits: np.ndarray, offsets: np.ndarray, length: int, least: int) -> tuple[np.ndarray, ...]:
-    """The text, start and stop of each run of ``length`` shingles, or whole shorter text, with ``least`` hits."""
-    runs = max(len(hits) - least + 1, 0)
-    firsts, lasts, previous = hits[:runs], hits[least - 1 :], np.append(-1, hits)[:runs]
-    texts = np.searchsorted(offsets, firsts, "right") - 1
-    begins, ends = offsets[texts], offsets[texts + 1]
-    earliest = np.maximum.reduce([begins, previous + 1, lasts - length + 1])
-    latest = np.minimum(firsts, np.maximum(ends - length, begins))
-    counts = np.maximum(latest - earliest + 1, 0) * (lasts < ends)
-    starts = ranges(earliest, counts)
-    return np.repeat(texts, counts), starts, np.minimum(starts + length, np.repeat(ends, counts))
+def _weighted_jaccard(shingles: np.ndarray, weights: np.ndarray, others: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """Row by row, the weight that two bags of shingles share over the weight of their union."""
+    both, signed = np.hstack([shingles, others]), np.hstack([weights, -theirs])
+    order = np.argsort(both, axis=1)
+    both, signed = np.take_along_axis(both, order, axis=1), np.take_along_axis(signed, order, axis=1)
+    is_first = np.ones(both.shape, bool)
+    is_first[:, 1:] = both[:, 1:] != both[:, :-1]
+    firsts = np.flatnonzero(is_first)
+    unshared = np.bincount(firsts // both.shape[1], np.abs(np.add.reduceat(signed.ravel(), firsts)))
+    total = np.abs(signed).sum(axis=1)
+    return (total - unshared) / (total + unshared)

@@ -3,63 +3,110 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations, pairwise
 
 import numpy as np
 
-from readnext.llm.text import ranges
+from readnext.llm.text import offsets_of, ranges
 
 BITS = 64
+MOST_BLOCK_BITS = 16
 
 
-def bit_votes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Running totals of the shingles' integer weights for and against each bit; row ``i`` covers the first ``i``.
+@dataclass(frozen=True)
+class Votes:
+    """Running totals of the shingles' integer weights: in all, and for each bit that is set in their hashes.
 
-    The totals may wrap around, which leaves the difference between two rows right.
+    Row ``i`` covers the first ``i`` shingles. Several counters of type ``lane`` share a 64-bit word. They may overflow
+    into each other, which leaves the difference between two rows right.
     """
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).view(np.int8)
-    votes = np.zeros((len(hashes) + 1, BITS), np.int32)
-    np.cumsum((2 * bits - 1) * weights[:, None].astype(np.int32), axis=0, out=votes[1:])
-    return votes
 
+    totals: np.ndarray
+    by_bit: np.ndarray
+    lane: np.dtype
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, weights: np.ndarray, longest_run: int) -> Votes:
+        """The votes for runs of up to ``longest_run`` shingles."""
+        lane = np.min_scalar_type(longest_run * int(weights.max(initial=0)))
+        cast = np.zeros((len(hashes) + 1, BITS), lane)
+        np.multiply(np.unpackbits(hashes.view(np.uint8)), np.repeat(weights, BITS), out=cast[1:].ravel())
+        words = cast.view(np.uint64)
+        return cls(offsets_of(weights), np.cumsum(words, axis=0, out=words), lane)
+
+    def at(self, rows: np.ndarray) -> Votes:
+        """Only some of the rows."""
+        return Votes(self.totals.take(rows), self.by_bit.take(rows, axis=0), self.lane)
 
-def fingerprints(votes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The SimHash of each run of shingles, in constant time whatever its length."""
-    return np.packbits(votes[stops] - votes[starts] > 0).view(np.uint64)
+    def fingerprints(self, rows_apart: int) -> np.ndarray:
+        """The SimHash of the shingles between each row and a later one, in constant time however many they are."""
+        in_favour = (self.by_bit[rows_apart:] - self.by_bit[:-rows_apart]).view(self.lane)
+        half = (self.totals[rows_apart:] - self.totals[:-rows_apart] >> 1).astype(self.lane)
+        return np.packbits(in_favour > half[:, None]).view(np.uint64)
+
+
+def neighbourhoods(radius: int, blocks: int) -> list[tuple[int, int, np.ndarray]]:
+    """For each block of bits: its shift, its mask, and all ways in which it may differ within its share of the radius.
+
+    The shares add up to ``radius + 1 - blocks``, so fingerprints that exceed every share are beyond the radius.
+    """
+    if blocks * MOST_BLOCK_BITS < BITS:
+        raise ValueError(f"a block can have at most {MOST_BLOCK_BITS} bits")
+    found = []
+    for block in range(blocks):
+        shift, end = (BITS * edge // blocks for edge in (block, block + 1))
+        values = np.arange(1 << end - shift)
+        found.append((shift, len(values) - 1, values[np.bitwise_count(values) <= max(0, (radius - block) // blocks)]))
+    return found
 
 
 @dataclass(frozen=True)
 class HammingIndex:
-    """Finds every stored fingerprint within ``radius`` bits of a query.
+    """Finds every stored fingerprint within ``radius`` bits of a query, with one lookup per block of bits.
 
-    The bits are cut into blocks. Two fingerprints within the radius differ in at most ``radius // blocks`` bits of
-    some block, so looking up that neighbourhood of each block misses none.
+    A fingerprint is filed under all ``neighbourhoods`` of its blocks. ``occupied`` has a bit per block and key,
+    and the ``n``-th set bit owns the ``members`` from ``offsets[n]`` on.
     """
 
     stored: np.ndarray
     radius: int
-    masks: list[np.uint64]
-    flips: list[np.ndarray]
-    orders: list[np.ndarray]
+    blocks: list[tuple[int, int]]
+    occupied: np.ndarray
+    set_before: np.ndarray
+    offsets: np.ndarray
+    members: np.ndarray
 
     @classmethod
     def of(cls, stored: np.ndarray, radius: int, blocks: int) -> HammingIndex:
         """Index the fingerprints by each of their ``blocks`` runs of bits."""
-        runs = [[1 << bit for bit in range(*ends)] for ends in pairwise(BITS * n // blocks for n in range(blocks + 1))]
-        masks = [np.uint64(sum(run)) for run in runs]
-        counts = range(radius // blocks + 1)
-        flips = [np.array([sum(bits) for n in counts for bits in combinations(run, n)], np.uint64) for run in runs]
-        return cls(stored, radius, masks, flips, [np.argsort(stored & mask) for mask in masks])
-
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the query and of the stored fingerprint, for each pair within the radius."""
-        pairs = []
-        for mask, flips, order in zip(self.masks, self.flips, self.orders):
-            keys, probes = self.stored[order] & mask, ((queries & mask)[:, None] ^ flips).ravel()
-            firsts = np.searchsorted(keys, probes)
-            hits = np.flatnonzero(keys.take(firsts, mode="clip") == probes)
-            sizes = np.searchsorted(keys, probes[hits], "right") - firsts[hits]
-            query, stored = np.repeat(hits // len(flips), sizes), order[ranges(firsts[hits], sizes)]
-            is_near = np.bitwise_count(queries[query] ^ self.stored[stored]) <= self.radius
-            pairs.append(query[is_near] * len(self.stored) + stored[is_near])
-        return np.divmod(np.unique(np.concatenate(pairs)), len(self.stored))
+        plan = neighbourhoods(radius, blocks)
+        filed = np.hstack([
+            ((stored[:, None] >> shift & mask).view(np.int64) ^ flips) + (number << MOST_BLOCK_BITS)
+            for number, (shift, mask, flips) in enumerate(plan)
+        ])
+        counts = np.bincount(filed.ravel(), minlength=blocks << MOST_BLOCK_BITS)
+        occupied = np.packbits(counts > 0, bitorder="little").view("<u8")
+        offsets, members = offsets_of(counts[counts > 0]), np.argsort(filed.ravel()) // filed.shape[1]
+        compact = (numbers.astype(np.int32) for numbers in (offsets_of(np.bitwise_count(occupied)), offsets, members))
+        return cls(stored, radius, [block[:2] for block in plan], occupied, *compact)
+
+    def search(self, queries: np.ndarray, margin: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the query and of the stored fingerprint, for each pair within the radius.
+
+        The lookups also bring up most pairs just beyond it. Those within a further ``margin`` of bits are kept too.
+        """
+        is_occupied = np.unpackbits(self.occupied.view(np.uint8), bitorder="little").view(bool)
+        asking, keys = [], []
+        for number, (shift, mask) in enumerate(self.blocks):
+            own = (queries >> shift & mask).view(np.int64)
+            asking.append(np.flatnonzero(is_occupied[number << MOST_BLOCK_BITS :].take(own)))
+            keys.append(own.take(asking[-1]) + (number << MOST_BLOCK_BITS))
+        asking, keys = np.concatenate(asking), np.concatenate(keys)
+        set_so_far = np.bitwise_count(self.occupied.take(keys >> 6) << (~keys & 63).view(np.uint64))
+        ends = self.set_before.take(keys >> 6) + set_so_far.astype(np.int64)
+        firsts = self.offsets.take(ends - 1)
+        sizes = self.offsets.take(ends) - firsts
+        several = np.flatnonzero(sizes > 1)
+        query = np.concatenate([asking, np.repeat(asking[several], sizes[several] - 1)])
+        stored = self.members.take(np.concatenate([firsts, ranges(firsts[several] + 1, sizes[several] - 1)]))
+        near = np.flatnonzero(np.bitwise_count(queries.take(query) ^ self.stored.take(stored)) <= self.radius + margin)
+        return np.divmod(np.unique(query[near] * len(self.stored) + stored[near]), len(self.stored))

@@ -8,35 +8,45 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from readnext.llm.decontamination import drop_contaminated, find_leaks
+from readnext.llm.decontamination import LeakRule, drop_contaminated, find_leaks
 from readnext.llm.simhash import HammingIndex
+from readnext.llm.tables import read_corpus_table
 from tests.llm.corpora import ODD_TEXTS, edited, frame, prose
 
 ITEMS = "item_id bigint, text string"
+STRICT = LeakRule(threshold=0.8, shingle_words=5, radius=17)
 
 
-def shingles(text):
-    words = re.findall(r"[a-z0-9]+", text.lower())
-    return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+def shingles(text, size):
+    words = re.findall(r"[\u4e00-\u9fff]|[^\W_\u4e00-\u9fff]+", text.lower())
+    return [tuple(words[at : at + size]) for at in range(len(words) - size + 1)]
 
 
-def brute_force(texts, items):
-    holders = Counter(shingle for item in items for shingle in set(shingles(item)))
+def brute_force(texts, items, rule=LeakRule()):
+    sizes = [min(rule.shingle_words, len(shingles(item, 1))) for item in items]
+    holders = Counter(shingle for item, size in zip(items, sizes) for shingle in set(shingles(item, size)))
 
     def weight(counts):
         return sum(count * round(64 / (1 + math.log(holders.get(shingle, 1)))) for shingle, count in counts.items())
 
-    for doc_id, own in enumerate(map(shingles, texts)):
-        for item_id, wanted in enumerate(Counter(shingles(item)) for item in items):
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            own, wanted = shingles(text, sizes[item_id]), Counter(shingles(item, sizes[item_id]))
             if wanted.keys() & set(own):
                 size = wanted.total()
                 windows = (Counter(own[at : at + size]) for at in range(max(1, len(own) - size + 1)))
                 similarities = [weight(window & wanted) / weight(window | wanted) for window in windows]
-                if max(similarities) >= 0.8:
+                if max(similarities) >= rule.threshold:
                     yield doc_id, item_id, round(max(similarities), 9), similarities.index(max(similarities))
 
 
-@pytest.mark.parametrize(("radius", "blocks"), [(3, 4), (17, 6)])
+def leaks_in(spark, texts, items, **options):
+    found = find_leaks(frame(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS), **options)
+    leaks = found.select("doc_id", F.inline("leaks")).withColumn("similarity", F.round("similarity", 9))
+    return sorted(leaks.drop("words").collect())
+
+
+@pytest.mark.parametrize(("radius", "blocks"), [(1, 4), (3, 4), (17, 4), (17, 6)])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, blocks):
     chance = np.random.default_rng(0)
     stored = chance.integers(2**64, size=300, dtype=np.uint64)
@@ -46,23 +56,49 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, bloc
     assert np.array_equal(found, np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius))
 
 
-@pytest.mark.parametrize("index_bytes", [1 << 20, 3_000])
-def test_matches_brute_force(spark, index_bytes):
+@pytest.mark.parametrize(("rule", "index_bytes"), [(LeakRule(), 1 << 24), (STRICT, 1 << 24), (STRICT, 1 << 21)])
+def test_matches_brute_force(spark, rule, index_bytes):
     stock_phrase = prose("stock phrase", 12)
     items = [f"{stock_phrase * (n % 2)} {prose(f'item {n}', 8 + 7 * n)}" for n in range(16)] + ["la " * 20]
     texts = [f"{prose(n, 3 * n)} {item} {prose(-n, n)}" for n, item in enumerate(items)]
     texts += [f"{prose(n, 9)} {edited(item, 7)} {prose(-n, 9)}" for n, item in enumerate(items)]
     texts += [f'"{items[3].upper().replace(" ", ", ")}"', f"{items[4]} and {items[5]} and {items[4]}", stock_phrase * 3]
     texts += [items[9].rsplit(" ", 2)[0], items[9][: len(items[9]) // 2], items[9][len(items[9]) // 2 :], "la " * 3_000]
-    found = find_leaks(frame(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS), index_bytes=index_bytes)
-    leaks = found.select("doc_id", F.inline("leaks")).withColumn("similarity", F.round("similarity", 9))
-    assert sorted(leaks.drop("words").collect()) == sorted(brute_force(texts, items))
-    assert leaks.where("similarity < 1").count() > 8
+    leaks = leaks_in(spark, texts, items, rule=rule, index_bytes=index_bytes)
+    assert leaks == sorted(brute_force(texts, items, rule))
+    assert sum(leak.similarity < 1 for leak in leaks) > 8
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), STRICT])
+def test_short_items_unspaced_scripts_and_unicode_separators(spark, rule):
+    items = ["who wrote this line", "Quetzal", "长城是在哪个朝代开始修建的？", prose("item", 20)]
+    texts = [f"{prose(number, 30)} {item} {prose(-number, 5)}" for number, item in enumerate(items)]
+    texts += [f"请问{items[2]}谢谢", "quetzals", *(items[3].replace(" ", other) for other in "\u00a0\u2014\u3000")]
+    leaks = leaks_in(spark, texts, items, rule=rule)
+    assert leaks == sorted(brute_force(texts, items, rule))
+    assert [leak.item_id for leak in leaks] == [0, 1, 2, 3, 2, 3, 3, 3]
+
+
+def test_an_item_is_found_behind_another_stock_instruction(spark):
+    instructions, questions = [prose(name, 44) for name in "ab"], [prose(number, 150) for number in range(40)]
+    items = [f"{instructions[number % 2]} {question}" for number, question in enumerate(questions)]
+    texts = [f"{instructions[1 - number % 2]} {question}" for number, question in enumerate(questions[:10])]
+    leaks = leaks_in(spark, texts, items)
+    assert leaks == sorted(brute_force(texts, items)) and len(leaks) == 10
+
+
+def test_one_edit_rarely_hides_an_item_of_the_shared_benchmark(spark, medium_site):
+    items = [row.text for row in read_corpus_table(spark, medium_site, "benchmark").collect()]
+    halves = [(words[: len(words) // 2], words[len(words) // 2 :]) for words in map(str.split, items)]
+    edits = [lambda rest: ["other", *rest[1:]], lambda rest: ["added", *rest], lambda rest: rest[1:]]
+    texts = [" ".join([prose(0, 9), *first, *edit(rest), prose(1, 9)]) for edit in edits for first, rest in halves]
+    found = Counter(leak.doc_id // len(items) for leak in leaks_in(spark, texts, items))
+    assert all(0.9 * len(items) <= found[number] <= len(items) for number in range(len(edits))), found
 
 
 def test_odd_rows(spark):
     item, nameless = prose("item", 30), prose("nameless", 5)
-    items = frame(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "x"), (None, nameless)], ITEMS)
+    items = frame(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "?!"), (None, nameless)], ITEMS)
     rows = [*enumerate(ODD_TEXTS), (20, f"{prose(0, 200_000)} {item}"), (None, item), (21, nameless), (21, nameless)]
     docs = frame(spark, rows).withColumn("leaks", F.lit("old"))
     found = [(row.doc_id, *leak) for row in find_leaks(docs, items).drop("text").collect() for leak in row.leaks]
