@@ -2,12 +2,13 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder, from which it reads
 labels and benchmark items. All stages but the last return the columns that they were given, extra ones included. An
-empty table passes through every stage.
+empty table passes through every stage, and texts of any length are handled whole.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,33 +21,51 @@ from readnext.llm.queries import LEAST_QUALITY, byte_pair_codec, quality_model
 from readnext.llm.tables import read_corpus_table
 from readnext.scratch import output_folder
 from readnext.session import apply_defaults, build_session
+from readnext.sources.site import table_state
+from readnext.sources.tables import Table, require_same_origin
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted on the folder's labelled documents, rejects. A null text counts as empty."""
+    """Drop null, empty and blank texts, and what a classifier, fitted on the folder's labelled documents, rejects.
+
+    Each row is judged on its own and on its whole text, so repeated rows stay or go together. A score that ties with
+    the least allowed passes.
+    """
     model = quality_model(*(read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")))
-    return docs.where(model.probability() >= LEAST_QUALITY)
+    return docs.where(F.col("text").rlike(r"(?U)\S") & (model.probability() >= LEAST_QUALITY))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of exact and near copies, once. Null and empty texts are one class."""
+    """Keep the smallest id of each class of exact and near copies, once. Null and empty texts are one class.
+
+    Very long texts are compared by all their shingles.
+    """
     apply_defaults(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop the documents that hold an item of the folder's benchmark, anywhere in a text of any length.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and recount ``n_chars``. No row goes, and a null text stays null."""
+    """Replace personal data, throughout texts of any length, by placeholders and recount ``n_chars``.
+
+    No row goes, repeated ones included, and a null text stays null.
+    """
     redacted = fit_detector(made_up_examples(spark)).redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row ``doc_id``, ``token_ids``, ``n_tokens``, and whether they decode to the text. A null text is empty."""
+    """Per row, repeated or not: ``doc_id``, ``token_ids``, ``n_tokens``, and whether they decode to the text.
+
+    A null text is empty, and a very long one is not truncated.
+    """
     return byte_pair_codec().round_trip(docs.select("doc_id", "text")).select(
         "doc_id",
         "token_ids",
@@ -65,17 +84,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents. Each stage's result is kept as Parquet in a new ``output_dir``."""
+    """Apply all stages to the folder's documents. Each stage's result is kept as a Parquet ``Table`` in ``output_dir``.
+
+    A rerun resumes after the last finished stage. It is refused if the corpus has changed since.
+    """
     folder, docs = output_folder(spark, output_dir), read_corpus_table(spark, sf_dir, "documents")
+    states = {name: list(table_state(spark, sf_dir, name)) for name in ("documents", "labels", "benchmark")}
+    require_same_origin(spark, f"{folder}/origin", states)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = Table(spark, f"{folder}/{name}").read_or_build(partial(stage, spark, docs, sf_dir))
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn a corpus of raw documents into token ids.")
     parser.add_argument("corpus_dir", help="folder with the documents, labels and benchmark tables")
-    parser.add_argument("output_dir", help="new folder for each stage's result")
+    parser.add_argument("output_dir", help="folder for each stage's result")
     options = parser.parse_args()
     run(build_session(), options.corpus_dir, options.output_dir)

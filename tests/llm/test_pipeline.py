@@ -6,6 +6,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from readnext.llm.tables import SCHEMAS
+from readnext.sources.tables import Table
 from tests.llm.corpora import ODD_TEXTS, edited, frame, prose, tokenizer_file, write_corpus
 
 ITEM = prose("benchmark item", 25)
@@ -35,7 +36,7 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_unchanged(spa
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     assert {row.doc_id: library.decode(row.token_ids) for row in rows} == CLEAN | {203: f"{prose(203, 150)} [EMAIL]"}
     assert all(row.round_trips for row in rows)
-    stages = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES]
+    stages = [Table(spark, str(tmp_path / name)).read() for name, _ in corpus_pipeline.STAGES]
     assert [stage.count() for stage in stages] == [64, 62, 61, 61, 61]
     assert stages[3].where(F.length("text") != F.col("n_chars")).isEmpty()
 
@@ -48,5 +49,23 @@ def test_stages_take_odd_rows_and_empty_tables(spark, corpus, name, stage):
     result = stage(spark, docs, corpus)
     ids = [row.doc_id for row in result.collect()]
     assert {None, 51} <= set(ids) and ids.count(50) == (1 if name == "near_dedup" else 2)
+    assert name != "quality" or not {0, 1, 2} & set(ids)
     assert name == "bpe" or result.dtypes == docs.dtypes
     assert stage(spark, frame(spark, [], SCHEMAS["documents"]), corpus).collect() == []
+
+
+def test_a_rerun_resumes_after_the_finished_stages_unless_the_corpus_has_changed(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    def keep_above(least):
+        return lambda spark, docs, folder: docs.where(F.col("doc_id") > least)
+
+    corpus, output = write_corpus(tmp_path, documents=documents(enumerate("abcd"))), str(tmp_path / "prepared")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_above(1)), ("second", fail)])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, corpus, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("second", keep_above(0))])
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, corpus, output).collect()) == [2, 3]
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, write_corpus(tmp_path), output)
