@@ -7,16 +7,20 @@ travel between blocks, and only small Gram matrices reach the driver.
 
 A rating normally lies in its user's block, which is sent the vectors of the items that it needs. The ratings of a heavy
 user lie in their items' blocks instead, which send partial sums. Neither a crawler nor a pinned article swells a task.
+
+A matrix may consist of independent *parts*, each with blocks of its own. One sweep then carries the models of all.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Generator, Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from typing import Any, NamedTuple
+from functools import reduce
+from operator import or_
+from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +38,16 @@ from readnext.session import concurrently
 
 # Maps a batch of rows to as many new rows, treating each row on its own.
 RowStep = Callable[[np.ndarray], np.ndarray]
+# The same, given first the Gram matrix of all vectors on the other side.
+GramStep = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Result = TypeVar("Result")
 
 MIN_BLOCK_CELLS = 40_000
 MAX_BLOCK_CELLS = 1_000_000
 MAX_BLOCK_ITEMS = 30_000
 
 _MAIL = "home int, sender int, block binary"
+_VECTORS = "id bigint, vector array<double>, part int"
 _DRIVER = -1
 
 
@@ -69,6 +77,14 @@ class Panel(NamedTuple):
         return self.then(lambda rows: rows @ coefficients)
 
 
+class Pass(NamedTuple):
+    """What a sweep does for one part: with ``W = step(A @ panel[:, columns])``, append ``A.T @ W`` to the panel."""
+
+    panel: Panel
+    step: RowStep = unchanged
+    columns: slice = slice(None)
+
+
 class Swept(NamedTuple):
     """A panel with the product of a sweep as further columns, its Gram matrix, and that of the users' rows."""
 
@@ -79,25 +95,38 @@ class Swept(NamedTuple):
 
 @dataclass(frozen=True)
 class RatingMatrix:
-    """A sparse matrix of ``cells``, in as many user as item ``blocks``. The item blocks are numbered last."""
+    """A sparse matrix of ``cells``, in as many user as item ``blocks``. The item blocks are numbered last.
+
+    ``parts`` has the numbers of the user blocks of each part that has ratings.
+    """
 
     cells: DataFrame
     items: int
     blocks: int
+    parts: Mapping[int, range]
     user_side: DataFrame
     item_side: DataFrame
 
     @classmethod
     def of(cls, ratings: DataFrame) -> RatingMatrix:
-        """Measure materialised ``(user_id, item_id, rating)``, each pair at most once, and lay them out for sweeps."""
-        spark, cells = ratings.sparkSession, ratings.select("user_id", "item_id", "rating")
-        (count, items), heavy = concurrently(
-            spark, cells.agg(F.count("*"), F.count_distinct("item_id")).first, lambda: HeavyKeys.of(cells, "user_id")
-        )
-        blocks = max(task_count(spark, count, MIN_BLOCK_CELLS, MAX_BLOCK_CELLS), math.ceil(items / MAX_BLOCK_ITEMS))
+        """Measure materialised ``(user_id, item_id, rating)`` and lay them out for sweeps.
+
+        An integer column ``part`` splits them into parts; without it all are in part 0. A part has each pair only once.
+        """
+        own_part = F.col("part") if "part" in ratings.columns else F.lit(0)
+        spark, cells = ratings.sparkSession, ratings.select(own_part.alias("part"), "user_id", "item_id", "rating")
+        measured = cells.groupBy("part").agg(F.count("*"), F.count_distinct("item_id").alias("items"))
+        sizes, heavy = concurrently(spark, measured.collect, lambda: HeavyKeys.of(cells, "user_id"))
+        parts, blocks = {}, 0
+        for part, count, items in sorted(sizes) or [(0, 0, 0)]:
+            own = max(task_count(spark, count, MIN_BLOCK_CELLS, MAX_BLOCK_CELLS), math.ceil(items / MAX_BLOCK_ITEMS))
+            parts[part], blocks = range(blocks, blocks + own), blocks + own
+
+        spans = F.create_map(*(F.lit(value) for part, own in parts.items() for value in (part, [own.start, len(own)])))
+        start, length = spans[F.col("part")][0], spans[F.col("part")][1]
         user, item = (
-            F.struct((first + hash_bucket(blocks, key)).alias("block"), F.col(key).alias("id"))
-            for first, key in ((0, "user_id"), (blocks, "item_id"))
+            F.struct((side + start + hash_bucket(length, key)).alias("block"), F.col(key).alias("id"))
+            for side, key in ((0, "user_id"), (blocks, "item_id"))
         )
         own, other = F.when(F.col("is_heavy"), item).otherwise(user), F.when(F.col("is_heavy"), user).otherwise(item)
         held = heavy.flag(cells).select(own["block"], own["id"], other["block"], other["id"], "rating")
@@ -105,84 +134,175 @@ class RatingMatrix:
         routes = held.select("partner", "other", "home").distinct().toDF("home", "id", "partner")
 
         def build(rows: pa.Table) -> pa.Table:
-            return pa.table(pack(_Block.of(rows))).append_column("home", rows["home"][:1])
+            part = next(part for part, own in parts.items() if rows["home"][0].as_py() % blocks in own)
+            return pa.table(pack(_Block.of(rows, part))).append_column("home", rows["home"][:1])
 
         by_home = union_all([held, routes]).repartitionById(2 * blocks, "home").groupBy("home")
         packed = materialize(by_home.applyInArrow(lambda rows: build(rows), "block binary, home int"))
         is_user = F.col("home") < blocks
         sides = (packed.where(side).repartitionById(blocks, "home") for side in (is_user, ~is_user))
-        return cls(cells, items, blocks, *sides)
+        return cls(cells, sum(size["items"] for size in sizes), blocks, parts, *sides)
 
     def in_memory(self) -> AbstractContextManager:
         """Keep every block in its executor for a ``with`` block of sweeps."""
         return cached(self.user_side, self.item_side)
 
     def sweep(self, panel: Panel, step: RowStep = unchanged, columns: slice = slice(None)) -> Swept:
-        """With ``W = step(A @ panel[:, columns])``, append ``A.T @ W`` to the panel."""
-        prepare = panel.step
+        """One ``Pass`` over part 0."""
+        return self.sweep_parts({0: Pass(panel, step, columns)})[0]
+
+    def sweep_parts(self, passes: Mapping[int, Pass]) -> dict[int, Swept]:
+        """One sweep that makes a pass of its own over each of some parts. The blocks of the others rest."""
+        prepare = {part: own.panel.step for part, own in passes.items()}
+        steps = {part: own.step for part, own in passes.items()}
 
         def at_users(block: _Block, mail: dict) -> pa.Table:
-            users = step(block.receive(mail))
+            users = steps[block.part](block.receive(mail))
             letters = block.send(users)
             # One of the item blocks passes the Gram matrix on to the driver.
-            relay = list(letters)[block.number % len(letters)]
-            return block.post({to: (*letters[to], users.T @ users if to == relay else 0) for to in letters})
+            return block.post({to: (*letters[to], users.T @ users if to == block.relay else 0) for to in letters})
 
         def at_items(block: _Block, mail: dict) -> pa.Table:
-            rows = np.hstack([prepare(mail.pop(block.number, block.ids)), block.receive(mail)])
-            user_gram = sum(gram for *_, gram in mail.values())
-            return block.post({block.number: rows, _DRIVER: (rows.T @ rows, user_gram)})
+            rows = np.hstack([prepare[block.part](mail.pop(block.number, block.ids)), block.receive(mail)])
+            grams = rows.T @ rows, sum(gram for *_, gram in mail.values())
+            summary = tuple(gram if part == block.part else 0 for part in steps for gram in grams)
+            return block.post({block.number: rows, _DRIVER: summary})
+
+        asked = {part: _only(own.panel, own.columns) for part, own in passes.items()}
+        replies = self._visit(self._of_parts(self.user_side, passes), [self._sent(asked)], at_users)
+        mail = [*self._stored(asked), replies]
+        result = materialize(self._visit(self._of_parts(self.item_side, passes), mail, at_items))
+        panel, grams = self._open(result)
+        return {part: Swept(panel, *grams[place]) for place, part in enumerate(passes)}
+
+    def run(self, fits: Mapping[int, Generator[Pass, Swept, Result]]) -> dict[int, Result]:
+        """Drive one fit per part, each of which yields its passes, in shared sweeps until all have returned."""
+        swept, results = dict.fromkeys(fits), {}
+        with self.in_memory():
+            while swept:
+                passes = {}
+                for part, outcome in swept.items():
+                    try:
+                        passes[part] = fits[part].send(outcome)
+                    except StopIteration as finished:
+                        results[part] = finished.value
+                swept = self.sweep_parts(passes) if passes else {}
+        return results
+
+    def alternate(
+        self, panel: Panel, columns: slice, user_step: GramStep, item_step: GramStep, sweeps: int
+    ) -> tuple[Panel, list[tuple[np.ndarray, np.ndarray]]]:
+        """Several sweeps over a matrix of one part, with no checkpoint and no visit to the driver between them.
+
+        In each, ``W = user_step(A @ panel[:, columns])``, and ``item_step`` of the panel beside ``A.T @ W`` is the next
+        panel. Gram matrices travel with the vectors, and the task that makes a panel sends it on. The result is the
+        last panel, and for each sweep the Gram matrices of its new panel and of ``W``.
+        """
+        prepare, user_blocks, item_blocks = panel.step, range(self.blocks), range(self.blocks, 2 * self.blocks)
+
+        def to_users(block: _Block, rows: np.ndarray, grams: tuple) -> pa.Table:
+            # A task keeps nothing, so a user block is asked to bring the panel back with its answer.
+            return block.circulate(rows[:, columns], user_blocks, {block.relay: (rows, grams)})
 
-        replies = self._visit(self.user_side, [self._sent(panel.then(lambda rows: rows[:, columns]))], at_users)
-        result = materialize(self._visit(self.item_side, [panel.stored, replies], at_items))
-        for_driver = F.col("home") == _DRIVER
-        return Swept(Panel(result.where(~for_driver)), *sum_packed(result.where(for_driver), self.blocks))
-
-    def gram(self, panel: Panel) -> np.ndarray:
-        """The dot products of the panel's columns."""
-        grams = self._read(panel, lambda block, rows: block.post({_DRIVER: (rows.T @ rows,)}))
-        return sum_packed(grams, self.blocks)[0]
+        def at_users(block: _Block, mail: dict) -> pa.Table:
+            mail = _Circular.read(mail)
+            users = user_step(sum(letter.gram for letter in mail.values()), block.receive(mail))
+            return block.circulate(users, item_blocks, {sender: letter.parcel for sender, letter in mail.items()})
 
-    def user_vectors(self, panel: Panel, step: RowStep = unchanged) -> DataFrame:
-        """``step(A @ panel)`` as rows of ``(user_id, vector)``."""
+        def at_items(block: _Block, mail: dict) -> pa.Table:
+            mail = _Circular.read(mail)
+            (rows, grams), user_gram = mail[block.relay].parcel, sum(letter.gram for letter in mail.values())
+            rows = item_step(user_gram, np.hstack([rows, block.receive(mail)]))
+            grams += rows.T @ rows, sum(letter.gram for letter in mail.values() if letter.is_for_relay)
+            if len(grams) < 2 * sweeps:
+                return to_users(block, rows, grams)
+            return block.post({block.number: rows, _DRIVER: grams})
+
+        def begin(block: _Block, mail: dict) -> pa.Table:
+            return to_users(block, prepare(mail.get(block.number, block.ids)), ())
+
+        letters = self._visit(self.item_side, self._stored({0: panel}), begin)
+        for _ in range(sweeps):
+            letters = self._visit(self.item_side, [self._visit(self.user_side, [letters], at_users)], at_items)
+        return self._open(materialize(letters))
+
+    def user_vectors(self, panels: Panel | Mapping[int, Panel], step: RowStep = unchanged) -> DataFrame:
+        """``step(A @ panel)`` as rows of ``(user_id, vector)``. With panels by part, a column ``part`` follows."""
+        if isinstance(panels, Panel):
+            return self.user_vectors({0: panels}, step).drop("part")
 
         def spell_out(block: _Block, mail: dict) -> pa.Table:
-            return pa.table({"user_id": block.ids, "vector": to_vectors(step(block.receive(mail)))})
+            return block.spell_out(step(block.receive(mail)))
+
+        users = self._visit(self._of_parts(self.user_side, panels), [self._sent(panels)], spell_out, _VECTORS)
+        return users.withColumnRenamed("id", "user_id")
 
-        return self._visit(self.user_side, [self._sent(panel)], spell_out, "user_id bigint, vector array<double>")
+    def item_vectors(self, panels: Panel | Mapping[int, Panel]) -> DataFrame:
+        """A panel as rows of ``(item_id, vector)``. With panels by part, a column ``part`` follows."""
+        if isinstance(panels, Panel):
+            return self.item_vectors({0: panels}).drop("part")
+        return self._read(panels, _Block.spell_out, _VECTORS).withColumnRenamed("id", "item_id")
 
-    def item_vectors(self, panel: Panel) -> DataFrame:
-        """The panel as rows of ``(item_id, vector)``."""
+    def _open(self, result: DataFrame) -> tuple[Panel, list[tuple[np.ndarray, np.ndarray]]]:
+        for_driver = F.col("home") == _DRIVER
+        grams = sum_packed(result.where(for_driver), self.blocks)
+        return Panel(result.where(~for_driver)), list(zip(grams[::2], grams[1::2]))
 
-        def spell_out(block: _Block, rows: np.ndarray) -> pa.Table:
-            return pa.table({"item_id": block.ids, "vector": to_vectors(rows)})
+    def _of_parts(self, rows: DataFrame, parts: Collection[int]) -> DataFrame:
+        spans = ((F.col("home") % self.blocks).between(self.parts[part][0], self.parts[part][-1]) for part in parts)
+        return rows if len(parts) == len(self.parts) else rows.where(reduce(or_, spans))
 
-        return self._read(panel, spell_out, "item_id bigint, vector array<double>")
+    def _stored(self, panels: Mapping[int, Panel]) -> list[DataFrame]:
+        """The stored rows of the panels. A frame that holds those of several parts is read once."""
+        users: dict[DataFrame, list[int]] = {}
+        for part, panel in panels.items():
+            users.setdefault(panel.stored, []).append(part)
+        return [self._of_parts(stored, parts) for stored, parts in users.items() if stored is not None]
 
-    def _sent(self, panel: Panel) -> DataFrame:
-        return self._read(panel, lambda block, rows: block.post(block.send(rows)))
+    def _sent(self, panels: Mapping[int, Panel]) -> DataFrame:
+        return self._read(panels, lambda block, rows: block.post(block.send(rows)))
 
-    def _read(self, panel: Panel, use: Callable[[_Block, np.ndarray], pa.Table], schema: str = _MAIL) -> DataFrame:
-        prepare = panel.step
+    def _read(self, panels: Mapping[int, Panel], use: Callable[..., pa.Table], schema: str = _MAIL) -> DataFrame:
+        prepare = {part: panel.step for part, panel in panels.items()}
 
         def open_own(block: _Block, mail: dict) -> pa.Table:
-            return use(block, prepare(mail.get(block.number, block.ids)))
+            return use(block, prepare[block.part](mail.get(block.number, block.ids)))
 
-        return self._visit(self.item_side, [panel.stored], open_own, schema)
+        return self._visit(self._of_parts(self.item_side, panels), self._stored(panels), open_own, schema)
 
-    def _visit(self, side: DataFrame, mail: list[DataFrame | None], work: Callable, schema: str = _MAIL) -> DataFrame:
+    def _visit(self, side: DataFrame, mail: list[DataFrame], work: Callable, schema: str = _MAIL) -> DataFrame:
         """The rows ``work(block, its mail by sender)`` of all blocks of one side. Only the mail is shuffled."""
 
         def run(own: pa.Table, letters: pa.Table | None) -> pa.Table:
+            if not len(own):
+                return letters[:0]
             opened = zip(letters["sender"].to_pylist(), unpack(letters.to_batches())) if letters else ()
-            return work(next(unpack(own.to_batches())), dict(opened))
+            return work(next(unpack(own.to_batches())), dict(sorted(opened, key=lambda letter: letter[0])))
 
-        if not (mail := [letters for letters in mail if letters is not None]):
+        if not mail:
             return side.groupBy("home").applyInArrow(lambda own: run(own, None), schema)
         delivered = union_all(mail).repartitionById(self.blocks, "home")
         return side.groupBy("home").cogroup(delivered.groupBy("home")).applyInArrow(run, schema)
 
 
+def _only(panel: Panel, columns: slice) -> Panel:
+    return panel.then(lambda rows: rows[:, columns])
+
+
+class _Circular(NamedTuple):
+    """What ``_Block.send`` has for the addressee, if anything, and the sender's share of a Gram matrix."""
+
+    vectors: np.ndarray | None
+    sums: np.ndarray | None
+    gram: np.ndarray
+    is_for_relay: bool
+    parcel: Any
+
+    @classmethod
+    def read(cls, mail: Mapping[int, tuple]) -> dict[int, _Circular]:
+        return {sender: cls(*letter) for sender, letter in mail.items()}
+
+
 class _Block(NamedTuple):
     """Some users or items. Each of their ratings lies in a tile, either here or in the partner block.
 
@@ -191,13 +311,14 @@ class _Block(NamedTuple):
     """
 
     number: int
+    part: int
     ids: np.ndarray
     tiles: dict[int, tuple[np.ndarray, SparseRows]]
     routes: dict[int, np.ndarray]
 
     @classmethod
-    def of(cls, rows: pa.Table) -> _Block:
-        block = cls(rows["home"][0].as_py(), np.unique(rows["id"]), {}, {})
+    def of(cls, rows: pa.Table, part: int) -> _Block:
+        block = cls(rows["home"][0].as_py(), part, np.unique(rows["id"]), {}, {})
         ordered = rows.sort_by([(name, "ascending") for name in ("partner", "id", "other")])
         for own in in_groups(ordered.to_batches(), "partner"):
             partner, cells = own["partner"][0].as_py(), own.drop_null()
@@ -207,19 +328,34 @@ class _Block(NamedTuple):
             block.routes[partner] = np.searchsorted(block.ids, own["id"].filter(own["other"].is_null()))
         return block
 
+    @property
+    def relay(self) -> int:
+        """The partner that runs this block's errands."""
+        return list(self.tiles)[self.number % len(self.tiles)]
+
     def send(self, vectors: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
         """By partner: the vectors that its tile needs, and the product of the own tile for its ids."""
         return {to: (vectors[self.routes[to]], (vectors[own].T @ tile).T) for to, (own, tile) in self.tiles.items()}
 
     def receive(self, mail: Mapping[int, tuple]) -> np.ndarray:
         """For each own id, the rating-weighted sum of the vectors on the other side."""
-        product = np.zeros((len(self.ids), next(iter(mail.values()))[0].shape[1]))
+        product = np.zeros((len(self.ids), mail[self.relay][0].shape[1]))
         for partner, (own, tile) in self.tiles.items():
             vectors, sums, *_ = mail[partner]
             product[own] += tile @ vectors
             product[self.routes[partner]] += sums
         return product
 
+    def circulate(self, vectors: np.ndarray, addressees: range, parcels: Mapping[int, Any]) -> pa.Table:
+        """A ``_Circular`` for every block of the other side."""
+        letters, gram, relay = self.send(vectors), vectors.T @ vectors, self.relay
+        contents = {to: (*letters.get(to, (None, None)), gram, to == relay, parcels.get(to)) for to in addressees}
+        return self.post(contents)
+
+    def spell_out(self, vectors: np.ndarray) -> pa.Table:
+        """One row for each own id."""
+        return pa.table({"id": self.ids, "vector": to_vectors(vectors), "part": np.full(len(vectors), self.part, "i4")})
+
     def post(self, letters: Mapping[int, Any]) -> pa.Table:
         """One row for each addressee."""
         return pa.table({

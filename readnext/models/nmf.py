@@ -1,7 +1,8 @@
 """Non-negative factorisation of the rating matrix by alternating non-negative least squares.
 
 The error runs over all cells, zeros included. That is neither of the objectives that Spark's ALS offers, and it is
-what makes a step cheap: all users share one small Gram matrix, and so do all items.
+what makes a step cheap: all users share one small Gram matrix, and so do all items. Users are fitted to
+where the item factors are heading rather than to where they are (Ang and Gillis, 2019), which saves steps.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from readnext.numeric.dense import NotConverged
 # The fit stops once a sweep raises the explained sum of squares by less than this share.
 MIN_GAIN = 2e-3
 MAX_SWEEPS = 200
+SWEEPS_PER_CHECKPOINT = 4
 _COORDINATE_CYCLES = 12
 
 
@@ -25,22 +27,33 @@ def fit_nmf(matrix: RatingMatrix, factors: int = FACTORS, min_gain: float = MIN_
     """Non-negative user and item factors whose products approximate the matrix."""
     if not matrix.items:
         return FactorModel.empty(matrix.cells.sparkSession)
+    # The panel has the extrapolated item factors, which the users are shown, beside the fitted ones.
+    shown, fitted = slice(factors), slice(factors, 2 * factors)
+    # A high power lets each factor start from its own few items, which separates the factors quickly.
+    panel, explained, momentum = Panel.random(factors, seed).then(lambda uniform: uniform**8), [0.0], 1.0
     with matrix.in_memory():
-        # A high power lets each factor start from its own few items, which separates the factors quickly.
-        items, explained = Panel.random(factors, seed).then(lambda uniform: uniform**8), 0.0
-        item_gram = matrix.gram(items)
-        for _ in range(MAX_SWEEPS):
-            both, _, user_gram = matrix.sweep(items, partial(_least_squares, item_gram))
-            items = both.then(lambda rows: rows[:, factors:]).then(partial(_least_squares, user_gram))
-            item_gram = matrix.gram(items)
+        for _ in range(0, MAX_SWEEPS, SWEEPS_PER_CHECKPOINT):
+            item_step = partial(_extrapolated_items, momentum)
+            panel, grams = matrix.alternate(panel, shown, _least_squares, item_step, SWEEPS_PER_CHECKPOINT)
             # At a least-squares solution, the explained sum of squares is that of the scores.
-            before, explained = explained, (user_gram * item_gram).sum()
-            if explained - before <= min_gain * explained:
+            explained += [(user_gram * item_gram[fitted, fitted]).sum() for item_gram, user_gram in grams]
+            if max(explained) - min(explained[-2:]) <= min_gain * explained[-1]:
+                items, item_gram = panel.then(lambda rows: rows[:, fitted]), grams[-1][0][fitted, fitted]
                 users = matrix.user_vectors(items, partial(_least_squares, item_gram))
                 return FactorModel.of(users, matrix.item_vectors(items))
+            if np.diff(explained)[-SWEEPS_PER_CHECKPOINT:].min() < 0:
+                momentum /= 2
     raise NotConverged(f"the factorisation has not converged after {MAX_SWEEPS} sweeps")
 
 
+def _extrapolated_items(momentum: float, user_gram: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The next panel from the last one and its products. The random start has no fitted factors to move on from."""
+    *panel, products = np.hsplit(rows, rows.shape[1] // len(user_gram))
+    fitted = _least_squares(user_gram, products)
+    before = panel[1] if len(panel) > 1 else fitted
+    return np.hstack([np.maximum(fitted + momentum * (fitted - before), 0), fitted])
+
+
 def _least_squares(gram: np.ndarray, products: np.ndarray) -> np.ndarray:
     """For each row ``p``, the ``x >= 0`` that minimises ``x' gram x - 2 p' x``, found by coordinate descent."""
     targets = np.ascontiguousarray(products.T)

@@ -7,19 +7,19 @@ vectors in one machine.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Generator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readnext.functions.lists import whole_quotient
 from readnext.functions.vectors import norm
 from readnext.models.factors import FactorModel
-from readnext.models.matrix import Panel, RatingMatrix
+from readnext.models.matrix import Panel, Pass, RatingMatrix, Swept
 from readnext.numeric.dense import NotConverged, eigen
-from readnext.operators.ranking import union_all
+from readnext.operators.ranking import stack, union_all
 from readnext.scratch import materialize
-from readnext.session import map_concurrently
 
 FACTORS = 15
 # Residuals relative to their squared singular value: one bound for exact factors, one for a rough spectrum.
@@ -43,22 +43,34 @@ def fit_svd(matrix: RatingMatrix, factors: int = FACTORS) -> FactorModel:
 
 def fit_clustered_svd(train: DataFrame, clusters: DataFrame, factors: int = FACTORS) -> FactorModel:
     """A separate SVD for each cluster in ``(user_id, cluster)``. Items that a cluster never rated score 0 in it."""
-    spark = train.sparkSession
-    last_cluster = clusters.agg(F.max("cluster")).first()[0]
-    if last_cluster is None:
-        return FactorModel.empty(spark)
-    all_items = train.select(F.col("item_id").alias("id")).distinct()
+    return fit_clustered_svds(train, [clusters], factors)[0]
 
-    def fit(cluster: int) -> DataFrame:
-        members = clusters.where(F.col("cluster") == cluster)
-        own = fit_svd(RatingMatrix.of(materialize(train.join(members, "user_id", "left_semi"))), factors).table
-        unrated = all_items.join(own.where(F.col("side") == "item"), "id", "left_anti").withColumns(
-            {"side": F.lit("item"), "factors": F.array_repeat(F.lit(0.0), factors)}
-        )
-        return own.unionByName(unrated, allowMissingColumns=True).withColumn("cluster", F.lit(cluster))
 
-    fitted = map_concurrently(spark, fit, range(last_cluster + 1))
-    return FactorModel(materialize(union_all(fitted.values())), list(fitted))
+def fit_clustered_svds(train: DataFrame, clusterings: Sequence[DataFrame], factors: int = FACTORS) -> list[FactorModel]:
+    """``fit_clustered_svd`` for several ways to cluster the users. Each sweep carries all clusters of all of them."""
+    ways = len(clusterings)
+    part = (F.col("cluster") * ways + F.col("way")).alias("part")
+    members = stack(dict(enumerate(clusterings)), "way").select("user_id", part)
+    matrix = RatingMatrix.of(materialize(train.join(members, "user_id")))
+    if not matrix.items:
+        return [FactorModel.empty(train.sparkSession)] * ways
+
+    all_items = train.select("item_id").distinct().withColumn("part", F.explode(F.lit(list(matrix.parts))))
+    vector = F.coalesce("vector", F.array_repeat(F.lit(0.0), factors)).alias("factors")
+    with matrix.in_memory():
+        fitted = matrix.run({part: _lanczos(factors, EXACT, seed=0) for part in matrix.parts})
+        panels = {part: directions for part, (_, directions) in fitted.items()}
+        items = all_items.join(matrix.item_vectors(panels), ["item_id", "part"], "left")
+        sides = {"user": matrix.user_vectors(panels), "item": items}
+        named = {side: rows.select(F.col(f"{side}_id").alias("id"), "part", vector) for side, rows in sides.items()}
+        table = materialize(stack(named, "side"))
+
+    def model(way: int) -> FactorModel:
+        cluster = whole_quotient(F.col("part"), ways).cast("int").alias("cluster")
+        own = table.where(F.col("part") % ways == way).select("side", "id", cluster, "factors")
+        return FactorModel(own, [part // ways for part in matrix.parts if part % ways == way])
+
+    return [model(way) for way in range(ways)]
 
 
 def kept_shares(model: FactorModel, train: DataFrame, ranks: Sequence[int]) -> DataFrame:
@@ -73,33 +85,36 @@ def singular_directions(
     matrix: RatingMatrix, count: int, tolerance: float = EXACT, seed: int = 0
 ) -> tuple[np.ndarray, Panel]:
     """The ``count`` largest singular values and a panel of their item directions, padded with zeros if need be."""
+    return matrix.run({0: _lanczos(count, tolerance, seed)})[0]
+
+
+def _lanczos(count: int, tolerance: float, seed: int) -> Generator[Pass, Swept, tuple[np.ndarray, Panel]]:
     width = added = count + _SPARE_DIRECTIONS
     basis = Panel.random(width, seed).then(lambda uniform: uniform - 0.5)
     projection = np.zeros((0, 0))
-    with matrix.in_memory():
-        for _ in range(MAX_SWEEPS):
-            both, gram, _ = matrix.sweep(basis, columns=slice(-added, None))
-            size = len(gram) - added
-            overlap, image_gram = gram[:size, size:], gram[size:, size:]
-            projection = np.block([[projection, overlap[:-added]], [overlap.T]])
-
-            # The basis is only nearly orthonormal, since it is made from Gram matrices. Its own one corrects that.
-            straighten = _whitening(gram[:size, :size], 1e-10 * gram[0, 0])
-            values, vectors = eigen(straighten.T @ projection @ straighten)
-            vectors, known = straighten @ vectors, straighten @ (straighten.T @ overlap)
-            fresh_gram = image_gram - overlap.T @ known
-            scaling = _whitening(fresh_gram, 1e-14 * np.trace(image_gram))
-
-            newest = vectors[-added:, :count]
-            residuals = np.sqrt(np.abs((newest * (fresh_gram @ newest)).sum(axis=0)))
-            if not scaling.size or np.all(residuals <= np.maximum(tolerance * values[:count], 1e-13 * values[0])):
-                missing = count - newest.shape[1]
-                directions = both.times(np.pad(vectors[:, :count], [(0, added), (0, missing)]))
-                return np.pad(np.sqrt(np.maximum(values[:count], 0)), (0, missing)), directions
-
-            kept = vectors[:, : 2 * width] if size >= MAX_BASIS_BLOCKS * width else vectors
-            basis = both.times(np.block([[kept, -known @ scaling], [np.zeros((added, kept.shape[1])), scaling]]))
-            projection, added = np.diag(values[: kept.shape[1]]), scaling.shape[1]
+    for _ in range(MAX_SWEEPS):
+        both, gram, _ = yield Pass(basis, columns=slice(-added, None))
+        size = len(gram) - added
+        overlap, image_gram = gram[:size, size:], gram[size:, size:]
+        projection = np.block([[projection, overlap[:-added]], [overlap.T]])
+
+        # The basis is only nearly orthonormal, since it is made from Gram matrices. Its own one corrects that.
+        straighten = _whitening(gram[:size, :size], 1e-10 * gram[0, 0])
+        values, vectors = eigen(straighten.T @ projection @ straighten)
+        vectors, known = straighten @ vectors, straighten @ (straighten.T @ overlap)
+        fresh_gram = image_gram - overlap.T @ known
+        scaling = _whitening(fresh_gram, 1e-14 * np.trace(image_gram))
+
+        newest = vectors[-added:, :count]
+        residuals = np.sqrt(np.abs((newest * (fresh_gram @ newest)).sum(axis=0)))
+        if not scaling.size or np.all(residuals <= np.maximum(tolerance * values[:count], 1e-13 * values[0])):
+            missing = count - newest.shape[1]
+            directions = both.times(np.pad(vectors[:, :count], [(0, added), (0, missing)]))
+            return np.pad(np.sqrt(np.maximum(values[:count], 0)), (0, missing)), directions
+
+        kept = vectors[:, : 2 * width] if size >= MAX_BASIS_BLOCKS * width else vectors
+        basis = both.times(np.block([[kept, -known @ scaling], [np.zeros((added, kept.shape[1])), scaling]]))
+        projection, added = np.diag(values[: kept.shape[1]]), scaling.shape[1]
     raise NotConverged(f"the SVD has not converged after {MAX_SWEEPS} sweeps")
 
 

@@ -9,10 +9,10 @@ from readnext.models import matrix as matrix_module
 from readnext.models.kmeans import cluster_users
 from readnext.models.matrix import Panel, RatingMatrix
 from readnext.models.nmf import fit_nmf
-from readnext.models.svd import fit_clustered_svd, fit_svd
+from readnext.models.svd import fit_clustered_svd, fit_clustered_svds, fit_svd
 from readnext.models.word_vectors import learn_word_vectors
 from readnext.numeric import blocks
-from readnext.numeric.dense import NotConverged
+from readnext.numeric.dense import NotConverged, uniform_by_id
 from readnext.operators import skew
 from readnext.session import concurrently
 from tests.brute_force import DenseRatings, truncated
@@ -116,6 +116,35 @@ def test_three_clusters_each_get_their_own_svd(spark):
     np.testing.assert_allclose(scored.toArrow()["score"], expected[planted > 0], atol=1e-7)
 
 
+def test_all_clusters_of_several_clusterings_share_their_sweeps(spark, monkeypatch):
+    sweep_parts, carried = RatingMatrix.sweep_parts, []
+    monkeypatch.setattr(RatingMatrix, "sweep_parts", lambda *call: carried.append(len(call[1])) or sweep_parts(*call))
+    ratings = np.random.default_rng(6).random((70, 60)) ** 4
+    train, users = spark.createDataFrame(cells(ratings)), np.arange(70)
+    labels = [0 * users, users % 2, 2 * (users > 1)]
+    clusterings = [spark.createDataFrame(pa.table({"user_id": users - 3, "cluster": own})) for own in labels]
+    for own, model in zip(labels, fit_clustered_svds(train, clusterings, factors=3), strict=True):
+        scores = model.score(train).orderBy("user_id", "item_id").toArrow()["score"].to_numpy().reshape(ratings.shape)
+        for cluster in np.unique(own):
+            np.testing.assert_allclose(scores[own == cluster], truncated(ratings[own == cluster], 3), atol=1e-6)
+    assert carried[0] == 5 > carried[-1] and len(carried) <= 6
+
+
+def test_chained_sweeps_give_every_block_the_whole_gram_matrices_even_if_some_blocks_are_empty(spark, monkeypatch):
+    monkeypatch.setattr(matrix_module, "MAX_BLOCK_ITEMS", 2)
+    ratings = taste_groups(2, 1)
+    matrix = RatingMatrix.of(spark.createDataFrame(cells(ratings)))
+    steps = (lambda gram, rows: rows / np.trace(gram)), (lambda gram, rows: rows[:, :2] + rows[:, 2:] @ gram)
+    panel, grams = matrix.alternate(Panel.random(2, 0), slice(None), *steps, sweeps=3)
+    items = uniform_by_id(DenseRatings(cells(ratings)).items, 2, 0)
+    for item_gram, user_gram in grams:
+        users = steps[0](items.T @ items, ratings @ items)
+        items = steps[1](users.T @ users, np.c_[items, ratings.T @ users])
+        np.testing.assert_allclose([item_gram, user_gram], [items.T @ items, users.T @ users])
+    assert len(grams) == 3
+    np.testing.assert_allclose([row.vector for row in matrix.item_vectors(panel).orderBy("item_id").collect()], items)
+
+
 def test_k_means_finds_planted_groups_and_a_small_one_is_reproduced_exactly(spark):
     planted = taste_groups(3, 20)
     train = spark.createDataFrame(cells(planted))
