@@ -41,6 +41,10 @@ class SparseRows:
         """The row number of every stored cell."""
         return np.repeat(np.arange(self.shape[0]), np.diff(self.offsets))
 
+    def transposed(self) -> SparseRows:
+        """The columns as rows."""
+        return self.from_cells(self.slots, self.cell_rows(), self.weights, self.shape[::-1])
+
     def __getitem__(self, rows: slice | np.ndarray) -> SparseRows:
         starts = self.offsets[:-1][rows]
         lengths = self.offsets[1:][rows] - starts
@@ -53,7 +57,7 @@ class SparseRows:
 
     def __rmatmul__(self, other: np.ndarray) -> np.ndarray:
         if len(other) > _NARROW_COLUMNS:
-            return (self.from_cells(self.slots, self.cell_rows(), self.weights, self.shape[::-1]) @ other.T).T
+            return (self.transposed() @ other.T).T
         rows, slots = self.cell_rows(), self.slots.astype(np.intp)
         product = np.zeros((len(other), self.shape[1]))
         for place, factors in enumerate(np.ascontiguousarray(other)):

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from readnext.numeric.arrow import to_rows
+from readnext.numeric.arrow import to_lists, to_rows
 from readnext.numeric.sparse import Rows, dense, fastest_layout, squared_norms, steps, unit_rows
 
 # Scores are compared at nine decimals, so that the order of a floating-point sum cannot decide a tie.
@@ -17,6 +18,44 @@ _STEP_SCORES = 1 << 19
 _MIN_STEP_QUERIES = 64
 
 
+class Matches(NamedTuple):
+    """Some scored pairs of a query and a candidate."""
+
+    queries: np.ndarray
+    matches: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def best_of(cls, lots: Iterable[Matches], k: int) -> Matches:
+        """The ``best`` of all lots, of which never much more than that is held."""
+        held, size = [cls(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0
+        for lot in lots:
+            held.append(lot.best(k))
+            if (size := size + len(held[-1].scores)) > _STEP_SCORES + len(held[0].scores):
+                held, size = [cls(*map(np.concatenate, zip(*held))).best(k)], 0
+        return cls(*map(np.concatenate, zip(*held))).best(k)
+
+    def where(self, chosen: np.ndarray) -> Matches:
+        """Some of the pairs."""
+        return Matches(*(column[chosen] for column in self))
+
+    def named(self, query_ids: np.ndarray, match_ids: np.ndarray) -> Matches:
+        """Pairs of places as pairs of the ids at those places."""
+        return Matches(query_ids[self.queries], match_ids[self.matches], self.scores)
+
+    def best(self, k: int) -> Matches:
+        """Each query's best ``k`` in order, ties to the smaller match."""
+        order = np.lexsort((self.matches, -np.rint(self.scores * SCORE_SCALE), self.queries))
+        queries = self.queries[order]
+        return self.where(order[np.arange(len(order)) - np.searchsorted(queries, queries) < k])
+
+    def lists(self, query_key: str, match_key: str) -> Iterator[pa.RecordBatch]:
+        """Ordered pairs as one row per query, with its ``picks``."""
+        ids, starts = np.unique(self.queries, return_index=True)
+        picks = pa.StructArray.from_arrays([self.matches, self.scores], [match_key, "score"])
+        yield from pa.table({query_key: ids, "picks": to_lists(np.r_[starts, len(picks)], picks)}).to_batches(4_096)
+
+
 class Tile:
     """A block of queries, a block of candidates, and the pairs of them that need special treatment.
 
@@ -35,7 +74,7 @@ class Tile:
         is_pair = pc.and_(table["match"].is_valid(), pc.is_in(table["query"], queries["query"]))
         self._pairs = table.filter(is_pair).sort_by("query")
 
-    def best(self, k: int, above: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def best(self, k: int, above: float) -> Iterator[Matches]:
         """Query ids, match ids and scores of each query's best ``k`` candidates, in order, that score ``above``.
 
         The tile's pairs are left out.
@@ -47,11 +86,8 @@ class Tile:
         for step, scores in self._score_steps():
             barred = slice(*np.searchsorted(barred_rows, [step.start, step.stop]))
             scores[barred_rows[barred] - step.start, barred_columns[barred]] = -np.inf
-            bars = np.maximum(_reached_by_at_least(k, scores) - 2 / SCORE_SCALE, above)
-            rows, columns = np.divmod(np.flatnonzero(scores > bars[:, None]), scores.shape[1])
-            order = np.lexsort((-np.rint(scores[rows, columns] * SCORE_SCALE), rows))
-            kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-            yield self._query_ids[step][rows[kept]], self._match_ids[columns[kept]], scores[rows[kept], columns[kept]]
+            cells = contenders(scores, k, above)
+            yield Matches(*cells, scores[cells]).best(k).named(self._query_ids[step], self._match_ids)
 
     def pair_scores(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Query ids, match ids and scores of the pairs. This needs no candidates."""
@@ -60,7 +96,7 @@ class Tile:
 
         for step in steps(len(self._query_ids), _STEP_SCORES // max(1, self._width)):
             own = slice(*np.searchsorted(pair_rows, [step.start, step.stop]))
-            scores = _paired_products(vectors[own], dense(self._queries[step]), pair_rows[own] - step.start)
+            scores = paired_products(vectors[own], dense(self._queries[step]), pair_rows[own] - step.start)
             yield self._query_ids[pair_rows[own]], pair_matches[own], scores
 
     def standings(self) -> Iterator[tuple[np.ndarray, ...]]:
@@ -98,18 +134,24 @@ class Tile:
                     yield step, np.ascontiguousarray((self._candidates @ queries.T).T)
 
 
-def _reached_by_at_least(k: int, scores: np.ndarray) -> np.ndarray:
-    """For each row, a cheap and close lower bound on its ``k``-th best score: that among the maxima of groups."""
-    count = scores.shape[1]
-    groups = min(count, 5 * k)
-    maxima = scores[:, : count - count % groups].reshape(len(scores), -1, groups).max(axis=1)
-    place = max(0, groups - k)
-    return np.partition(maxima, place, axis=1)[:, place]
+def contenders(scores: np.ndarray, k: int, above: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of each row's best ``k`` scores that are ``above`` a value, of all ties and a few more."""
+    bars = np.maximum(_reached_by_at_least(k, scores) - 2 / SCORE_SCALE, above)
+    return np.divmod(np.flatnonzero(scores > bars[:, None]), scores.shape[1])
 
 
-def _paired_products(vectors: Rows, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def paired_products(vectors: Rows, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The dot product of each vector with the query in its entry of ``rows``."""
     if isinstance(vectors, np.ndarray):
         return (vectors * queries[rows]).sum(axis=1)
     owners = vectors.cell_rows()
     return np.bincount(owners, vectors.weights * queries[rows[owners], vectors.slots], len(rows)).astype(np.float64)
+
+
+def _reached_by_at_least(k: int, scores: np.ndarray) -> np.ndarray:
+    """For each row, a cheap and close lower bound on its ``k``-th best score: that among the maxima of groups."""
+    count = scores.shape[1]
+    groups = min(count, 5 * k)
+    maxima = scores[:, : count - count % groups].reshape(len(scores), -1, groups).max(axis=1)
+    place = max(0, groups - k)
+    return np.partition(maxima, place, axis=1)[:, place]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readnext.numeric.arrow import to_lists, to_rows
+from readnext.numeric.arrow import to_rows
 from readnext.numeric.blocks import Summary, sum_batches
 from readnext.numeric.dense import eigen
 from readnext.numeric.sparse import unit_rows
@@ -137,17 +137,18 @@ def best_in_tiles(
     placed: Sequence[DataFrame], tasks: int, width: int, keys: tuple[str, str], k: int, ranking: Ranking = BY_COSINE
 ) -> DataFrame:
     """A list for each query of each tile, from rows that a ``Grid`` has placed. ``keys`` name the two ids."""
-    query_key, match_key = keys
 
     def pick(table: pa.Table) -> Iterator[pa.RecordBatch]:
         tile = Tile(table, width, ranking.cosine, ranking.larger_id_first)
-        for queries, matches, scores in tile.best(k, above=0 if ranking.positive_only else -np.inf):
-            ids, starts = np.unique(queries, return_index=True)
-            picks = pa.StructArray.from_arrays([matches, scores], [match_key, "score"])
-            yield pa.record_batch({query_key: ids, "picks": to_lists(np.r_[starts, len(picks)], picks)})
+        for best in tile.best(k, above=0 if ranking.positive_only else -np.inf):
+            yield from best.lists(*keys)
 
-    schema = f"{query_key} bigint, picks array<struct<{match_key}: bigint, score: double>>"
-    return map_tiles(placed, tasks, pick, schema)
+    return map_tiles(placed, tasks, pick, lists_schema(*keys))
+
+
+def lists_schema(query_key: str, match_key: str) -> str:
+    """The schema of each query's ``picks``."""
+    return f"{query_key} bigint, picks array<struct<{match_key}: bigint, score: double>>"
 
 
 def merge_lists(lists: DataFrame, k: int, ranking: Ranking = BY_COSINE) -> DataFrame:

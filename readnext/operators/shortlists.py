@@ -1,46 +1,40 @@
-"""Best matches by cosine, exact or nearly so, for a fraction of the comparisons.
+"""Exact best matches by cosine among dense vectors, for a fraction of the comparisons.
 
-Similar queries are grouped around centres. Each is scored exactly, but only against a *shortlist*: the candidates
-within some angle of its centre. For exact results that angle comes from the triangle inequality; for approximate ones
-it is measured, by solving a sample of the queries exactly. Grouping the queries rather than the candidates means that a
-query, whose vector is the large one in the case of profiles, visits one group instead of many.
+Similar queries are grouped around centres. Each is scored only against a *shortlist*: the candidates within some angle
+of its centre, which comes from the triangle inequality.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readnext.numeric.arrow import to_lists, to_rows
+from readnext.numeric.arrow import to_lists
 from readnext.numeric.blocks import Summary, sum_batches
-from readnext.numeric.sparse import dense, fastest_layout, group_sums, unit_rows
 from readnext.numeric.tiles import SCORE_SCALE
+from readnext.operators.centres import by_closeness, cosine_steps, fit_centres
 from readnext.operators.neighbours import BY_COSINE, best_in_tiles, merge_lists, nearest
-from readnext.operators.skew import task_count
-from readnext.operators.tiling import MIN_TASK_SCORES, Extent, Grid, measure, stored_numbers
+from readnext.operators.tiling import Extent, GroupGrids, measure, nonzero
 from readnext.scratch import materialize
 from readnext.session import concurrently
 
-TARGET_RECALL = 0.95
 # With fewer blocks of candidates, scoring them all is quicker than bounding them first.
 MIN_BOUNDED_BLOCKS = 4
 # The shares of all candidates that the shortlists of an exact search hold.
 _EXACT_SHARES = 2.0 ** np.arange(-6, 0.1, 0.5)
 _ANGLE_BINS = 1_024
-_MAX_TASK_SCORES = 10_000_000
 
 log = logging.getLogger(__name__)
 
 
 class Grouping(NamedTuple):
-    """How queries are grouped, and how many are solved exactly to size approximate shortlists.
+    """How queries are grouped. Rough centres cost time, never a pick.
 
     More ``groups`` shorten the shortlists, but each needs its own copy of one, and every task holds all centres. By
     default there are a third as many as the square root of the number of queries.
@@ -48,21 +42,6 @@ class Grouping(NamedTuple):
 
     groups: int = 0
     lloyd_steps: int = 2
-    least_probes: int = 256
-    probes_per_group: int = 8
-
-
-def nearly_nearest(
-    queries: DataFrame, candidates: DataFrame, k: int, recall: float = TARGET_RECALL, grouping: Grouping = Grouping()
-) -> DataFrame:
-    """Lists as long as those of ``nearest``, with true cosines, that hold about ``recall`` of its picks."""
-    groups = _Groups.of(queries, candidates, grouping)
-    if groups is None:
-        return nearest(queries.limit(0), candidates.limit(0), k)
-    probes = max(grouping.least_probes, grouping.probes_per_group * len(groups.centres))
-    picks_by_angle = _count_by_angle(groups.exact_picks_of(probes, k), groups.centres)
-    length = np.quantile(np.repeat(groups.depths.ravel(), picks_by_angle.ravel()), recall, method="higher")
-    return groups.search(groups.queries.withColumn("level", F.lit(0)), groups.angles_holding([max(k, length)]), k)
 
 
 def nearest_within_bounds(
@@ -106,13 +85,13 @@ class _Groups(NamedTuple):
     @classmethod
     def of(cls, queries: DataFrame, candidates: DataFrame, grouping: Grouping) -> _Groups | None:
         """The groups, or None if either side has no vector with a direction."""
-        queries, candidates = (vectors.where(_is_nonzero(vectors)) for vectors in (queries, candidates))
+        queries, candidates = nonzero(queries), nonzero(candidates)
         asking, offered = measure(queries, candidates)
         if not asking.vectors or not offered.vectors:
             return None
         groups = grouping.groups or max(1, math.isqrt(asking.vectors) // 3)
-        centres = _group_centres(queries, groups, max(asking.width, offered.width), grouping.lloyd_steps)
-        placed = queries.withColumn("home", _by_closeness(centres, "struct<group: int, angle: double>", _nearest_group))
+        centres = fit_centres(queries, groups, max(asking.width, offered.width), grouping.lloyd_steps)
+        placed = queries.withColumn("home", by_closeness(centres, "struct<group: int, angle: double>", _nearest_group))
         grouped, by_angle = concurrently(
             queries.sparkSession,
             lambda: materialize(placed.select(*queries.columns, "home.*")),
@@ -125,19 +104,10 @@ class _Groups(NamedTuple):
         possible = np.minimum(lengths, self.offered.vectors)
         return np.column_stack([(self.depths >= length).argmax(axis=1) for length in possible])
 
-    def exact_picks_of(self, probes: int, k: int) -> DataFrame:
-        """``(group, vector)`` for every true pick of a repeatable sample of the queries."""
-        query_key, match_key = self.queries.columns[0], self.candidates.columns[0]
-        drawn = self.queries.select(query_key).orderBy(F.xxhash64(query_key, F.lit("probe")), query_key).limit(probes)
-        sample = materialize(self.queries.join(F.broadcast(drawn), query_key))
-        lists = nearest(sample, self.candidates, k).join(F.broadcast(sample.select(query_key, "group")), query_key)
-        picks = lists.select("group", F.explode(f"picks.{match_key}").alias(match_key))
-        return self.candidates.join(F.broadcast(picks), match_key).select("group", "vector")
-
     def search(self, queries: DataFrame, angles: np.ndarray, k: int) -> DataFrame:
         """Each query's best among the candidates within ``angles[group, level]`` of its group's centre."""
-        queries = queries.withColumn("shortlist", F.col("group") * angles.shape[1] + F.col("level"))
-        used, sizes = np.array(queries.groupBy("shortlist").count().collect()).T
+        queries = queries.withColumn("group", F.col("group") * angles.shape[1] + F.col("level"))
+        used, sizes = np.array(queries.groupBy("group").count().collect()).T
         groups, widest = used // angles.shape[1], angles.ravel()[used]
         lengths = self.depths[groups, widest]
         log.info("scoring %.1f%% of all pairs", 100 * (sizes / self.asking.vectors) @ lengths / self.offered.vectors)
@@ -146,79 +116,29 @@ class _Groups(NamedTuple):
             rows, places = np.nonzero(_angle_bins(cosines).astype(np.int16)[:, groups] <= widest)
             return to_lists(np.searchsorted(rows, np.arange(len(cosines) + 1)), used[places].astype(np.int32))
 
-        each_shortlist = F.explode_outer(_by_closeness(self.centres, "array<int>", shortlists))
-        listed = self.candidates.withColumn("shortlist", each_shortlist)
+        each_shortlist = F.explode_outer(by_closeness(self.centres, "array<int>", shortlists))
+        listed = self.candidates.withColumn("group", each_shortlist)
         extents = {
             shortlist: (self.asking.part(size), self.offered.part(length))
             for shortlist, size, length in zip(used.tolist(), sizes.tolist(), lengths.tolist())
         }
-        return _nearest_on_shortlists(queries, listed, extents, self.centres.shape[1], k)
-
-
-def _group_centres(queries: DataFrame, groups: int, width: int, lloyd_steps: int) -> np.ndarray:
-    """Unit centres from some steps of spherical k-means on all queries. Rough centres cost time, never recall."""
-    key = queries.columns[0]
-    seeds = queries.orderBy(F.xxhash64(key, F.lit("centre")), key).limit(groups).toArrow()
-    centres = dense(unit_rows(to_rows(seeds["vector"], width)))
-
-    def sums(batch: pa.RecordBatch) -> Summary:
-        rows = unit_rows(to_rows(batch["vector"], width))
-        return (group_sums(rows, (fastest_layout(rows) @ centres.T).argmax(axis=1), len(centres), np.ones(len(batch))),)
-
-    for _ in range(lloyd_steps):
-        moved = unit_rows(sum_batches(queries.select("vector"), sums, centres.nbytes)[0])
-        centres = np.where(moved.any(axis=1, keepdims=True), moved, centres)
-    return centres
+        grids, keys = GroupGrids.of(queries.sparkSession, extents), (queries.columns[0], listed.columns[0])
+        tasks = grids.tasks_for(sum(asking.vectors * offered.vectors for asking, offered in extents.values()))
+        lists = best_in_tiles(grids.place(queries, listed), tasks, self.centres.shape[1], keys, k)
+        return lists if grids.most_columns == 1 else merge_lists(lists, k)
 
 
 def _count_by_angle(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """By centre and angle, the number of vectors. One that names a ``group`` counts for that centre only."""
+    """By centre and angle, the number of vectors."""
 
     def histogram(batch: pa.RecordBatch) -> Summary:
-        cells = np.arange(len(centres)) * _ANGLE_BINS + _angle_bins(_cosines(batch["vector"], centres))
-        if "group" in batch.column_names:
-            cells = cells[np.arange(len(batch)), batch["group"].to_numpy()]
-        return (np.bincount(cells.ravel(), minlength=len(centres) * _ANGLE_BINS),)
+        firsts = np.arange(len(centres)) * _ANGLE_BINS
+        cells = (firsts + _angle_bins(cosines) for cosines in cosine_steps(batch["vector"], centres))
+        return (sum(np.bincount(some.ravel(), minlength=len(centres) * _ANGLE_BINS) for some in cells),)
 
     return sum_batches(vectors, histogram, 8 * len(centres) * _ANGLE_BINS)[0].reshape(len(centres), _ANGLE_BINS)
 
 
-def _nearest_on_shortlists(
-    queries: DataFrame, candidates: DataFrame, extents: dict[int, tuple[Extent, Extent]], width: int, k: int
-) -> DataFrame:
-    """Gives each shortlist its own grid, so that a crowd of equal queries or candidates is split like any other."""
-    spark, keys = queries.sparkSession, (queries.columns[0], candidates.columns[0])
-    rows, columns = np.array([(asking.blocks, offered.blocks) for asking, offered in extents.values()], np.int32).T
-    tiles = rows * columns.astype(np.int64)
-    shortlists = np.array(list(extents), np.int32)
-    layout = {"shortlist": shortlists, "rows": rows, "columns": columns, "first": tiles.cumsum() - tiles}
-    grids = F.broadcast(spark.createDataFrame(pa.table(layout)))
-    grid = Grid(F.col("rows"), F.col("columns"), F.col("first"))
-    placed = [
-        grid.place_queries(queries.join(grids, "shortlist"), keys[0]),
-        grid.place_candidates(candidates.join(grids, "shortlist"), keys[1]),
-    ]
-    scores = sum(asking.vectors * offered.vectors for asking, offered in extents.values())
-    tasks = min(int(tiles.sum()), task_count(spark, scores, MIN_TASK_SCORES, _MAX_TASK_SCORES))
-    lists = best_in_tiles(placed, tasks, width, keys, k)
-    return lists if columns.max() == 1 else merge_lists(lists, k)
-
-
-def _by_closeness(centres: np.ndarray, result_type: str, decide: Callable[[np.ndarray], pa.Array]) -> Column:
-    """A column decided from the cosines of each row's ``vector`` with all centres."""
-
-    @F.arrow_udf(result_type)
-    def decided(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
-            yield decide(_cosines(vectors, centres))
-
-    return decided("vector")
-
-
-def _cosines(vectors: pa.Array, centres: np.ndarray) -> np.ndarray:
-    return fastest_layout(unit_rows(to_rows(vectors, centres.shape[1]))) @ centres.T
-
-
 def _nearest_group(cosines: np.ndarray) -> pa.Array:
     groups = cosines.round(9).argmax(axis=1).astype(np.int32)
     angles = np.arccos(cosines[np.arange(len(groups)), groups].clip(-1, 1))
@@ -227,7 +147,3 @@ def _nearest_group(cosines: np.ndarray) -> pa.Array:
 
 def _angle_bins(cosines: np.ndarray) -> np.ndarray:
     return np.rint(np.arccos(cosines.clip(-1, 1)) / np.pi * (_ANGLE_BINS - 1)).astype(np.int64)
-
-
-def _is_nonzero(vectors: DataFrame) -> Column:
-    return F.exists(stored_numbers(vectors), lambda number: number != 0)

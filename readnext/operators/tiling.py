@@ -9,9 +9,10 @@ A set of vectors is a frame whose first column is a ``bigint`` id and that has a
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +21,14 @@ from pyspark.sql.types import StructType
 from readnext.functions.vectors import sparse_vector
 from readnext.numeric.arrow import holding_output, in_groups
 from readnext.operators.ranking import stack, union_all
-from readnext.operators.skew import hash_bucket, task_count
+from readnext.operators.skew import broadcast_if_small, hash_bucket, task_count
 
 # The most vectors, and the most stored numbers, in one side of a tile.
 BLOCK_VECTORS = 40_000
 BLOCK_NUMBERS = 5_000_000
 # Fewer scores than this are not worth a task of their own.
 MIN_TASK_SCORES = 100_000
+MAX_TASK_SCORES = 10_000_000
 MAX_TASKS = 100_000
 
 
@@ -68,6 +70,11 @@ def stored_numbers(vectors: DataFrame) -> Column:
     return F.col("vector.weights" if _is_sparse(vectors) else "vector")
 
 
+def nonzero(vectors: DataFrame) -> DataFrame:
+    """The vectors that have a direction."""
+    return vectors.where(F.exists(stored_numbers(vectors), lambda number: number != 0))
+
+
 class Grid(NamedTuple):
     """Tiles numbered from ``first``, in ``rows`` blocks of queries by ``columns`` blocks of candidates.
 
@@ -85,17 +92,19 @@ class Grid(NamedTuple):
         waves = math.ceil(queries.blocks * candidates.blocks / busy_cores)
         return cls(max(queries.blocks, waves * busy_cores // candidates.blocks), candidates.blocks)
 
-    def place_queries(self, queries: DataFrame, key: str, in_every_row: Column | None = None) -> DataFrame:
+    def place_queries(
+        self, queries: DataFrame, key: str, *carried: str, in_every_row: Column | None = None
+    ) -> DataFrame:
         """Each query in all tiles of its row, except for those that belong ``in_every_row``."""
         rows = F.array(hash_bucket(self.rows, key))
         if in_every_row is not None:
             rows = F.when(in_every_row, _range(self.rows)).otherwise(rows)
-        return self._place(queries, rows, _range(self.columns), F.col(key).alias("query"), "vector")
+        return self._place(queries, rows, _range(self.columns), F.col(key).alias("query"), "vector", *carried)
 
-    def place_candidates(self, candidates: DataFrame, key: str) -> DataFrame:
+    def place_candidates(self, candidates: DataFrame, key: str, *carried: str) -> DataFrame:
         """Each candidate in all tiles of its column."""
         own_column = F.array(hash_bucket(self.columns, key))
-        return self._place(candidates, _range(self.rows), own_column, F.col(key).alias("match"), "vector")
+        return self._place(candidates, _range(self.rows), own_column, F.col(key).alias("match"), "vector", *carried)
 
     def place_pairs(self, pairs: DataFrame, query_key: str, match_key: str) -> DataFrame:
         """Each pair in the one tile that holds both its query and its candidate."""
@@ -119,6 +128,34 @@ class Grid(NamedTuple):
         return (row.cast("bigint") * self.columns + column + self.first).alias("tile")
 
 
+class GroupGrids(NamedTuple):
+    """A grid of its own for each ``group`` of queries and candidates, so that a crowded one is split like any other."""
+
+    layout: DataFrame
+    tiles: int
+    most_columns: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, extents: Mapping[int, tuple[Extent, Extent]]) -> GroupGrids:
+        """Grids for the extents of each group's queries and candidates."""
+        rows, columns = np.array([(asking.blocks, offered.blocks) for asking, offered in extents.values()], np.int32).T
+        tiles = rows * columns.astype(np.int64)
+        layout = pa.table({"group": list(extents), "rows": rows, "columns": columns, "first": tiles.cumsum() - tiles})
+        return cls(broadcast_if_small(spark.createDataFrame(layout), 64 * len(layout)), int(tiles.sum()), columns.max())
+
+    def place(self, queries: DataFrame, candidates: DataFrame, *carried: str) -> list[DataFrame]:
+        """Both sets, which have a column ``group``, in their tiles."""
+        grid = Grid(F.col("rows"), F.col("columns"), F.col("first"))
+        return [
+            grid.place_queries(queries.join(self.layout, "group"), queries.columns[0], *carried),
+            grid.place_candidates(candidates.join(self.layout, "group"), candidates.columns[0], *carried),
+        ]
+
+    def tasks_for(self, scores: int) -> int:
+        """The number of tasks among which to share tiles that hold so many scores."""
+        return min(self.tiles, task_count(self.layout.sparkSession, scores, MIN_TASK_SCORES, MAX_TASK_SCORES))
+
+
 def map_tiles(
     placed: Sequence[DataFrame], tasks: int, work: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:

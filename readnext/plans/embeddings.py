@@ -15,8 +15,9 @@ from readnext.operators.embeddings import (
     merge_documents,
 )
 from readnext.operators.evaluation import recall_of_served
+from readnext.operators.inverted_lists import TARGET_RECALL, nearly_nearest
 from readnext.operators.ranking import ranked_rows, stack
-from readnext.operators.shortlists import TARGET_RECALL, Grouping, nearest_within_bounds, nearly_nearest
+from readnext.operators.shortlists import nearest_within_bounds
 from readnext.plans.experiment import CONTENT_LIST_LENGTH, Experiment
 from readnext.scratch import materialize, output_folder
 from readnext.session import concurrently
@@ -56,12 +57,12 @@ def recommend_embedding(
 def approx_recommend_embedding(
     spark: SparkSession, data_dir: str, k: int = CONTENT_LIST_LENGTH, recall: float = TARGET_RECALL, groups: int = 0
 ) -> DataFrame:
-    """Find nearly the lists of ``recommend_embedding`` while scoring each user against a shortlist only.
+    """Find nearly the lists of ``recommend_embedding`` while scoring users against the nearest groups of articles only.
 
-    Shortlists are sized to hold ``recall`` of the exact picks. Without ``groups``, their number grows with the users.
+    As many are opened as it takes for ``recall`` of the exact picks. By default, ``groups`` grows with the catalogue.
     """
     users, articles = Experiment(spark, data_dir).steps("user_embeddings", "article_embeddings")
-    return ranked_rows(nearly_nearest(users, articles, k, recall, Grouping(groups)))
+    return ranked_rows(nearly_nearest(users, articles, k, recall, groups))
 
 
 def embedding_recall_job(

@@ -1,12 +1,15 @@
 """Best matches, exact and approximate, against a full matrix of scores."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from readnext.numeric.arrow import to_vectors
 from readnext.numeric.sparse import SparseRows, unit_rows
-from readnext.operators import neighbours, shortlists, skew, tiling
+from readnext.operators import inverted_lists, neighbours, shortlists, skew, term_index, tiling
+from readnext.operators.inverted_lists import nearly_nearest
 from readnext.operators.neighbours import (
     BY_COSINE,
     BY_DOT_PRODUCT,
@@ -16,8 +19,10 @@ from readnext.operators.neighbours import (
     largest_products,
     nearest,
 )
-from readnext.operators.shortlists import Grouping, nearest_within_bounds, nearly_nearest
-from tests.compare import Results, lists_of
+from readnext.operators.shortlists import Grouping, nearest_within_bounds
+from readnext.operators.term_index import mutual_neighbours, nearest_by_terms
+from readnext.plans.content import recommend_tfidf
+from tests.compare import Results, assert_same_rows, defined, lists_of
 
 
 @pytest.fixture
@@ -103,7 +108,7 @@ def test_ranks_over_many_tiles_with_a_heavy_user(spark, small_tiles, monkeypatch
 
 
 @pytest.mark.parametrize("sparse", [False, True])
-def test_shortlists_reach_their_recall_even_with_a_crowd_of_copies(spark, monkeypatch, sparse):
+def test_inverted_lists_reach_their_recall_even_with_a_crowd_of_copies(spark, monkeypatch, sparse):
     monkeypatch.setattr(tiling, "BLOCK_VECTORS", 300)
     users, items = abs(awkward_vectors(1_000, 8)), abs(awkward_vectors(900, 9))
     scores = cosines(users, items)
@@ -119,7 +124,7 @@ def test_shortlists_reach_their_recall_even_with_a_crowd_of_copies(spark, monkey
 
 
 @pytest.mark.parametrize("users, items", [(1, 1), (5, 3), (30, 200)])
-def test_shortlists_serve_tiny_inputs_too(spark, users, items):
+def test_inverted_lists_serve_tiny_inputs_too(spark, users, items):
     draw = np.random.default_rng(0)
     sets = frame(spark, "user_id", draw.normal(size=(users, 4))), frame(spark, "item_id", draw.normal(size=(items, 4)))
     assert [len(row.picks) for row in nearly_nearest(*sets, 10).collect()] == [min(10, items)] * users
@@ -144,3 +149,69 @@ def test_approximate_plans_stay_close_to_the_exact_ones(spark, medium_site, kind
     approximate, exact = (lists_of(results[name], value="score") for name in names)
     assert approximate.keys() == exact.keys() and all(len(approximate[user]) == len(exact[user]) for user in exact)
     assert 0.92 <= np.mean([score >= exact[user][-1] - 1e-9 for user in exact for score in approximate[user]]) < 1
+
+
+def topical_vectors(count: int, seed: int, topics: int = 40) -> np.ndarray:
+    """Rows with light weights on ten terms that all share, and heavy ones on some of their own topic's ten."""
+    draw = np.random.default_rng(seed)
+    of_topic = np.arange(10 * topics) // 10 == draw.integers(topics, size=(count, 1))
+    return np.c_[0.1 * draw.random((count, 10)), of_topic * draw.random(of_topic.shape).round(1) ** 2]
+
+
+def share_scored(caplog, module, search):
+    caplog.clear()
+    with caplog.at_level("INFO", module.__name__):
+        return search(), caplog.records[-1].args[0]
+
+
+def test_inverted_lists_score_a_falling_share_of_a_growing_catalogue(spark, caplog):
+    draw = np.random.default_rng(12)
+    users, shares = draw.normal(size=(1_200, 6)), []
+    for items in (draw.normal(size=(count, 6)) for count in (600, 6_000)):
+        sets = frame(spark, "user_id", users), frame(spark, "item_id", items)
+        lists, share = share_scored(caplog, inverted_lists, lambda: nearly_nearest(*sets, 10))
+        bars = np.sort(cosines(users, items))[:, -10]
+        assert np.mean([pick.score >= bars[user] - 1e-9 for user, picks in lists.collect() for pick in picks]) >= 0.92
+        shares.append(share)
+    assert shares[1] < shares[0] / 3 < 10
+
+
+@pytest.mark.parametrize("k", [3, 30, 100])
+def test_term_bounds_keep_ties_zeros_and_negative_scores(spark, monkeypatch, k):
+    monkeypatch.setattr(tiling, "BLOCK_VECTORS", 40)
+    users, items = awkward_vectors(60, 1), awkward_vectors(70, 2)
+    sets = frame(spark, "user_id", users, True), frame(spark, "item_id", items, True)
+    assert_best(nearest_by_terms(*sets, k), cosines(users, items), k)
+
+
+def test_term_bounds_skip_most_pairs_although_all_share_terms(spark, caplog):
+    users, items = topical_vectors(100, 13), topical_vectors(900, 14)
+    sets = frame(spark, "user_id", users, True), frame(spark, "item_id", items, True)
+    lists, share = share_scored(caplog, term_index, lambda: nearest_by_terms(*sets, 5))
+    assert_best(lists, cosines(users, items), 5)
+    assert share < 5
+
+
+def test_tfidf_lists_are_the_same_through_the_term_index(spark, odd_site):
+    assert_same_rows(recommend_tfidf(spark, odd_site, by_terms=True).toArrow(), defined(odd_site, "recommend_tfidf"))
+
+
+@pytest.mark.parametrize("block_vectors, k", [(1_000, 3), (40, 3), (9, 3), (25, 200)])
+def test_the_self_join_scores_no_pair_twice(spark, monkeypatch, caplog, block_vectors, k):
+    monkeypatch.setattr(tiling, "BLOCK_VECTORS", block_vectors)
+    rows = awkward_vectors(120, 15)
+    vectors, scores = frame(spark, "user_id", rows, True), cosines(rows, rows)
+    scores[np.eye(len(rows), dtype=bool) | (scores <= 0)] = np.nan
+    lists, share = share_scored(caplog, term_index, lambda: mutual_neighbours(vectors, k, "item_id"))
+    assert_best(lists, scores, k)
+    scored, positive = round(share / 100 * math.comb(rows.any(axis=1).sum(), 2)), (scores > 0).sum() // 2
+    assert scored == positive if k > len(rows) else scored < positive
+
+
+def test_rising_bars_let_the_self_join_skip_most_pairs(spark, monkeypatch, caplog):
+    monkeypatch.setattr(tiling, "BLOCK_VECTORS", 100)
+    rows = topical_vectors(1_200, 16, topics=12)
+    vectors = frame(spark, "user_id", rows, True)
+    lists, share = share_scored(caplog, term_index, lambda: mutual_neighbours(vectors, 3, "item_id"))
+    assert_best(lists, np.where(np.eye(len(rows)), np.nan, cosines(rows, rows)), 3)
+    assert share < 20
