@@ -17,11 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from readnext.operators.ranking import latest_by
-from readnext.operators.skew import hash_bucket
 
 _WRITE_FOLDER = re.compile(r"(\d+)-(whole|part)-[0-9a-f]+")
-LOOKUP_BUCKETS = 4_096
-LOOKUP_GROUP_BYTES = 4 << 20
 
 
 class Write(NamedTuple):
@@ -37,18 +34,12 @@ class Table:
 
     A write that is repeated under the same version counts once, which makes a stream's batch id a safe version.
     There must be one writer at a time.
-
-    With a ``lookup`` column, files are sorted by a hash bucket of it and have small row groups. A reader that wants
-    only some of its values then skips the row groups of all other buckets. Such a table needs a schema in DDL.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str | None = None, lookup: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.lookup = lookup
 
     def replace(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = (), rows_per_file: int = 0
@@ -68,16 +59,6 @@ class Table:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(*paths) if paths else reader.parquet().limit(0)
 
-    def read_near(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """All rows whose ``lookup`` value is in ``wanted``, along with others that it is not worth skipping."""
-        if not (paths := self.folders(before)):
-            return self.read(before)
-        buckets = [row[0] for row in wanted.select(hash_bucket(LOOKUP_BUCKETS, self.lookup)).distinct().collect()]
-        if len(buckets) > LOOKUP_BUCKETS / 4:
-            return self.read(before)
-        rows = self.spark.read.schema(f"{self.schema}, bucket int").parquet(*paths)
-        return rows.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})").drop("bucket")
-
     def folders(self, before: int | None = None, since: int = 0) -> list[str]:
         """The Parquet folders that ``read`` reads."""
         return [write.path for write in self._current(before) if write.version >= since]
@@ -102,12 +83,7 @@ class Table:
             last = self.version()
             version = 0 if last is None else last + 1
         path = f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write
-        if self.lookup:
-            bucketed = rows.withColumn("bucket", hash_bucket(LOOKUP_BUCKETS, self.lookup))
-            gathered = bucketed.hint("rebalance", "bucket") if kind == "whole" else bucketed
-            writer = gathered.sortWithinPartitions("bucket").write.option("parquet.block.size", LOOKUP_GROUP_BYTES)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(path, partitionBy=list(partition_by) or None)
@@ -141,7 +117,7 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 50
     ) -> None:
-        self.changes = Table(spark, path, f"{schema}, version bigint", lookup=key[0])
+        self.changes = Table(spark, path, f"{schema}, version bigint")
         self.key = list(key)
         self.compact_every = compact_every
 
@@ -154,14 +130,11 @@ class KeyedTable:
         return self.changes.append(stamped, version).drop("version")
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """Current rows as of just before a version, optionally only those whose keys are in ``matching``.
-
-        A few keys cost only the row groups that can hold them, however long the table's history.
-        """
-        if matching is None:
-            return self._newest(self.changes.read(before)).drop("version")
-        wanted = self.changes.read_near(matching, before).join(matching, self.key, "left_semi")
-        return self._newest(wanted).drop("version")
+        """Current rows as of just before a version, optionally only those that ``matching`` has key columns for."""
+        changes = self.changes.read(before)
+        if matching is not None:
+            changes = changes.join(matching, [name for name in self.key if name in matching.columns], "left_semi")
+        return self._newest(changes).drop("version")
 
     def version(self) -> int | None:
         """The version of the last finished upsert, if there is one."""

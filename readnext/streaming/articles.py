@@ -4,24 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from readnext.operators.articles import LANGUAGES, StopWords, article_languages, current_articles, shares
+from readnext.operators.articles import LANGUAGES, PAGE_COLUMNS, StopWords, shares
 from readnext.operators.embeddings import WordVectors, embed_articles
 from readnext.operators.events import valid_events
 from readnext.operators.language import with_preference
-from readnext.operators.ranking import stack, union_all
+from readnext.operators.ranking import union_all
 from readnext.operators.ratings import PAIR
-from readnext.scratch import cached, materialize
-from readnext.session import concurrently
-from readnext.sources.tables import KeyedTable, Table
-from readnext.streaming.job import StreamJob
+from readnext.operators.skew import hash_bucket
+from readnext.scratch import cached
+from readnext.sources.tables import KeyedTable
+from readnext.streaming.job import ContributionsJob, StreamJob, start_query
+from readnext.streaming.replay import BATCH_BYTES
+from readnext.streaming.state import winning_shares
+
+# An article's readers are spread over so many keys of the state store. A job cannot resume with another number.
+READER_SALTS = 32
 
 _COUNTS = {f"{language}_items": language for language in LANGUAGES}
+_COUNT_SCHEMA = ", ".join(f"{name} bigint" for name in _COUNTS)
 
 
 class ArticleEmbeddingsJob(StreamJob):
     """The vector of each article's last share. A share that cannot be embedded withdraws the vector."""
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str, stop_words: StopWords, word_vectors: WordVectors) -> None:
         super().__init__(spark, folder)
         schema = "item_id bigint, seq bigint, vector array<double>"
@@ -29,71 +38,50 @@ class ArticleEmbeddingsJob(StreamJob):
         self._stop_words, self._word_vectors = stop_words, word_vectors
 
     def transform(self, articles: DataFrame) -> DataFrame:
-        return shares(articles)
+        return winning_shares(shares(articles).select("item_id", "seq", *PAGE_COLUMNS))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        winners = _later_than_stored(current_articles(rows), self.vectors.read(before=batch, matching=rows))
-        with cached(winners):
-            embedded = embed_articles(winners, self._stop_words, self._word_vectors)
-            self.vectors.upsert(winners.select("item_id", "seq").join(embedded, "item_id", "left"), batch)
+        with cached(rows):
+            embedded = embed_articles(rows, self._stop_words, self._word_vectors)
+            self.vectors.upsert(rows.select("item_id", "seq").join(embedded, "item_id", "left"), batch)
 
     def read(self) -> DataFrame:
         return self.vectors.read().where(F.col("vector").isNotNull()).select("item_id", "vector")
 
 
-class LanguagePreferenceJob(StreamJob):
+class LanguagePreferenceJob(ContributionsJob):
     """Each user's language preference, from events and articles that arrive in any order.
 
-    A batch adjusts the stored counts rather than recounting. Spark's state store tells which pairs are new, and these
-    are added. Stored pairs are looked up only for a newly shared article, whose earlier readers move to its language.
+    A first query turns shares into *moves*: +1 for the language that an article takes, and -1 for the one it leaves.
+    The second joins the moves with each user's distinct items in Spark's state store. Every reader meets every move of
+    an article exactly once, whichever comes first, so the moves that a user has met add up to the user's counts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
-        self.pairs = Table(spark, f"{folder}/pairs", "user_id bigint, item_id bigint", lookup="item_id")
-        self.languages = KeyedTable(spark, f"{folder}/langs", "item_id bigint, seq bigint, lang string", ["item_id"])
-        self.users = KeyedTable(spark, f"{folder}/users", f"user_id bigint, {counts}, preference double", ["user_id"])
-
-    def transform(self, interactions: DataFrame, articles: DataFrame) -> DataFrame:
-        shared = shares(articles).select("item_id", "seq", "event_type", "lang")
-        return union_all([valid_events(interactions).select(*PAIR).dropDuplicates(), shared])
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        rows = materialize(rows)
-        first_reads, latest = rows.select(*PAIR).dropna(), article_languages(rows)
-
-        def store_languages() -> DataFrame:
-            stored = self.languages.read(before=batch, matching=latest)
-            return self.languages.upsert(_later_than_stored(latest, stored), batch)
-
-        new_pairs, shared = concurrently(self.spark, lambda: self.pairs.append(first_reads, batch), store_languages)
-        moved_pairs = self.pairs.read_near(shared, before=batch).join(shared, "item_id", "left_semi")
-        steps = self._steps(new_pairs, moved_pairs, batch)
-        stored = self.users.read(before=batch, matching=steps)
-        self.users.upsert(with_preference(_sum_by_user(union_all([stored, steps]))), batch)
+    schema = f"user_id bigint, {_COUNT_SCHEMA}"
+    output_mode = "append"
+    moves_query: StreamingQuery | None = None
+
+    def start(self, interactions: DataFrame, articles: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start both queries and return the second. To end a polling job, stop ``moves_query`` too."""
+        now, before = F.col("lang"), F.col("previous_lang")
+        steps = (now.eqNullSafe(lang).cast("long") - before.eqNullSafe(lang).cast("long") for lang in _COUNTS.values())
+        winners = winning_shares(shares(articles).select("item_id", "seq", "lang"))
+        writer = winners.select("item_id", *steps).toDF("item_id", *_COUNTS).writeStream.format("parquet")
+        path = f"{self.folder}/moves"
+        self.moves_query = start_query(writer.option("path", path), f"{self.folder}/moves_progress", every)
+        if not every:
+            self.moves_query.awaitTermination()
+        reader = self.spark.readStream.schema(f"item_id bigint, {_COUNT_SCHEMA}")
+        return super().start(interactions, reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path), every=every)
+
+    def transform(self, interactions: DataFrame, moves: DataFrame) -> DataFrame:
+        pairs = valid_events(interactions).select(*PAIR)
+        readers = pairs.dropDuplicates().withColumn("salt", hash_bucket(READER_SALTS, "user_id"))
+        met = readers.join(moves.withColumn("salt", F.explode(F.lit(list(range(READER_SALTS))))), ["item_id", "salt"])
+        return union_all([met.select("user_id", *_COUNTS), pairs.select("user_id")])
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
 
     def read(self) -> DataFrame:
-        return self.users.read()
-
-    def _steps(self, new_pairs: DataFrame, moved_pairs: DataFrame, batch: int) -> DataFrame:
-        """By user, the change of each count: +1 for the language a pair has now, -1 for the one it had before."""
-        pairs = {1: new_pairs.unionByName(moved_pairs), -1: moved_pairs}
-        languages = {
-            sign: self.languages.read(before=version, matching=pairs[sign].select("item_id").distinct())
-            for sign, version in {1: batch + 1, -1: batch}.items()
-        }
-        signed = stack(pairs, "sign").join(materialize(stack(languages, "sign")), ["item_id", "sign"], "left")
-        steps = {name: F.when(F.col("lang") == language, F.col("sign")) for name, language in _COUNTS.items()}
-        return materialize(_sum_by_user(signed.withColumns(steps)))
-
-
-def _sum_by_user(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("user_id").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
-
-
-def _later_than_stored(articles: DataFrame, stored: DataFrame) -> DataFrame:
-    """The articles whose ``seq`` is beyond the stored one."""
-    known = stored.select("item_id", F.col("seq").alias("stored_seq"))
-    is_later = F.col("stored_seq").isNull() | (F.col("seq") > F.col("stored_seq"))
-    return articles.join(known, "item_id", "left").where(is_later).drop("stored_seq")
+        return with_preference(self.merge(self.table.read()))

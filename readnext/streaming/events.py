@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readnext.functions.events import utc_day
-from readnext.operators.events import MIN_ITEMS, active_users, of_users, user_locations, valid_events
+from readnext.operators.events import active_users, of_users, user_locations, valid_events
 from readnext.operators.popularity import geo_popularity
-from readnext.operators.ranking import in_rank_order, ranked_rows, stack, top_k
+from readnext.operators.ranking import top_k
 from readnext.operators.ratings import PAIR, pair_strengths, with_rating
-from readnext.scratch import cached, materialize
+from readnext.scratch import materialize
 from readnext.sources.tables import KeyedTable
-from readnext.streaming.job import StreamJob
+from readnext.streaming.job import ContributionsJob, StreamJob
+from readnext.streaming.state import ACTIVATIONS, activations
 
 LEADERS = 50
 
@@ -72,58 +73,36 @@ class RatingsJob(_UpsertJob):
         return of_users(self.table.read(), materialize(active_users(self.table.changes.read())))
 
 
-class DailyRegionLeadersJob(_UpsertJob):
+class DailyRegionLeadersJob(ContributionsJob):
     """The most popular items of each day, country and region.
 
-    Scores only grow, so a group's new leaders are among its old leaders and the items that just changed.
+    Scores only grow, so a leader also led among the items of the batch in which it last changed. A batch writes just
+    those, in order of days, which lets a reader of one day skip the rest.
     """
 
-    schema = (
-        "event_day date, user_country string, user_region string, picks array<struct<item_id: bigint, score: bigint>>"
-    )
+    schema = "event_day date, user_country string, user_region string, item_id bigint, score bigint"
     key = ["event_day", "user_country", "user_region"]
 
     def transform(self, interactions: DataFrame) -> DataFrame:
         return geo_popularity(valid_events(interactions), utc_day(F.col("ts")).alias("event_day"))
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            leaders = self.table.read(before=batch, matching=rows.select(*self.key).distinct())
-            contenders = leaders.select(*self.key, F.inline("picks")).unionByName(rows)
-            scores = contenders.groupBy(*self.key, "item_id").agg(F.max("score").alias("score"))
-            best = top_k(scores, self.key, [F.desc("score"), "item_id"], LEADERS)
-            self.table.upsert(best.groupBy(*self.key).agg(in_rank_order("item_id", "score").alias("picks")), batch)
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return self._leaders(rows).drop("rank")
 
     def read(self) -> DataFrame:
-        return ranked_rows(self.table.read())
+        return self._leaders(self.table.read()).select(*self.key, "rank", "item_id", "score")
 
+    def _leaders(self, rows: DataFrame) -> DataFrame:
+        scores = rows.groupBy(*self.key, "item_id").agg(F.max("score").alias("score"))
+        return top_k(scores, self.key, [F.desc("score"), "item_id"], LEADERS)
 
-class UserActivationJob(_UpsertJob):
-    """When each user first appeared, and when they left cold start by reaching enough distinct items.
 
-    Only a user's earliest few items are kept. One that has dropped out can return only with an earlier event, which
-    brings its own time along, so this bounded state is exact.
-    """
+class UserActivationJob(_UpsertJob):
+    """When each active user first appeared, and when they left cold start by reaching enough distinct items."""
 
-    schema = "user_id bigint, earliest array<struct<item_id: bigint, ts: bigint>>"
+    schema = ACTIVATIONS
     key = ["user_id"]
+    output_mode = "append"
 
     def transform(self, interactions: DataFrame) -> DataFrame:
-        return valid_events(interactions).select(*PAIR, "ts")
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        known = self.table.read(before=batch, matching=rows.select("user_id").distinct())
-        both = stack({False: known.select("user_id", F.inline("earliest")), True: rows}, "is_new")
-        first, first_known = F.min("ts"), F.min(F.when(~F.col("is_new"), F.col("ts")))
-        items = both.groupBy(*PAIR).agg(first.alias("ts"), (~first.eqNullSafe(first_known)).alias("is_new"))
-        users = (
-            top_k(items, self.key, ["ts", "is_new", "item_id"], MIN_ITEMS)
-            .groupBy("user_id")
-            .agg(in_rank_order("item_id", "ts").alias("earliest"), F.bool_or("is_new").alias("changed"))
-        )
-        self.table.upsert(users.where("changed").drop("changed"), batch)
-
-    def read(self) -> DataFrame:
-        times = F.col("earliest.ts")
-        active = self.table.read().where(F.size(times) == MIN_ITEMS)
-        return active.select("user_id", F.array_min(times).alias("first_ts"), F.array_max(times).alias("activated_ts"))
+        return activations(valid_events(interactions))

@@ -18,7 +18,7 @@ class EventIngestJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.inbox = Inbox.for_events(spark, folder)
-        self.headers = Table(spark, f"{folder}/headers", SCHEMAS["interaction_lines"], lookup="file_id")
+        self.headers = Table(spark, f"{folder}/headers", SCHEMAS["interaction_lines"])
         self.waiting = Table(spark, f"{folder}/waiting", SCHEMAS["interaction_lines"])
 
     def transform(self, lines: DataFrame) -> DataFrame:
@@ -27,7 +27,9 @@ class EventIngestJob(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         self.headers.append(header_lines(rows), batch)
         arrived = self.waiting.read(before=batch).unionByName(rows)
-        headers, lines = header_lines(self.headers.read_near(arrived)), data_lines(arrived)
+        # File ids grow with time, so the range lets Parquet skip the headers of earlier files.
+        in_range = F.col("file_id").between(*arrived.agg(F.min("file_id"), F.max("file_id")).first())
+        headers, lines = header_lines(self.headers.read().where(in_range)), data_lines(arrived)
         self.inbox.load(parse_event_lines(lines.join(headers, "file_id", "left_semi"), headers))
         self.waiting.replace(lines.join(headers, "file_id", "left_anti"), batch)
 

@@ -5,7 +5,6 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
-from readnext.sources import tables
 from readnext.sources.tables import KeyedTable, Table
 
 
@@ -55,15 +54,3 @@ def test_upserts_survive_compaction(spark, tmp_path):
     assert dict(table.read().collect()) == {1: "d", 2: None, 3: "c"}
     assert dict(table.read(before=3, matching=spark.range(3)).collect()) == {1: "a", 2: None}
     assert [os.path.basename(path)[:8] for path in table.changes.superseded()] == ["00000000", "00000001"]
-
-
-def test_looking_up_a_few_keys_reads_a_small_part_of_a_long_history(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "LOOKUP_GROUP_BYTES", 20_000)
-    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
-    table.upsert(spark.range(200_000).selectExpr("id", "-id AS value"), 0)
-    wanted = spark.range(70, 73)
-    assert dict(table.read(matching=wanted).collect()) == {70: -70, 71: -71, 72: -72}
-    near = table.changes.read_near(wanted)
-    near.collect()
-    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 0 < scan.metrics().apply("numOutputRows").value() < 20_000
