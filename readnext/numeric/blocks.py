@@ -69,7 +69,11 @@ class Blocks:
 
     def sum(self, summarise: Callable[[Any], Summary], summary_bytes: int = 0) -> Summary:
         """The sum of ``summarise(block)``, of about ``summary_bytes``, over all blocks."""
-        summaries = _one_summary_per_task(self.frame, lambda batches: add_up(map(summarise, unpack(batches))))
+        return self.sum_by_task(lambda blocks: add_up(map(summarise, blocks)), summary_bytes)
+
+    def sum_by_task(self, summarise: Callable[[Iterator], Summary], summary_bytes: int = 0) -> Summary:
+        """The sum of ``summarise(a partition's blocks)`` over all partitions."""
+        summaries = _one_summary_per_task(self.frame, lambda batches: summarise(unpack(batches)))
         return sum_packed(summaries, self.tasks, summary_bytes)
 
     def rows(self, convert: Callable[[Any], dict[str, Any]], schema: str) -> DataFrame:
