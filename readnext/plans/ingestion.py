@@ -8,20 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readnext.operators.ingest import (
-    data_lines,
-    header_lines,
-    parse_article_files,
-    parse_article_records,
-    parse_event_lines,
-)
 from readnext.plans.experiment import Experiment
 from readnext.scratch import output_folder
 from readnext.session import concurrently
-from readnext.sources.deliveries import read_csv_lines, read_csv_records
-from readnext.sources.site import read_table
 from readnext.stores.catalogue import CatalogueStore
-from readnext.stores.inbox import Inbox
+from readnext.stores.inbox import load_articles, load_events
 from readnext.stores.ratings import RatingStore
 
 
@@ -29,14 +20,14 @@ def ingest_interaction_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
     """Load event files into the inbox ``delivered_events`` and return every line with its status."""
-    return _load_events(spark, data_dir, output_folder(spark, output_dir), csv_folder).read()
+    return load_events(spark, data_dir, output_folder(spark, output_dir), csv_folder).read()
 
 
 def ingest_article_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
     """Load article files into the inbox ``delivered_articles`` and return every record with its status."""
-    return _load_articles(spark, data_dir, output_folder(spark, output_dir), csv_folder).read()
+    return load_articles(spark, data_dir, output_folder(spark, output_dir), csv_folder).read()
 
 
 def merge_new_ratings(
@@ -51,7 +42,7 @@ def merge_new_ratings(
     _, inbox = concurrently(
         spark,
         lambda: store.start_from(Experiment(spark, data_dir).events),
-        lambda: _load_events(spark, data_dir, folder, csv_folder),
+        lambda: load_events(spark, data_dir, folder, csv_folder),
     )
     store.merge(inbox.accepted)
     return store.ratings()
@@ -69,26 +60,7 @@ def merge_new_articles(
     _, inbox = concurrently(
         spark,
         lambda: store.start_from(Experiment(spark, data_dir).catalogue),
-        lambda: _load_articles(spark, data_dir, folder, csv_folder),
+        lambda: load_articles(spark, data_dir, folder, csv_folder),
     )
     store.merge(inbox.accepted)
     return store.read()
-
-
-def _load_events(spark: SparkSession, data_dir: str, folder: str, csv_folder: str | None) -> Inbox:
-    inbox = Inbox.for_events(spark, f"{folder}/delivered_events")
-    if csv_folder:
-        lines = read_csv_lines(csv_folder, inbox.manifest)
-    else:
-        lines = read_table(spark, data_dir, "interaction_lines")
-    inbox.load(parse_event_lines(data_lines(lines), header_lines(lines)))
-    return inbox
-
-
-def _load_articles(spark: SparkSession, data_dir: str, folder: str, csv_folder: str | None) -> Inbox:
-    inbox = Inbox.for_articles(spark, f"{folder}/delivered_articles")
-    if csv_folder:
-        inbox.load(parse_article_records(read_csv_records(csv_folder, inbox.manifest)))
-    else:
-        inbox.load(parse_article_files(read_table(spark, data_dir, "article_files")))
-    return inbox

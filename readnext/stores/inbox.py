@@ -7,9 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readnext.operators.ingest import ARTICLE_FIELDS, EVENT_FIELDS, OK, Field
+from readnext.operators.ingest import (
+    ARTICLE_FIELDS,
+    EVENT_FIELDS,
+    OK,
+    Field,
+    data_lines,
+    header_lines,
+    parse_article_files,
+    parse_article_records,
+    parse_event_lines,
+)
 from readnext.scratch import cached
-from readnext.sources.deliveries import Manifest
+from readnext.sources.deliveries import Manifest, read_csv_lines, read_csv_records
+from readnext.sources.site import read_table
 from readnext.sources.tables import Table
 
 
@@ -67,3 +78,24 @@ class Inbox:
         stored = self._stored().where(F.col("file_id").between(first, last)).select(*self.key, content.alias("stored"))
         news = parsed.join(stored, self.key, "left").where(~content.eqNullSafe(F.col("stored")))
         return news.withColumn("changed_file", F.when(F.col("stored").isNotNull(), F.col("file_id")))
+
+
+def load_events(spark: SparkSession, data_dir: str, folder: str, csv_folder: str | None) -> Inbox:
+    """Bring the inbox ``delivered_events`` up to date with a ``csv_folder``, or else with the site's raw lines."""
+    inbox = Inbox.for_events(spark, f"{folder}/delivered_events")
+    if csv_folder:
+        lines = read_csv_lines(csv_folder, inbox.manifest)
+    else:
+        lines = read_table(spark, data_dir, "interaction_lines")
+    inbox.load(parse_event_lines(data_lines(lines), header_lines(lines)))
+    return inbox
+
+
+def load_articles(spark: SparkSession, data_dir: str, folder: str, csv_folder: str | None) -> Inbox:
+    """Bring the inbox ``delivered_articles`` up to date with a ``csv_folder``, or else with the site's raw files."""
+    inbox = Inbox.for_articles(spark, f"{folder}/delivered_articles")
+    if csv_folder:
+        inbox.load(parse_article_records(read_csv_records(csv_folder, inbox.manifest)))
+    else:
+        inbox.load(parse_article_files(read_table(spark, data_dir, "article_files")))
+    return inbox

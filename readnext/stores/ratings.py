@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readnext.operators.events import MIN_ITEMS, valid_events
+from readnext.operators.events import MIN_ITEMS, of_users, valid_events
 from readnext.operators.ratings import PAIR, pair_strengths, with_rating
 from readnext.scratch import materialize
 from readnext.sources.tables import KeyedTable, Table
@@ -35,6 +35,17 @@ class RatingStore:
         stored = self._pairs.read(matching=added.select(*PAIR).distinct())
         self._pairs.upsert(pair_strengths(added.unionByName(stored)), newest + 1)
 
+    def version(self) -> int | None:
+        """The version of the last merge: 0 after the start, and None before it."""
+        return self._pairs.version()
+
+    def changed_histories(self, since: int, min_items: int = MIN_ITEMS) -> DataFrame:
+        """All ratings of the users who are active now and had a pair written at version ``since`` or later."""
+        touched = self._pairs.changes.read(since=since).where(F.col("version") >= since).select("user_id").distinct()
+        pairs = materialize(self._pairs.read(matching=materialize(touched)))
+        active = materialize(pairs.groupBy("user_id").count().where(F.col("count") >= min_items))
+        return with_rating(of_users(pairs, active)).select(*PAIR, "rating")
+
     def ratings(self, min_items: int = MIN_ITEMS) -> DataFrame:
         """The active users' ratings, with the ``change`` that the last merge made to each."""
         last_merge = max(1, self._pairs.version() or 0)
