@@ -35,22 +35,33 @@ def user_recall(lists: Mapping[str | int, DataFrame], test: DataFrame, k: int, l
 
     The other columns are ``user_id``, ``recommended``, ``actual``, ``hits``, ``denominator`` and ``recall``.
     """
+    rows = user_outcomes(lists, test, label).select("user_id", "actual", F.inline("outcomes"))
+    return with_capped_recall(rows, F.col("hits"), F.col("actual"), k)
+
+
+def user_outcomes(lists: Mapping[str | int, DataFrame], test: DataFrame, label: str, **kinds: Column) -> DataFrame:
+    """For each test user, the number of ``actual`` items, and ``outcomes``: a struct for each named set of lists.
+
+    It has the name in ``label``, the numbers of ``recommended`` items and of ``hits``, and under the name of each of
+    ``kinds``, the number of hits whose test rows meet that condition.
+    """
     columns = {name: f"list_{place}" for place, name in enumerate(lists)}
     outcomes = [
         F.struct(
             F.lit(name).alias(label),
             F.zeroifnull(F.max(F.array_size(column))).alias("recommended"),
-            F.count_if(F.array_contains(column, F.col("item_id"))).alias("hits"),
+            *(
+                F.count_if(F.array_contains(column, F.col("item_id")) & condition).alias(kind)
+                for kind, condition in {"hits": F.lit(True), **kinds}.items()
+            ),
         )
         for name, column in columns.items()
     ]
-    users = (
+    return (
         _beside_lists(test, {columns[name]: frame for name, frame in lists.items()})
         .groupBy("user_id")
         .agg(F.count("*").alias("actual"), F.array(*outcomes).alias("outcomes"))
     )
-    rows = users.select("user_id", "actual", F.inline("outcomes"))
-    return with_capped_recall(rows, F.col("hits"), F.col("actual"), k)
 
 
 def with_capped_recall(users: DataFrame, hits: Column, actual: Column, k: int) -> DataFrame:
@@ -89,14 +100,35 @@ def compare_recall(
 ) -> DataFrame:
     """One ``recall_summary`` row for each named set of lists, also when there are no test users."""
     summary = recall_summary(user_recall(lists, test, k, label), label, good_recall)
-    return _for_each(lists, summary, label).fillna(0, ["users", "hits", "denominator", "global_recall"])
+    return for_each_name(lists, summary, label).fillna(0, ["users", "hits", "denominator", "global_recall"])
+
+
+def later_reads(events: DataFrame, ratings: DataFrame, known_items: DataFrame) -> DataFrame:
+    """``(user_id, item_id, is_new_item)``: what the users who have ratings went on to read, apart from what they rated.
+
+    An item is new if it is not among ``known_items``.
+    """
+    raters = materialize(ratings.select("user_id").distinct())
+    unrated = events.select("user_id", "item_id").distinct().join(ratings, ["user_id", "item_id"], "left_anti")
+    old = known_items.select("item_id", F.lit(False).alias("is_new_item"))
+    marked = unrated.join(raters, "user_id", "left_semi").join(old, "item_id", "left")
+    return marked.select("user_id", "item_id", "is_new_item").fillna(True)
+
+
+def compare_later_recall(lists: Mapping[str, DataFrame], reads: DataFrame, k: int, label: str) -> DataFrame:
+    """For each named set of lists: the ``users`` of ``later_reads``, pooled capped recall, and ``new_item_hits``."""
+    outcomes = user_outcomes(lists, reads, label, new_item_hits=F.col("is_new_item"))
+    users = with_capped_recall(outcomes.select("actual", F.inline("outcomes")), F.col("hits"), F.col("actual"), k)
+    hits, *recall = pooled_recall()
+    figures = F.count("*").alias("users"), hits, F.sum("new_item_hits").alias("new_item_hits"), *recall
+    return for_each_name(lists, users.groupBy(label).agg(*figures), label).fillna(0)
 
 
 def compare_uncapped_recall(lists: Mapping[str, DataFrame], test: DataFrame, k: int, label: str) -> DataFrame:
     """For each named set of lists: ``recommended``, ``hits`` and ``actual`` over all test users, and ``recall``."""
     counts = ["recommended", "hits", "actual"]
     totals = user_recall(lists, test, k, label).groupBy(label).agg(*(F.sum(name).alias(name) for name in counts))
-    return _with_uncapped_recall(_for_each(lists, totals, label).fillna(0, counts))
+    return _with_uncapped_recall(for_each_name(lists, totals, label).fillna(0, counts))
 
 
 def recall_at_lengths(lists: DataFrame, test: DataFrame, lengths: Sequence[int]) -> DataFrame:
@@ -124,6 +156,12 @@ def recall_of_served(lists: DataFrame, test: DataFrame, k: int) -> DataFrame:
     return _with_uncapped_recall(totals)
 
 
+def for_each_name(names: Iterable[str | int], summary: DataFrame, label: str) -> DataFrame:
+    """The summary's row for each of the names in its column ``label``, or a row of nulls if it has none."""
+    every_name = summary.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(label))
+    return every_name.join(summary, label, "left")
+
+
 def _beside_lists(test: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
     """Each test rating with its user's item ids from each set of lists. Spark splits a hot user's ratings."""
     return test.join(materialize(side_by_side(by_ranker(lists), list(lists))), "user_id", "left")
@@ -131,8 +169,3 @@ def _beside_lists(test: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
 
 def _with_uncapped_recall(totals: DataFrame) -> DataFrame:
     return totals.withColumn("recall", F.try_divide("hits", "actual"))
-
-
-def _for_each(names: Iterable[str | int], summary: DataFrame, label: str) -> DataFrame:
-    every_name = summary.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(label))
-    return every_name.join(summary, label, "left")

@@ -80,6 +80,13 @@ class Experiment:
         """Several steps, computed side by side."""
         return list(map_concurrently(self.spark, lambda name: getattr(self, name), names).values())
 
+    def given(self, **results: Any) -> Experiment:
+        """A variant in which some steps have these results, and all others are computed anew from them."""
+        sizes = self.factors, self.cluster_count
+        variant = Experiment(self.spark, self.data_dir, None, *sizes, word_vectors_dir=self.word_vectors_dir)
+        variant._results.update(results)
+        return variant
+
     @step
     def events(self) -> DataFrame:
         return events.valid_events(self.table("interactions"))
@@ -91,7 +98,8 @@ class Experiment:
     @step
     def pairs(self) -> DataFrame:
         """The summed strengths. If places are needed too, they come from ``visits`` and the log is read once."""
-        return materialize(ratings.pair_strengths(self.visits if self._needs_places else self.events))
+        has_places = self._needs_places or "visits" in self._results
+        return materialize(ratings.pair_strengths(self.visits if has_places else self.events))
 
     @step
     def ratings(self) -> DataFrame:
