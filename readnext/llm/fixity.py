@@ -80,7 +80,7 @@ def audit_replicas(
     - ``altered``: bytes that stand where an expected record is lacking, whose id the row gives;
     - ``unexpected``: other bytes that are no expected record;
     - ``missing``: an expected record with nothing in its place, at the offset that it has elsewhere;
-    - ``moved``: an intact record at another offset, usually behind lost or inserted bytes;
+    - ``moved``: the range of the intact records that lost or inserted bytes have shifted alike, with the first's id;
     - ``intact``: the one row, without a place, of a copy in which nothing is wrong.
 
     A replica that lacks an expected archive misses all its records and has no root. Repeated rows count once, rows
@@ -126,7 +126,12 @@ def _judge(suspects: DataFrame, replicas: Sequence[str]) -> DataFrame:
     wrong = rows.join(expected.select(*content, F.col("offset").alias("home")), content, "left").where(
         ~F.col("offset").eqNullSafe(F.col("home"))
     )
-    moved = wrong.where(F.col("home").isNotNull()).withColumn("finding", F.lit("moved"))
+    moved = wrong.where(F.col("home").isNotNull()).groupBy("archive", "replica", F.col("offset") - F.col("home")).agg(
+        F.lit("moved").alias("finding"),
+        F.min("offset").alias("offset"),
+        (F.max(F.col("offset") + F.col("length")) - F.min("offset")).alias("length"),
+        F.min_by("record_id", "offset").alias("record_id"),
+    )
     finding = F.when(F.col("occurrence").isNull(), "missing").when(F.col("lacked").isNull(), "unexpected")
     others = wrong.where(F.col("home").isNull()).join(lacking, _PLACE, "full").withColumns({
         "finding": finding.otherwise("altered"),

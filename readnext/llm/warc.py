@@ -9,8 +9,11 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -29,13 +32,14 @@ RECORDS = pa.schema({
     "record_id": pa.string(),
     "digest": pa.binary(),
 })
+WHOLE_FILE_BYTES = 256 << 20
 
 _VERSION = b"WARC/1."
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]{1,18})[ \t]*\r\n", re.IGNORECASE)
 _RECORD_ID = re.compile(rb"\r\nwarc-record-id:[ \t]*([^\r]*)\r\n", re.IGNORECASE)
-# Files are read in pieces of this size, and a record's header must fit in one.
+# Files and headers are read in pieces of this size.
 _CHUNK_BYTES = 1 << 15
 _ROWS_AT_ONCE = 4_096
 
@@ -49,10 +53,11 @@ def archive_records(archives: DataFrame) -> DataFrame:
     return _records(rows, lambda content: pa.BufferReader(content.as_buffer()))
 
 
-def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+def read_replicas(spark: SparkSession, folders: Mapping[str, str], whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The records of all files under each named folder, where ``archive`` is a file's path within its folder.
 
-    Tasks stream the files through Arrow's file systems, so a file or a record may be of any size.
+    Spark reads files of up to ``whole_bytes`` in one piece. Larger ones, of any size, are streamed through Arrow's file
+    systems. For a store that only Spark can open, raise the limit to the largest file; Spark allows up to 2 GB.
     """
 
     def files(folder: str) -> DataFrame:
@@ -60,30 +65,28 @@ def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         whole_name = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
         archive = F.substr("path", F.lit(len(whole_name.rstrip("/")) + 2))
-        return listed.select(archive.alias("archive"), F.col("_metadata.file_path").alias("uri"))
+        return listed.select(archive.alias("archive"), F.col("_metadata.file_path").alias("uri"), "length", "content")
 
     def open_file(uri: pa.Scalar) -> pa.NativeFile:
         system, path = FileSystem.from_uri(uri.as_py())
         return system.open_input_file(path)
 
-    return _records(stack({name: files(folder) for name, folder in folders.items()}, "replica"), open_file)
+    listed = stack({name: files(folder) for name, folder in folders.items()}, "replica")
+    streamed = _records(listed.where(F.col("length") > whole_bytes).select("replica", "archive", "uri"), open_file)
+    return archive_records(listed.where(F.col("length") <= whole_bytes)).union(streamed)
 
 
 def scan_records(file: pa.NativeFile) -> Iterator[tuple[int, int, bool, str | None, bytes]]:
     """The offset, length, soundness, record id and SHA-256 digest of each record or damaged stretch of a file."""
     offset, size = 0, file.size()
     while True:
-        head = _read(file, offset)
-        if head.startswith(_GZIP_MAGIC):
-            end, head = _gzip_member(file, offset)
-        else:
-            end = _plain_end(file, offset, head)
+        is_packed = _read(file, offset, offset + len(_GZIP_MAGIC)) == _GZIP_MAGIC
+        end, record_id = (_gzip_member if is_packed else _plain_record)(file, offset)
         stop = end or _next_start(file, offset + 1)
         digest = hashlib.sha256()
         for start in range(offset, stop, _CHUNK_BYTES):
             digest.update(_read(file, start, stop))
-        record_id = _RECORD_ID.search(head, 0, head.find(_BLANK_LINE) + 2)
-        yield offset, stop - offset, bool(end), record_id and record_id[1].decode(errors="replace"), digest.digest()
+        yield offset, stop - offset, bool(end), record_id, digest.digest()
         if (offset := stop) >= size:
             return
 
@@ -109,30 +112,55 @@ def _read(file: pa.NativeFile, start: int, stop: int | None = None) -> bytes:
     return file.read_at(stop - start, start) if start < stop else b""
 
 
-def _declared_size(head: bytes) -> int | None:
-    """The size of the whole record that starts with these bytes, if they hold a header."""
-    header_size = head.find(_BLANK_LINE) + len(_BLANK_LINE)
-    declared = head.startswith(_VERSION) and _CONTENT_LENGTH.search(head, 0, header_size)
-    return header_size + int(declared[1]) + len(_BLANK_LINE) if declared else None
+def _chunks(file: pa.NativeFile, offset: int) -> Iterator[bytes]:
+    return (_read(file, start) for start in range(offset, file.size(), _CHUNK_BYTES))
 
 
-def _plain_end(file: pa.NativeFile, offset: int, head: bytes) -> int | None:
-    if (size := _declared_size(head)) is None:
-        return None
-    end = offset + size
-    return end if _read(file, end - len(_BLANK_LINE), end) == _BLANK_LINE else None
+class _Header(NamedTuple):
+    """The size that a header declares for its whole record, and the record's id. Either may be lacking."""
 
+    record_size: int | None = None
+    record_id: str | None = None
 
-def _gzip_member(file: pa.NativeFile, offset: int) -> tuple[int | None, bytes]:
-    """Where the member ends, if it is whole and passes its checksum, and its first bytes unpacked."""
-    inflater, head = zlib.decompressobj(zlib.MAX_WBITS | 16), b""
-    try:
-        while not inflater.eof and (chunk := _read(file, offset)):
-            head = (head + inflater.decompress(chunk))[:_CHUNK_BYTES]
-            offset += len(chunk)
-    except zlib.error:
-        return None, head
-    return offset - len(inflater.unused_data) if inflater.eof and _declared_size(head) else None, head
+    @classmethod
+    def read(cls, chunks: Iterator[bytes]) -> _Header:
+        """Read on to the blank line, however far it is, holding only the last two pieces."""
+        held, passed, length, name = b"", 0, None, None
+        for chunk in chunks:
+            held += chunk
+            if not passed and not _VERSION.startswith(held[: len(_VERSION)]):
+                break
+            blank = held.find(_BLANK_LINE)
+            end = len(held) if blank < 0 else blank + len(_BLANK_LINE)
+            length, name = length or _CONTENT_LENGTH.search(held, 0, end), name or _RECORD_ID.search(held, 0, end)
+            if blank >= 0:
+                size = length and passed + end + int(length[1]) + len(_BLANK_LINE)
+                return cls(size, name and name[1].decode(errors="replace"))
+            passed, held = passed + max(0, len(held) - _CHUNK_BYTES), held[-_CHUNK_BYTES:]
+        return cls()
+
+
+def _plain_record(file: pa.NativeFile, offset: int) -> tuple[int | None, str | None]:
+    """Where the record ends, if it is well formed, and its id."""
+    size, record_id = _Header.read(_chunks(file, offset))
+    is_closed = size and _read(file, offset + size - len(_BLANK_LINE), offset + size) == _BLANK_LINE
+    return offset + size if is_closed else None, record_id
+
+
+def _gzip_member(file: pa.NativeFile, offset: int) -> tuple[int | None, str | None]:
+    """Where the member ends, if it is whole, passes its checksum and holds a record, and that record's id."""
+    inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+
+    def unpacked() -> Iterator[bytes]:
+        nonlocal offset
+        with suppress(zlib.error):
+            while not inflater.eof and (chunk := _read(file, offset)):
+                offset += len(chunk)
+                yield inflater.decompress(chunk)
+
+    size, record_id = _Header.read(pieces := unpacked())
+    deque(pieces, maxlen=0)
+    return offset - len(inflater.unused_data) if inflater.eof and size else None, record_id
 
 
 def _next_start(file: pa.NativeFile, offset: int) -> int:

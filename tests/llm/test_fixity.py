@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 
 import pyarrow as pa
 import pytest
@@ -49,6 +50,15 @@ def test_records_are_framed_by_their_length_not_by_what_they_hold(pack):
         assert row[1:] == (len(part), True, name, hashlib.sha256(part).digest())
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_headers_may_be_of_any_length(pack):
+    note = prose("note", 40_000).encode()
+    for length in [*range(32_700, 32_760), len(note)]:
+        long = pack(record(1).replace(b"\r\n", b"\r\nNote: %s\r\n" % note[:length], 1))
+        first, second = scan_records(pa.BufferReader(long + pack(record(2))))
+        assert (first[1:4], second[2:4]) == ((len(long), True, "<001>"), (True, "<002>"))
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.binary(max_size=9)))
 def test_every_byte_belongs_to_one_row(parts):
@@ -76,15 +86,32 @@ def test_each_kind_of_damage_is_located_and_blamed(spark):
         ("cut", "c", "unexpected", 60 * SIZE, None),
         ("shifted", "c", "missing", 57 * SIZE, "<057>"),
         ("shifted", "c", "moved", 57 * SIZE, "<058>"),
-        ("shifted", "c", "moved", 58 * SIZE, "<059>"),
         ("lost", "c", "missing", 0, "<000>"),
         ("stray", "c", "unexpected", 0, "<000>"),
     }
     assert len({row.root for row in report if row.archive == "sound"}) == 1
     assert len({row.root for row in report if row.archive == "flipped"}) == 3
+    assert [row.length for row in report if row.finding == "moved"] == [2 * SIZE]
     assert sum(row.finding == "intact" for row in report) == 9
 
 
+def test_random_damage_is_found_as_by_comparing_record_with_record(spark):
+    chance, archives, expected = random.Random(0), {}, set()
+    for name in map(str, range(25)):
+        sound = [record(number, prose(number, chance.randint(1, 60)).encode()) for number in range(40)]
+        copies = {replica: list(sound) for replica in "abc"}
+        for number in chance.sample(range(0, 40, 2), chance.randint(0, 6)):
+            copies[chance.choice("abc")][number] = overwritten(sound[number], chance.randrange(len(sound[number])))
+        archives[name] = {replica: b"".join(own) for replica, own in copies.items()}
+        expected |= {
+            (name, replica, "altered", sum(map(len, sound[:number])), f"<{number:03d}>")
+            for replica, own in copies.items()
+            for number in range(40)
+            if own[number] != sound[number]
+        }
+    assert wrong(audit(spark, archives)) == expected
+
+
 def test_of_two_replicas_the_first_wins_unless_it_is_visibly_damaged(spark):
     silent, visible = {"a": WHOLE, "b": overwritten(WHOLE, 90)}, {"a": overwritten(WHOLE, 0), "b": WHOLE}
     report = audit(spark, {"silent": silent, "visible": visible}, "ab")
@@ -101,13 +128,18 @@ def test_the_descent_never_opens_a_branch_whose_digests_agree(spark):
     assert forest.differing_leaves(["a", "b"]).collect() == [("x", 31 * SIZE // 500)]
 
 
-def test_folders_of_gzipped_files(spark, tmp_path):
+@pytest.mark.parametrize("only_spark_reads", [False, True])
+def test_folders_of_gzipped_files(spark, tmp_path, only_spark_reads):
     members = [gzip.compress(record(number), mtime=0) for number in range(5)]
     for replica in "ab":
         (tmp_path / replica / "day 1").mkdir(parents=True)
         content = overwritten(b"".join(members), len(members[0]) + 40) if replica == "a" else b"".join(members)
         (tmp_path / replica / "day 1" / "x.warc.gz").write_bytes(content)
-    records = read_replicas(spark, {"a": str(tmp_path / "a"), "b": (tmp_path / "b").as_uri()})
+    if only_spark_reads:
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.replicas.link./all", tmp_path.as_uri())
+        records = read_replicas(spark, {name: f"viewfs://replicas/all/{name}" for name in "ab"})
+    else:
+        records = read_replicas(spark, {"a": str(tmp_path / "a"), "b": (tmp_path / "b").as_uri()}, whole_bytes=0)
     report = audit_replicas(records, ["a", "b"]).collect()
     assert wrong(report) == {("day 1/x.warc.gz", "a", "altered", len(members[0]), "<001>")}
 
