@@ -142,13 +142,14 @@ class BytePairCodec:
     def encode(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
         """Add ``token_ids``, the encoding of the whole text. The string of a special token becomes that token.
 
-        A null or empty text has no tokens. Rows are encoded without a shuffle and independently of each other.
+        A null or empty text has no tokens. Rows are encoded without a shuffle and independently of each other. Earlier
+        ``token_ids`` are replaced, and an empty table gives no rows.
         """
         encoded = map_texts(lambda texts: self.encode_texts(texts), "array<int>", text_column, slice_bytes=BLOCK_BYTES)
         return docs.withColumn("token_ids", encoded)
 
     def decode(self, rows: DataFrame, *, ids_column: str = "token_ids") -> DataFrame:
-        """Add ``decoded``, the text that the ids spell, special tokens included.
+        """Add, or replace, ``decoded``: the text that the ids spell, special tokens included.
 
         Null and unknown ids are skipped, a null list gives an empty text, and broken UTF-8 becomes U+FFFD.
         """

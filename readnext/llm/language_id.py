@@ -51,6 +51,7 @@ class LanguageCode:
         A prediction is ambiguous if its score leads the runner-up's by less than ``least_lead``. It depends on the
         whole text and on nothing else, so repeated rows agree. A tie goes to the language that sorts first. A null
         text, a text without a letter, and any text if no language was learned get ``und``, score 0 and the flag.
+        Input columns with these four names are replaced, and an empty table gives no rows.
         """
         prediction = map_texts(lambda texts: self._decode(texts, least_lead), _PREDICTION, text_column)
         fields = {name: F.col("lang_pred")[name] for name in ("lang_pred", "score", "runner_up", "ambiguous")}

@@ -82,7 +82,8 @@ class SubwordModel:
         """Add ``score``, the log10 probability of all the text's words, with A to Z lower-cased, and then its end.
 
         Words are split at ASCII white space. A null or empty text scores the end alone. Rows are scored one by one and
-        without a shuffle, so repeated rows agree; sums are taken in log space, so no text is too long.
+        without a shuffle, so repeated rows agree; sums are taken in log space, so no text is too long. An earlier
+        ``score`` is replaced, and an empty table gives no rows.
         """
         trie, piece_scores, end_score = self.trie, self.piece_scores, self.end_score
 

@@ -42,7 +42,7 @@ class QualityModel:
         """Add ``score``, the probability from 0 to 1 that the document is of good quality.
 
         It depends on the whole text and the metadata alone, so repeated rows agree. A null text is scored as an empty
-        one, and null metadata is a category of its own.
+        one, and null metadata is a category of its own. An earlier ``score`` is replaced; an empty table gives no rows.
         """
         return docs.withColumn("score", self.probability(text_column))
 

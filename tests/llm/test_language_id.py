@@ -1,13 +1,17 @@
 """Language identification, by held-out accuracy on made-up languages."""
 
+import math
 import random
+import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from readnext.llm.language_id import LanguageCode, design_codewords, fit_language_code
+from readnext.llm.language_id import BUCKET_BITS, LanguageCode, design_codewords, fit_language_code
+from readnext.llm.text import GOLDEN
 from tests.llm.corpora import frame
 
 
@@ -36,6 +40,35 @@ def test_held_out_accuracy(spark, languages):
     assert np.mean(right) > 0.98
 
 
+def plain_buckets(text: str) -> list[int]:
+    data = re.sub(rb"[^a-z\x80-\xff]", b" ", f" {text.lower()}    ".encode())
+    grams = (data[at : at + size] for at in range(len(data) - 4) if data[at : at + 2] != b"  " for size in (2, 3, 4))
+    return [int.from_bytes(gram, "little") * int(GOLDEN) % 2**64 >> 64 - BUCKET_BITS for gram in grams]
+
+
+def test_fit_and_decoding_match_a_plain_version(spark):
+    examples = [[speak(language, number, 2) for number in range(12)] + ["shared"] for language in range(3)]
+    counts, codewords = [Counter(sum(map(plain_buckets, own), [])) for own in examples], design_codewords(3)
+
+    def margins(text: str) -> np.ndarray:
+        def log_odds(bucket: int, bit: np.ndarray) -> float:
+            chances = np.array([(own[bucket] + 0.1) / (own.total() + 0.1 * 2**BUCKET_BITS) for own in counts])
+            return math.log(chances[bit > 0].mean() / chances[bit < 0].mean())
+
+        buckets = plain_buckets(text)
+        return np.array([sum(log_odds(bucket, bit) for bucket in buckets) for bit in codewords.T]) / (len(buckets) + 10)
+
+    votes = np.array([sum(np.sign(margins(text)) for text in own) / (len(own) + 1) for own in examples])
+    reliability = (1 + codewords * votes) / (1 + codewords * votes).mean(axis=1, keepdims=True)
+    rows = [(20 * n + place, text, f"l{n}") for n, own in enumerate(examples) for place, text in enumerate(own)]
+    code = fit_language_code(frame(spark, rows, "doc_id bigint, text string, lang string"))
+    texts = [f"{speak(n % 3, f'new {n}', 4).title()}, é 42 {speak(n // 3, n, 1)}" for n in range(9)]
+    for row in code.identify(frame(spark, enumerate(texts))).collect():
+        beliefs = np.exp(-(reliability * np.log1p(np.exp(-codewords * margins(row.text)))).sum(axis=1))
+        assert row.lang_pred == f"l{beliefs.argmax()}"
+        assert row.score == pytest.approx(beliefs.max() / beliefs.sum(), rel=1e-5)
+
+
 def test_the_whole_text_decides_and_an_even_mixture_is_flagged(spark, code):
     mixtures = [f"{speak(0, 1, words)} {speak(2, 1, 400 - words)}" for words in range(150, 250, 5)]
     texts = [f"{speak(1, 1, 2_000)} {speak(3, 1, 200_000)}", *mixtures]

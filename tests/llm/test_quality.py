@@ -1,15 +1,20 @@
 """The factorisation machine against its definition, and quality scores by held-out accuracy."""
 
-from itertools import combinations
+import math
+import string
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from readnext.llm.factorisation_machine import FactorisationMachine, loss_gradient
-from readnext.llm.quality import fit_quality_model
+from readnext.llm.quality import METADATA_BUCKETS, WORD_BUCKETS, QualityModel, fit_quality_model
+from readnext.llm.text import Words
 from readnext.numeric.sparse import SparseRows
-from tests.llm.corpora import ODD_TEXTS, frame, prose
+from tests.llm.corpora import ODD_TEXTS, frame, prose, words_of
 
 LABELS = "doc_id bigint, quality int"
 
@@ -28,6 +33,35 @@ def test_linear_time_scores_equal_the_sum_over_all_pairs():
     assert machine.log_odds(SparseRows.from_dense(rows))[0] == pytest.approx(0.3 + rows @ weights + pairs)
 
 
+def plain_features(text):
+    """A text's features by slot, worked out word by word."""
+    words, lines = words_of(text.lower()), [line for line in text.split("\n") if line]
+    size, length, marks = max(len(words), 1), max(len(text.encode()), 1), ".,;:'\"()-"
+    buckets = Counter(int(Words.of(pa.array([word])).hashes()[0]) % WORD_BUCKETS for word in words)
+    kinds = string.ascii_uppercase, string.digits, marks, set(string.punctuation) - set(marks), "\n"
+    statistics = [
+        *(math.sqrt(sum(letter in kind for letter in text) / length) for kind in kinds),
+        math.log1p(len(words)) / 10,
+        math.log1p(length / size) / 4,
+        math.log1p(size / max(len(lines), 1)) / 8,
+        math.hypot(*buckets.values()) / size,
+        math.sqrt(sum(first == second for first, second in pairwise(words)) / size),
+        math.sqrt((len(lines) - len(set(lines))) / max(len(lines), 1)),
+    ]
+    levels = [max(0, 1 - abs(11 * min(value, 1) - level)) for value in statistics for level in range(12)]
+    shares = {bucket: math.sqrt(count / size) for bucket, count in buckets.items()}
+    return shares | {slot: value for slot, value in enumerate(levels, WORD_BUCKETS + METADATA_BUCKETS) if value}
+
+
+def test_whole_scores_equal_the_sum_over_all_pairs_of_plainly_computed_features(spark):
+    parameters = np.random.default_rng(2).normal(0, 0.2, (WORD_BUCKETS + METADATA_BUCKETS + 11 * 12, 4))
+    texts = [*ODD_TEXTS[:6], prose(1, 90), "Buy NOW now! 100% off | é\nmenu\n\nmenu\n(c) 2020, x" + "x" * 900]
+    for row in QualityModel(FactorisationMachine(0.3, parameters)).score(frame(spark, enumerate(texts))).collect():
+        terms = [value * parameters[slot] for slot, value in plain_features(row.text or "").items()]
+        log_odds = 0.3 + sum(term[0] for term in terms) + sum(a[1:] @ b[1:] for a, b in combinations(terms, 2))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)), rel=1e-5)
+
+
 def test_the_gradient_matches_finite_differences():
     machine, rows = small_machine()
     sparse, labels = SparseRows.from_dense(rows), np.arange(6) % 2
