@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from readnext.llm.pii.boosting import BoostedTrees, fit_trees
 from readnext.llm.pii.candidates import KINDS, features, kind_number, proposals
 from readnext.llm.pii.spans import replace_spans, with_reach
+from readnext.numeric.arrow import to_rows
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,8 @@ class PersonalDataDetector:
         """Add ``spans``: structs of ``kind``, ``start``, ``end`` (code points, exclusive) and ``certain``.
 
         They are ordered by start, then by kind as in ``KINDS``. Spans may overlap, but one that is not certain is left
-        out if it lies within another. A null or empty text has none.
+        out if it lies within another. A null or empty text has none. Earlier ``spans`` are replaced, and an empty table
+        gives no rows.
         """
         return docs.withColumn("spans", self.spans(F.col(text_column)))
 
@@ -82,10 +84,10 @@ def fit_detector(
 
     doubtful = F.filter(proposals(F.col("text")), lambda span: ~span["certain"])
     candidates = examples.select(F.xxhash64("text").alias("draw"), F.inline_outer(F.transform(doubtful, labelled)))
-    sample = candidates.dropna().orderBy("draw", "features", "label").limit(max_candidates).collect()
+    sample = candidates.dropna().orderBy("draw", "features", "label").limit(max_candidates).toArrow()
 
-    rows, labels = np.array([row.features for row in sample], int), np.array([row.label for row in sample], bool)
-    calibrates = np.array([row.draw % 3 == 0 for row in sample], bool)
+    rows, labels = to_rows(sample["features"]).astype(int), sample["label"].to_numpy()
+    calibrates = sample["draw"].to_numpy() % 3 == 0
     model = fit_trees(rows[~calibrates], labels[~calibrates], trees, depth)
     if not sample:
         return PersonalDataDetector(model, [0.0] * len(KINDS))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import sys
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 from tokenizers import Regex, normalizers
@@ -19,6 +18,8 @@ _CLASSES = {"letter": r"\p{L}", "number": r"\p{N}", "space": r"\s"}
 
 _SURROGATES = range(0xD800, 0xE000)
 _BASIC_PLANE = 1 << 16
+# The library needs over a hundred bytes for each code point that it is shown.
+_POINTS_AT_ONCE = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -34,18 +35,12 @@ class WordSplitter:
         return (self.basic if is_basic else self.general).findall(text)
 
 
-@cache
 def word_splitter() -> WordSplitter:
     """The splitter that agrees with the installed ``tokenizers`` library on every code point.
 
     Each regular expression engine knows another version of Unicode, so the library is asked what its classes hold.
     """
-    points = np.r_[: _SURROGATES.start, _SURROGATES.stop : sys.maxunicode + 1]
-    everything = points.astype("<u4").tobytes().decode("utf-32-le")
-    members = {}
-    for name, unicode_class in _CLASSES.items():
-        kept = normalizers.Replace(Regex(f"[^{unicode_class}]+"), "").normalize_str(everything)
-        members[name] = np.frombuffer(kept.encode("utf-32-le"), "<u4")
+    members = {name: _members(unicode_class) for name, unicode_class in _CLASSES.items()}
 
     def below(limit: int) -> re.Pattern:
         return re.compile(SPLIT_PATTERN.format(**{name: _as_ranges(own[own < limit]) for name, own in members.items()}))
@@ -53,6 +48,15 @@ def word_splitter() -> WordSplitter:
     return WordSplitter(below(sys.maxunicode + 1), below(_BASIC_PLANE))
 
 
+def _members(unicode_class: str) -> np.ndarray:
+    keep_class, kept = normalizers.Replace(Regex(f"[^{unicode_class}]+"), ""), []
+    for start, stop in ((0, _SURROGATES.start), (_SURROGATES.stop, sys.maxunicode + 1)):
+        for first in range(start, stop, _POINTS_AT_ONCE):
+            points = np.arange(first, min(first + _POINTS_AT_ONCE, stop), dtype="<u4")
+            kept.append(keep_class.normalize_str(points.tobytes().decode("utf-32-le")))
+    return np.frombuffer("".join(kept).encode("utf-32-le"), "<u4")
+
+
 def _as_ranges(points: np.ndarray) -> str:
     """Ascending code points as the inside of a character class."""
     runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
