@@ -26,14 +26,18 @@ class Matches(NamedTuple):
     scores: np.ndarray
 
     @classmethod
-    def best_of(cls, lots: Iterable[Matches], k: int) -> Matches:
-        """The ``best`` of all lots, of which never much more than that is held."""
+    def best_of(cls, lots: Iterable[Matches], k: int, query_ids: np.ndarray) -> Matches:
+        """The ``best`` of all lots, whose queries are places among ``query_ids``. It holds twice that at most."""
         held, size = [cls(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))], 0
+        floors = np.full(len(query_ids), -np.inf)
         for lot in lots:
-            held.append(lot.best(k))
-            if (size := size + len(held[-1].scores)) > _STEP_SCORES + len(held[0].scores):
-                held, size = [cls(*map(np.concatenate, zip(*held))).best(k)], 0
-        return cls(*map(np.concatenate, zip(*held))).best(k)
+            held.append(lot.where(np.flatnonzero(lot.scores >= floors[lot.queries])))
+            if (size := size + len(held[-1].scores)) > k * len(query_ids):
+                best = cls(*map(np.concatenate, zip(*held))).best(k)
+                last = best.where(np.arange(len(best.queries)) - np.searchsorted(best.queries, best.queries) == k - 1)
+                held, size, floors[last.queries] = [best], 0, last.scores - 2 / SCORE_SCALE
+        best = cls(*map(np.concatenate, zip(*held)))
+        return best._replace(queries=query_ids[best.queries]).best(k)
 
     def where(self, chosen: np.ndarray) -> Matches:
         """Some of the pairs."""

@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 
 from readnext.numeric.arrow import to_lists, to_rows
 from readnext.numeric.sparse import dense, fastest_layout, steps, unit_rows
-from readnext.numeric.tiles import Matches, contenders
+from readnext.numeric.tiles import SCORE_SCALE, Matches, contenders
 from readnext.operators.centres import by_closeness, cosine_steps, fit_centres
 from readnext.operators.neighbours import lists_schema, merge_lists, nearest
-from readnext.operators.skew import broadcast_if_small
+from readnext.operators.ranking import top_k
 from readnext.operators.tiling import Extent, GroupGrids, map_tiles, measure, nonzero
 from readnext.scratch import materialize
 
 TARGET_RECALL = 0.95
-PROBE_QUERIES = 512
+PROBE_QUERIES = 256
 LLOYD_STEPS = 3
 _STEP_SCORES = 1 << 21
 
@@ -75,15 +75,28 @@ class InvertedLists:
         return cls(entries, extent, centres, sizes, _shards(centres, sizes, extent))
 
     def budget_for(self, queries: DataFrame, k: int, recall: float, probes: int = PROBE_QUERIES) -> int:
-        """The least budget at which a repeatable sample of ``probes`` queries finds ``recall`` of its true picks."""
-        query_key, match_key = queries.columns[0], self.entries.columns[0]
-        sample = materialize(queries.orderBy(F.xxhash64(query_key, F.lit("probe")), query_key).limit(probes))
-        picks = nearest(sample, self.entries, k).select(query_key, F.inline("picks"))
-        homes = self.entries.join(broadcast_if_small(picks, 64 * probes * k), match_key)
-        solved = sample.join(homes.groupBy(query_key).agg(F.collect_list("list").alias("homes")), query_key).toArrow()
-        cosines = cosine_steps(solved["vector"].combine_chunks(), self.centres)
-        seen = (row for some in cosines for row in _seen_before(self.sizes, some))
-        needed = np.concatenate([before[own.values] + 1 for before, own in zip(seen, solved["homes"])])
+        """The least budget at which a repeatable sample of ``probes`` queries finds ``recall`` of its true picks.
+
+        The sample is sent to the entries, which are scanned once and not shuffled.
+        """
+        key, centres, sizes = queries.columns[0], self.centres, self.sizes
+        drawn = queries.orderBy(F.xxhash64(key, F.lit("probe")), key).limit(probes)
+        sample = drawn.toArrow()["vector"].combine_chunks()
+
+        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = np.vstack([_seen_before(sizes, cosines) for cosines in cosine_steps(sample, centres)])
+            directions = dense(unit_rows(to_rows(sample, centres.shape[1])))
+
+            def picks(batch: pa.RecordBatch) -> Matches:
+                scores = np.ascontiguousarray(np.vstack(list(cosine_steps(batch["vector"], directions))).T)
+                rows, columns = contenders(scores, k)
+                return Matches(rows, seen[rows, batch["list"].to_numpy()[columns]] + 1, scores[rows, columns])
+
+            best = Matches.best_of(map(picks, batches), k, np.arange(len(sample)))
+            yield pa.record_batch(list(best), ["probe", "needed", "score"])
+
+        found = self.entries.select("vector", "list").mapInArrow(solve, "probe bigint, needed bigint, score double")
+        needed = top_k(found, ["probe"], [F.rint(F.col("score") * -SCORE_SCALE), "needed"], k).toArrow()["needed"]
         return max(k, int(np.quantile(needed, recall, method="higher")))
 
     def search(self, queries: DataFrame, asking: Extent, k: int, budget: int) -> DataFrame:

@@ -137,8 +137,11 @@ class GroupGrids(NamedTuple):
 
     @classmethod
     def of(cls, spark: SparkSession, extents: Mapping[int, tuple[Extent, Extent]]) -> GroupGrids:
-        """Grids for the extents of each group's queries and candidates."""
+        """Grids for the extents of each group's queries and candidates, with enough tiles to keep the cluster busy."""
         rows, columns = np.array([(asking.blocks, offered.blocks) for asking, offered in extents.values()], np.int32).T
+        scores = np.array([asking.vectors * offered.vectors for asking, offered in extents.values()], np.float64)
+        busy_cores = task_count(spark, scores.sum(), MIN_TASK_SCORES, math.inf) * scores / max(1, scores.sum())
+        rows = np.maximum(rows, (busy_cores // columns).astype(np.int32))
         tiles = rows * columns.astype(np.int64)
         layout = pa.table({"group": list(extents), "rows": rows, "columns": columns, "first": tiles.cumsum() - tiles})
         return cls(broadcast_if_small(spark.createDataFrame(layout), 64 * len(layout)), int(tiles.sum()), columns.max())
