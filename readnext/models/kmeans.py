@@ -1,18 +1,19 @@
 """k-means on the users' rows of the rating matrix, by Lloyd's algorithm.
 
 The centres are a panel, so they need not fit in one machine, and one sweep both assigns the users and sums up
-the new centres.
+the new centres. Their lengths and the clusters' sizes are in the Gram matrices, so the sweeps run in chains.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readnext.models.matrix import Panel, RatingMatrix
+from readnext.models.matrix import Chain, Grams, Panel, RatingMatrix
 from readnext.numeric.dense import NotConverged
 from readnext.scratch import materialize
 
@@ -20,6 +21,7 @@ CLUSTERS = 2
 # A split has settled once at most this share of the users is nearer to another cluster's mean.
 UNSETTLED_SHARE = 0.005
 MAX_SWEEPS = 300
+SWEEPS_PER_CHECKPOINT = 5
 _NUDGE = 1e-3
 
 
@@ -51,42 +53,45 @@ def cluster_users(matrix: RatingMatrix, clusters: int = CLUSTERS, seed: int = 0)
 
 def _settle(matrix: RatingMatrix, clusters: int, seed: int) -> tuple[Panel, np.ndarray]:
     """Two sets of centres side by side, with their offsets: those that define the split, and the split's means."""
-    directions, offsets = _starting_split(matrix, clusters, seed)
-    swept, refilled = matrix.sweep(directions, partial(_memberships, offsets[None])), set()
-    for _ in range(MAX_SWEEPS):
-        # The swept panel runs from the starting directions to the newest centres, followed by the members' sums.
-        given, summed = np.hsplit(np.eye(len(swept.item_gram)), [-len(swept.user_gram)])
-        sizes = np.diag(swept.user_gram)[-clusters:]
-        means, is_used = summed[:, -clusters:] / np.maximum(sizes, 1), sizes > 0
-        empty = min(set(np.flatnonzero(~is_used)) - refilled, default=None)
+    # The panel has a small nudge for each cluster, then the last three sets of centres. Users see the newest two.
+    panel, refilled = _starting_split(matrix, clusters, seed), set()
+    for _ in range(0, MAX_SWEEPS, SWEEPS_PER_CHECKPOINT):
+        swept = matrix.sweep(Chain(panel, slice(2 * clusters, None), _memberships, _with_means, SWEEPS_PER_CHECKPOINT))
+        panel, (shown, members) = swept.panel, swept.sweeps[-1]
+        sizes = np.diag(members)[clusters:]
+        empty = min(set(np.flatnonzero(sizes == 0)) - refilled, default=None)
         if empty is not None:
             # An empty cluster gets one chance to take half of the largest.
-            largest = sizes.argmax()
-            means[:, [empty, largest]] = means[:, [largest]] + np.outer(given[:, empty], [_NUDGE, -_NUDGE])
-            is_used[empty] = True
+            mix, halves = np.eye(4 * clusters), 3 * clusters + np.array([empty, sizes.argmax()])
+            mix[:, halves] = mix[:, halves[1:]] + np.outer(mix[:, empty], [1, -1])
+            panel = panel.times(mix)
             refilled.add(empty)
-
-        centres = np.hstack([given[:, -clusters:], means])
-        both_offsets = np.vstack([offsets, np.where(is_used, np.diag(means.T @ swept.item_gram @ means), np.inf)])
-        before, carried = swept.panel, np.hstack([given[:, :clusters], centres])
-        swept = matrix.sweep(before.times(carried), partial(_memberships, both_offsets), slice(clusters, None))
-        if empty is None and np.trace(swept.user_gram, offset=clusters) >= (1 - UNSETTLED_SHARE) * sizes.sum():
-            return before.times(centres), both_offsets
-        offsets = both_offsets[1]
+        elif np.trace(members, offset=clusters) >= (1 - UNSETTLED_SHARE) * sizes.sum():
+            return panel.only(slice(clusters, 3 * clusters)), _offsets(shown)
     raise NotConverged(f"k-means has not settled after {MAX_SWEEPS} sweeps")
 
 
-def _starting_split(matrix: RatingMatrix, clusters: int, seed: int) -> tuple[Panel, np.ndarray]:
-    """Cuts through the users' mean along directions of high variance.
+def _starting_split(matrix: RatingMatrix, clusters: int, seed: int) -> Panel:
+    """Centres just beside the users' mean, which cut through it along directions of high variance.
 
     Starting from single users works badly on sparse rows: one of them tends to stay a cluster of its own.
     """
     random = Panel.random(clusters, seed).then(lambda uniform: uniform - 0.5)
-    swept = matrix.sweep(random, lambda products: np.c_[products, np.ones(len(products))])
-    products = swept.item_gram[clusters:, clusters:]
-    scale = 1 / np.sqrt(np.diag(products)[:-1].max())
-    directions = swept.panel.then(lambda rows: scale * rows[:, clusters:-1])
-    return directions, 2 * scale * products[-1, :-1] / swept.user_gram[-1, -1]
+    steps = (lambda _, products: np.c_[products, np.ones(len(products))]), (lambda _, __, sums: sums)
+    swept = matrix.sweep(Chain(random, slice(None), *steps, sweeps=1))
+    directions, total = np.hsplit(np.eye(clusters + 1), [clusters])
+    nudges = directions * _NUDGE / np.sqrt(np.diag(swept.gram)[:-1].max())
+    return swept.panel.times(np.hstack([nudges, np.tile(total / swept.sweeps[0].users[-1, -1] + nudges, 3)]))
+
+
+def _with_means(grams: Sequence[Grams], rows: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    nudges, _, *centres = np.hsplit(rows, 4)
+    return np.hstack([nudges, *centres, np.hsplit(sums / np.maximum(np.diag(grams[-1].users), 1), 2)[1]])
+
+
+def _offsets(gram: np.ndarray) -> np.ndarray:
+    """By set and centre, its squared length. The centre of an empty cluster is zero, and is put out of reach."""
+    return np.where(np.diag(gram) > 0, np.diag(gram), np.inf).reshape(2, -1)
 
 
 def _costs(offsets: np.ndarray, products: np.ndarray) -> np.ndarray:
@@ -99,8 +104,8 @@ def _nearest(costs: np.ndarray) -> np.ndarray:
     return costs.round(9).argmin(axis=-1)
 
 
-def _memberships(offsets: np.ndarray, products: np.ndarray) -> np.ndarray:
-    return np.eye(offsets.shape[1])[_nearest(_costs(offsets, products))].reshape(len(products), -1)
+def _memberships(gram: np.ndarray, products: np.ndarray) -> np.ndarray:
+    return np.eye(len(gram) // 2)[_nearest(_costs(_offsets(gram), products))].reshape(len(products), -1)
 
 
 def _own_and_other_cost(offsets: np.ndarray, products: np.ndarray) -> np.ndarray:

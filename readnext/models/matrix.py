@@ -3,7 +3,11 @@
 Users and items are hashed into blocks, and the ratings are dealt out to these once, with routing tables, as in ALS.
 A *panel* holds one short vector per item, block by block. A *sweep* multiplies the matrix with a panel, passes each
 user's row of the product through a step function, and multiplies the transposed matrix with the outcome. Only vectors
-travel between blocks, and only small Gram matrices reach the driver.
+travel between blocks, each lot with its share of their Gram matrix. A *chain* of sweeps therefore runs without the
+driver, which is sent nothing but Gram matrices at its end.
+
+A panel is stored as appended lots of columns. The sweeps of a chain shuffle only the columns that it works on, and only
+these are checkpointed; the others rest in the checkpoints of earlier chains. A lost executor costs one chain at most.
 
 A rating normally lies in its user's block, which is sent the vectors of the items that it needs. The ratings of a heavy
 user lie in their items' blocks instead, which send partial sums. Neither a crawler nor a pinned article swells a task.
@@ -15,15 +19,17 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Collection, Generator, Mapping
+from collections.abc import Callable, Collection, Generator, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 from operator import or_
 from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +40,10 @@ from readnext.numeric.sparse import SparseRows
 from readnext.operators.ranking import union_all
 from readnext.operators.skew import HeavyKeys, hash_bucket, task_count
 from readnext.scratch import cached, materialize
-from readnext.session import concurrently
+from readnext.session import concurrently, moved, non_adaptive
 
 # Maps a batch of rows to as many new rows, treating each row on its own.
 RowStep = Callable[[np.ndarray], np.ndarray]
-# The same, given first the Gram matrix of all vectors on the other side.
-GramStep = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Result = TypeVar("Result")
 
 MIN_BLOCK_CELLS = 40_000
@@ -57,15 +61,15 @@ def unchanged(rows: np.ndarray) -> np.ndarray:
 
 
 class Panel(NamedTuple):
-    """One vector per item: ``step`` of the rows that each item block has ``stored``, or of the ids if it has none."""
+    """One vector per item: ``step`` of all the columns that a block has ``stored``, or of its ids if it has none."""
 
-    stored: DataFrame | None
+    stored: tuple[DataFrame, ...]
     step: RowStep = unchanged
 
     @classmethod
     def random(cls, columns: int, seed: int) -> Panel:
         """Numbers that are uniform in [0, 1) and depend only on the item's id and the seed."""
-        return cls(None, lambda ids: uniform_by_id(ids, columns, seed))
+        return cls((), lambda ids: uniform_by_id(ids, columns, seed))
 
     def then(self, step: RowStep) -> Panel:
         """``step`` of this panel. It costs no job: whoever reads the panel next applies it."""
@@ -76,21 +80,52 @@ class Panel(NamedTuple):
         """The panel times a small matrix."""
         return self.then(lambda rows: rows @ coefficients)
 
+    def only(self, columns: slice) -> Panel:
+        """Some of the panel's columns."""
+        return self.then(lambda rows: rows[:, columns])
+
+    def beside(self, stored: DataFrame, columns: int) -> Panel:
+        """The panel, followed by so many newly stored columns."""
+        first = self.step
+        return Panel((*self.stored, stored), lambda rows: np.hstack([first(rows[:, :-columns]), rows[:, -columns:]]))
+
+
+class Grams(NamedTuple):
+    """The Gram matrices of a sweep: of the item vectors that were ``shown``, and of the rows of the ``users``."""
 
-class Pass(NamedTuple):
-    """What a sweep does for one part: with ``W = step(A @ panel[:, columns])``, append ``A.T @ W`` to the panel."""
+    shown: np.ndarray
+    users: np.ndarray
+
+
+class Chain(NamedTuple):
+    """Some ``sweeps`` in a row, which work on the columns ``X`` that follow the first ``resting`` ones of a panel.
+
+    Each makes ``W = user_step(Gram matrix of X[:, shown], A @ X[:, shown])``, and then replaces ``X`` by
+    ``item_step(the chain's Grams so far, X, A.T @ W)``. With ``rewrite``, the resting columns are stored anew, which
+    frees all that they were made of.
+    """
 
     panel: Panel
-    step: RowStep = unchanged
-    columns: slice = slice(None)
+    shown: slice
+    user_step: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    item_step: Callable[[Sequence[Grams], np.ndarray, np.ndarray], np.ndarray]
+    sweeps: int
+    resting: int = 0
+    rewrite: bool = False
+
+    @property
+    def place(self) -> int:
+        """How many stored lots of columns come before the one that this chain writes."""
+        return len(self.panel.stored) if self.resting and not self.rewrite else 0
 
 
 class Swept(NamedTuple):
-    """A panel with the product of a sweep as further columns, its Gram matrix, and that of the users' rows."""
+    """The ``panel`` after a chain and its ``gram``; by sweep, the ``Grams`` and the Gram matrix of the new ``X``."""
 
     panel: Panel
-    item_gram: np.ndarray
-    user_gram: np.ndarray
+    gram: np.ndarray
+    sweeps: Sequence[Grams]
+    outcomes: Sequence[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -139,7 +174,8 @@ class RatingMatrix:
 
         by_home = union_all([held, routes]).repartitionById(2 * blocks, "home").groupBy("home")
         packed = materialize(by_home.applyInArrow(lambda rows: build(rows), "block binary, home int"))
-        is_user = F.col("home") < blocks
+        # Sweeps have nothing to adapt, so Spark need not plan a chain anew after each of its stages.
+        packed, is_user = moved(packed, non_adaptive(spark)), F.col("home") < blocks
         sides = (packed.where(side).repartitionById(blocks, "home") for side in (is_user, ~is_user))
         return cls(cells, sum(size["items"] for size in sizes), blocks, parts, *sides)
 
@@ -147,85 +183,49 @@ class RatingMatrix:
         """Keep every block in its executor for a ``with`` block of sweeps."""
         return cached(self.user_side, self.item_side)
 
-    def sweep(self, panel: Panel, step: RowStep = unchanged, columns: slice = slice(None)) -> Swept:
-        """One ``Pass`` over part 0."""
-        return self.sweep_parts({0: Pass(panel, step, columns)})[0]
-
-    def sweep_parts(self, passes: Mapping[int, Pass]) -> dict[int, Swept]:
-        """One sweep that makes a pass of its own over each of some parts. The blocks of the others rest."""
-        prepare = {part: own.panel.step for part, own in passes.items()}
-        steps = {part: own.step for part, own in passes.items()}
-
-        def at_users(block: _Block, mail: dict) -> pa.Table:
-            users = steps[block.part](block.receive(mail))
-            letters = block.send(users)
-            # One of the item blocks passes the Gram matrix on to the driver.
-            return block.post({to: (*letters[to], users.T @ users if to == block.relay else 0) for to in letters})
-
-        def at_items(block: _Block, mail: dict) -> pa.Table:
-            rows = np.hstack([prepare[block.part](mail.pop(block.number, block.ids)), block.receive(mail)])
-            grams = rows.T @ rows, sum(gram for *_, gram in mail.values())
-            summary = tuple(gram if part == block.part else 0 for part in steps for gram in grams)
-            return block.post({block.number: rows, _DRIVER: summary})
-
-        asked = {part: _only(own.panel, own.columns) for part, own in passes.items()}
-        replies = self._visit(self._of_parts(self.user_side, passes), [self._sent(asked)], at_users)
-        mail = [*self._stored(asked), replies]
-        result = materialize(self._visit(self._of_parts(self.item_side, passes), mail, at_items))
-        panel, grams = self._open(result)
-        return {part: Swept(panel, *grams[place]) for place, part in enumerate(passes)}
-
-    def run(self, fits: Mapping[int, Generator[Pass, Swept, Result]]) -> dict[int, Result]:
-        """Drive one fit per part, each of which yields its passes, in shared sweeps until all have returned."""
+    def sweep(self, chain: Chain) -> Swept:
+        """Run a chain over part 0."""
+        return self.sweep_parts({0: chain})[0]
+
+    def sweep_parts(self, chains: Mapping[int, Chain]) -> dict[int, Swept]:
+        """Run a chain over each of some parts, in as many shared sweeps as the longest has. The other parts rest."""
+        sweeps = max(chain.sweeps for chain in chains.values())
+        panels = {part: chain.panel for part, chain in chains.items()}
+        resting = {part: chain.panel.only(slice(chain.resting)) for part, chain in chains.items() if chain.resting}
+        # Pickling the tasks' code takes about as long as a small stage, so all stages share one copy.
+        tasks = cloudpickle.dumps(_ChainTasks.of(self, chains))
+
+        def stage(name: str, side: DataFrame, *mail: DataFrame) -> DataFrame:
+            working = self._of_parts(side, chains)
+            return self._visit(working, mail, lambda *arguments: getattr(pickle.loads(tasks), name)(*arguments))
+
+        answers = stage("answer", self.user_side, stage("begin", self.item_side, *self._stored(panels)))
+        for _ in range(sweeps - 1):
+            answers = stage("answer", self.user_side, stage("carry_on", self.item_side, answers))
+        result = materialize(stage("finish", self.item_side, answers, *self._stored(resting)))
+
+        for_driver = F.col("home") == _DRIVER
+        totals, stored, swept = iter(sum_packed(result.where(for_driver), self.blocks)), result.where(~for_driver), {}
+        for part, chain in chains.items():
+            (gram,), shown, users, outcomes = (list(islice(totals, count)) for count in (1, sweeps, sweeps, sweeps))
+            panel = resting[part].beside(stored, len(outcomes[-1])) if chain.place else Panel((stored,))
+            swept[part] = Swept(panel, gram, list(map(Grams, shown, users)), outcomes)
+        return swept
+
+    def run(self, fits: Mapping[int, Generator[Chain, Swept, Result]]) -> dict[int, Result]:
+        """Drive one fit per part, each of which yields its chains, in shared sweeps until all have returned."""
         swept, results = dict.fromkeys(fits), {}
         with self.in_memory():
             while swept:
-                passes = {}
+                chains = {}
                 for part, outcome in swept.items():
                     try:
-                        passes[part] = fits[part].send(outcome)
+                        chains[part] = fits[part].send(outcome)
                     except StopIteration as finished:
                         results[part] = finished.value
-                swept = self.sweep_parts(passes) if passes else {}
+                swept = self.sweep_parts(chains) if chains else {}
         return results
 
-    def alternate(
-        self, panel: Panel, columns: slice, user_step: GramStep, item_step: GramStep, sweeps: int
-    ) -> tuple[Panel, list[tuple[np.ndarray, np.ndarray]]]:
-        """Several sweeps over a matrix of one part, with no checkpoint and no visit to the driver between them.
-
-        In each, ``W = user_step(A @ panel[:, columns])``, and ``item_step`` of the panel beside ``A.T @ W`` is the next
-        panel. Gram matrices travel with the vectors, and the task that makes a panel sends it on. The result is the
-        last panel, and for each sweep the Gram matrices of its new panel and of ``W``.
-        """
-        prepare, user_blocks, item_blocks = panel.step, range(self.blocks), range(self.blocks, 2 * self.blocks)
-
-        def to_users(block: _Block, rows: np.ndarray, grams: tuple) -> pa.Table:
-            # A task keeps nothing, so a user block is asked to bring the panel back with its answer.
-            return block.circulate(rows[:, columns], user_blocks, {block.relay: (rows, grams)})
-
-        def at_users(block: _Block, mail: dict) -> pa.Table:
-            mail = _Circular.read(mail)
-            users = user_step(sum(letter.gram for letter in mail.values()), block.receive(mail))
-            return block.circulate(users, item_blocks, {sender: letter.parcel for sender, letter in mail.items()})
-
-        def at_items(block: _Block, mail: dict) -> pa.Table:
-            mail = _Circular.read(mail)
-            (rows, grams), user_gram = mail[block.relay].parcel, sum(letter.gram for letter in mail.values())
-            rows = item_step(user_gram, np.hstack([rows, block.receive(mail)]))
-            grams += rows.T @ rows, sum(letter.gram for letter in mail.values() if letter.is_for_relay)
-            if len(grams) < 2 * sweeps:
-                return to_users(block, rows, grams)
-            return block.post({block.number: rows, _DRIVER: grams})
-
-        def begin(block: _Block, mail: dict) -> pa.Table:
-            return to_users(block, prepare(mail.get(block.number, block.ids)), ())
-
-        letters = self._visit(self.item_side, self._stored({0: panel}), begin)
-        for _ in range(sweeps):
-            letters = self._visit(self.item_side, [self._visit(self.user_side, [letters], at_users)], at_items)
-        return self._open(materialize(letters))
-
     def user_vectors(self, panels: Panel | Mapping[int, Panel], step: RowStep = unchanged) -> DataFrame:
         """``step(A @ panel)`` as rows of ``(user_id, vector)``. With panels by part, a column ``part`` follows."""
         if isinstance(panels, Panel):
@@ -235,18 +235,14 @@ class RatingMatrix:
             return block.spell_out(step(block.receive(mail)))
 
         users = self._visit(self._of_parts(self.user_side, panels), [self._sent(panels)], spell_out, _VECTORS)
-        return users.withColumnRenamed("id", "user_id")
+        return moved(users.withColumnRenamed("id", "user_id"), self.cells.sparkSession)
 
     def item_vectors(self, panels: Panel | Mapping[int, Panel]) -> DataFrame:
         """A panel as rows of ``(item_id, vector)``. With panels by part, a column ``part`` follows."""
         if isinstance(panels, Panel):
             return self.item_vectors({0: panels}).drop("part")
-        return self._read(panels, _Block.spell_out, _VECTORS).withColumnRenamed("id", "item_id")
-
-    def _open(self, result: DataFrame) -> tuple[Panel, list[tuple[np.ndarray, np.ndarray]]]:
-        for_driver = F.col("home") == _DRIVER
-        grams = sum_packed(result.where(for_driver), self.blocks)
-        return Panel(result.where(~for_driver)), list(zip(grams[::2], grams[1::2]))
+        items = self._read(panels, _Block.spell_out, _VECTORS)
+        return moved(items.withColumnRenamed("id", "item_id"), self.cells.sparkSession)
 
     def _of_parts(self, rows: DataFrame, parts: Collection[int]) -> DataFrame:
         spans = ((F.col("home") % self.blocks).between(self.parts[part][0], self.parts[part][-1]) for part in parts)
@@ -256,8 +252,9 @@ class RatingMatrix:
         """The stored rows of the panels. A frame that holds those of several parts is read once."""
         users: dict[DataFrame, list[int]] = {}
         for part, panel in panels.items():
-            users.setdefault(panel.stored, []).append(part)
-        return [self._of_parts(stored, parts) for stored, parts in users.items() if stored is not None]
+            for stored in panel.stored:
+                users.setdefault(stored, []).append(part)
+        return [self._of_parts(stored, parts) for stored, parts in users.items()]
 
     def _sent(self, panels: Mapping[int, Panel]) -> DataFrame:
         return self._read(panels, lambda block, rows: block.post(block.send(rows)))
@@ -266,11 +263,11 @@ class RatingMatrix:
         prepare = {part: panel.step for part, panel in panels.items()}
 
         def open_own(block: _Block, mail: dict) -> pa.Table:
-            return use(block, prepare[block.part](mail.get(block.number, block.ids)))
+            return use(block, prepare[block.part](block.take_stored(mail)))
 
         return self._visit(self._of_parts(self.item_side, panels), self._stored(panels), open_own, schema)
 
-    def _visit(self, side: DataFrame, mail: list[DataFrame], work: Callable, schema: str = _MAIL) -> DataFrame:
+    def _visit(self, side: DataFrame, mail: Sequence[DataFrame], work: Callable, schema: str = _MAIL) -> DataFrame:
         """The rows ``work(block, its mail by sender)`` of all blocks of one side. Only the mail is shuffled."""
 
         def run(own: pa.Table, letters: pa.Table | None) -> pa.Table:
@@ -285,22 +282,69 @@ class RatingMatrix:
         return side.groupBy("home").cogroup(delivered.groupBy("home")).applyInArrow(run, schema)
 
 
-def _only(panel: Panel, columns: slice) -> Panel:
-    return panel.then(lambda rows: rows[:, columns])
-
-
 class _Circular(NamedTuple):
     """What ``_Block.send`` has for the addressee, if anything, and the sender's share of a Gram matrix."""
 
     vectors: np.ndarray | None
     sums: np.ndarray | None
     gram: np.ndarray
-    is_for_relay: bool
     parcel: Any
 
     @classmethod
-    def read(cls, mail: Mapping[int, tuple]) -> dict[int, _Circular]:
-        return {sender: cls(*letter) for sender, letter in mail.items()}
+    def read(cls, mail: Mapping[int, tuple]) -> tuple[dict[int, _Circular], np.ndarray]:
+        """The letters by sender, and the whole Gram matrix."""
+        letters = {sender: cls(*letter) for sender, letter in mail.items()}
+        return letters, sum(letter.gram for letter in letters.values())
+
+
+class _ChainTasks(NamedTuple):
+    """What a block does with its mail at each stage of its part's chain.
+
+    A task keeps nothing, so an item block has its relay bring its working columns and the Grams so far back to it.
+    """
+
+    chains: Mapping[int, Chain]
+    places: Mapping[int, int]
+    parts: Mapping[int, range]
+    blocks: int
+
+    @classmethod
+    def of(cls, matrix: RatingMatrix, chains: Mapping[int, Chain]) -> _ChainTasks:
+        without_frames = {part: chain._replace(panel=Panel((), chain.panel.step)) for part, chain in chains.items()}
+        return cls(without_frames, {part: chain.place for part, chain in chains.items()}, matrix.parts, matrix.blocks)
+
+    def begin(self, block: _Block, mail: dict) -> pa.Table:
+        chain = self.chains[block.part]
+        return self._show(block, chain.panel.step(block.take_stored(mail))[:, chain.resting :], [], [])
+
+    def answer(self, block: _Block, mail: dict) -> pa.Table:
+        letters, shown = _Circular.read(mail)
+        users, reporter = self.chains[block.part].user_step(shown, block.receive(letters)), min(letters)
+        parcels = {to: (*letter.parcel, shown, to == reporter) for to, letter in letters.items() if letter.parcel}
+        return block.circulate(users, [self.blocks + number for number in self.parts[block.part]], parcels)
+
+    def carry_on(self, block: _Block, mail: dict) -> pa.Table:
+        return self._show(block, *self._step(block, mail)[:-1])
+
+    def finish(self, block: _Block, mail: dict) -> pa.Table:
+        chain, place, stored = self.chains[block.part], self.places[block.part], block.take_stored(mail)
+        rows, grams, outcomes, is_reporter = self._step(block, mail)
+        panel = np.hstack([chain.panel.step(stored)[:, : chain.resting], rows]) if chain.resting else rows
+        # Every block knows the whole Grams, so just one of them adds these to the sum for the driver.
+        own = [panel.T @ panel, *(gram if is_reporter else 0 for side in zip(*grams) for gram in side), *outcomes]
+        summary = tuple(gram if part == block.part else 0 for part in self.chains for gram in own)
+        return block.post({block.number: rows if place else panel, _DRIVER: summary}, sender=~place)
+
+    def _show(self, block: _Block, rows: np.ndarray, grams: list, outcomes: list) -> pa.Table:
+        shown = rows[:, self.chains[block.part].shown]
+        return block.circulate(shown, self.parts[block.part], {block.relay: (rows, grams, outcomes)})
+
+    def _step(self, block: _Block, mail: dict) -> tuple[np.ndarray, list, list, bool]:
+        letters, users = _Circular.read(mail)
+        rows, grams, outcomes, shown, is_reporter = letters[block.relay].parcel
+        grams = [*grams, (shown, users)]
+        rows = self.chains[block.part].item_step([Grams(*own) for own in grams], rows, block.receive(letters))
+        return rows, grams, [*outcomes, rows.T @ rows], is_reporter
 
 
 class _Block(NamedTuple):
@@ -346,20 +390,24 @@ class _Block(NamedTuple):
             product[self.routes[partner]] += sums
         return product
 
-    def circulate(self, vectors: np.ndarray, addressees: range, parcels: Mapping[int, Any]) -> pa.Table:
+    def circulate(self, vectors: np.ndarray, addressees: Sequence[int], parcels: Mapping[int, Any]) -> pa.Table:
         """A ``_Circular`` for every block of the other side."""
-        letters, gram, relay = self.send(vectors), vectors.T @ vectors, self.relay
-        contents = {to: (*letters.get(to, (None, None)), gram, to == relay, parcels.get(to)) for to in addressees}
-        return self.post(contents)
+        letters, gram = self.send(vectors), vectors.T @ vectors
+        return self.post({to: (*letters.get(to, (None, None)), gram, parcels.get(to)) for to in addressees})
+
+    def take_stored(self, mail: dict) -> np.ndarray:
+        """Take the block's stored columns, whose lots count down from sender -1, out of the mail; or else its ids."""
+        lots = [mail.pop(sender) for sender in sorted(mail, reverse=True) if sender < 0]
+        return np.hstack(lots) if lots else self.ids
 
     def spell_out(self, vectors: np.ndarray) -> pa.Table:
         """One row for each own id."""
         return pa.table({"id": self.ids, "vector": to_vectors(vectors), "part": np.full(len(vectors), self.part, "i4")})
 
-    def post(self, letters: Mapping[int, Any]) -> pa.Table:
+    def post(self, letters: Mapping[int, Any], sender: int | None = None) -> pa.Table:
         """One row for each addressee."""
         return pa.table({
             "home": pa.array(letters.keys(), pa.int32()),
-            "sender": pa.array([self.number] * len(letters), pa.int32()),
+            "sender": pa.array([self.number if sender is None else sender] * len(letters), pa.int32()),
             "block": [pickle.dumps(letter) for letter in letters.values()],
         })

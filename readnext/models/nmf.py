@@ -7,12 +7,13 @@ where the item factors are heading rather than to where they are (Ang and Gillis
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 
 from readnext.models.factors import FactorModel
-from readnext.models.matrix import Panel, RatingMatrix
+from readnext.models.matrix import Chain, Grams, Panel, RatingMatrix
 from readnext.models.svd import FACTORS
 from readnext.numeric.dense import NotConverged
 
@@ -34,22 +35,21 @@ def fit_nmf(matrix: RatingMatrix, factors: int = FACTORS, min_gain: float = MIN_
     with matrix.in_memory():
         for _ in range(0, MAX_SWEEPS, SWEEPS_PER_CHECKPOINT):
             item_step = partial(_extrapolated_items, momentum)
-            panel, grams = matrix.alternate(panel, shown, _least_squares, item_step, SWEEPS_PER_CHECKPOINT)
+            swept = matrix.sweep(Chain(panel, shown, _least_squares, item_step, SWEEPS_PER_CHECKPOINT))
             # At a least-squares solution, the explained sum of squares is that of the scores.
-            explained += [(user_gram * item_gram[fitted, fitted]).sum() for item_gram, user_gram in grams]
+            explained += [(own.users * items[fitted, fitted]).sum() for own, items in zip(swept.sweeps, swept.outcomes)]
+            panel, items = swept.panel, swept.panel.only(fitted)
             if max(explained) - min(explained[-2:]) <= min_gain * explained[-1]:
-                items, item_gram = panel.then(lambda rows: rows[:, fitted]), grams[-1][0][fitted, fitted]
-                users = matrix.user_vectors(items, partial(_least_squares, item_gram))
+                users = matrix.user_vectors(items, partial(_least_squares, swept.gram[fitted, fitted]))
                 return FactorModel.of(users, matrix.item_vectors(items))
             if np.diff(explained)[-SWEEPS_PER_CHECKPOINT:].min() < 0:
                 momentum /= 2
     raise NotConverged(f"the factorisation has not converged after {MAX_SWEEPS} sweeps")
 
 
-def _extrapolated_items(momentum: float, user_gram: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _extrapolated_items(momentum: float, grams: Sequence[Grams], rows: np.ndarray, products: np.ndarray) -> np.ndarray:
     """The next panel from the last one and its products. The random start has no fitted factors to move on from."""
-    *panel, products = np.hsplit(rows, rows.shape[1] // len(user_gram))
-    fitted = _least_squares(user_gram, products)
+    panel, fitted = np.hsplit(rows, rows.shape[1] // products.shape[1]), _least_squares(grams[-1].users, products)
     before = panel[1] if len(panel) > 1 else fitted
     return np.hstack([np.maximum(fitted + momentum * (fitted - before), 0), fitted])
 

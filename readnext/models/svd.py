@@ -1,12 +1,17 @@
 """Truncated SVD of the rating matrix by block Lanczos iteration (Golub and Underwood, 1977).
 
-Each sweep adds a whole block of directions and yields all the dot products that the next one needs, so ten to twenty
-jobs reach full precision. Spark's own ``computeSVD`` makes a pass for every single direction, and needs all item
-vectors in one machine.
+Each sweep adds a whole block of directions by a three-term recurrence, which needs no more of the basis than its last
+two blocks, so ten to twenty sweeps in a few chains reach full precision. Spark's own ``computeSVD`` makes a pass for
+every single direction, and needs all item vectors in one machine.
+
+Rounding lets a new block drift towards directions that are already known, and the faster the more one of these
+dominates. A chain's blocks therefore count only as far as they are still orthogonal, and the next chain starts from a
+block that is made orthogonal to the whole basis again (Stewart, 2001).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Generator, Sequence
 
 import numpy as np
@@ -16,8 +21,8 @@ from pyspark.sql import functions as F
 from readnext.functions.lists import whole_quotient
 from readnext.functions.vectors import norm
 from readnext.models.factors import FactorModel
-from readnext.models.matrix import Panel, Pass, RatingMatrix, Swept
-from readnext.numeric.dense import NotConverged, eigen
+from readnext.models.matrix import Chain, Grams, Panel, RatingMatrix, Swept
+from readnext.numeric.dense import NotConverged, eigen, significant_eigen
 from readnext.operators.ranking import stack, union_all
 from readnext.scratch import materialize
 
@@ -26,10 +31,13 @@ FACTORS = 15
 EXACT = 2e-8
 ROUGH = 2e-2
 MAX_SWEEPS = 200
-# Once the basis has this many blocks it restarts from its best directions, which bounds its size.
+SWEEPS_PER_CHECKPOINT = 5
+# Once this many blocks are stored, the basis restarts from its best directions, which bounds its size.
 MAX_BASIS_BLOCKS = 8
 # Directions in a block beyond those asked for. They speed up the last wanted ones.
 _SPARE_DIRECTIONS = 17
+# The largest overlap with the basis before it at which a block still counts.
+_MAX_DRIFT = 1e-2
 
 
 def fit_svd(matrix: RatingMatrix, factors: int = FACTORS) -> FactorModel:
@@ -88,37 +96,87 @@ def singular_directions(
     return matrix.run({0: _lanczos(count, tolerance, seed)})[0]
 
 
-def _lanczos(count: int, tolerance: float, seed: int) -> Generator[Pass, Swept, tuple[np.ndarray, Panel]]:
-    width = added = count + _SPARE_DIRECTIONS
-    basis = Panel.random(width, seed).then(lambda uniform: uniform - 0.5)
-    projection = np.zeros((0, 0))
-    for _ in range(MAX_SWEEPS):
-        both, gram, _ = yield Pass(basis, columns=slice(-added, None))
-        size = len(gram) - added
-        overlap, image_gram = gram[:size, size:], gram[size:, size:]
-        projection = np.block([[projection, overlap[:-added]], [overlap.T]])
-
-        # The basis is only nearly orthonormal, since it is made from Gram matrices. Its own one corrects that.
-        straighten = _whitening(gram[:size, :size], 1e-10 * gram[0, 0])
-        values, vectors = eigen(straighten.T @ projection @ straighten)
-        vectors, known = straighten @ vectors, straighten @ (straighten.T @ overlap)
-        fresh_gram = image_gram - overlap.T @ known
-        scaling = _whitening(fresh_gram, 1e-14 * np.trace(image_gram))
-
-        newest = vectors[-added:, :count]
-        residuals = np.sqrt(np.abs((newest * (fresh_gram @ newest)).sum(axis=0)))
-        if not scaling.size or np.all(residuals <= np.maximum(tolerance * values[:count], 1e-13 * values[0])):
-            missing = count - newest.shape[1]
-            directions = both.times(np.pad(vectors[:, :count], [(0, added), (0, missing)]))
+def _lanczos(count: int, tolerance: float, seed: int) -> Generator[Chain, Swept, tuple[np.ndarray, Panel]]:
+    """A chain starts from ``[V, V @ link.T, R]``, where ``A.T @ A @ V = V * values + R @ link``. Only ``V`` rests."""
+    width = count + _SPARE_DIRECTIONS
+    panel = Panel.random(width, seed).then(lambda uniform: np.hstack([0 * uniform, uniform - 0.5]))
+    values, link = np.zeros(0), np.zeros((width, 0))
+    used, stored, sweeps, shortfall = 0, 0, SWEEPS_PER_CHECKPOINT, -math.log(tolerance)
+    while used < MAX_SWEEPS:
+        resting = len(values)
+        swept = yield Chain(panel, slice(-width, None), _normalised, _recurrence, sweeps, resting, rewrite=not stored)
+        used, stored, gram = used + len(swept.sweeps), stored + len(swept.sweeps) + 1, swept.gram
+        size = _orthogonal_columns(gram, resting, width)
+        basis, fresh = slice(size), slice(size, size + width)
+        images = _images(values, link, swept.sweeps)[: fresh.stop, basis]
+
+        # The basis is only nearly orthonormal, and has no full rank once the matrix is exhausted.
+        squares, axes = significant_eigen(gram[basis, basis], 0.25)
+        straighten = axes / np.sqrt(squares)
+        projection = straighten.T @ gram[basis, : fresh.stop] @ images @ straighten
+        values, vectors = eigen((projection + projection.T) / 2)
+        vectors, known = straighten @ vectors, straighten @ (straighten.T @ gram[basis, fresh])
+        link, fresh_gram = images[fresh] @ vectors, gram[fresh, fresh] - gram[fresh, basis] @ known
+
+        residuals = np.sqrt(np.abs((link * (fresh_gram @ link)).sum(axis=0)))
+        allowed = np.maximum(tolerance * values, max(1e-13 * values[0], np.finfo(float).tiny))
+        if (excess := (residuals / allowed)[:count].max()) <= 1:
+            missing = max(0, count - len(values))
+            directions = swept.panel.only(basis).times(np.pad(vectors[:, :count], [(0, 0), (0, missing)]))
             return np.pad(np.sqrt(np.maximum(values[:count], 0)), (0, missing)), directions
 
-        kept = vectors[:, : 2 * width] if size >= MAX_BASIS_BLOCKS * width else vectors
-        basis = both.times(np.block([[kept, -known @ scaling], [np.zeros((added, kept.shape[1])), scaling]]))
-        projection, added = np.diag(values[: kept.shape[1]]), scaling.shape[1]
+        if stored >= MAX_BASIS_BLOCKS:
+            values, vectors, link, stored = values[: 2 * width], vectors[:, : 2 * width], link[:, : 2 * width], 0
+        mix = np.block([[vectors, vectors @ link.T, -known], [np.zeros((width, len(values) + width)), np.eye(width)]])
+        panel = swept.panel.only(slice(fresh.stop)).times(mix)
+        # The next chain is no longer than can be expected to stay orthogonal, or to be needed at the present pace.
+        counted, gain, shortfall = (size - resting) // width, shortfall - math.log(excess), math.log(excess)
+        needed = math.ceil(counted * shortfall / gain) if counted and gain > 0 else math.inf
+        sweeps = min(SWEEPS_PER_CHECKPOINT, counted + 1, needed)
     raise NotConverged(f"the SVD has not converged after {MAX_SWEEPS} sweeps")
 
 
-def _whitening(gram: np.ndarray, noise: float) -> np.ndarray:
-    """Coefficients that make orthonormal columns of those with this Gram matrix, leaving out mere rounding noise."""
+def _normalised(gram: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return _times_power(rows, gram, -0.5)
+
+
+def _recurrence(grams: Sequence[Grams], rows: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """Normalise the last block and append what is new in its image. The block before a chain's first one is dropped."""
+    (shown, users), width = grams[-1], products.shape[1]
+    finished, block = rows[:, : (len(grams) - 1) * width], _normalised(shown, rows[:, -width:])
+    known = block @ users + _times_power(rows[:, -2 * width : -width], shown, 0.5)
+    return np.hstack([finished, block, products - known])
+
+
+def _images(values: np.ndarray, link: np.ndarray, sweeps: Sequence[Grams]) -> np.ndarray:
+    """``A.T @ A`` times a swept panel but for its last block, as coefficients of the whole panel."""
+    width, resting = link.shape
+    images = np.zeros((resting + (len(sweeps) + 1) * width, resting + len(sweeps) * width))
+    before = slice(0, resting)
+    images[before, before] = np.diag(values)
+    for shown, users in sweeps:
+        own, coupling = slice(before.stop, before.stop + width), _times_power(link.T, shown, 0.5)
+        images[own, before], images[before, own], images[own, own] = coupling.T, coupling, users
+        before, link = own, np.eye(width)
+    images[-width:, before] = link
+    return images
+
+
+def _orthogonal_columns(gram: np.ndarray, resting: int, width: int) -> int:
+    """The number of columns of a swept panel before its last block, or the first that is drifted or half normalised."""
+    for start in range(resting, len(gram) - width, width):
+        own = slice(start, start + width)
+        squares = significant_eigen(gram[own, own], 1e-14)[0]
+        if np.linalg.norm(gram[:start, own]) > _MAX_DRIFT or (squares < 0.5).any():
+            return start
+    return len(gram) - width
+
+
+def _times_power(rows: np.ndarray, gram: np.ndarray, exponent: float) -> np.ndarray:
+    """Rows times a power of a Gram matrix. Unlike its eigenvectors, that comes out alike on every machine.
+
+    Directions too faint for the matrix to resolve count as longer than they are, so normalising loses none of them.
+    """
     values, vectors = eigen(gram)
-    return vectors[:, values > noise] / np.sqrt(values[values > noise])
+    scales = np.maximum(values, 1e-10 * values[0]) ** exponent if values[0] else 0
+    return (rows @ vectors * scales) @ vectors.T

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
@@ -54,6 +56,24 @@ def is_local(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
+@lru_cache(maxsize=1)
+def non_adaptive(spark: SparkSession) -> SparkSession:
+    """A session beside this one that plans a query once and runs it as one job, for frames with fixed partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def moved(frame: DataFrame, session: SparkSession) -> DataFrame:
+    """The same frame in another session of the application, under whose settings it then runs."""
+    name = f"moved_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 def map_concurrently(spark: SparkSession, job: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
     """Run ``job`` for all keys side by side, so that one job's stages fill the gaps between another's."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

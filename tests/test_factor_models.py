@@ -7,7 +7,7 @@ import pytest
 from readnext.models import kmeans, nmf, svd
 from readnext.models import matrix as matrix_module
 from readnext.models.kmeans import cluster_users
-from readnext.models.matrix import Panel, RatingMatrix
+from readnext.models.matrix import Chain, Grams, Panel, RatingMatrix, Swept
 from readnext.models.nmf import fit_nmf
 from readnext.models.svd import fit_clustered_svd, fit_clustered_svds, fit_svd
 from readnext.models.word_vectors import learn_word_vectors
@@ -25,6 +25,7 @@ AWKWARD = {
     "repeated singular values": np.kron(np.eye(20), np.ones((2, 3))),
     "one dominant user": np.vstack([np.full(50, 40.0), RANDOM.random((40, 50)) * (RANDOM.random((40, 50)) < 0.2)]),
 }
+STEPS = (lambda gram, rows: rows / np.trace(gram)), (lambda grams, rows, products: rows + products @ grams[-1].users)
 
 
 def cells(matrix: np.ndarray) -> pa.Table:
@@ -93,7 +94,7 @@ def test_no_block_holds_a_crawlers_ratings_and_a_sweep_does_not_shuffle_ratings(
     held = [sum(len(tile.weights) for _, tile in block.tiles.values()) for block in stored]
     assert sum(held) == np.count_nonzero(with_crawler()) and max(held) < 54
     with matrix.in_memory():
-        panel = matrix.sweep(Panel.random(2, 0)).panel
+        panel = matrix.sweep(Chain(Panel.random(2, 0), slice(None), *STEPS, sweeps=1)).panel
         plan = matrix.user_vectors(panel)._jdf.queryExecution().executedPlan().toString()
     # Spark adds no shuffle to the ones that deliver the vectors.
     assert plan.count("InMemoryTableScan") == 2 and "ENSURE_REQUIREMENTS" not in plan
@@ -117,6 +118,7 @@ def test_three_clusters_each_get_their_own_svd(spark):
 
 
 def test_all_clusters_of_several_clusterings_share_their_sweeps(spark, monkeypatch):
+    monkeypatch.setattr(svd, "SWEEPS_PER_CHECKPOINT", 1)
     sweep_parts, carried = RatingMatrix.sweep_parts, []
     monkeypatch.setattr(RatingMatrix, "sweep_parts", lambda *call: carried.append(len(call[1])) or sweep_parts(*call))
     ratings = np.random.default_rng(6).random((70, 60)) ** 4
@@ -134,15 +136,72 @@ def test_chained_sweeps_give_every_block_the_whole_gram_matrices_even_if_some_bl
     monkeypatch.setattr(matrix_module, "MAX_BLOCK_ITEMS", 2)
     ratings = taste_groups(2, 1)
     matrix = RatingMatrix.of(spark.createDataFrame(cells(ratings)))
-    steps = (lambda gram, rows: rows / np.trace(gram)), (lambda gram, rows: rows[:, :2] + rows[:, 2:] @ gram)
-    panel, grams = matrix.alternate(Panel.random(2, 0), slice(None), *steps, sweeps=3)
+    swept = matrix.sweep(Chain(Panel.random(2, 0), slice(None), *STEPS, sweeps=3))
     items = uniform_by_id(DenseRatings(cells(ratings)).items, 2, 0)
-    for item_gram, user_gram in grams:
-        users = steps[0](items.T @ items, ratings @ items)
-        items = steps[1](users.T @ users, np.c_[items, ratings.T @ users])
-        np.testing.assert_allclose([item_gram, user_gram], [items.T @ items, users.T @ users])
-    assert len(grams) == 3
-    np.testing.assert_allclose([row.vector for row in matrix.item_vectors(panel).orderBy("item_id").collect()], items)
+    for grams, outcome in zip(swept.sweeps, swept.outcomes, strict=True):
+        shown, users = items.T @ items, STEPS[0](items.T @ items, ratings @ items)
+        items = STEPS[1]([Grams(shown, users.T @ users)], items, ratings.T @ users)
+        np.testing.assert_allclose([*grams, outcome], [shown, users.T @ users, items.T @ items])
+    assert len(swept.sweeps) == 3
+    np.testing.assert_allclose(spelt_out(matrix, swept.panel), items)
+
+
+def spelt_out(matrix: RatingMatrix, panel: Panel) -> np.ndarray:
+    return np.array([row.vector for row in matrix.item_vectors(panel).orderBy("item_id").collect()])
+
+
+def test_a_chain_stores_only_its_own_columns_and_they_outlive_all_cached_blocks_and_shuffles(spark, monkeypatch):
+    monkeypatch.setattr(matrix_module, "MAX_BLOCK_ITEMS", 5)
+    matrix = RatingMatrix.of(spark.createDataFrame(cells(taste_groups(4, 3))))
+    with matrix.in_memory():
+        first = matrix.sweep(Chain(Panel.random(9, 0), slice(None), *STEPS, sweeps=1))
+        onward = Chain(first.panel, slice(None), *STEPS, sweeps=2, resting=7)
+        appended, rewritten = matrix.sweep(onward), matrix.sweep(onward._replace(rewrite=True))
+
+    def widths(panel: Panel) -> list[set[int]]:
+        return [{rows.shape[1] for rows in blocks.unpack(lot.toArrow().to_batches())} for lot in panel.stored]
+
+    assert widths(appended.panel) == [{9}, {2}] and widths(rewritten.panel) == [{9}]
+    for lot in appended.panel.stored:
+        lineage = lot._jdf.queryExecution().toRdd().toDebugString()
+        assert "ReliableCheckpointRDD" in lineage and "Shuffled" not in lineage
+    panel = spelt_out(matrix, appended.panel)
+    np.testing.assert_allclose(panel[:, :7], spelt_out(matrix, first.panel)[:, :7])
+    np.testing.assert_allclose(panel, spelt_out(matrix, rewritten.panel))
+    np.testing.assert_allclose([appended.gram, rewritten.gram], [panel.T @ panel] * 2)
+
+
+def lanczos_in_memory(ratings: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The singular values and directions that the fit finds when NumPy runs its chains."""
+    fit, swept, stored = svd._lanczos(count, svd.EXACT, seed=0), None, np.arange(ratings.shape[1])
+    while True:
+        try:
+            chain = fit.send(swept)
+        except StopIteration as finished:
+            return finished.value[0], finished.value[1].step(stored)
+        (resting, rows), grams = np.hsplit(chain.panel.step(stored), [chain.resting]), []
+        for _ in range(chain.sweeps):
+            shown = rows[:, chain.shown]
+            users = chain.user_step(shown.T @ shown, ratings @ shown)
+            grams.append(Grams(shown.T @ shown, users.T @ users))
+            rows = chain.item_step(grams, rows, ratings.T @ users)
+        stored = np.hstack([resting, rows])
+        swept = Swept(Panel(()), stored.T @ stored, grams, [])
+
+
+@pytest.mark.parametrize("items", [1, 14, 33, 64, 70, 165, 400])
+@pytest.mark.parametrize("dominance", [1, 30, 1_000])
+@pytest.mark.parametrize("decay", ["slow", "fast", "flat", "low rank"])
+def test_chained_lanczos_is_exact_however_fast_its_blocks_drift_or_the_matrix_runs_out(items, dominance, decay):
+    places, draw = np.arange(items), np.random.default_rng(items)
+    spectra = {"slow": (1 + places) ** -0.1, "fast": 0.8**places, "flat": places**0.0, "low rank": 1.0 * (places < 9)}
+    spectrum = spectra[decay] * np.where(places == 0, dominance, 1)
+    left, right = (np.linalg.qr(draw.normal(size=(rows, items)))[0] for rows in (items + 5, items))
+    ratings, expected = left * spectrum @ right.T, np.pad(spectrum, (0, 15))[:15]
+    values, directions = lanczos_in_memory(ratings, 15)
+    np.testing.assert_allclose(values**2, expected**2, rtol=1e-6, atol=1e-12 * dominance**2)
+    np.testing.assert_allclose(np.linalg.norm(ratings @ directions, axis=0), expected, rtol=1e-6, atol=1e-7)
+    np.testing.assert_allclose(directions.T @ directions, np.diag(np.arange(15) < items), atol=1e-8)
 
 
 def test_k_means_finds_planted_groups_and_a_small_one_is_reproduced_exactly(spark):
