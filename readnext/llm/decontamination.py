@@ -41,8 +41,8 @@ _LEAK = pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_wor
 # The weight of a shingle that at most one item has. Weights are integers, so that equal runs get equal fingerprints.
 _FULL_WEIGHT = 64
 _LEAST_STRIDES = 8
-_VOTES_AT_ONCE = 1 << 12
-_SHINGLES_AT_ONCE = 1 << 16
+_VOTES_AT_ONCE = 1 << 13
+_SHINGLES_AT_ONCE = 1 << 17
 _SLACK = 1e-9
 
 
@@ -170,7 +170,7 @@ class _Bags(NamedTuple):
         """The shingles and weights of some runs, padded with weightless ones."""
         steps_in = np.arange(sizes.max())
         places, is_inside = starts[:, None] + steps_in, steps_in < sizes[:, None]
-        return self.shingles.take(places, mode="clip"), self.weights.take(places, mode="clip") * is_inside.astype(int)
+        return self.shingles.take(places, mode="clip"), self.weights.take(places, mode="clip").view(np.int8) * is_inside
 
 
 class _Shelf(NamedTuple):
@@ -242,7 +242,7 @@ class _ItemIndex:
         longest, found = int(self.lengths.max()), []
         votes = bags.votes(slice(first, first + _VOTES_AT_ONCE + longest), longest)
         for stride, shelves in groupby(self.shelves, lambda shelf: shelf.stride):
-            grid = np.flatnonzero(steps_in[first : first + len(votes.totals)] & stride - 1 == 0)
+            grid = np.flatnonzero(steps_in[first : first + len(votes)] & stride - 1 == 0)
             on_grid, starts = votes.at(grid), first + grid[grid < min(_VOTES_AT_ONCE, len(room) - first)]
             ahead = room[starts]
             for shelf in shelves:
@@ -289,12 +289,15 @@ def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _weighted_jaccard(shingles: np.ndarray, weights: np.ndarray, others: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """Row by row, the weight that two bags of shingles share over the weight of their union."""
-    both, signed = np.hstack([shingles, others]), np.hstack([weights, -theirs])
-    order = np.argsort(both, axis=1)
-    both, signed = np.take_along_axis(both, order, axis=1), np.take_along_axis(signed, order, axis=1)
-    is_first = np.ones(both.shape, bool)
-    is_first[:, 1:] = both[:, 1:] != both[:, :-1]
-    firsts = np.flatnonzero(is_first)
-    unshared = np.bincount(firsts // both.shape[1], np.abs(np.add.reduceat(signed.ravel(), firsts)))
-    total = np.abs(signed).sum(axis=1)
-    return (total - unshared) / (total + unshared)
+    # Each signed weight takes the place of one byte of its shingle's hash, so that a plain sort carries it along.
+    packed = np.hstack([shingles, others]) << 8 | np.hstack([weights, -theirs]).view(np.uint8)
+    packed.sort(axis=1)
+    both, signed = packed >> 8, packed.astype(np.int8)
+    # Only the few shingles that stand more than once can be shared.
+    repeats = np.zeros(both.size + 1, bool)
+    repeats[:-1].reshape(both.shape)[:, 1:] = both[:, 1:] == both[:, :-1]
+    places = np.flatnonzero(repeats[:-1] | repeats[1:])
+    is_first, held = ~repeats[places], signed.take(places)
+    in_both = np.minimum(*(np.bincount(is_first.cumsum() - 1, side.clip(0)) for side in (held, -held)))
+    shared = np.bincount(places[is_first] // both.shape[1], in_both, len(both))
+    return shared / (np.abs(signed).sum(axis=1) - shared)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -14,34 +15,46 @@ MOST_BLOCK_BITS = 16
 
 @dataclass(frozen=True)
 class Votes:
-    """Running totals of the shingles' integer weights: in all, and for each bit that is set in their hashes.
+    """For each bit, the running ``balance`` of the integer weights of shingles whose hashes have it and that lack it.
 
     Row ``i`` covers the first ``i`` shingles. Several counters of type ``lane`` share a 64-bit word. They may overflow
     into each other, which leaves the difference between two rows right.
     """
 
-    totals: np.ndarray
-    by_bit: np.ndarray
+    balance: np.ndarray
     lane: np.dtype
 
     @classmethod
     def of(cls, hashes: np.ndarray, weights: np.ndarray, longest_run: int) -> Votes:
         """The votes for runs of up to ``longest_run`` shingles."""
-        lane = np.min_scalar_type(longest_run * int(weights.max(initial=0)))
+        lane = np.min_scalar_type(2 * longest_run * int(weights.max(initial=0)))
         cast = np.zeros((len(hashes) + 1, BITS), lane)
-        np.multiply(np.unpackbits(hashes.view(np.uint8)), np.repeat(weights, BITS), out=cast[1:].ravel())
+        np.multiply(np.unpackbits(hashes.view(np.uint8)), (2 * weights.astype(lane)).repeat(BITS), out=cast[1:].ravel())
         words = cast.view(np.uint64)
-        return cls(offsets_of(weights), np.cumsum(words, axis=0, out=words), lane)
+        words[1:] -= (weights.astype(np.uint64) * _in_all_lanes(1, lane))[:, None]
+        return cls(np.cumsum(words, axis=0, out=words), lane)
+
+    def __len__(self) -> int:
+        return len(self.balance)
 
     def at(self, rows: np.ndarray) -> Votes:
         """Only some of the rows."""
-        return Votes(self.totals.take(rows), self.by_bit.take(rows, axis=0), self.lane)
+        return Votes(self.balance.take(rows, axis=0), self.lane)
 
     def fingerprints(self, rows_apart: int) -> np.ndarray:
         """The SimHash of the shingles between each row and a later one, in constant time however many they are."""
-        in_favour = (self.by_bit[rows_apart:] - self.by_bit[:-rows_apart]).view(self.lane)
-        half = (self.totals[rows_apart:] - self.totals[:-rows_apart] >> 1).astype(self.lane)
-        return np.packbits(in_favour > half[:, None]).view(np.uint64)
+        tie, raised = self._raised
+        return np.packbits((raised[rows_apart:] - self.balance[:-rows_apart]).view(self.lane) > tie).view(np.uint64)
+
+    @cached_property
+    def _raised(self) -> tuple[int, np.ndarray]:
+        """Half a lane's range, and the balance raised by it, so that no lane of a difference borrows from the next."""
+        tie = np.iinfo(self.lane).max // 2
+        return tie, self.balance + _in_all_lanes(tie, self.lane)
+
+
+def _in_all_lanes(value: int, lane: np.dtype) -> np.uint64:
+    return np.full(8 // lane.itemsize, value, lane).view(np.uint64)[0]
 
 
 def neighbourhoods(radius: int, blocks: int) -> list[tuple[int, int, np.ndarray]]:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from readnext.llm.decontamination import LeakRule, drop_contaminated, find_leaks
-from readnext.llm.simhash import HammingIndex
+from readnext.llm.simhash import HammingIndex, Votes
 from readnext.llm.tables import read_corpus_table
 from tests.llm.corpora import ODD_TEXTS, edited, frame, prose
 
@@ -109,3 +109,13 @@ def test_odd_rows(spark):
 def test_empty_tables(spark):
     assert find_leaks(frame(spark, [(1, prose(1, 20))]), frame(spark, [], ITEMS)).first().leaks == []
     assert find_leaks(frame(spark, []), frame(spark, [(1, prose(1, 20))], ITEMS)).collect() == []
+
+
+@pytest.mark.parametrize("run", [1, 2, 37, 511, 600])
+def test_packed_votes_give_the_plain_simhash_of_every_run(run):
+    draw = np.random.default_rng(run)
+    hashes, weights = draw.integers(0, 2**64, 1_500, np.uint64), draw.choice(np.uint8([9, 38, 64]), 1_500)
+    hashes[:700], weights[:700] = hashes[0], 64
+    signed = (2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).astype(int) - 1) * weights[:, None]
+    majority = np.lib.stride_tricks.sliding_window_view(signed, run, axis=0).sum(axis=2) > 0
+    assert Votes.of(hashes, weights, run).fingerprints(run).tolist() == np.packbits(majority).view(np.uint64).tolist()
