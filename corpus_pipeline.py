@@ -8,8 +8,10 @@ empty table passes through every stage, and texts of any length are handled whol
 from __future__ import annotations
 
 import argparse
+import gc
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Each row is judged on its own and on its whole text, so repeated rows stay or go together. A score that ties with
     the least allowed passes.
     """
+    _release_memory(spark)
     model = quality_model(*(read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")))
     return docs.where(F.col("text").rlike(r"(?U)\S") & (model.probability() >= LEAST_QUALITY))
 
@@ -41,6 +44,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Very long texts are compared by all their shingles.
     """
     apply_defaults(spark)
+    _release_memory(spark)
     return drop_near_duplicates(docs)
 
 
@@ -49,6 +53,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
+    _release_memory(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -57,6 +62,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     No row goes, repeated ones included, and a null text stays null.
     """
+    _release_memory(spark)
     redacted = fit_detector(made_up_examples(spark)).redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -66,6 +72,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is empty, and a very long one is not truncated.
     """
+    _release_memory(spark)
     return byte_pair_codec().round_trip(docs.select("doc_id", "text")).select(
         "doc_id",
         "token_ids",
@@ -74,6 +81,16 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     )
 
 
+def _release_memory(spark: SparkSession) -> None:
+    """Free the samples, plans and broadcasts of finished stages, so that their peaks do not add up on Spark's driver.
+
+    Arrow and the JVM both keep freed memory until they are asked for it, and Spark cleans up only after a collection.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    spark.sparkContext._jvm.java.lang.System.gc()
+
+
 STAGES = [
     ("quality", filter_quality),
     ("near_dedup", deduplicate),
