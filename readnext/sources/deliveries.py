@@ -6,7 +6,7 @@ offsets. A byte-order mark at the start of a file is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from readnext.functions.csv import ends_inside_quotes
@@ -58,18 +58,19 @@ def read_csv_records(folder: str, manifest: Manifest) -> DataFrame:
     lines = _lines(folder, manifest, separator="\n")
     lines = lines.withColumn("cases", F.array(*(_progress_in_split(starts_inside) for starts_inside in (0, 1))))
 
-    def advance(state: Column, outcomes: Column) -> Column:
-        outcome = outcomes[state["inside"]]
-        return outcome.withField("records", state["records"] + outcome["records"])
-
     earlier = Window.partitionBy("file_id").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    file_start = F.struct(F.lit(0).alias("inside"), F.lit(0).cast("bigint").alias("records"))
-    splits = lines.groupBy(*_SPLIT).agg(F.max_by("cases", "serial").alias("outcomes"))
-    starts = splits.withColumn("start", F.aggregate(F.collect_list("outcomes").over(earlier), file_start, advance))
+    opens, stays = (F.col("cases")[starts_inside]["inside"] == 1 for starts_inside in (0, 1))
+    progress = F.col("cases")[F.col("starts_inside")]
+    starts = (
+        lines.groupBy(*_SPLIT)
+        .agg(F.max_by("cases", "serial").alias("cases"))
+        .withColumn("starts_inside", _inside_after(earlier, opens, stays, 0))
+        .withColumn("earlier_records", F.zeroifnull(F.sum(progress["records"]).over(earlier)))
+        .drop("cases")
+    )
 
-    after_line = advance(F.col("start"), F.col("cases"))
-    is_inside = after_line["inside"] == 1
-    record_no = (after_line["records"] - (~is_inside).cast("int")).cast("int")
+    is_inside = progress["inside"] == 1
+    record_no = (F.col("earlier_records") + progress["records"] - (~is_inside).cast("int")).cast("int")
     parts = lines.join(starts, _SPLIT).where(is_inside | ~_is_blank())
     text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "serial", "line_text")))["line_text"], "\n")
     records = parts.groupBy("file_id", record_no.alias("record_no"))
@@ -81,13 +82,21 @@ def _progress_in_split(starts_inside: int) -> Column:
     so_far = Window.partitionBy(*_SPLIT).orderBy("serial").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opens = ends_inside_quotes(F.col("line_text"))
     stays = ends_inside_quotes(F.concat(F.lit('"'), "line_text"))
-    # A line either settles the state whatever it was, or flips it, or leaves it.
-    flips = F.count_if(opens & ~stays).over(so_far)
-    settled = F.last(F.when(opens == stays, opens.cast("int") - flips), ignorenulls=True).over(so_far)
-    inside = F.pmod(F.coalesce(settled, F.lit(starts_inside)) + flips, F.lit(2)).cast("int")
+    inside = _inside_after(so_far, opens, stays, starts_inside)
     return F.struct(inside.alias("inside"), F.count_if((inside == 0) & ~_is_blank()).over(so_far).alias("records"))
 
 
+def _inside_after(pieces: WindowSpec, opens: Column, stays: Column, starts_inside: int) -> Column:
+    """1 if consecutive ``pieces`` of text end inside quotes, else 0, from running aggregates alone.
+
+    A piece ``opens`` if it ends inside when it starts outside, and ``stays`` if it does when it starts inside.
+    """
+    # A piece either settles the state whatever it was, or flips it, or leaves it.
+    flips = F.count_if(opens & ~stays).over(pieces)
+    settled = F.last(F.when(opens == stays, opens.cast("int") - flips), ignorenulls=True).over(pieces)
+    return F.pmod(F.coalesce(settled, F.lit(starts_inside)) + flips, F.lit(2)).cast("int")
+
+
 def _is_blank() -> Column:
     return F.col("line_text").isin("", "\r")
 

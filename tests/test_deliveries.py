@@ -60,3 +60,12 @@ def test_reading_in_many_splits_gives_the_records_of_the_whole_file(spark, tmp_p
     records = read_csv_records(str(tmp_path / "in"), Manifest(spark, str(tmp_path / "manifest")))
     whole = spark.createDataFrame(sites.arrow_table("article_files", list(enumerate(texts, 1))))
     assert_same_rows(parse_article_records(records).toArrow(), parse_article_files(whole).toArrow())
+
+
+def test_splits_that_open_keep_flip_and_close_quotes_hand_on_their_state(spark, tmp_path, settings):
+    records = ["h", '"', "a,b", 'x,"\n\ny,z\n","\n"', '"\n"', 'stray"quote', '"\n""\n"', "last"]
+    records[1] += "\nplain" * 30 + '"'
+    folder = deliver(tmp_path / "in" / "1.csv", *records)
+    settings("spark.sql.files.maxPartitionBytes", "3")
+    found = read_csv_records(folder, Manifest(spark, str(tmp_path / "manifest")))
+    assert sorted((row.record_no, row.record_text) for row in found.collect()) == list(enumerate(records))
