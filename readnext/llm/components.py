@@ -23,6 +23,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
+def extend_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """What ``connected_components`` gives after further ``links``, whose ends are roots or not linked so far.
+
+    Only the new links go through its steps. All other nodes follow their roots in one join, which Spark can split.
+    """
+    joined = connected_components(links)
+    followers = components.join(joined.toDF("root", "new_root"), "root", "left")
+    return followers.select("node", F.coalesce("new_root", "root").alias("root")).union(joined)
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return summary_by(edges, "node", F.min("root").alias("least"))
 

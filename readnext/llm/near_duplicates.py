@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readnext.llm.blocks import BLOCK_BYTES, Keys, TextBlocks, settle
-from readnext.llm.components import connected_components
+from readnext.llm.components import connected_components, extend_components
 from readnext.llm.text import Words, mix, offsets_of, owners_of, run_sums, window_hashes, window_starts
 from readnext.llm.weighted_minhash import weighted_jaccard, weighted_samples
 from readnext.numeric.arrow import to_lists
@@ -81,7 +81,7 @@ def duplicate_classes(
     threshold = likeness.threshold - _SLACK
     roots = connected_components(_verified(_pivot_pairs(vectors), vectors, threshold))
     doubtful = settle(_may_match_another_class(settle(_in_mixed_buckets(vectors, roots)), threshold))
-    roots = connected_components(roots.union(_links_between_classes(doubtful, threshold)))
+    roots = extend_components(roots, _links_between_classes(doubtful, threshold))
 
     class_id = F.coalesce("root", "node")
     return members.join(roots, "node", "left").select(

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from readnext.llm import near_duplicates
-from readnext.llm.components import connected_components
+from readnext.llm.components import connected_components, extend_components
 from readnext.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
 from readnext.llm.text import mix
 from readnext.llm.weighted_minhash import weighted_jaccard, weighted_samples
@@ -123,3 +123,12 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     expected = smallest_linked({end for link in links for end in link}, links)
     found = connected_components(frame(spark, links, "a bigint, b bigint")).collect()
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
+
+
+@pytest.mark.parametrize("further", [[], [(20, 10), (30, 20), (40, 5), (50, 51)]])
+def test_members_follow_their_roots_along_further_links(spark, further):
+    links = [(10, 11), (11, 12), (20, 21), (30, 31), (40, 41), (60, 61)]
+    expected = smallest_linked({end for link in links + further for end in link}, links + further)
+    components = connected_components(frame(spark, links, "a bigint, b bigint"))
+    found = extend_components(components, frame(spark, further, "a bigint, b bigint")).collect()
+    assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
