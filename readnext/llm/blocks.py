@@ -10,7 +10,6 @@ senders.
 from __future__ import annotations
 
 import math
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from readnext.llm.text import offsets_of
 from readnext.operators.ranking import stack
 from readnext.operators.skew import hash_bucket, task_count
-from readnext.scratch import materialize
+from readnext.scratch import settle as settle
 
 BLOCK_BYTES = 4 << 20
 _LEAST_BLOCK_BYTES = 256 << 10
@@ -32,8 +31,6 @@ _MOST_TASK_BLOCKS = 64
 # A block reports to at most one key range per so many bytes of its text, which keeps the runs long enough to pack.
 _TEXT_BYTES_PER_RUN = 1_024
 _RUNS = "block int, shard int, size int, entries binary"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -182,18 +179,6 @@ class _Relay:
         return keys, keys.reduce(self.combine, entries[-1].view(np.int64))
 
 
-def settle(frame: DataFrame) -> DataFrame:
-    """Checkpoint ``frame`` and let Spark free the shuffle files behind it at once, since nothing reads them again."""
-    settings = frame.sparkSession.conf
-    # A frame takes the setting when it is made, so the session needs it only for that moment.
-    with _settings_lock:
-        before = settings.get(_SHUFFLE_CLEANUP)
-        settings.set(_SHUFFLE_CLEANUP, "true")
-        self_cleaning = frame.select("*")
-        settings.set(_SHUFFLE_CLEANUP, before)
-    return materialize(self_cleaning)
-
-
 def _totals(replies: pa.Table) -> np.ndarray:
     return _unpack(replies.sort_by("shard"), lanes=1)[0].view(np.int64)
 

@@ -4,8 +4,8 @@ Each candidate is filed in the *list* of its nearest centre. A query opens the l
 *budget* of candidates, and scores these exactly. The budget is measured on a sample that is solved in full. Lists get
 finer as the candidates grow, so the budget becomes an ever smaller share of them.
 
-Neighbouring lists share a *shard* of bounded size, so a query travels to few tasks. A shard that is crowded with
-copies, or much in demand, is cut into tiles like any blocked product.
+Neighbouring lists share a *shard* of bounded size, and one that is crowded with copies is cut into several blocks. The
+blocks pass by the queries, so a query is stored once however many shards it opens.
 """
 
 from __future__ import annotations
@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from readnext.numeric.arrow import to_lists, to_rows
 from readnext.numeric.sparse import dense, fastest_layout, steps, unit_rows
-from readnext.numeric.tiles import SCORE_SCALE, Matches, contenders
+from readnext.numeric.tiles import SCORE_SCALE, Leaders, Matches, contenders
 from readnext.operators.centres import by_closeness, cosine_steps, fit_centres
 from readnext.operators.neighbours import lists_schema, merge_lists, nearest
 from readnext.operators.ranking import top_k
-from readnext.operators.tiling import Extent, GroupGrids, map_tiles, measure, nonzero
+from readnext.operators.skew import hash_bucket
+from readnext.operators.tiling import Extent, Strips, measure, nonzero
 from readnext.scratch import materialize
 
 TARGET_RECALL = 0.95
@@ -101,25 +102,28 @@ class InvertedLists:
 
     def search(self, queries: DataFrame, asking: Extent, k: int, budget: int) -> DataFrame:
         """The best ``k`` in the lists that each non-zero query opens. The share of pairs scored is logged."""
-        keys, shards = (queries.columns[0], self.entries.columns[0]), self.shards
-        route = partial(_routes, self.sizes, shards, budget)
-        visits = by_closeness(self.centres, "array<struct<group: bigint, lists: array<bigint>, pairs: bigint>>", route)
-        routed = materialize(queries.withColumn("visits", visits)).select(keys[0], "vector", F.inline("visits"))
-        demand = routed.groupBy("group").agg(F.count("*"), F.sum("pairs")).collect()
-        pairs, held = sum(own for *_, own in demand), np.bincount(shards, self.sizes).astype(np.int64).tolist()
+        keys, sizes = (queries.columns[0], self.entries.columns[0]), self.sizes
+        decide = partial(_routes, sizes, budget)
+        route = by_closeness(self.centres, "struct<lists: array<bigint>, pairs: bigint>", decide)
+        routed = materialize(queries.select(keys[0], route.alias("route"), "vector"))
+        pairs = routed.agg(F.sum("route.pairs")).first()[0]
         log.info("scoring %.1f%% of all pairs", 100 * pairs / asking.vectors / self.extent.vectors)
 
-        @F.arrow_udf("bigint")
-        def shard_of(lists: pa.Array) -> pa.Array:
-            return pa.array(shards[lists])
+        shards = np.unique(self.shards, return_inverse=True)[1]
+        blocks = np.array([self.extent.part(int(held)).blocks for held in np.bincount(shards, sizes)])
 
-        extents = {shard: (asking.part(count), self.extent.part(held[shard])) for shard, count, _ in demand}
-        grids = GroupGrids.of(queries.sparkSession, extents)
-        entries = self.entries.withColumns({"group": shard_of("list"), "lists": F.array("list")})
-        placed = grids.place(routed, entries, "lists")
-        search = partial(_search_tile, self.extent.width, len(self.centres), keys, k)
-        found = map_tiles(placed, grids.tasks_for(pairs), search, lists_schema(*keys))
-        return found if len(extents) == grids.most_columns == 1 else merge_lists(found, k)
+        @F.arrow_udf("int")
+        def block_of(lists: pa.Array, lots: pa.Array) -> pa.Array:
+            own = shards[lists]
+            return pa.array((blocks.cumsum() - blocks)[own] + lots.to_numpy() % blocks[own], pa.int32())
+
+        strips = Strips.covering(queries.sparkSession, asking, self.extent, int(blocks.sum()))
+        entries = strips.place_candidates(self.entries, keys[1], "vector", "list")
+        entries = entries.withColumn("block", block_of("list", hash_bucket(1 << 30, "match")))
+        search = partial(_search_strip, self.extent.width, len(self.centres), keys, min(k, self.extent.vectors))
+        placed = strips.place_queries(routed, keys[0], "vector", "route.lists")
+        found = strips.map([placed], [entries], search, lists_schema(*keys))
+        return found if strips.per_row == 1 else merge_lists(found, k)
 
 
 def _shards(centres: np.ndarray, sizes: np.ndarray, extent: Extent) -> np.ndarray:
@@ -143,21 +147,27 @@ def _seen_before(sizes: np.ndarray, cosines: np.ndarray) -> np.ndarray:
     return seen
 
 
-def _routes(sizes: np.ndarray, shards: np.ndarray, budget: int, cosines: np.ndarray) -> pa.Array:
-    """For each query, the shards that it visits, with the lists that it opens there and their number of candidates."""
-    by_shard = np.argsort(shards, kind="stable")
-    queries, places = np.nonzero(((_seen_before(sizes, cosines) < budget) & (sizes > 0))[:, by_shard])
-    lists = by_shard[places]
-    firsts = np.flatnonzero(np.diff(queries * len(shards) + shards[lists], prepend=-1))
-    parts = shards[lists[firsts]], to_lists(np.r_[firsts, len(lists)], lists), np.add.reduceat(sizes[lists], firsts)
-    visits = pa.StructArray.from_arrays(parts, ["group", "lists", "pairs"])
-    return to_lists(np.searchsorted(queries[firsts], np.arange(len(cosines) + 1)), visits)
+def _routes(sizes: np.ndarray, budget: int, cosines: np.ndarray) -> pa.Array:
+    """For each query, the lists that it opens and their number of candidates."""
+    is_open = (_seen_before(sizes, cosines) < budget) & (sizes > 0)
+    opened = to_lists(np.r_[0, is_open.sum(axis=1).cumsum()], np.nonzero(is_open)[1])
+    return pa.StructArray.from_arrays([opened, is_open @ sizes], ["lists", "pairs"])
+
+
+def _search_strip(
+    width: int, lists: int, keys: tuple[str, str], k: int, tiles: Iterator[pa.Table]
+) -> Iterator[pa.RecordBatch]:
+    leaders = None
+    for tile in tiles:
+        count = len(tile) - tile["query"].null_count
+        leaders = leaders or Leaders(tile["query"][:count].to_numpy(), k)
+        _search_tile(width, lists, tile[:count], tile[count:], leaders)
+    return leaders.lists(*keys)
 
 
-def _search_tile(width: int, lists: int, keys: tuple[str, str], k: int, tile: pa.Table) -> Iterator[pa.RecordBatch]:
+def _search_tile(width: int, lists: int, asking: pa.Table, offered: pa.Table, leaders: Leaders) -> None:
     """Multiply each list with just the queries that open it, laying a query's scores side by side in one row."""
-    asking, offered = (tile.filter(tile[name].is_valid()) for name in ("query", "match"))
-    homes = offered["lists"].combine_chunks().flatten().to_numpy()
+    homes = offered["list"].to_numpy()
     offered, sizes = offered.take(np.argsort(homes)), np.bincount(homes, minlength=lists)
     ids, rows, ends = offered["match"].to_numpy(), unit_rows(to_rows(offered["vector"], width)), sizes.cumsum()
     members = {home: slice(ends[home] - sizes[home], ends[home]) for home in np.flatnonzero(sizes).tolist()}
@@ -177,6 +187,5 @@ def _search_tile(width: int, lists: int, keys: tuple[str, str], k: int, tile: pa
                 places = visitors[alike] - step.start
                 cells = places, starts[alike] + np.arange(sizes[home])[:, None]
                 scores[cells], matches[cells] = filed[home] @ queries[places].T, ids[members[home], None]
-        cells = contenders(scores, k)
-        found = Matches(asking["query"][step].to_numpy()[cells[0]], matches[cells], scores[cells])
-        yield from found.best(k).lists(*keys)
+        cells = contenders(scores, leaders.k, leaders.floors(step))
+        leaders.admit(Matches(cells[0] + step.start, matches[cells], scores[cells]))

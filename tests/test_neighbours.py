@@ -215,3 +215,41 @@ def test_rising_bars_let_the_self_join_skip_most_pairs(spark, monkeypatch, caplo
     lists, share = share_scored(caplog, term_index, lambda: mutual_neighbours(vectors, 3, "item_id"))
     assert_best(lists, np.where(np.eye(len(rows)), np.nan, cosines(rows, rows)), 3)
     assert share < 20
+
+
+@pytest.fixture
+def shuffled_vectors(monkeypatch):
+    """A function that counts the rows with a vector that have been dealt out to tiles or blocks so far."""
+    dealt, filled = [], tiling.without_null_vectors
+    monkeypatch.setattr(tiling, "without_null_vectors", lambda rows: dealt.append(rows) or filled(rows))
+    return lambda: sum(rows.where("vector IS NOT NULL").count() for rows in dealt)
+
+
+@pytest.mark.parametrize("search", [nearest, nearly_nearest, nearest_within_bounds])
+def test_a_search_over_many_blocks_shuffles_each_vector_once(spark, small_tiles, shuffled_vectors, search):
+    draw = np.random.default_rng(17)
+    users, items = draw.normal(size=(60, 12)), draw.normal(size=(150, 12))
+    unordered = frame(spark, "user_id", users).selectExpr("xxhash64(user_id) AS user_id", "vector")
+    lists = search(unordered, frame(spark, "item_id", items), 10)
+    assert [len(row.picks) for row in lists.collect()] == [10] * 60
+    assert shuffled_vectors() == 60 + 150
+
+
+def test_lists_of_several_strips_are_merged_and_a_heavy_users_pairs_stay_out(spark, small_tiles, monkeypatch):
+    monkeypatch.setattr(tiling, "STRIP_BLOCKS", 2)
+    monkeypatch.setattr(skew, "HEAVY_KEY_ROWS", 40)
+    users, items = awkward_vectors(40, 18), awkward_vectors(120, 19)
+    seen = np.random.default_rng(20).random((40, 120)) < 0.1
+    seen[3, :110] = True
+    sets = frame(spark, "user_id", users, True), frame(spark, "item_id", items, True)
+    lists = nearest(*sets, 7, Ranking(larger_id_first=True), pairs(spark, seen))
+    assert_best(lists, np.where(seen, np.nan, cosines(users, items)), 7, larger_id_first=True)
+
+
+def test_cosines_too_close_for_single_precision_are_ranked_exactly(spark):
+    draw = np.random.default_rng(21)
+    items = np.eye(40)[draw.integers(3, 40, 2_000)]
+    items[:30] = np.pad(np.array([3.0, 2.0, 1.0]) + 3e-7 * draw.random((30, 3)), [(0, 0), (0, 37)])
+    users = np.pad(draw.random((20, 3)), [(0, 0), (0, 37)])
+    sets = frame(spark, "user_id", users, True), frame(spark, "item_id", items, True)
+    assert_best(nearest(*sets, 5), cosines(users, items), 5)
