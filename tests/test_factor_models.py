@@ -1,5 +1,8 @@
 """The factor models on awkward matrices, and spread over many blocks."""
 
+import time
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -171,6 +174,27 @@ def test_a_chain_stores_only_its_own_columns_and_they_outlive_all_cached_blocks_
     np.testing.assert_allclose([appended.gram, rewritten.gram], [panel.T @ panel] * 2)
 
 
+def test_a_chain_leaves_no_shuffle_files_behind(spark, monkeypatch):
+    matrix = RatingMatrix.of(spark.createDataFrame(cells(taste_groups(4, 3))))
+    block_manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
+    folders = [Path(folder) for folder in block_manager.getLocalDiskDirs()]
+    frames, visit = [], RatingMatrix._visit
+    # Holding on to the frames keeps the garbage collector from freeing their files.
+    monkeypatch.setattr(RatingMatrix, "_visit", lambda *call: frames.append(visit(*call)) or frames[-1])
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    chain = Chain(Panel.random(2, 0), slice(None), *STEPS, sweeps=3)
+    with matrix.in_memory():
+        matrix.sweep(chain)
+        before, deadline = files(), time.monotonic() + 30
+        matrix.sweep(chain)
+        while files() - before and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert not files() - before
+
+
 def lanczos_in_memory(ratings: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The singular values and directions that the fit finds when NumPy runs its chains."""
     fit, swept, stored = svd._lanczos(count, svd.EXACT, seed=0), None, np.arange(ratings.shape[1])
