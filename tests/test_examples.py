@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from readnext import scratch
 from readnext.classifiers.validation import error_metrics
 from readnext.functions import csv
 from readnext.functions.events import agent_family, time_bucket
@@ -99,6 +100,18 @@ def test_profiles_ignore_unknown_articles_but_count_empty_ones(spark):
     assert dict(profiles.collect()) == {7: ([0, 1], [0.25, 0.75]), 8: ([0], [0.5]), 9: ([], [])}
 
 
+def test_profiles_with_a_large_shuffle_take_turns_and_come_out_stored(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "LARGE_SHUFFLE_BYTES", 1)
+    alone, materialize = [], scratch.materialize
+    monkeypatch.setattr(
+        scratch, "materialize", lambda frame: alone.append(scratch._large_shuffle_lock.locked()) or materialize(frame)
+    )
+    vectors = spark.createDataFrame([(1, ([0], [1.0]))], f"item_id bigint, vector {SPARSE_VECTOR}")
+    profiles = tfidf.user_profiles(spark.createDataFrame([(7, 1, 2.0)], ["user_id", "item_id", "rating"]), vectors)
+    assert alone == [True] and "Shuffled" not in profiles._jdf.queryExecution().toRdd().toDebugString()
+    assert dict(profiles.collect()) == {7: ([0], [1.0])}
+
+
 def test_capped_and_uncapped_recall_differ(spark):
     predicted = lists(spark, {1: [1, 2], 2: [6, 7], 3: [9, 1]})
     held_out = {1: [1, 2, 3, 4], 2: [5], 3: [8, 9]}
