@@ -76,3 +76,14 @@ def test_lbfgs_solves_an_ill_conditioned_problem():
     np.testing.assert_allclose(minimise(objective, np.zeros(12), np.asarray, 1e-14, 300), target, atol=1e-5)
     with pytest.raises(NotConverged):
         minimise(objective, np.zeros(12), np.asarray, 1e-14, 5)
+
+
+def test_held_output_does_not_pile_up_in_memory():
+    def large(batches):
+        return (pa.record_batch({"number": pa.repeat(number, 1 << 18)})[1:] for number in range(50))
+
+    before, seen = pa.total_allocated_bytes(), []
+    for batch in holding_output(large)(iter([])):
+        assert pa.total_allocated_bytes() - before < 16 << 20
+        seen.append((batch["number"][0].as_py(), len(batch)))
+    assert seen == [(number, (1 << 18) - 1) for number in range(50)]
