@@ -9,6 +9,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from readnext.numeric import arrow
 from readnext.numeric.arrow import holding_output, in_groups, to_rows, to_vectors
+from readnext.numeric.blocks import sum_batches
 from readnext.numeric.dense import NotConverged, uniform_by_id
 from readnext.numeric.lbfgs import minimise
 from readnext.numeric.sparse import SparseRows, dense, group_sums
@@ -87,3 +88,11 @@ def test_held_output_does_not_pile_up_in_memory():
         assert pa.total_allocated_bytes() - before < 16 << 20
         seen.append((batch["number"][0].as_py(), len(batch)))
     assert seen == [(number, (1 << 18) - 1) for number in range(50)]
+
+
+def test_the_driver_gets_a_single_sum_of_large_summaries(spark, monkeypatch):
+    frame_type, fetched = type(spark.range(0)), []
+    to_arrow = frame_type.toArrow
+    monkeypatch.setattr(frame_type, "toArrow", lambda frame: fetched.append(to_arrow(frame)) or fetched[-1])
+    (total,) = sum_batches(spark.range(8, numPartitions=2), lambda batch: (np.full(10**6, len(batch)),), 8 * 10**6)
+    assert (total == 8).all() and [len(table) for table in fetched] == [1]
