@@ -1,5 +1,6 @@
 """Small cases worked out by hand."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,6 +113,12 @@ def test_profiles_with_a_large_shuffle_take_turns_and_come_out_stored(spark, mon
     assert dict(profiles.collect()) == {7: ([0], [1.0])}
 
 
+def test_terms_are_counted_in_lots_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(tfidf, "_COUNTED_WORDS", 4)
+    batch = pa.record_batch({"item_id": range(5), "words": [["a"] * 9, [], ["a", "b"], ["b", "c"], ["c"] * 3]})
+    assert [lot["item_id"].to_pylist() for lot in tfidf._in_lots(iter([batch]))] == [[0, 1, 2], [3], [4]]
+
+
 def test_capped_and_uncapped_recall_differ(spark):
     predicted = lists(spark, {1: [1, 2], 2: [6, 7], 3: [9, 1]})
     held_out = {1: [1, 2, 3, 4], 2: [5], 3: [8, 9]}
