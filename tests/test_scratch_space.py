@@ -1,13 +1,17 @@
 """What large steps keep on disk and in memory, shown by making small ones count as large."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
 from readnext import scratch
 from readnext.numeric.arrow import to_rows
 from readnext.numeric.sparse import dense
-from readnext.operators import skew, tfidf
-from tests.test_neighbours import awkward_vectors, frame, pairs
+from readnext.operators import skew, tfidf, tiling
+from readnext.operators.neighbours import nearest
+from tests.test_neighbours import assert_best, awkward_vectors, cosines, frame, pairs
 
 
 @pytest.fixture
@@ -30,6 +34,12 @@ def all_is_large(monkeypatch):
     monkeypatch.setattr(scratch, "MAX_TURNS", 3, raising=False)
 
 
+def still_stored(checkpoints: list) -> list[list[str]]:
+    """The columns of those checkpoints whose files are still there."""
+    folders = (stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get() for stored, _ in checkpoints)
+    return [stored.columns for (stored, _), folder in zip(checkpoints, folders) if Path(urlparse(folder).path).exists()]
+
+
 def test_large_profiles_are_built_for_a_share_of_the_users_at_a_time(spark, monkeypatch, all_is_large, checkpoints):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     items, rated = awkward_vectors(30, 1), np.random.default_rng(2).random((40, 30)) < 0.4
@@ -39,3 +49,14 @@ def test_large_profiles_are_built_for_a_share_of_the_users_at_a_time(spark, monk
     expected = ratings @ items / ratings.sum(axis=1, keepdims=True)
     np.testing.assert_allclose(dense(to_rows(profiles["vector"], 40)), expected, atol=1e-12)
     assert max(rows for _, rows in checkpoints) <= 20
+
+
+def test_a_large_search_stores_one_turn_of_queries_and_keeps_only_lists(spark, monkeypatch, all_is_large, checkpoints):
+    monkeypatch.setattr(tiling, "BLOCK_VECTORS", 10)
+    monkeypatch.setattr(tiling, "STRIP_BLOCKS", 2)
+    users, items = awkward_vectors(70, 3), awkward_vectors(30, 4)
+    seen = np.random.default_rng(5).random((70, 30)) < 0.2
+    sets = frame(spark, "user_id", users, True), frame(spark, "item_id", items, True)
+    assert_best(nearest(*sets, 5, excluded=pairs(spark, seen)), np.where(seen, np.nan, cosines(users, items)), 5)
+    assert max(rows for stored, rows in checkpoints if stored.columns == ["block"]) == 3
+    assert still_stored(checkpoints) == [["user_id", "picks"]] * 3
