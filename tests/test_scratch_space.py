@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 
 from readnext import scratch
+from readnext.models.matrix import Chain, Panel, RatingMatrix
 from readnext.numeric.arrow import to_rows
 from readnext.numeric.sparse import dense
 from readnext.operators import skew, tfidf, tiling
 from readnext.operators.neighbours import nearest
+from tests.test_factor_models import STEPS, cells, spelt_out, taste_groups
 from tests.test_neighbours import assert_best, awkward_vectors, cosines, frame, pairs
 
 
@@ -60,3 +62,17 @@ def test_a_large_search_stores_one_turn_of_queries_and_keeps_only_lists(spark, m
     assert_best(nearest(*sets, 5, excluded=pairs(spark, seen)), np.where(seen, np.nan, cosines(users, items)), 5)
     assert max(rows for stored, rows in checkpoints if stored.columns == ["block"]) == 3
     assert still_stored(checkpoints) == [["user_id", "picks"]] * 3
+
+
+def test_a_large_chain_pauses_after_each_sweep_and_keeps_only_its_outcome(spark, monkeypatch, checkpoints):
+    matrix = RatingMatrix.of(spark.createDataFrame(cells(taste_groups(4, 3))))
+    chain = Chain(Panel.random(2, 0), slice(None), *STEPS, sweeps=3)
+    with matrix.in_memory():
+        unbroken = matrix.sweep(chain)
+        checkpoints.clear()
+        monkeypatch.setattr(scratch, "LARGE_SHUFFLE_BYTES", 1)
+        paused = matrix.sweep(chain)
+    assert len(checkpoints) == 3 and len(still_stored(checkpoints)) == 1
+    np.testing.assert_array_equal(spelt_out(matrix, paused.panel), spelt_out(matrix, unbroken.panel))
+    np.testing.assert_allclose(paused.sweeps, unbroken.sweeps, rtol=1e-12)
+    np.testing.assert_allclose(paused.outcomes, unbroken.outcomes, rtol=1e-12)
