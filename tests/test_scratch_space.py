@@ -1,13 +1,15 @@
 """What large steps keep on disk and in memory, shown by making small ones count as large."""
 
+import tracemalloc
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from readnext import scratch
-from readnext.models.matrix import Chain, Panel, RatingMatrix
+from readnext.models.matrix import Chain, Panel, RatingMatrix, _Block, _Circular
 from readnext.numeric.arrow import to_rows
 from readnext.numeric.sparse import dense
 from readnext.operators import skew, tfidf, tiling
@@ -76,3 +78,26 @@ def test_a_large_chain_pauses_after_each_sweep_and_keeps_only_its_outcome(spark,
     np.testing.assert_array_equal(spelt_out(matrix, paused.panel), spelt_out(matrix, unbroken.panel))
     np.testing.assert_allclose(paused.sweeps, unbroken.sweeps, rtol=1e-12)
     np.testing.assert_allclose(paused.outcomes, unbroken.outcomes, rtol=1e-12)
+
+
+def test_a_block_writes_and_opens_its_letters_one_at_a_time():
+    partners, vectors = 40, np.random.default_rng(6).random((500, 32))
+    partner, ids = np.divmod(np.arange(partners * 500), 500)
+    routes = {"partner": partner, "id": ids, "other": pa.nulls(len(ids), pa.int64())}
+    rated = {"partner": partner, "id": ids, "other": ids, "rating": np.ones(len(ids))}
+    rows = pa.concat_tables([pa.table(routes), pa.table(rated)], promote_options="default")
+    block = _Block.of(rows.append_column("home", pa.array([0] * len(rows))), part=0)
+
+    def measured(work) -> tuple:
+        tracemalloc.start()
+        try:
+            before = pa.total_allocated_bytes()
+            return work(), tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - before
+        finally:
+            tracemalloc.stop()
+
+    letters, writing = measured(lambda: block.circulate(vectors, range(partners), {}))
+    assert writing < 1.25 * letters.nbytes
+    (products, *_), reading = measured(lambda: _Circular.read(block, dict(enumerate(letters["block"]))))
+    assert reading < 0.25 * letters.nbytes
+    np.testing.assert_allclose(products, 2 * partners * vectors)
