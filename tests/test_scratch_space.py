@@ -12,8 +12,8 @@ from readnext import scratch
 from readnext.models.matrix import Chain, Panel, RatingMatrix, _Block, _Circular
 from readnext.numeric.arrow import to_rows
 from readnext.numeric.sparse import dense
-from readnext.operators import skew, tfidf, tiling
-from readnext.operators.neighbours import nearest
+from readnext.operators import neighbours, skew, tfidf, tiling
+from readnext.operators.neighbours import largest_products, nearest
 from tests.test_factor_models import STEPS, cells, spelt_out, taste_groups
 from tests.test_neighbours import assert_best, awkward_vectors, cosines, frame, pairs
 
@@ -101,3 +101,14 @@ def test_a_block_writes_and_opens_its_letters_one_at_a_time():
     (products, *_), reading = measured(lambda: _Circular.read(block, dict(enumerate(letters["block"]))))
     assert reading < 0.25 * letters.nbytes
     np.testing.assert_allclose(products, 2 * partners * vectors)
+
+
+def test_a_search_by_bands_keeps_one_list_per_query(spark, monkeypatch, checkpoints):
+    monkeypatch.setattr(tiling, "BLOCK_VECTORS", 25)
+    monkeypatch.setattr(neighbours, "FIRST_BAND_VECTORS", 10)
+    draw = np.random.default_rng(7)
+    users, items, seen = draw.normal(size=(30, 4)), draw.normal(size=(100, 4)), draw.random((30, 100)) < 0.1
+    lists = largest_products(frame(spark, "user_id", users), frame(spark, "item_id", items), 5, pairs(spark, seen))
+    assert_best(lists, np.where(seen, np.nan, users @ items.T), 5)
+    kept = [rows for stored, rows in checkpoints if "picks" in stored.columns and still_stored([(stored, rows)])]
+    assert sum(kept) == 30
