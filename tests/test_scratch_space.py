@@ -13,6 +13,7 @@ from readnext.models.matrix import Chain, Panel, RatingMatrix, _Block, _Circular
 from readnext.numeric.arrow import to_rows
 from readnext.numeric.sparse import dense
 from readnext.operators import neighbours, skew, tfidf, tiling
+from readnext.operators.embeddings import WordVectors, embed_users
 from readnext.operators.neighbours import largest_products, nearest
 from tests.test_factor_models import STEPS, cells, spelt_out, taste_groups
 from tests.test_neighbours import assert_best, awkward_vectors, cosines, frame, pairs
@@ -112,3 +113,11 @@ def test_a_search_by_bands_keeps_one_list_per_query(spark, monkeypatch, checkpoi
     assert_best(lists, np.where(seen, np.nan, users @ items.T), 5)
     kept = [rows for stored, rows in checkpoints if "picks" in stored.columns and still_stored([(stored, rows)])]
     assert sum(kept) == 30
+
+
+def test_embedding_users_keeps_only_their_vectors(spark, checkpoints):
+    words = spark.createDataFrame([("red", [1.0, 0.0]), ("blue", [0.0, 1.0])], "token string, embedding array<float>")
+    bodies = spark.createDataFrame([(1, "red red blue"), (2, "blue")], "item_id bigint, body string")
+    train = spark.createDataFrame([(7, 1, 3.0), (7, 2, 3.0)], "user_id bigint, item_id bigint, rating double")
+    assert embed_users(train, bodies, WordVectors.of(words)).collect() == [(7, [0.5, 0.5])]
+    assert still_stored(checkpoints) == [["user_id", "vector"]]
