@@ -10,6 +10,7 @@ import pytest
 
 from readnext import scratch
 from readnext.models.matrix import Chain, Panel, RatingMatrix, _Block, _Circular
+from readnext.models.word_vectors import learn_word_vectors
 from readnext.numeric.arrow import to_rows
 from readnext.numeric.sparse import dense
 from readnext.operators import neighbours, skew, tfidf, tiling
@@ -121,3 +122,11 @@ def test_embedding_users_keeps_only_their_vectors(spark, checkpoints):
     train = spark.createDataFrame([(7, 1, 3.0), (7, 2, 3.0)], "user_id bigint, item_id bigint, rating double")
     assert embed_users(train, bodies, WordVectors.of(words)).collect() == [(7, [0.5, 0.5])]
     assert still_stored(checkpoints) == [["user_id", "vector"]]
+
+
+def test_learning_word_vectors_keeps_no_table_of_articles_and_their_words(spark, checkpoints):
+    texts = [(item, ["red", "green"] if item % 2 else ["blue", "green"]) for item in range(6)]
+    learned = learn_word_vectors(spark.createDataFrame(texts, "item_id bigint, words array<string>"), dimensions=2)
+    assert {row.token: row.articles for row in learned.collect()} == {"red": 3, "blue": 3, "green": 6}
+    assert sum("item_id" in stored.columns for stored, _ in checkpoints) == 3
+    assert not any("item_id" in columns for columns in still_stored(checkpoints))
