@@ -10,7 +10,7 @@ from readnext import scratch
 from readnext.numeric.arrow import to_rows
 from readnext.numeric.sparse import dense
 from readnext.operators import tfidf
-from readnext.plans.content import tfidf_recall_job
+from readnext.plans.content import content_variant_recall, tfidf_recall_job
 from readnext.session import concurrently
 from readnext.sources.tables import Table
 from tests.test_neighbours import awkward_vectors, frame, pairs
@@ -88,3 +88,11 @@ def test_a_table_in_pieces_counts_only_once_all_are_written(spark, tmp_path):
 def test_the_tfidf_job_keeps_no_copy_of_its_tables(spark, odd_site, disk):
     assert tfidf_recall_job(spark, odd_site).count() == 3
     assert disk.left() == [["user_id", "items"]]
+
+
+def test_content_variants_come_out_alike_by_shares_and_keep_no_profiles(spark, odd_site, disk, monkeypatch):
+    at_once = sorted(content_variant_recall(spark, odd_site, 5).collect())
+    assert USER_VECTORS not in disk.left()
+    monkeypatch.setattr(tfidf, "_turns", lambda *_: 2)
+    assert sorted(content_variant_recall(spark, odd_site, 5).collect()) == at_once
+    assert max(moment.count(USER_VECTORS) for moment in disk.moments) == 2
