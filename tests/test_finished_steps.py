@@ -11,6 +11,7 @@ from readnext.numeric.arrow import to_rows
 from readnext.numeric.sparse import dense
 from readnext.operators import tfidf
 from readnext.plans.content import content_variant_recall, tfidf_recall_job
+from readnext.plans.evaluation import delivery_backtest_job
 from readnext.session import concurrently
 from readnext.sources.tables import Table
 from tests.test_neighbours import awkward_vectors, frame, pairs
@@ -96,3 +97,9 @@ def test_content_variants_come_out_alike_by_shares_and_keep_no_profiles(spark, o
     monkeypatch.setattr(tfidf, "_turns", lambda *_: 2)
     assert sorted(content_variant_recall(spark, odd_site, 5).collect()) == at_once
     assert max(moment.count(USER_VECTORS) for moment in disk.moments) == 2
+
+
+def test_the_backtest_holds_no_words_beside_profiles_and_keeps_only_its_tables(spark, odd_site, disk):
+    assert delivery_backtest_job(spark, odd_site, strategies=["tfidf"]).count() == 1
+    assert not any(USER_VECTORS in moment and ["item_id", "words"] in moment for moment in disk.moments)
+    assert not disk.left()
