@@ -11,6 +11,7 @@ from readnext.numeric.arrow import to_rows
 from readnext.numeric.sparse import dense
 from readnext.operators import tfidf
 from readnext.plans.content import content_variant_recall, tfidf_recall_job
+from readnext.plans.embeddings import embedding_recall_job
 from readnext.plans.evaluation import delivery_backtest_job
 from readnext.session import concurrently
 from readnext.sources.tables import Table
@@ -103,3 +104,8 @@ def test_the_backtest_holds_no_words_beside_profiles_and_keeps_only_its_tables(s
     assert delivery_backtest_job(spark, odd_site, strategies=["tfidf"]).count() == 1
     assert not any(USER_VECTORS in moment and ["item_id", "words"] in moment for moment in disk.moments)
     assert not disk.left()
+
+
+def test_the_embedding_job_drops_texts_and_copies_of_its_tables_before_it_reports(spark, odd_site, disk):
+    assert embedding_recall_job(spark, odd_site).count() == 1
+    assert disk.moments[-1] == [["user_id", "item_id", "strength", "rating", "is_test"], ["user_id", "list_0"]]
