@@ -7,6 +7,9 @@ import numpy as np
 import pytest
 
 from readnext import scratch
+from readnext.models.matrix import Chain, Panel, RatingMatrix
+from readnext.models.nmf import fit_nmf
+from readnext.models.svd import fit_svd
 from readnext.numeric.arrow import to_rows
 from readnext.numeric.sparse import dense
 from readnext.operators import tfidf
@@ -15,9 +18,13 @@ from readnext.plans.embeddings import embedding_recall_job
 from readnext.plans.evaluation import delivery_backtest_job
 from readnext.session import concurrently
 from readnext.sources.tables import Table
+from tests.test_factor_models import STEPS, cells, spelt_out, taste_groups
 from tests.test_neighbours import awkward_vectors, frame, pairs
 
 USER_VECTORS = ["user_id", "vector"]
+BLOCKS = ["block", "home"]
+PANEL = ["home", "sender", "block"]
+MODEL = ["side", "id", "cluster", "factors"]
 
 
 class Disk:
@@ -109,3 +116,22 @@ def test_the_backtest_holds_no_words_beside_profiles_and_keeps_only_its_tables(s
 def test_the_embedding_job_drops_texts_and_copies_of_its_tables_before_it_reports(spark, odd_site, disk):
     assert embedding_recall_job(spark, odd_site).count() == 1
     assert disk.moments[-1] == [["user_id", "item_id", "strength", "rating", "is_test"], ["user_id", "list_0"]]
+
+
+def test_a_fit_holds_only_the_panels_that_it_still_reads(spark, disk):
+    def fit():
+        panel = Panel.random(2, 0)
+        for _ in range(3):
+            panel = (yield Chain(panel, slice(None), *STEPS, sweeps=1)).panel
+        return panel
+
+    matrix = RatingMatrix.of(spark.createDataFrame(cells(taste_groups(4, 3))))
+    assert np.isfinite(spelt_out(matrix, matrix.run({0: fit()})[0])).all()
+    assert [moment.count(PANEL) for moment in disk.moments] == [0, 1, 2, 2]
+
+
+@pytest.mark.parametrize("fit", [fit_svd, fit_nmf])
+def test_a_finished_fit_keeps_only_its_model(spark, disk, fit):
+    ratings = spark.createDataFrame(cells(taste_groups(4, 3)))
+    assert fit(RatingMatrix.of(ratings), 2).users.count() == ratings.select("user_id").distinct().count()
+    assert disk.left() == [BLOCKS, MODEL]
