@@ -16,6 +16,7 @@ from readnext.operators import tfidf
 from readnext.plans.content import content_variant_recall, tfidf_recall_job
 from readnext.plans.embeddings import embedding_recall_job
 from readnext.plans.evaluation import delivery_backtest_job
+from readnext.plans.experiment import Experiment
 from readnext.session import concurrently
 from readnext.sources.tables import Table
 from tests.test_factor_models import STEPS, cells, spelt_out, taste_groups
@@ -135,3 +136,10 @@ def test_a_finished_fit_keeps_only_its_model(spark, disk, fit):
     ratings = spark.createDataFrame(cells(taste_groups(4, 3)))
     assert fit(RatingMatrix.of(ratings), 2).users.count() == ratings.select("user_id").distinct().count()
     assert disk.left() == [BLOCKS, MODEL]
+
+
+def test_tfidf_lists_keep_no_profiles_and_spare_the_steps_that_they_started(spark, odd_site, disk):
+    experiment = Experiment(spark, odd_site)
+    lists = scratch.keeps_only_result(experiment.lists)("tfidf", 3)
+    assert lists.count() and USER_VECTORS not in disk.left()
+    assert experiment.train.count() and experiment.article_vectors.count()
