@@ -12,7 +12,7 @@ from readnext.models.nmf import fit_nmf
 from readnext.models.svd import fit_svd
 from readnext.numeric.arrow import to_rows
 from readnext.numeric.sparse import dense
-from readnext.operators import tfidf
+from readnext.operators import neighbours, tfidf, tiling
 from readnext.plans.content import content_variant_recall, tfidf_recall_job
 from readnext.plans.embeddings import embedding_recall_job
 from readnext.plans.evaluation import delivery_backtest_job
@@ -20,7 +20,7 @@ from readnext.plans.experiment import Experiment
 from readnext.session import concurrently
 from readnext.sources.tables import Table
 from tests.test_factor_models import STEPS, cells, spelt_out, taste_groups
-from tests.test_neighbours import awkward_vectors, frame, pairs
+from tests.test_neighbours import assert_best, awkward_vectors, frame, pairs
 
 USER_VECTORS = ["user_id", "vector"]
 BLOCKS = ["block", "home"]
@@ -143,3 +143,22 @@ def test_tfidf_lists_keep_no_profiles_and_spare_the_steps_that_they_started(spar
     lists = scratch.keeps_only_result(experiment.lists)("tfidf", 3)
     assert lists.count() and USER_VECTORS not in disk.left()
     assert experiment.train.count() and experiment.article_vectors.count()
+
+
+def test_a_search_by_bands_keeps_nothing_but_lists(spark, disk, monkeypatch):
+    monkeypatch.setattr(tiling, "BLOCK_VECTORS", 10)
+    monkeypatch.setattr(neighbours, "FIRST_BAND_VECTORS", 10)
+    draw = np.random.default_rng(7)
+    users, items, seen = draw.normal(size=(8, 4)), draw.normal(size=(40, 4)), draw.random((8, 40)) < 0.1
+    sets = frame(spark, "user_id", users), frame(spark, "item_id", items)
+    assert_best(neighbours.largest_products(*sets, 5, pairs(spark, seen)), np.where(seen, np.nan, users @ items.T), 5)
+    assert {tuple(columns) for columns in disk.left()} == {("user_id", "picks")}
+
+
+@pytest.mark.parametrize(("larger_id_first", "expected"), [(False, [5, -2, 3]), (True, [5, 4, 3])])
+def test_lists_are_merged_whole_and_break_ties_by_id(spark, larger_id_first, expected):
+    rows = [(1, [(5, 0.5), (3, 1e-12), (9, -1.0)]), (1, [(4, 0.0), (-2, -1e-12)]), (2, [])]
+    lists = spark.createDataFrame(rows, neighbours.lists_schema("user_id", "item_id"))
+    merged = neighbours.merge_lists(lists, 3, neighbours.Ranking(larger_id_first=larger_id_first))
+    assert merged.select("user_id", "picks.item_id").collect() == [(1, expected)]
+    assert "Generate" not in merged._jdf.queryExecution().optimizedPlan().toString()
