@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from readnext import scratch
-from readnext.models.matrix import Chain, Panel, RatingMatrix
+from readnext.models.kmeans import cluster_users
+from readnext.models.matrix import Chain, Panel, RatingMatrix, _ChainTasks
 from readnext.models.nmf import fit_nmf
-from readnext.models.svd import fit_svd
+from readnext.models.svd import fit_clustered_svd, fit_svd
 from readnext.numeric.arrow import to_rows
 from readnext.numeric.sparse import dense
 from readnext.operators import neighbours, tfidf, tiling
@@ -162,3 +163,28 @@ def test_lists_are_merged_whole_and_break_ties_by_id(spark, larger_id_first, exp
     merged = neighbours.merge_lists(lists, 3, neighbours.Ranking(larger_id_first=larger_id_first))
     assert merged.select("user_id", "picks.item_id").collect() == [(1, expected)]
     assert "Generate" not in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_sweep_after_a_pause_sends_users_only_the_shown_columns(spark, monkeypatch):
+    received, answer = spark.sparkContext.accumulator(0), _ChainTasks.answer
+
+    def counting(tasks, block, mail):
+        received.add(sum(letter.as_buffer().size for letter in mail.values()))
+        return answer(tasks, block, mail)
+
+    monkeypatch.setattr(_ChainTasks, "answer", counting)
+    matrix = RatingMatrix.of(spark.createDataFrame(cells(taste_groups(4, 3))))
+    steps = (lambda _, products: products), (lambda _, rows, sums: np.hstack([rows[:, 2:], sums]))
+    chain = Chain(Panel.random(200, 0), slice(2), *steps, sweeps=3)
+    unbroken, unbroken_bytes = matrix.sweep(chain), received.value
+    monkeypatch.setattr(scratch, "LARGE_SHUFFLE_BYTES", 1)
+    paused = matrix.sweep(chain)
+    assert received.value - unbroken_bytes < unbroken_bytes / 2
+    np.testing.assert_allclose(spelt_out(matrix, paused.panel), spelt_out(matrix, unbroken.panel), rtol=1e-12)
+
+
+def test_a_clustered_fit_keeps_only_the_clusters_and_the_model(spark, disk):
+    ratings = spark.createDataFrame(cells(taste_groups(4, 3)))
+    clusters = cluster_users(RatingMatrix.of(ratings))
+    assert fit_clustered_svd(ratings, clusters, 2).users.count() == clusters.count()
+    assert disk.left() == [BLOCKS, ["user_id", "vector", "square"], ["side", "id", "part", "factors"]]
