@@ -14,6 +14,7 @@ from readnext.models.svd import fit_clustered_svd, fit_svd
 from readnext.numeric.arrow import to_rows
 from readnext.numeric.sparse import dense
 from readnext.operators import neighbours, tfidf, tiling
+from readnext.operators.shortlists import nearest_within_bounds
 from readnext.plans.content import content_variant_recall, tfidf_recall_job
 from readnext.plans.embeddings import embedding_recall_job
 from readnext.plans.evaluation import delivery_backtest_job
@@ -21,7 +22,7 @@ from readnext.plans.experiment import Experiment
 from readnext.session import concurrently
 from readnext.sources.tables import Table
 from tests.test_factor_models import STEPS, cells, spelt_out, taste_groups
-from tests.test_neighbours import assert_best, awkward_vectors, frame, pairs
+from tests.test_neighbours import assert_best, awkward_vectors, cosines, frame, pairs
 
 USER_VECTORS = ["user_id", "vector"]
 BLOCKS = ["block", "home"]
@@ -188,3 +189,11 @@ def test_a_clustered_fit_keeps_only_the_clusters_and_the_model(spark, disk):
     clusters = cluster_users(RatingMatrix.of(ratings))
     assert fit_clustered_svd(ratings, clusters, 2).users.count() == clusters.count()
     assert disk.left() == [BLOCKS, ["user_id", "vector", "square"], ["side", "id", "part", "factors"]]
+
+
+def test_a_search_within_bounds_keeps_nothing_but_lists(spark, disk, monkeypatch):
+    monkeypatch.setattr(tiling, "BLOCK_VECTORS", 10)
+    users, items = (np.random.default_rng(count).normal(size=(count, 4)) for count in (8, 40))
+    lists = nearest_within_bounds(frame(spark, "user_id", users), frame(spark, "item_id", items), 5)
+    assert_best(lists, cosines(users, items), 5)
+    assert disk.left() == [["user_id", "picks"]]
