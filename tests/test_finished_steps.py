@@ -197,3 +197,15 @@ def test_a_search_within_bounds_keeps_nothing_but_lists(spark, disk, monkeypatch
     lists = nearest_within_bounds(frame(spark, "user_id", users), frame(spark, "item_id", items), 5)
     assert_best(lists, cosines(users, items), 5)
     assert disk.left() == [["user_id", "picks"]]
+
+
+def test_large_fits_take_turns(spark, all_is_large):
+    matrix, order = RatingMatrix.of(spark.createDataFrame(cells(taste_groups(4, 3)))), []
+
+    def fit(name: str):
+        order.append(name)
+        yield Chain(Panel.random(2, 0), slice(None), *STEPS, sweeps=1)
+        order.append(name)
+
+    concurrently(spark, lambda: matrix.run({0: fit("a")}), lambda: matrix.run({0: fit("b")}))
+    assert "".join(order) in ("aabb", "bbaa")
