@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from readnext.operators.events import MIN_ITEMS, of_users, valid_events
 from readnext.operators.ratings import PAIR, pair_strengths, with_rating
-from readnext.scratch import materialize
+from readnext.scratch import materialize, settle
 from readnext.sources.tables import KeyedTable, Table
 
 
@@ -42,8 +42,8 @@ class RatingStore:
     def changed_histories(self, since: int, min_items: int = MIN_ITEMS) -> DataFrame:
         """All ratings of the users who are active now and had a pair written at version ``since`` or later."""
         touched = self._pairs.changes.read(since=since).where(F.col("version") >= since).select("user_id").distinct()
-        pairs = materialize(self._pairs.read(matching=materialize(touched)))
-        active = materialize(pairs.groupBy("user_id").count().where(F.col("count") >= min_items))
+        pairs = settle(self._pairs.read(matching=settle(touched)))
+        active = settle(pairs.groupBy("user_id").count().where(F.col("count") >= min_items))
         return with_rating(of_users(pairs, active)).select(*PAIR, "rating")
 
     def ratings(self, min_items: int = MIN_ITEMS) -> DataFrame:

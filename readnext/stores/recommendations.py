@@ -11,7 +11,7 @@ from readnext.functions.lists import or_empty
 from readnext.models.factors import FactorModel
 from readnext.models.fold_in import fold_in
 from readnext.operators.ranking import ranked_rows
-from readnext.scratch import materialize
+from readnext.scratch import Workspace, keeps_only_result, settle
 from readnext.sources.tables import KeyedTable
 from readnext.stores.ratings import RatingStore
 
@@ -33,12 +33,14 @@ class RecommendationStore:
         if self.lists.version() is None:
             self.lists.upsert(fitted_lists().select("user_id", "picks", F.lit("kept").alias("change")), 0)
 
+    @keeps_only_result
     def refresh(self, model: FactorModel, ratings: RatingStore, k: int) -> None:
         """Give every active user whose ratings have changed the ``k`` best items that they have not rated by now."""
         followed, newest = self.lists.version(), ratings.version()
         if newest <= followed:
             return
-        histories = materialize(ratings.changed_histories(since=followed + 1))
+        with Workspace() as space:
+            space.keep_only(histories := settle(ratings.changed_histories(since=followed + 1)))
         lists = fold_in(model, histories).recommend(histories, k)
         fitted = model.users.select("user_id", F.lit("refreshed").alias("change"))
         changed = histories.select("user_id").distinct().join(lists, "user_id", "left").join(fitted, "user_id", "left")

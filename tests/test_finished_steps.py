@@ -19,6 +19,7 @@ from readnext.plans.content import content_variant_recall, tfidf_recall_job
 from readnext.plans.embeddings import embedding_recall_job
 from readnext.plans.evaluation import delivery_backtest_job
 from readnext.plans.experiment import Experiment
+from readnext.plans.serving import refresh_recommendations_job
 from readnext.session import concurrently
 from readnext.sources.tables import Table
 from tests.test_factor_models import STEPS, cells, spelt_out, taste_groups
@@ -209,3 +210,8 @@ def test_large_fits_take_turns(spark, all_is_large):
 
     concurrently(spark, lambda: matrix.run({0: fit("a")}), lambda: matrix.run({0: fit("b")}))
     assert "".join(order) in ("aabb", "bbaa")
+
+
+def test_a_refresh_starts_without_the_leftovers_of_the_fit_and_keeps_only_its_tables(spark, odd_site, disk):
+    assert refresh_recommendations_job(spark, odd_site, k=3, factors=2).count()
+    assert BLOCKS not in disk.moments[-1] and not disk.left()
