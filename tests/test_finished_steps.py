@@ -14,6 +14,7 @@ from readnext.models.svd import fit_clustered_svd, fit_svd
 from readnext.numeric.arrow import to_rows
 from readnext.numeric.sparse import dense
 from readnext.operators import neighbours, tfidf, tiling
+from readnext.operators.popularity import popular_lists
 from readnext.operators.shortlists import nearest_within_bounds
 from readnext.plans.content import content_variant_recall, tfidf_recall_job
 from readnext.plans.embeddings import embedding_recall_job
@@ -215,3 +216,11 @@ def test_large_fits_take_turns(spark, all_is_large):
 def test_a_refresh_starts_without_the_leftovers_of_the_fit_and_keeps_only_its_tables(spark, odd_site, disk):
     assert refresh_recommendations_job(spark, odd_site, k=3, factors=2).count()
     assert BLOCKS not in disk.moments[-1] and not disk.left()
+
+
+def test_filling_from_charts_keeps_nothing_but_lists(spark, disk):
+    scores = spark.range(5).selectExpr("id AS item_id", "id AS score")
+    seen = spark.createDataFrame([(7, 4)], "user_id bigint, item_id bigint")
+    lists = popular_lists(seen.select("user_id"), seen, scores, 2)
+    assert lists.select("picks.item_id").collect() == [([3, 2],)]
+    assert disk.left() == [["user_id", "picks", "given", "unsure"]]
