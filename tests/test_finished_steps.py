@@ -18,7 +18,7 @@ from readnext.operators.popularity import popular_lists
 from readnext.operators.shortlists import nearest_within_bounds
 from readnext.plans.content import content_variant_recall, tfidf_recall_job
 from readnext.plans.embeddings import embedding_recall_job
-from readnext.plans.evaluation import delivery_backtest_job, strategy_comparison_job
+from readnext.plans.evaluation import delivery_backtest_job, strategy_comparison_job, strategy_significance_job
 from readnext.plans.experiment import Experiment
 from readnext.plans.serving import refresh_recommendations_job
 from readnext.session import concurrently
@@ -229,3 +229,8 @@ def test_filling_from_charts_keeps_nothing_but_lists(spark, disk):
 def test_a_comparison_keeps_no_scored_lists_beside_the_item_ids(spark, odd_site, disk):
     assert strategy_comparison_job(spark, odd_site, strategies=["popular"]).count() == 1
     assert not any("unsure" in columns for columns in disk.moments[-1]) and not disk.left()
+
+
+def test_a_significance_report_keeps_no_scored_lists_beside_the_item_ids(spark, odd_site, disk):
+    assert strategy_significance_job(spark, odd_site, strategies=["popular", "geo"], resamples=10).count() == 1
+    assert not any("unsure" in columns for columns in disk.moments[-1]) and not disk.left()
