@@ -14,6 +14,7 @@ from readnext.models.svd import fit_clustered_svd, fit_svd
 from readnext.numeric.arrow import to_rows
 from readnext.numeric.sparse import dense
 from readnext.operators import neighbours, tfidf, tiling
+from readnext.operators.exposure import list_similarities
 from readnext.operators.popularity import popular_lists
 from readnext.operators.shortlists import nearest_within_bounds
 from readnext.plans.content import content_variant_recall, tfidf_recall_job
@@ -234,3 +235,12 @@ def test_a_comparison_keeps_no_scored_lists_beside_the_item_ids(spark, odd_site,
 def test_a_significance_report_keeps_no_scored_lists_beside_the_item_ids(spark, odd_site, disk):
     assert strategy_significance_job(spark, odd_site, strategies=["popular", "geo"], resamples=10).count() == 1
     assert not any("unsure" in columns for columns in disk.moments[-1]) and not disk.left()
+
+
+def test_large_list_similarities_are_worked_out_in_turns(spark, disk, all_is_large):
+    items, listed = np.random.default_rng(8).random((10, 4)), np.random.default_rng(9).random((12, 10)) < 0.7
+    entries = pairs(spark, listed).selectExpr("'any' AS ranker", "user_id", "item_id")
+    found = list_similarities(entries, frame(spark, "item_id", items)).orderBy("user_id").collect()
+    sizes, sums = listed.sum(axis=1), ((listed @ cosines(items, items)) * listed).sum(axis=1)
+    np.testing.assert_allclose([row.similarity for row in found], (sums - sizes) / (sizes * (sizes - 1)))
+    assert len(disk.made) == 2 and all(stored.count() < 12 for stored, *_ in disk.made)
