@@ -1,9 +1,12 @@
 """What steps and jobs leave on disk once they are finished, and what they hold there at one time."""
 
+import tracemalloc
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from readnext import scratch
@@ -11,9 +14,9 @@ from readnext.models.kmeans import cluster_users
 from readnext.models.matrix import Chain, Panel, RatingMatrix, _ChainTasks
 from readnext.models.nmf import fit_nmf
 from readnext.models.svd import fit_clustered_svd, fit_svd
-from readnext.numeric.arrow import to_rows
-from readnext.numeric.sparse import dense
-from readnext.operators import neighbours, tfidf, tiling
+from readnext.numeric.arrow import to_rows, to_vectors
+from readnext.numeric.sparse import SparseRows, dense
+from readnext.operators import neighbours, term_index, tfidf, tiling
 from readnext.operators.exposure import list_similarities
 from readnext.operators.popularity import popular_lists
 from readnext.operators.shortlists import nearest_within_bounds
@@ -244,3 +247,19 @@ def test_large_list_similarities_are_worked_out_in_turns(spark, disk, all_is_lar
     sizes, sums = listed.sum(axis=1), ((listed @ cosines(items, items)) * listed).sum(axis=1)
     np.testing.assert_allclose([row.similarity for row in found], (sums - sizes) / (sizes * (sizes - 1)))
     assert len(disk.made) == 2 and all(stored.count() < 12 for stored, *_ in disk.made)
+
+
+def test_a_tile_of_a_self_join_holds_few_copies_of_its_vectors():
+    draw, places = np.random.default_rng(10), np.arange(4_000)
+    slots = (draw.integers(0, 400, (4_000, 100)) + 400 * np.arange(100)).astype(np.int32)
+    vectors = to_vectors(SparseRows(100 * np.arange(4_001), slots.ravel(), draw.random(slots.size), 40_000))
+    columns = {"id": places, "side": places % 2, "distance": places * 0 + 1, "bar": places * 0 + 0.5}
+    tile, peaks = pa.table({**columns, "vector": vectors}), []
+    before = pa.total_allocated_bytes()
+    scored = Mock(add=lambda _: peaks.append(tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - before))
+    tracemalloc.start()
+    try:
+        list(term_index._join_tile(40_000, ("id", "other"), 5, scored, tile))
+    finally:
+        tracemalloc.stop()
+    assert max(peaks) < 4 * tile.nbytes
